@@ -1,0 +1,81 @@
+"""Running aggregates and ranks that never put a whole group into one task.
+
+A plain window function sorts all rows of a key in a single task. Here the ordering column is cut
+into chunks of a fixed span. Windows run inside each chunk, and only one summary row per chunk
+passes through the window over the whole key.
+"""
+
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+# How many neighbouring score values are ranked in one chunk.
+RANK_SPAN = 1 << 16
+
+
+class Fold(NamedTuple):
+    """An aggregate of `column` that can be computed piecewise and then combined."""
+
+    column: str
+    aggregate: Callable[[str], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+def sum_of(column: str) -> Fold:
+    """The sum, 0 over no rows."""
+    return Fold(column, F.sum, lambda left, right: F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0)))
+
+
+def min_of(column: str) -> Fold:
+    """The least value, null over no rows."""
+    return Fold(column, F.min, F.least)
+
+
+def max_of(column: str) -> Fold:
+    """The greatest value, null over no rows."""
+    return Fold(column, F.max, F.greatest)
+
+
+def with_preceding(rows: DataFrame, keys: Sequence[str], order: Column, span: int, **folds: Fold) -> DataFrame:
+    """Add each named fold over the rows that have the same `keys` and a smaller `order`.
+
+    `keys` and the integer `order` must be non-null and together identify a row, so that a chunk
+    holds fewer than `2 * span` rows however hot its key is.
+    """
+    chunk = [*keys, "_chunk"]
+    chunked = rows.withColumn("_chunk", F.call_function("div", order, F.lit(span)))
+    earlier_rows = Window.partitionBy(*chunk).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_chunks = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+
+    inside = chunked.withColumns({name: f.aggregate(f.column).over(earlier_rows) for name, f in folds.items()})
+    summaries = chunked.groupBy(*chunk).agg(*(f.aggregate(f.column).alias(name) for name, f in folds.items()))
+    carried = summaries.select(
+        *chunk, *(f.aggregate(name).over(earlier_chunks).alias(f"_carried_{name}") for name, f in folds.items())
+    )
+    return inside.join(carried, chunk).select(
+        *rows.columns, *(f.combine(F.col(f"_carried_{name}"), F.col(name)).alias(name) for name, f in folds.items())
+    )
+
+
+def with_rank(rows: DataFrame, groups: Sequence[str], score: str) -> DataFrame:
+    """Add `rank`, 1 plus the rows of the group with a greater `score`, and `next_score`, the least such score.
+
+    Tied rows are counted before anything is sorted, so only distinct scores are ordered.
+    """
+    levels = rows.groupBy(*groups, score).agg(F.count("*").alias("ties"))
+    ranked = with_preceding(
+        levels, groups, F.bitwise_not(score), RANK_SPAN, ahead=sum_of("ties"), next_score=min_of(score)
+    )
+    ranks = ranked.select(*groups, score, (F.col("ahead") + 1).alias("rank"), "next_score")
+    return rows.join(ranks, [*groups, score])
+
+
+def top_places(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], places: int) -> DataFrame:
+    """The first `places` rows of each group, numbered in `place`.
+
+    Spark applies the limit inside each task before the shuffle, so a group's size does not matter.
+    """
+    place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= places)
