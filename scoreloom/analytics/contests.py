@@ -7,7 +7,7 @@ from scoreloom.functions.clock import floor_to
 from scoreloom.functions.sums import total
 from scoreloom.operators.event_time import DEFAULT_START_MS
 from scoreloom.operators.intervals import join_intervals
-from scoreloom.operators.ordered import top_places
+from scoreloom.operators.windows import top_places
 from scoreloom.operators.totals import score_key
 
 

@@ -1,23 +1,30 @@
 """Estimates from mergeable sketches: tasks exchange summaries of a fixed size instead of rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from scoreloom.functions import sketches
 from scoreloom.functions.clock import utc_date
-from scoreloom.functions.sketches import distinct_sketch, frequent_values, quantiles
 from scoreloom.operators.totals import TEAM, USER, score_key, user_totals
 
+_TASKS_PER_BUNDLE = 256
+
+
+def _in_bundles(rows: DataFrame, *keys: Column | str) -> GroupedData:
+    """Group by `keys` within bundles of input tasks, so that no one task merges the sketches of all."""
+    return rows.withColumn("bundle", F.floor(F.spark_partition_id() / _TASKS_PER_BUNDLE)).groupBy(*keys, "bundle")
+
 
 def active_users(events: DataFrame) -> DataFrame:
     """Per `play_date`: the exact `event_count`, and estimated users that day and in the seven days up to it."""
-    days = events.groupBy(utc_date("timestamp_ms").alias("day")).agg(
-        F.count("*").alias("events"), distinct_sketch("user_name").alias("users")
+    days = _in_bundles(events, utc_date("timestamp_ms").alias("day")).agg(
+        F.count("*").alias("events"), sketches.distinct_sketch("user_name").alias("users")
     )
-    weeks = days.withColumn("play_date", F.explode(F.array(*(F.date_add("day", later) for later in range(7)))))
-    same_day = F.col("day") == F.col("play_date")
-    estimates = weeks.groupBy("play_date").agg(
-        F.max(F.when(same_day, F.col("events"))).alias("event_count"),
-        F.max(F.when(same_day, F.hll_sketch_estimate("users"))).alias("daily_users"),
+    weeks = days.withColumn("days_later", F.explode(F.lit(list(range(7)))))
+    same_day = F.col("days_later") == 0
+    estimates = weeks.groupBy(F.date_add("day", "days_later").alias("play_date")).agg(
+        F.sum(F.when(same_day, F.col("events"))).alias("event_count"),
+        F.hll_sketch_estimate(F.hll_union_agg(F.when(same_day, F.col("users")))).alias("daily_users"),
         F.hll_sketch_estimate(F.hll_union_agg("users")).alias("weekly_users"),
     )
     return estimates.where(F.isnotnull("event_count"))
@@ -25,8 +32,9 @@ def active_users(events: DataFrame) -> DataFrame:
 
 def user_total_percentiles(events: DataFrame) -> DataFrame:
     """The user total `cutoff_score` at each `pct` from 1 to 99; no rows if there are no users."""
-    cutoffs = quantiles("total_score", [pct / 100 for pct in range(1, 100)]).alias("cutoffs")
-    listed = user_totals(events).agg(cutoffs).select(F.posexplode("cutoffs").alias("position", "cutoff_score"))
+    parts = _in_bundles(user_totals(events)).agg(sketches.quantile_sketch("total_score").alias("totals"))
+    cutoffs = parts.agg(sketches.merged_quantiles("totals", [pct / 100 for pct in range(1, 100)]).alias("cutoffs"))
+    listed = cutoffs.select(F.posexplode("cutoffs").alias("position", "cutoff_score"))
     return listed.select((F.col("position") + 1).alias("pct"), "cutoff_score")
 
 
@@ -35,10 +43,13 @@ def arrival_delays(events: DataFrame) -> DataFrame:
     shares = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
     arrival = F.unix_millis("received_at")
     delays = events.select(utc_date(arrival).alias("arrival_date"), (arrival - F.col("timestamp_ms")).alias("delay"))
-    days = delays.groupBy("arrival_date").agg(
-        F.count("*").alias("event_count"),
-        F.max("delay").alias("max_delay_ms"),
-        quantiles("delay", list(shares.values())).alias("cutoffs"),
+    parts = _in_bundles(delays, "arrival_date").agg(
+        F.count("*").alias("events"), F.max("delay").alias("longest"), sketches.quantile_sketch("delay").alias("delays")
+    )
+    days = parts.groupBy("arrival_date").agg(
+        F.sum("events").alias("event_count"),
+        F.max("longest").alias("max_delay_ms"),
+        sketches.merged_quantiles("delays", list(shares.values())).alias("cutoffs"),
     )
     return days.withColumns({name: F.get("cutoffs", place) for place, name in enumerate(shares)}).drop("cutoffs")
 
@@ -49,12 +60,13 @@ def heavy_keys(events: DataFrame, min_share: float = 0.01) -> DataFrame:
     Estimates are off by less than a twentieth of that share. So no such key is missed, and none
     below nine tenths of the share is listed.
     """
-
-    def candidates(key_field: str) -> Column:
-        keys = frequent_values(score_key(key_field), 0.9 * min_share)
-        return F.struct(F.lit(key_field).alias("key_field"), keys.alias("keys"))
-
-    summary = events.agg(F.count("*").alias("events"), F.array(candidates(TEAM), candidates(USER)).alias("fields"))
-    keys = summary.select("events", F.inline("fields")).select("events", "key_field", F.inline("keys"))
-    heavy = keys.where(F.col("count") >= F.col("events") * (0.95 * min_share))
+    keyed = events.withColumn("key_field", F.explode(F.lit([TEAM, USER])))
+    parts = _in_bundles(keyed, "key_field").agg(
+        F.count("*").alias("events"),
+        sketches.frequency_sketch(score_key(F.col("key_field")), 0.9 * min_share).alias("keys"),
+    )
+    fields = parts.groupBy("key_field").agg(
+        F.sum("events").alias("events"), sketches.merged_frequencies("keys", 0.9 * min_share).alias("keys")
+    )
+    heavy = fields.select("*", F.inline("keys")).where(F.col("count") >= F.col("events") * (0.95 * min_share))
     return heavy.select("key_field", F.col("item").alias("score_key"), F.col("count").alias("estimated_events"))

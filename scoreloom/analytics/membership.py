@@ -4,85 +4,75 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreloom.functions.clock import HOUR_MS, floor_to
-from scoreloom.functions.sums import subtotal, total
+from scoreloom.functions.sums import as_total, subtotal, total, wide
 from scoreloom.operators.components import component_roots
-from scoreloom.operators.ordered import with_rank
+from scoreloom.operators.windows import min_of, row_count, sum_of, with_group, with_rank
 from scoreloom.sources.scratch import materialize
 
 
 def member_shares(events: DataFrame) -> DataFrame:
     """Each user's `user_score`, `score_share` and `member_rank` in every team they scored for."""
     members = events.groupBy("team_name", "user_name").agg(total("score").alias("user_score"))
-    teams = members.groupBy("team_name").agg(total("user_score").alias("team_score"))
-    ranked = with_rank(members, ["team_name"], "user_score").join(teams.hint("rebalance"), "team_name")
+    teams = with_group(members, ["team_name"], "user_name", team_score=sum_of(wide("user_score")))
+    ranked = with_rank(teams, ["team_name"], "user_score").withColumn("team_score", as_total(F.col("team_score")))
     share = F.try_divide("user_score", "team_score").alias("score_share")
-    return ranked.select("team_name", "user_name", "user_score", "team_score", share, F.col("rank").alias("member_rank"))
+    rank = F.col("rank").alias("member_rank")
+    return ranked.select("team_name", "user_name", "user_score", "team_score", share, rank)
 
 
 def stints(events: DataFrame) -> DataFrame:
     """Each user's maximal runs of events for one team, numbered in `stint`, valid `from_ms` `to_ms`.
 
-    Events at the same time are ordered by team name. Runs are found within each hour and then
-    joined across hours from one summary row per hour, so no task sorts a user's whole history.
+    Events at the same time are ordered by team name. Runs are found within each hour. Only an
+    hour's first and last run can go on in another hour, so only those are followed through the
+    user's history, and no task sorts all of a user's events.
     """
     runs = materialize(_runs_within_hours(events))
-    numbered = runs.join(_stints_before_hours(runs), ["user_name", "hour"])
-
-    # A run belongs to its own stint and also tells the stint before when it may have ended.
-    stint = F.col("stints_before") + F.col("run")
-    own_part = F.struct("team_name", "from_ms", "event_count", "score")
-    parts = numbered.select("*", F.explode(F.lit([True, False])).alias("own")).select(
-        "user_name",
-        F.when(F.col("own"), stint).otherwise(stint - 1).alias("stint"),
-        F.when(F.col("own"), own_part).alias("part"),
-        F.when(~F.col("own"), F.col("from_ms")).alias("to_ms"),
+    opens_hour, closes_hour = F.col("run") == 1, F.isnull("to_ms")
+
+    in_order = Window.partitionBy("user_name").orderBy("hour", "run")
+    switches = ~F.col("team_name").eqNullSafe(F.lag("team_name").over(in_order))
+    outer = (
+        runs.where(opens_hour | closes_hour)
+        .withColumn("new_stints", F.when(opens_hour, switches.cast("int")).otherwise(F.col("run") - 1))
+        .withColumn("stint", F.sum("new_stints").over(in_order))
     )
-    return (
-        parts.where(F.col("stint") > 0)
-        .groupBy("user_name", "stint")
-        .agg(
-            F.min("part.team_name").alias("team_name"),
-            F.min("part.from_ms").alias("from_ms"),
-            F.min("to_ms").alias("to_ms"),
-            F.sum("part.event_count").alias("event_count"),
-            total("part.score").alias("total_score"),
-        )
+    joined = outer.groupBy("user_name", "stint", "team_name").agg(
+        F.min("from_ms").alias("from_ms"),
+        F.max("to_ms").alias("to_ms"),
+        F.sum("event_count").alias("event_count"),
+        subtotal("score").alias("score"),
     )
+    next_start = F.lead("from_ms").over(Window.partitionBy("user_name").orderBy("stint"))
+    across_hours = joined.withColumn("to_ms", F.coalesce("to_ms", next_start))
+
+    first_stints = outer.where(opens_hour & ~closes_hour).select("user_name", "hour", "stint")
+    inner = runs.where(~opens_hour & ~closes_hour).join(first_stints, ["user_name", "hour"])
+    within_hours = inner.withColumn("stint", F.col("stint") + F.col("run") - 1).select(*across_hours.columns)
+    return across_hours.union(within_hours).withColumn("total_score", as_total(F.col("score"))).drop("score")
 
 
 def _runs_within_hours(events: DataFrame) -> DataFrame:
-    """Runs of one team, numbered from 1 in `run` within each user and `hour`."""
+    """Runs of one team, numbered from 1 in `run` within each user and `hour`; the last has no `to_ms`."""
     moments = events.groupBy("user_name", "timestamp_ms", "team_name").agg(
         F.count("*").alias("event_count"), subtotal("score").alias("score")
     )
     in_order = Window.partitionBy("user_name", "hour").orderBy("timestamp_ms", "team_name")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    next_team, next_time = (F.lead(name).over(in_order) for name in ("team_name", "timestamp_ms"))
     return (
         moments.withColumn("hour", floor_to("timestamp_ms", HOUR_MS))
-        .withColumn("switches", ~F.col("team_name").eqNullSafe(F.lag("team_name").over(in_order)))
-        .withColumn("run", F.count_if("switches").over(so_far))
+        .withColumn("to_ms", F.when(next_team != F.col("team_name"), next_time))
+        .withColumn("run", 1 + F.count("to_ms").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
         .groupBy("user_name", "hour", "run", "team_name")
         .agg(
             F.min("timestamp_ms").alias("from_ms"),
+            F.max("to_ms").alias("to_ms"),
             F.sum("event_count").alias("event_count"),
             subtotal("score").alias("score"),
         )
     )
 
 
-def _stints_before_hours(runs: DataFrame) -> DataFrame:
-    """Per user and hour, how many stints ended before the one that the hour's first run is part of."""
-    hours = runs.groupBy("user_name", "hour").agg(
-        F.min_by("team_name", "run").alias("first_team"),
-        F.max_by("team_name", "run").alias("last_team"),
-        F.max("run").alias("runs"),
-    )
-    in_order = Window.partitionBy("user_name").orderBy("hour")
-    continues = F.col("first_team").eqNullSafe(F.lag("last_team").over(in_order))
-    started = hours.withColumn("started", F.col("runs") - continues.cast("int"))
-    return started.select("user_name", "hour", (F.sum("started").over(in_order) - F.col("runs")).alias("stints_before"))
-
-
 def linked_groups(events: DataFrame) -> DataFrame:
     """Per team, the group of teams it is chained to by shared users: its least name, teams and users.
 
@@ -90,15 +80,14 @@ def linked_groups(events: DataFrame) -> DataFrame:
     team rather than to each other, which gives the same groups with one link per membership.
     """
     named = events.where((F.col("user_name") != "") & (F.col("team_name") != ""))
-    members = materialize(named.select("user_name", "team_name").distinct())
-    homes = members.groupBy("user_name").agg(F.min("team_name").alias("home"))
-    links = materialize(members.join(homes.hint("rebalance"), "user_name").groupBy("team_name", "home").count())
+    members = named.select("user_name", "team_name").distinct()
+    homes = with_group(members, ["user_name"], "team_name", home=min_of("team_name"))
+    links = materialize(homes.groupBy("team_name", "home").agg(F.count("*").alias("users")))
 
     # A user counts at their least team only, hence once in their group.
-    at_home = F.when(F.col("team_name") == F.col("home"), F.col("count"))
+    at_home = F.when(F.col("team_name") == F.col("home"), F.col("users"))
     teams = links.groupBy("team_name").agg(F.sum(at_home).alias("users"))
     roots = component_roots(links.select("team_name", "home")).withColumnRenamed("node", "team_name")
     grouped = teams.join(roots, "team_name", "left").withColumn("group_name", F.coalesce("root", "team_name"))
-    sizes = grouped.groupBy("group_name").agg(F.count("*").alias("group_teams"), F.sum("users").alias("group_users"))
-    sized = grouped.join(sizes.hint("rebalance"), "group_name")
+    sized = with_group(grouped, ["group_name"], "team_name", group_teams=row_count(), group_users=sum_of("users"))
     return sized.select("team_name", "group_name", "group_teams", "group_users")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scoreloom.functions.clock import HOUR_MS
 from scoreloom.functions.sums import as_total, subtotal, total
 from scoreloom.operators.event_time import window_start
+from scoreloom.operators.windows import row_count, sum_of, with_group
 
 OUTLIER_FACTOR = Fraction(5, 2)
 
@@ -20,11 +21,10 @@ def member_scores(events: DataFrame, window_ms: int = HOUR_MS) -> DataFrame:
 def flagged_users(members: DataFrame, factor: Fraction = OUTLIER_FACTOR) -> DataFrame:
     """`(window_start_ms, user_name, total_score)` of users above `factor` times their window's positive mean."""
     users = members.groupBy("window_start_ms", "user_name").agg(subtotal("score").alias("score"))
-    windows = users.groupBy("window_start_ms").agg(subtotal("score").alias("all_scores"), F.count("*").alias("users"))
+    compared = with_group(users, ["window_start_ms"], "user_name", all_scores=sum_of("score"), users=row_count())
     # Cross-multiplied, so that the comparison is exact.
     far_above = F.col("score") * F.col("users") * factor.denominator > F.col("all_scores") * factor.numerator
-    positive = windows.where(F.col("all_scores") > 0).hint("rebalance")
-    flagged = users.join(positive, "window_start_ms").where(far_above)
+    flagged = compared.where((F.col("all_scores") > 0) & far_above)
     return flagged.select("window_start_ms", "user_name", as_total(F.col("score")).alias("total_score"))
 
 

@@ -7,7 +7,7 @@ from scoreloom.functions.clock import HOUR_MS, utc_date
 from scoreloom.functions.sums import as_total, subtotal, total, wide
 from scoreloom.operators.event_time import window_start
 from scoreloom.operators.joins import broadcast_if_small
-from scoreloom.operators.ordered import top_places, with_rank
+from scoreloom.operators.windows import top_places, with_rank
 from scoreloom.operators.totals import user_totals
 from scoreloom.sources.scratch import materialize
 

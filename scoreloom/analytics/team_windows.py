@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scoreloom.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, WEEK_MS
 from scoreloom.functions.sums import as_total, subtotal, total
 from scoreloom.operators.event_time import window_start
-from scoreloom.operators.ordered import sum_of, with_preceding
+from scoreloom.operators.windows import sum_of, with_preceding
 
 # From fine to coarse; each window length is a multiple of the one before.
 GRAINS = {"minute": MINUTE_MS, "hour": HOUR_MS, "day": DAY_MS}

@@ -1,4 +1,4 @@
-"""Approximate aggregates, sized for the accuracy that the reports promise."""
+"""Mergeable sketches, sized for the accuracy that the reports promise."""
 
 import math
 from collections.abc import Sequence
@@ -19,13 +19,23 @@ def distinct_sketch(name: str) -> Column:
     return F.hll_sketch_agg(F.xxhash64(name), _REGISTER_BITS)
 
 
-def quantiles(name: str, shares: Sequence[float]) -> Column:
-    """Aggregate: values of an integer column at about the given ranks; null over no rows."""
-    sketch = F.kll_sketch_agg_bigint(name, _QUANTILE_SKETCH_SIZE)
-    return F.when(F.count(name) > 0, F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(shares))))
+def quantile_sketch(name: str) -> Column:
+    """Aggregate: a sketch of the distribution of an integer column."""
+    return F.kll_sketch_agg_bigint(name, _QUANTILE_SKETCH_SIZE)
 
 
-def frequent_values(value: Column, min_share: float) -> Column:
-    """Aggregate: `(item, count)` estimates among which is every value with `min_share` of the rows."""
-    listed = math.ceil(1 / min_share)
-    return F.call_function("approx_top_k", value, F.lit(listed), F.lit(listed * _TRACKED_PER_LISTED))
+def merged_quantiles(sketches: str, shares: Sequence[float]) -> Column:
+    """Aggregate of `quantile_sketch`es: values at about the given ranks; null if there are no sketches."""
+    merged = F.kll_merge_agg_bigint(sketches, _QUANTILE_SKETCH_SIZE)
+    return F.when(F.count(sketches) > 0, F.kll_sketch_get_quantile_bigint(merged, F.lit(list(shares))))
+
+
+def frequency_sketch(value: Column, min_share: float) -> Column:
+    """Aggregate: a sketch of how often values occur, off by under a twentieth of `min_share` of the rows."""
+    return F.call_function("approx_top_k_accumulate", value, F.lit(math.ceil(_TRACKED_PER_LISTED / min_share)))
+
+
+def merged_frequencies(sketches: str, min_share: float) -> Column:
+    """Aggregate of `frequency_sketch`es: `(item, count)` pairs that include every value with `min_share`."""
+    merged = F.call_function("approx_top_k_combine", F.col(sketches), F.lit(math.ceil(_TRACKED_PER_LISTED / min_share)))
+    return F.call_function("approx_top_k_estimate", merged, F.lit(math.ceil(1 / min_share)))

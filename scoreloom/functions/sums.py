@@ -26,6 +26,11 @@ def as_total(value: Column) -> Column:
     return F.coalesce(F.coalesce(value, F.lit(0)).try_cast("bigint"), overflow)
 
 
+def added(left: Column, right: Column) -> Column:
+    """The finished sum of two scores or subtotals, of which a missing one counts as 0."""
+    return as_total(F.coalesce(wide(left) + right, left, right))
+
+
 def total(score: Column | str) -> Column:
     """Aggregate: the finished 64-bit sum."""
     return as_total(subtotal(score))

@@ -7,7 +7,7 @@ from scoreloom.functions.clock import week_number
 from scoreloom.functions.sums import as_total, subtotal, total
 from scoreloom.operators.event_time import complete_events
 from scoreloom.operators.joins import broadcast_if_small
-from scoreloom.operators.merge import merged_totals
+from scoreloom.operators.merge import merge_totals
 from scoreloom.operators.totals import sum_per_key, user_totals
 from scoreloom.operators.verdicts import latest_verdicts
 from scoreloom.sources.scratch import Scratch
@@ -44,10 +44,9 @@ def merge_bonuses(store: Store, bonuses: DataFrame, delivery_id: str) -> bool:
         return False
     grants = sum_per_key(bonuses).withColumnRenamed("score_key", "user_name")
     as_balance = {"play_score": F.lit(0), "bonus_score": F.col("total_score"), "merge_action": F.lit("inserted")}
-    action = F.when(F.count("*") > 1, "updated").otherwise("inserted")
     with Scratch(store.spark) as scratch, store.commit() as commit:
         additions = scratch.keep(grants).withColumns(as_balance)
-        commit.upsert(USER_BALANCES, merged_totals(commit, USER_BALANCES, additions, merge_action=action))
+        merge_totals(commit, USER_BALANCES, additions, merge_action=lambda old, new: F.nvl2(old, F.lit("updated"), new))
         commit.progress.setdefault("bonus_deliveries", []).append(delivery_id)
     return True
 
@@ -71,9 +70,9 @@ def purge_robots(store: Store, reviews: DataFrame) -> DataFrame:
         robots = broadcast_if_small(scratch.keep(latest_verdicts(reviews).where("is_robot").select("user_name")))
         removed = scratch.keep(
             store.read(SCORED_EVENTS)
-            .join(robots, "user_name", "left_semi")
             .groupBy("arrival_week", "team_name", "user_name")
             .agg(F.count("*").alias("events"), subtotal("score").alias("score"))
+            .join(robots, "user_name", "left_semi")
         )
         weeks = partition_values(removed, "arrival_week")
         if not weeks:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from scoreloom.functions.clock import HOUR_MS, date_literal, week_number
 from scoreloom.functions.sums import as_total
 from scoreloom.operators.event_time import window_if_timed
-from scoreloom.operators.merge import merged_totals
+from scoreloom.operators.merge import merge_totals
 from scoreloom.operators.parsing import judge_lines
 from scoreloom.operators.tally import sum_lines
 from scoreloom.sources.scratch import Scratch
@@ -45,8 +45,7 @@ def merge_user_totals(store: Store, lines: DataFrame) -> dict[dt.date, int]:
     def merge(commit: Commit, batch: dt.date, scores: DataFrame) -> None:
         additions = scores.withColumnsRenamed({"score": "total_score", "line_count": "event_count"})
         dated = additions.withColumns({"first_batch": F.col("batch_date"), "last_batch": F.col("batch_date")})
-        extremes = {"first_batch": F.min("first_batch"), "last_batch": F.max("last_batch")}
-        commit.upsert(USER_TOTALS, merged_totals(commit, USER_TOTALS, dated, **extremes))
+        merge_totals(commit, USER_TOTALS, dated, few=False, first_batch=F.least, last_batch=F.greatest)
 
     return _merge_new_batches(store, lines, USER_TOTALS, ["user_name"], merge)
 
@@ -66,19 +65,20 @@ def merge_hourly_totals(store: Store, lines: DataFrame) -> dict[dt.date, int]:
             {
                 "week": week_number("window_start_ms"),
                 "revision": F.lit(1),
-                "added_score": as_total(F.col("score")),
+                "added_score": F.col("score"),
                 "total_score": F.col("score"),
             }
         )
-        revised = merged_totals(
+        revised = merge_totals(
             commit,
             HOURLY_TOTALS,
             additions,
-            batch_date=F.max("batch_date"),
-            revision=F.sum("revision").cast("int"),
-            added_score=F.max_by("added_score", "batch_date"),
+            few=False,
+            batch_date=F.greatest,
+            revision=lambda stored, one: F.coalesce(stored + one, one),
+            added_score=lambda stored, new: as_total(new),
         )
-        commit.append(REVISIONS, commit.upsert(HOURLY_TOTALS, revised))
+        commit.append(REVISIONS, revised)
 
     return _merge_new_batches(store, lines, HOURLY_TOTALS, [window_if_timed(HOUR_MS), "team_name"], merge)
 

@@ -1,7 +1,7 @@
 """Loading raw log lines into the stored event table, and looking after the lines that do not parse."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Sequence
 from fractions import Fraction
 from itertools import batched
 
@@ -44,7 +44,7 @@ def judge_and_date(lines: DataFrame) -> DataFrame:
     return judge_lines(lines).withColumn("event_date", F.when(is_timed(), utc_date("timestamp_ms")))
 
 
-def append_lines(commit: Commit, lines: DataFrame, replacing: Iterable[Table] = ()) -> int:
+def append_lines(commit: Commit, lines: DataFrame, replacing: Sequence[Table] = ()) -> int:
     """Send each line to the events or the quarantine in one pass, and return the number of parse errors."""
     written = commit.route(judge_and_date(lines), {EVENTS: is_valid(), QUARANTINE: ~is_valid()}, replacing)
     return written.read(QUARANTINE).agg(*error_counts()).first().parse_errors

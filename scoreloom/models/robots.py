@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scoreloom.functions.clock import midnight_ms
 from scoreloom.models.classifier import area_under_roc, fit_probability
 from scoreloom.models.features import play_profiles
-from scoreloom.operators.ordered import with_rank
+from scoreloom.operators.windows import with_rank
 from scoreloom.operators.verdicts import latest_verdicts
 from scoreloom.sources.scratch import materialize
 

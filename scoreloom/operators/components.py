@@ -2,12 +2,13 @@
 
 After Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of passes
 grows with the logarithm of a chain's length and the number of links never grows. Neighbourhoods
-are reduced by `min` and joined back rather than gathered, so a hub may have any number of links.
+are salted and reduced by `min` rather than gathered, so a hub may have any number of links.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scoreloom.operators.windows import min_of, with_group
 from scoreloom.sources.scratch import Scratch
 
 
@@ -20,26 +21,23 @@ def component_roots(links: DataFrame) -> DataFrame:
     pointers = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
     pointers = scratch.keep(pointers.where(F.col("node") != F.col("root")).distinct())
     while not _are_stars(pointers):
-        pointers = scratch.keep(_merge_roots(scratch.keep(_skip_ahead(pointers))))
+        pointers = scratch.keep(_merge_roots(_skip_ahead(pointers)))
     return pointers
 
 
-def _least_roots(pointers: DataFrame) -> DataFrame:
-    """`(node, least)`, reshuffled so that a join with it stays open to skew splitting."""
-    return pointers.groupBy("node").agg(F.min("root").alias("least")).hint("rebalance")
-
-
 def _skip_ahead(pointers: DataFrame) -> DataFrame:
     """Move each pointer on to the least node that its target points to."""
-    onward = pointers.join(_least_roots(pointers).withColumnRenamed("node", "root"), "root", "left")
-    return onward.select("node", F.coalesce("least", "root").alias("root")).distinct()
+    both_ways = pointers.toDF("centre", "neighbour").unionByName(pointers.toDF("neighbour", "centre"))
+    around = with_group(both_ways, ["centre"], "neighbour", least=min_of("neighbour"))
+    incoming = around.where(F.col("neighbour") > F.col("centre"))
+    return incoming.select(F.col("neighbour").alias("node"), F.least("least", "centre").alias("root")).distinct()
 
 
 def _merge_roots(pointers: DataFrame) -> DataFrame:
     """Leave each node only its least pointer, and point its other targets there too."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    joined = pointers.join(_least_roots(pointers), "node")
-    return joined.select(moved.alias("node"), F.col("least").alias("root")).distinct()
+    compared = with_group(pointers, ["node"], "root", least=min_of("root"))
+    return compared.select(moved.alias("node"), F.col("least").alias("root")).distinct()
 
 
 def _are_stars(pointers: DataFrame) -> bool:

@@ -1,17 +1,22 @@
 """Adding new scores to stored totals."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from scoreloom.functions.sums import total
-from scoreloom.sources.store import Snapshot, Table
+from scoreloom.functions.sums import added
+from scoreloom.sources.store import Commit, Table
 
 
-def merged_totals(stored: Snapshot, table: Table, additions: DataFrame, **combine: Column) -> DataFrame:
-    """The rows to upsert so that `table` takes in `additions`, which has its columns and is cheap to read.
+def merge_totals(
+    commit: Commit, table: Table, additions: DataFrame, few: bool = True, **combine: Callable[[Column, Column], Column]
+) -> DataFrame:
+    """Update the known keys of `table` and insert the new ones, and return the rows as stored.
 
-    A known key is combined with its stored row and a new one starts from nothing. Columns are
-    added up, unless `combine` gives another aggregate over the stored and the new rows.
+    `additions` is cheap to read and has the table's columns and one row per key. Values are added
+    up, unless `combine` gives another function of the stored value, null for a new key, and the
+    new one. Set `few` to false if the additions touch a good part of the table.
     """
-    both = additions.select(*table.columns).unionByName(stored.lookup(table, additions.select(*table.key)))
-    values = (name for name in table.columns if name not in table.key)
-    return both.groupBy(*table.key).agg(*(combine.get(name, total(name)).alias(name) for name in values))
+    merged = {name: combine.get(name, added)(F.col(f"stored_{name}"), F.col(name)) for name in table.values}
+    return commit.upsert(table, commit.with_stored(table, additions, few).withColumns(merged))

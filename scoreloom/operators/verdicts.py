@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.clock import MICROS_PER_MS, MINUTE_MS
 from scoreloom.operators.joins import broadcast_if_small
-from scoreloom.operators.ordered import max_of, with_preceding
+from scoreloom.operators.windows import max_of, with_preceding
 
 _CHUNK_MICROS = 5 * MINUTE_MS * MICROS_PER_MS
 

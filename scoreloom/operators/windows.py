@@ -1,8 +1,7 @@
-"""Running aggregates and ranks that never put a whole group into one task.
+"""Group aggregates, running aggregates and ranks that never put a whole group into one task.
 
-A plain window function sorts all rows of a key in a single task. Here the ordering column is cut
-into chunks of a fixed span. Windows run inside each chunk, and only one summary row per chunk
-passes through the window over the whole key.
+A plain window function sorts all rows of a key in a single task. Here a key's rows are cut into
+chunks, and only one summary row per chunk passes through the window over the whole key.
 """
 
 from collections.abc import Callable, Sequence
@@ -18,16 +17,21 @@ RANK_SPAN = 1 << 16
 class Fold(NamedTuple):
     """An aggregate of `column` that can be computed piecewise and then combined."""
 
-    column: str
-    aggregate: Callable[[str], Column]
+    column: Column | str
+    aggregate: Callable[[Column | str], Column]
     combine: Callable[[Column, Column], Column]
 
 
-def sum_of(column: str) -> Fold:
+def sum_of(column: Column | str) -> Fold:
     """The sum, 0 over no rows."""
     return Fold(column, F.sum, lambda left, right: F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0)))
 
 
+def row_count() -> Fold:
+    """The number of rows."""
+    return sum_of(F.lit(1))
+
+
 def min_of(column: str) -> Fold:
     """The least value, null over no rows."""
     return Fold(column, F.min, F.least)
@@ -38,6 +42,20 @@ def max_of(column: str) -> Fold:
     return Fold(column, F.max, F.greatest)
 
 
+def with_group(rows: DataFrame, keys: Sequence[str], spread_by: str, **folds: Fold) -> DataFrame:
+    """Add each named fold over all rows that have the same non-null `keys`.
+
+    A group is salted by the hash of `spread_by`, a column that differs between its rows, into as
+    many chunks as there are shuffle partitions.
+    """
+    chunk = [*keys, "_salt"]
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", _never_null(F.pmod(F.xxhash64(spread_by), F.lit(salts))))
+    summaries = salted.groupBy(*chunk).agg(*(f.aggregate(f.column).alias(name) for name, f in folds.items()))
+    whole = summaries.withColumns({name: f.aggregate(name).over(Window.partitionBy(*keys)) for name, f in folds.items()})
+    return salted.join(whole, chunk).select(*rows.columns, *folds)
+
+
 def with_preceding(rows: DataFrame, keys: Sequence[str], order: Column, span: int, **folds: Fold) -> DataFrame:
     """Add each named fold over the rows that have the same `keys` and a smaller `order`.
 
@@ -45,7 +63,7 @@ def with_preceding(rows: DataFrame, keys: Sequence[str], order: Column, span: in
     holds fewer than `2 * span` rows however hot its key is.
     """
     chunk = [*keys, "_chunk"]
-    chunked = rows.withColumn("_chunk", F.call_function("div", order, F.lit(span)))
+    chunked = rows.withColumn("_chunk", _never_null(F.call_function("div", order, F.lit(span))))
     earlier_rows = Window.partitionBy(*chunk).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     earlier_chunks = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
 
@@ -79,3 +97,8 @@ def top_places(rows: DataFrame, groups: Sequence[str], order: Sequence[Column |
     """
     place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= places)
+
+
+def _never_null(chunk: Column) -> Column:
+    """Spare a join key the null check that Spark would push into one side, which then shares no work with the other."""
+    return F.coalesce(chunk, F.lit(0))

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.plans.inputs import new_output
 from scoreloom.sources.tables import load
-from scoreloom.streaming.job import LiveJob
 from scoreloom.streaming.logs import LiveIngest, LiveTeamMinutes, LiveUserTotals
 from scoreloom.streaming.milestones import LiveMilestones
 from scoreloom.streaming.players import LiveActivity, LiveLeaderboard, LiveTotalsAfterBackfill
@@ -15,67 +14,63 @@ from scoreloom.streaming.sessions import LiveSessions
 from scoreloom.streaming.team_hours import LiveFinalTotals, LiveUpdateFeed
 
 
-def _replayed(spark: SparkSession, folder: str, job: type[LiveJob], *tables: str) -> DataFrame:
-    return replay(job(spark, new_output(spark)), **{name: load(spark, folder, name) for name in tables})
-
-
 def stream_parse_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ingest the lines continuously, and return the event table and the quarantine together."""
-    return _replayed(spark, sf_dir, LiveIngest, "game_lines")
+    return replay(LiveIngest(spark, new_output(spark)), sf_dir)
 
 
 def stream_user_score(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the all-time user totals current as lines arrive."""
-    return _replayed(spark, sf_dir, LiveUserTotals, "game_lines")
+    return replay(LiveUserTotals(spark, new_output(spark)), sf_dir)
 
 
 def stream_team_score_minute(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the per-minute team totals current, however late lines arrive."""
-    return _replayed(spark, sf_dir, LiveTeamMinutes, "game_lines")
+    return replay(LiveTeamMinutes(spark, new_output(spark)), sf_dir)
 
 
 def stream_user_score_after_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Start the user totals from the raw logs, and carry them on from the live events."""
     job = LiveTotalsAfterBackfill(spark, new_output(spark))
     job.backfill(load(spark, sf_dir, "game_lines"))
-    return replay(job, game_events=load(spark, sf_dir, "game_events"))
+    return replay(job, sf_dir)
 
 
 def stream_team_score_lateness(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep hourly team totals that become final two hours after the hour."""
-    return _replayed(spark, sf_dir, LiveFinalTotals, "game_events")
+    return replay(LiveFinalTotals(spark, new_output(spark)), sf_dir)
 
 
 def stream_team_score_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the changed hourly team totals for every five minutes of arrival time."""
-    return _replayed(spark, sf_dir, LiveUpdateFeed, "game_events")
+    return replay(LiveUpdateFeed(spark, new_output(spark)), sf_dir)
 
 
 def stream_drop_resends(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pass the events on without the copies that follow another within 24 hours."""
-    return _replayed(spark, sf_dir, LiveResendFilter, "game_events")
+    return replay(LiveResendFilter(spark, new_output(spark)), sf_dir)
 
 
 def stream_leaderboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep a board of each day's ten best players."""
-    return _replayed(spark, sf_dir, LiveLeaderboard, "game_events")
+    return replay(LiveLeaderboard(spark, new_output(spark)), sf_dir)
 
 
 def stream_session_lengths(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the number and length of the sessions that end in each hour."""
-    return _replayed(spark, sf_dir, LiveSessions, "game_events")
+    return replay(LiveSessions(spark, new_output(spark)), sf_dir)
 
 
 def stream_team_milestones(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Announce, once each, when a team reaches a new multiple of 1000 points."""
-    return _replayed(spark, sf_dir, LiveMilestones, "game_events")
+    return replay(LiveMilestones(spark, new_output(spark)), sf_dir)
 
 
 def stream_withhold_robots(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep team totals without the points that players send while they are held to be robots."""
-    return _replayed(spark, sf_dir, LiveFairTotals, "game_events", "player_reviews")
+    return replay(LiveFairTotals(spark, new_output(spark)), sf_dir)
 
 
 def stream_active_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep estimates of how many players and teams score in each hour."""
-    return _replayed(spark, sf_dir, LiveActivity, "game_events")
+    return replay(LiveActivity(spark, new_output(spark)), sf_dir)

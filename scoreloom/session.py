@@ -8,6 +8,8 @@ def build_session(app_name: str = "scoreloom", settings: dict[str, str] | None =
     defaults = {
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
+        # Recording the Python call site of every expression doubles the time it takes to build a plan.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.adaptive.enabled": "true",
         # Split the hot keys of a join even where that costs the next step a shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -14,7 +14,7 @@ removed, so a reader keeps a consistent view. A store has one writer at a time.
 import copy
 import json
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -29,7 +29,10 @@ from scoreloom.sources.publish import checked_output
 # A partition of a keyed table is folded into one layer when it has more than this many.
 MAX_LAYERS = 12
 
-_WHOLE_TABLE = ""
+# The layer numbers of each partition of a table, by the partition's value as text.
+Layers = dict[str, list[int]]
+
+_UNPARTITIONED = ""
 
 
 @dataclass(frozen=True)
@@ -47,12 +50,21 @@ class Table:
     partition: str | None = None
 
     @cached_property
+    def types(self) -> dict[str, str]:
+        return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(self.schema)}
+
+    @property
     def columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).fieldNames()
+        return list(self.types)
+
+    @property
+    def values(self) -> list[str]:
+        """The columns outside the key."""
+        return [name for name in self.types if name not in self.key]
 
 
 class Snapshot:
-    """The tables of a store as one manifest describes them."""
+    """The tables of a store as one commit left them."""
 
     def __init__(self, spark: SparkSession, root: str, manifest: dict):
         self.spark = spark
@@ -69,52 +81,83 @@ class Snapshot:
         """The job's own JSON record of what it has applied, saved with every commit."""
         return self._manifest["progress"]
 
+    @property
+    def tables(self) -> dict[str, Table]:
+        """The tables that have been written, by name."""
+        declared = self._manifest["tables"].items()
+        return {name: Table(name, schema, tuple(key), partition) for name, (schema, key, partition) in declared}
+
     def read(self, table: Table, partitions: Iterable | None = None) -> DataFrame:
         """The current rows of a table, or of the partitions with the given values."""
         return self._current(table, self._layers(table, partitions))
 
     def lookup(self, table: Table, wanted: DataFrame) -> DataFrame:
-        """The current rows that match a row of `wanted`, whose columns are all part of the key.
+        """The current rows that match a row of `wanted`, which is cheap to read and has only key columns.
 
-        Only the partitions that occur in `wanted` are read, and other keys are dropped before
+        If it has the partition column, only its partitions are read. Other keys are dropped before
         versions are compared.
         """
-        partitions = partition_values(wanted, table.partition) if table.partition else None
-        return self._current(table, self._layers(table, partitions), wanted)
+        return self._current(table, self._layers_touched(table, wanted), wanted)
+
+    def with_stored(self, table: Table, rows: DataFrame, few: bool = True) -> DataFrame:
+        """`rows`, one per key, with each stored value of that key as `stored_<name>`; null for a new key.
+
+        Old versions and new rows meet in a single shuffle. If the rows are `few` beside the stored
+        ones, other keys are dropped before it.
+        """
+        stored = self._scan(table, self._layers_touched(table, rows), rows.select(*table.key) if few else None)
+        renamed = (f"if(deleted, NULL, {name}) AS stored_{name}" for name in table.values)
+        both = stored.selectExpr(*table.key, "layer", *renamed).unionByName(rows, allowMissingColumns=True)
+        paired = both.groupBy(*table.key).agg(
+            F.expr("bool_or(layer IS NULL) AS is_given"),
+            *(F.expr(f"max({name}) AS {name}") for name in table.values),
+            *(F.expr(f"max_by(stored_{name}, layer) AS stored_{name}") for name in table.values),
+        )
+        return paired.where("is_given").drop("is_given")
+
+    def partitions(self, table: Table) -> list[str]:
+        """The values of the partitions that have been written to, as text."""
+        return sorted(self._layers(table))
 
     def folders(self, table: Table) -> list[str]:
         """The folders that make up a table."""
         return self._folders(table, self._layers(table))
 
-    def _layers(self, table: Table, partitions: Iterable | None = None) -> dict[str, list[int]]:
-        layers = self._manifest["tables"].get(table.name, {})
+    def _layers(self, table: Table, partitions: Iterable | None = None) -> Layers:
+        layers = self._manifest["layers"].get(table.name, {})
         if partitions is None:
             return dict(layers)
         return {value: layers[value] for value in map(str, partitions) if value in layers}
 
-    def _folders(self, table: Table, layers: dict[str, list[int]]) -> list[str]:
+    def _layers_touched(self, table: Table, rows: DataFrame) -> Layers:
+        layers = self._layers(table)
+        if layers and table.partition and table.partition in rows.columns:
+            return self._layers(table, partition_values(rows, table.partition))
+        return layers
+
+    def _folders(self, table: Table, layers: Layers) -> list[str]:
         return [
             f"{self.root}/layer={number}/table={table.name}" + (f"/{table.partition}={value}" if value else "")
             for value, numbers in layers.items()
             for number in numbers
         ]
 
-    def _scan(self, table: Table, layers: dict[str, list[int]]) -> DataFrame:
+    def _scan(self, table: Table, layers: Layers, wanted: DataFrame | None = None) -> DataFrame:
+        """Every stored version of the rows, with its `layer` and whether it is marked `deleted`."""
         reader = self.spark.read.schema(f"{table.schema}, deleted boolean, layer bigint")
         if not layers:
             return reader.parquet().limit(0)
-        return reader.option("basePath", self.root).parquet(*self._folders(table, layers))
+        rows = reader.option("basePath", self.root).parquet(*self._folders(table, layers))
+        return rows if wanted is None else rows.join(wanted, wanted.columns, "left_semi")
 
-    def _current(self, table: Table, layers: dict[str, list[int]], wanted: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(table, layers)
-        if wanted is not None:
-            rows = rows.join(wanted, wanted.columns, "left_semi")
+    def _current(self, table: Table, layers: Layers, wanted: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(table, layers, wanted)
         if table.key:
             if any(len(numbers) > 1 for numbers in layers.values()):
-                values = [name for name in (*table.columns, "deleted") if name not in table.key]
-                rows = rows.groupBy(*table.key).agg(*(F.max_by(name, "layer").alias(name) for name in values))
+                latest = (F.expr(f"max_by({name}, layer) AS {name}") for name in (*table.values, "deleted"))
+                rows = rows.groupBy(*table.key).agg(*latest)
             rows = rows.where("deleted IS NOT TRUE")
-        return rows.select(*table.columns)
+        return rows.selectExpr(*table.columns)
 
 
 class Commit(Snapshot):
@@ -122,9 +165,7 @@ class Commit(Snapshot):
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as stored."""
-        written = self._write(rows.select(*table.columns), F.lit(table.name), table.partition)
-        self._add(written)
-        return self._current(table, written.get(table.name, {}))
+        return self._write([table], rows.selectExpr(f"'{table.name}' AS table", *_typed(table))).read(table)
 
     def replace(self, table: Table, rows: DataFrame, partitions: Iterable | None = None) -> DataFrame:
         """Put `rows` in place of the whole table or the given partitions, and return them as stored."""
@@ -134,7 +175,7 @@ class Commit(Snapshot):
     def clear(self, table: Table, partitions: Iterable | None = None) -> None:
         """Take all rows out of a table or the given partitions. Their files stay for earlier readers."""
         for value in self._layers(table, partitions):
-            del self._manifest["tables"][table.name][value]
+            del self._manifest["layers"][table.name][value]
 
     def upsert(self, table: Table, rows: DataFrame, delete: Column | None = None) -> DataFrame:
         """Insert or update one row per key, or delete the key where `delete` holds.
@@ -142,55 +183,56 @@ class Commit(Snapshot):
         Returns the given rows as stored. Only they are written, except that a partition is
         rewritten once it has gathered more than `MAX_LAYERS` layers.
         """
-        changes = rows.select(*table.columns, (F.lit(False) if delete is None else delete).alias("deleted"))
-        written = self._write(changes, F.lit(table.name), table.partition)
-        self._add(written)
-        crowded = [value for value, numbers in self._layers(table).items() if len(numbers) > MAX_LAYERS]
-        if crowded:
+        marked = rows.withColumn("deleted", F.lit(False) if delete is None else delete)
+        written = self._write([table], marked.selectExpr(f"'{table.name}' AS table", *_typed(table), "deleted"))
+        if crowded := [value for value, numbers in self._layers(table).items() if len(numbers) > MAX_LAYERS]:
             self.replace(table, self.read(table, crowded), crowded)
-        return self._scan(table, written.get(table.name, {})).select(*table.columns)
+        return self._scan(table, written._layers(table)).selectExpr(*table.columns)
 
-    def route(self, rows: DataFrame, targets: dict[Table, Column], replacing: Iterable[Table] = ()) -> Snapshot:
+    def route(self, rows: DataFrame, targets: dict[Table, Column], replacing: Sequence[Table] = ()) -> Snapshot:
         """In one pass, append each row to the first table whose condition it meets; return what was written.
 
         The tables are partitioned alike, and every row meets a condition. Each partition that
         occurs in `rows` first loses its earlier rows in the tables of `replacing`.
         """
-        columns = dict.fromkeys(name for table in targets for name in table.columns)
+
+        def where_declared(name: str) -> Column:
+            owners = [table.name for table in targets if name in table.columns]
+            return F.when(F.col("table").isin(owners), F.col(name)).alias(name)
+
         target = F.coalesce(*(F.when(condition, table.name) for table, condition in targets.items()))
-        owners = {name: [table.name for table in targets if name in table.columns] for name in columns}
-        routed = rows.withColumn("table", target).select(
-            "table", *(F.when(F.col("table").isin(names), F.col(name)).alias(name) for name, names in owners.items())
-        )
-        (partition,) = {table.partition for table in targets}
-        written = self._write(routed, F.col("table"), partition)
-        for table in replacing:
-            self.clear(table, {value for layers in written.values() for value in layers})
-        self._add(written)
-        return Snapshot(self.spark, self.root, self._manifest | {"tables": written})
-
-    def _write(self, rows: DataFrame, table_name: Column, partition: str | None) -> dict[str, dict[str, list[int]]]:
-        """Write a new layer, and tell which partitions of which tables it holds."""
+        columns = dict.fromkeys(name for table in targets for name in table.columns)
+        routed = rows.withColumn("table", target).select("table", *map(where_declared, columns))
+        return self._write(list(targets), routed, replacing)
+
+    def _write(self, tables: Sequence[Table], rows: DataFrame, replacing: Sequence[Table] = ()) -> Snapshot:
+        """Add a layer of `rows`, each of which names its `table`, and return that layer alone."""
+        for table in tables:
+            if self.tables.get(table.name, table) != table:
+                raise ValueError(f"{self.root} already holds a different table called {table.name}")
+            self._manifest["tables"][table.name] = [table.schema, table.key, table.partition]
+
         files = FileSystem(self.spark, self.root)
         number = self._manifest["last_layer"] + 1
-        while files.exists(f"{self.root}/layer={number}"):
+        while files.exists(folder := f"{self.root}/layer={number}"):
             number += 1
         self._manifest["last_layer"] = number
-        folder = f"{self.root}/layer={number}"
-        rows.withColumn("table", table_name).write.partitionBy("table", *filter(None, [partition])).parquet(folder)
+        (partition,) = {table.partition for table in tables}
+        rows.write.parquet(folder, partitionBy=["table", partition] if partition else "table")
 
-        def values(parent: str) -> list[str]:
+        def values_in(parent: str) -> list[str]:
             return [name.partition("=")[2] for name in files.names(parent)]
 
-        return {
-            name: {value: [number] for value in (values(f"{folder}/table={name}") if partition else [_WHOLE_TABLE])}
-            for name in values(folder)
-        }
-
-    def _add(self, written: dict[str, dict[str, list[int]]]) -> None:
+        written = {}
+        for name in values_in(folder):
+            values = values_in(f"{folder}/table={name}") if partition else [_UNPARTITIONED]
+            written[name] = {value: [number] for value in values}
+            for table in replacing:
+                self.clear(table, values)
         for name, layers in written.items():
-            for value, numbers in layers.items():
-                self._manifest["tables"].setdefault(name, {}).setdefault(value, []).extend(numbers)
+            for value in layers:
+                self._manifest["layers"].setdefault(name, {}).setdefault(value, []).append(number)
+        return Snapshot(self.spark, self.root, self._manifest | {"layers": written})
 
 
 class Store(Snapshot):
@@ -199,7 +241,7 @@ class Store(Snapshot):
     def __init__(self, spark: SparkSession, root: str):
         root = checked_output(root)
         self._files = FileSystem(spark, root)
-        manifest = {"version": 0, "last_layer": 0, "tables": {}, "progress": {}}
+        manifest = {"version": 0, "last_layer": 0, "tables": {}, "layers": {}, "progress": {}}
         if commits := self._files.names(f"{root}/_commits"):
             manifest = json.loads(self._files.read_text(f"{root}/_commits/{commits[-1]}"))
         super().__init__(spark, root, manifest)
@@ -219,7 +261,7 @@ class Store(Snapshot):
 
     def unused_folders(self) -> list[str]:
         """Superseded or abandoned layers, which a retention job may remove once no reader needs them."""
-        partitions = (numbers for layers in self._manifest["tables"].values() for numbers in layers.values())
+        partitions = (numbers for layers in self._manifest["layers"].values() for numbers in layers.values())
         unused = set(range(1, self._manifest["last_layer"] + 1)).difference(*partitions)
         present = set(self._files.names(self.root))
         return [f"{self.root}/layer={number}" for number in sorted(unused) if f"layer={number}" in present]
@@ -228,3 +270,7 @@ class Store(Snapshot):
 def partition_values(rows: DataFrame, column: str) -> list:
     """The sorted distinct values of a date or week column, of which the calendar allows only so many."""
     return sorted(row[0] for row in rows.select(column).distinct().collect())
+
+
+def _typed(table: Table) -> list[str]:
+    return [f"CAST({name} AS {kind}) AS {name}" for name, kind in table.types.items()]

@@ -18,9 +18,14 @@ SCHEMAS = {
 }
 
 
+def table_path(folder: str, name: str) -> str:
+    """The file or directory that holds the table `name`."""
+    return f"{folder}/{name}.parquet"
+
+
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table `name`, kept as the file or directory `<folder>/<name>.parquet`."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    """The table `name` of a folder of input tables."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
 def watch(spark: SparkSession, inbox: str, name: str, max_files_per_batch: int | None = None) -> DataFrame:

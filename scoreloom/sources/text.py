@@ -5,25 +5,28 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoreloom.functions.clock import utc_date
+
 _BYTE_ORDER_MARK = "\ufeff"
 _ROW_IDS_PER_PARTITION = 1 << 33
 
 
-def _named(text: DataFrame) -> DataFrame:
-    return text.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("source_file"))
+def _line_columns() -> list[Column]:
+    return [F.col("value").alias("line"), F.col("_metadata.file_path").alias("source_file")]
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str], line_end: str = "\n") -> DataFrame:
     """`(line, source_file)` of the files, folders or globs in `paths`; compressed files are unpacked."""
-    return _named(spark.read.text([paths] if isinstance(paths, str) else list(paths), lineSep=line_end))
+    return spark.read.text([paths] if isinstance(paths, str) else list(paths), lineSep=line_end).select(_line_columns())
 
 
 def watch_lines(spark: SparkSession, inbox: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """A stream of `(line, source_file)` from the text files that arrive in `inbox`."""
+    """A stream of the text files that arrive in `inbox`, with the UTC day a file was written as `batch_date`."""
     reader = spark.readStream
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return _named(reader.text(inbox, lineSep="\n"))
+    written_on = utc_date(F.unix_millis("_metadata.file_modification_time")).alias("batch_date")
+    return reader.text(inbox, lineSep="\n").select(*_line_columns(), written_on)
 
 
 def lines_from_list(spark: SparkSession, lines: Iterable[str | None]) -> DataFrame:

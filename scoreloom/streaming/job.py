@@ -32,6 +32,11 @@ class LiveJob(ABC):
     its changes, so it is applied only if it had not been before.
     """
 
+    # The input tables whose streams the job takes.
+    inputs: tuple[str, ...] = ("game_events",)
+    # Whether the job is meant to see its input in the order of arrival.
+    in_arrival_order = True
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.store = Store(spark, root)
@@ -82,14 +87,14 @@ class InOrderJob(LiveJob):
 
     waiting: Table
 
-    @abstractmethod
-    def take_in(self, batch: DataFrame, commit: Commit, scratch: Scratch) -> DataFrame:
-        """A micro-batch as rows of `waiting` that are cheap to read again."""
-
     @abstractmethod
     def advance(self, rows: DataFrame, commit: Commit, scratch: Scratch) -> None:
         """Apply released rows, all of which arrived after those released before."""
 
+    def take_in(self, batch: DataFrame, commit: Commit, scratch: Scratch) -> DataFrame:
+        """A micro-batch as rows of `waiting`."""
+        return batch
+
     def frontier(self, rows: DataFrame, commit: Commit) -> int | None:
         """The arrival time, in epoch microseconds, before which `rows` are complete; None if none are."""
         return rows.agg(F.unix_micros(F.max("received_at"))).first()[0]

@@ -9,6 +9,7 @@ from scoreloom.functions.clock import MINUTE_MS, week_number
 from scoreloom.functions.sums import as_total
 from scoreloom.jobs.ingest import EVENTS, QUARANTINE, append_lines
 from scoreloom.operators.event_time import window_if_timed
+from scoreloom.operators.merge import merge_totals
 from scoreloom.operators.parsing import OK, judge_lines
 from scoreloom.operators.tally import sum_lines
 from scoreloom.sources.scratch import Scratch
@@ -20,6 +21,9 @@ from scoreloom.streaming.job import LiveJob
 class LogJob(LiveJob):
     """A live job that parses lines and counts their errors."""
 
+    inputs = ("game_lines",)
+    in_arrival_order = False
+
     @property
     def parse_errors(self) -> int:
         """The errors in all lines so far, each counted once however often the job was restarted."""
@@ -42,43 +46,34 @@ class LiveIngest(LogJob):
         return events.unionByName(rejects, allowMissingColumns=True)
 
 
-class _LogTotals(LogJob):
-    """Running sums in Spark's state store, of which the changed ones are upserted into `totals`.
+class LiveUserTotals(LogJob):
+    """Keeps every user's all-time total and event count.
 
-    No line is ever too late, so there is no watermark. Rejected lines are summed under the null
-    key, which puts the error count under the same exactly-once guarantee as the scores.
+    The running sums live in Spark's state store, without a watermark since nobody is forgotten.
+    Rejected lines are summed under the null user, which gives the running error count.
     """
 
-    totals: Table
-
-    @abstractmethod
-    def keys(self) -> list[Column | str]:
-        """The key of `totals`, from a judged line."""
+    totals = Table("user_totals", "user_name string, total_score bigint, event_count bigint", key=("user_name",))
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        return sum_lines(judge_lines(lines), *self.keys())
+        return sum_lines(judge_lines(lines), "user_name")
 
     def apply(self, batch: DataFrame, commit: Commit, scratch: Scratch) -> None:
         sums = scratch.keep(batch)
         finished = {"total_score": as_total(F.col("score")), "event_count": F.col("line_count")}
-        commit.upsert(self.totals, sums.dropna(subset=self.totals.key).withColumns(finished))
-        commit.progress["parse_errors"] = sums.agg(F.max("parse_errors")).first()[0] or self.parse_errors
-
-
-class LiveUserTotals(_LogTotals):
-    """Keeps every user's all-time total and event count."""
-
-    totals = Table("user_totals", "user_name string, total_score bigint, event_count bigint", key=("user_name",))
-
-    def keys(self) -> list[Column | str]:
-        return ["user_name"]
+        commit.upsert(self.totals, sums.where(F.isnotnull("user_name")).withColumns(finished))
+        commit.progress["parse_errors"] = sums.agg(F.sum("parse_errors")).first()[0] or self.parse_errors
 
     def result(self) -> DataFrame:
         return self.store.read(self.totals)
 
 
-class LiveTeamMinutes(_LogTotals):
-    """Keeps every team's total per minute, and corrects it whenever a late line arrives."""
+class LiveTeamMinutes(LogJob):
+    """Keeps every team's total per minute, and corrects it whenever a late line arrives.
+
+    No line is too late, so a state store could never let go of a minute. Each micro-batch is
+    added to the stored table instead, of which it reads only the weeks that it touches.
+    """
 
     totals = Table(
         "team_minutes",
@@ -87,9 +82,14 @@ class LiveTeamMinutes(_LogTotals):
         partition="week",
     )
 
-    def keys(self) -> list[Column | str]:
-        minute = window_if_timed(MINUTE_MS)
-        return [week_number(minute).alias("week"), minute, "team_name"]
+    def transform(self, lines: DataFrame) -> DataFrame:
+        return judge_lines(lines).select(window_if_timed(MINUTE_MS), "team_name", "score", "errors")
+
+    def apply(self, batch: DataFrame, commit: Commit, scratch: Scratch) -> None:
+        sums = scratch.keep(sum_lines(batch, "window_start_ms", "team_name"))
+        minutes = sums.where(F.isnotnull("window_start_ms")).withColumnRenamed("score", "total_score")
+        merge_totals(commit, self.totals, minutes.withColumn("week", week_number("window_start_ms")))
+        commit.progress["parse_errors"] = self.parse_errors + (sums.agg(F.sum("parse_errors")).first()[0] or 0)
 
     def result(self) -> DataFrame:
         return self.store.read(self.totals).drop("week")

@@ -1,28 +1,30 @@
 """Announcing when a team's live total reaches a new multiple of a number of points."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.functions.clock import MICROS_PER_MS, MINUTE_MS, floor_to
-from scoreloom.functions.sums import as_total, subtotal
+from scoreloom.functions.sums import added, subtotal, total
 from scoreloom.operators.event_time import complete_events
+from scoreloom.operators.windows import RANK_SPAN, min_of, sum_of, with_preceding
 from scoreloom.sources.scratch import Scratch
 from scoreloom.sources.store import Commit, Table
 from scoreloom.streaming.job import InOrderJob
 
-_CHUNK_MICROS = 5 * MINUTE_MS * MICROS_PER_MS
+_CHUNK_MICROS = 15 * MINUTE_MS * MICROS_PER_MS
+
+# A team's stored total and last milestone take part as if reached at this instant, before any real one.
+_LONG_AGO = -(1 << 63)
 
 
 class LiveMilestones(InOrderJob):
     """Announces a team's highest multiple of `step` whenever it tops all that the team reached before.
 
-    Events count in arrival order, those of one instant together. A team's arrivals are scanned in
-    chunks of five minutes, which are then chained by their sums and peaks, so a busy team is
-    spread over many tasks.
+    Events count in arrival order, those of one instant together.
     """
 
-    waiting = Table("waiting", "team_name string, received_at timestamp_ltz, score decimal(38,0)")
-    standings = Table("standings", "team_name string, total_score bigint, peak_score bigint", key=("team_name",))
+    waiting = Table("waiting", "team_name string, received_at timestamp_ltz, score bigint")
+    standings = Table("standings", "team_name string, total_score bigint, milestone bigint", key=("team_name",))
     announcements = Table(
         "announcements", "team_name string, milestone bigint, reached_at timestamp_ltz, total_score bigint"
     )
@@ -34,48 +36,35 @@ class LiveMilestones(InOrderJob):
     def transform(self, events: DataFrame) -> DataFrame:
         return complete_events(events).select(*self.waiting.columns)
 
-    def take_in(self, batch: DataFrame, commit: Commit, scratch: Scratch) -> DataFrame:
-        return scratch.keep(batch.groupBy("team_name", "received_at").agg(subtotal("score").alias("score")))
-
     def advance(self, rows: DataFrame, commit: Commit, scratch: Scratch) -> None:
-        in_chunk = Window.partitionBy("team_name", "chunk").orderBy("received_at")
-        instants = (
-            rows.withColumn("chunk", floor_to(F.unix_micros("received_at"), _CHUNK_MICROS))
-            .withColumn("gain", F.sum("score").over(in_chunk))
-            .withColumn("best_gain", F.max("gain").over(in_chunk.rowsBetween(Window.unboundedPreceding, -1)))
-        )
-        chunks = scratch.keep(_chained_chunks(instants, commit.lookup(self.standings, rows.select("team_name"))))
-
-        # Only a chunk in which the team's peak passes a multiple has to be looked at again.
-        eventful = chunks.where(floor_to("peak_after", self.step) > F.col("peak_before"))
-        total_score = as_total(F.col("total_before") + F.col("gain"))
-        earlier_peak = F.greatest("peak_before", F.col("total_before") + F.col("best_gain"))
-        reached = instants.join(eventful, ["team_name", "chunk"]).withColumns(
-            {"milestone": floor_to(total_score, self.step), "reached_at": F.col("received_at"), "total_score": total_score}
-        )
-        commit.append(self.announcements, reached.where(F.col("milestone") > earlier_peak))
+        gains = scratch.keep(rows.groupBy("team_name").agg(subtotal("score").alias("total_score")))
+        before = commit.lookup(self.standings, gains.select("team_name")).withColumn("instant", F.lit(_LONG_AGO))
+        levels = scratch.keep(self._first_times_at_levels(rows, before))
+        announced = commit.append(self.announcements, self._records(levels)).select("team_name", "milestone")
 
-        standings = chunks.groupBy("team_name").agg(
-            F.max_by("total_after", "chunk").alias("total_score"), F.max("peak_after").alias("peak_score")
-        )
-        commit.upsert(self.standings, standings)
+        parts = before.unionByName(gains, allowMissingColumns=True).unionByName(announced, allowMissingColumns=True)
+        figures = (total("total_score").alias("total_score"), F.max("milestone").alias("milestone"))
+        commit.upsert(self.standings, parts.groupBy("team_name").agg(*figures))
 
     def result(self) -> DataFrame:
         return self.store.read(self.announcements)
 
+    def _first_times_at_levels(self, rows: DataFrame, before: DataFrame) -> DataFrame:
+        """Per team and positive `milestone`, the first `instant` at which it was the one below the total."""
+        events = rows.select("team_name", F.unix_micros("received_at").alias("instant"), "score")
+        seeded = events.union(before.select("team_name", "instant", "total_score"))
+        instants = seeded.groupBy("team_name", "instant").agg(subtotal("score").alias("score"))
+        running = with_preceding(instants, ["team_name"], F.col("instant"), _CHUNK_MICROS, earlier=sum_of("score"))
+        totals = running.withColumn("total_score", added(F.col("earlier"), F.col("score")))
+        levels = totals.withColumn("milestone", floor_to(F.greatest("total_score", F.lit(0)), self.step))
+        positive = levels.select(*before.columns).union(before).where(F.col("milestone") > 0)
+        return positive.groupBy("team_name", "milestone").agg(
+            F.min("instant").alias("instant"), F.min_by("total_score", "instant").alias("total_score")
+        )
 
-def _chained_chunks(instants: DataFrame, standings: DataFrame) -> DataFrame:
-    """Each team's total and peak, never below 0, before and after each of its chunks."""
-    chunks = instants.groupBy("team_name", "chunk").agg(F.sum("score").alias("gain"), F.max("gain").alias("best_gain"))
-    in_order = Window.partitionBy("team_name").orderBy("chunk")
-    earlier_peak = F.max("peak").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    chained = (
-        chunks.join(standings, "team_name", "left")
-        .withColumn("total_after", F.sum("gain").over(in_order) + F.coalesce("total_score", F.lit(0)))
-        .withColumn("total_before", F.col("total_after") - F.col("gain"))
-        .withColumn("peak", F.col("total_before") + F.col("best_gain"))
-        .withColumn("peak_before", F.greatest(earlier_peak, "peak_score", F.lit(0)))
-        .withColumn("peak_after", F.greatest("peak_before", "peak"))
-    )
-    figures = ("total_before", "total_after", "peak_before", "peak_after")
-    return chained.select("team_name", "chunk", *(as_total(F.col(name)).alias(name) for name in figures))
+    def _records(self, levels: DataFrame) -> DataFrame:
+        """The levels that were newly reached, and before any higher one."""
+        span = RANK_SPAN * self.step
+        compared = with_preceding(levels, ["team_name"], -F.col("milestone"), span, overtaken=min_of("instant"))
+        records = compared.where(F.col("instant") > _LONG_AGO).where("(overtaken < instant) IS NOT TRUE")
+        return records.withColumn("reached_at", F.timestamp_micros("instant"))

@@ -7,8 +7,8 @@ from scoreloom.functions.clock import HOUR_MS, utc_date, week_number
 from scoreloom.functions.sketches import distinct_sketch
 from scoreloom.functions.sums import subtotal, total
 from scoreloom.operators.event_time import complete_events, timed_events, window_start
-from scoreloom.operators.merge import merged_totals
-from scoreloom.operators.ordered import top_places
+from scoreloom.operators.merge import merge_totals
+from scoreloom.operators.windows import top_places
 from scoreloom.operators.parsing import parse_events
 from scoreloom.operators.totals import user_totals
 from scoreloom.sources.scratch import Scratch
@@ -19,6 +19,7 @@ from scoreloom.streaming.job import LiveJob
 class LiveTotalsAfterBackfill(LiveJob):
     """Keeps user totals that start from the archived logs and carry on with the live events."""
 
+    in_arrival_order = False
     totals = Table(
         "user_totals", "user_name string, backfill_score bigint, live_score bigint, total_score bigint", key=("user_name",)
     )
@@ -39,7 +40,7 @@ class LiveTotalsAfterBackfill(LiveJob):
     def apply(self, batch: DataFrame, commit: Commit, scratch: Scratch) -> None:
         live = scratch.keep(batch.groupBy("user_name").agg(subtotal("score").alias("live_score")))
         additions = live.withColumns({"backfill_score": F.lit(0), "total_score": F.col("live_score")})
-        commit.upsert(self.totals, merged_totals(commit, self.totals, additions))
+        merge_totals(commit, self.totals, additions)
 
     def result(self) -> DataFrame:
         return self.store.read(self.totals)

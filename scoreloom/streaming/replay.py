@@ -1,43 +1,61 @@
 """Feeding archived tables through a live job, to rebuild its tables or to try a change on real history."""
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Iterator
+from itertools import pairwise
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.sources.scratch import Scratch
-from scoreloom.sources.tables import watch
+from scoreloom.sources.tables import load, table_path, watch
 from scoreloom.streaming.job import LiveJob
 
-DELIVERIES = 3
-
+# Per input table: the column that tells when a row came in, and its conversions to and from a number.
+_ARRIVAL = {
+    "game_lines": ("batch_date", F.unix_date, F.date_from_unix_date),
+    "game_events": ("received_at", F.unix_micros, F.timestamp_micros),
+    "player_reviews": ("reviewed_at", F.unix_micros, F.timestamp_micros),
+}
 
-def _arrival(name: str) -> Column:
-    """A number that orders the rows of an input table by when they came in."""
-    return {
-        "game_lines": F.unix_date("batch_date"),
-        "game_events": F.unix_micros("received_at"),
-        "player_reviews": F.unix_micros("reviewed_at"),
-    }[name]
 
+def replay(job: LiveJob, folder: str, batches: int = 3) -> DataFrame:
+    """Run a new `job` over the whole of its input tables in `folder`, in some micro-batches, and return its result.
 
-def replay(job: LiveJob, deliveries: int = DELIVERIES, **tables: DataFrame) -> DataFrame:
-    """Run a new `job` over whole input tables, given by name in the order it reads them, and return its result.
-
-    The rows are passed on unchanged, as files, in `deliveries` equal stretches of the first table's
-    arrival time. After each delivery the job resumes from its checkpoint and catches up.
+    A job that needs no order reads a table of enough files where it lies. Otherwise the rows are
+    delivered unchanged, in equal stretches of arrival time, and the job resumes after each delivery.
     """
-    leading = next(iter(tables))
-    first, last = (end or 0 for end in tables[leading].agg(F.min(_arrival(leading)), F.max(_arrival(leading))).first())
-    cuts = [first + (last - first + 1) * part // deliveries for part in range(1, deliveries)]
-
-    with Scratch(job.spark) as scratch:
-        inboxes = {name: scratch.new_path() for name in tables}
-        for start, stop in zip([None, *cuts], [*cuts, None]):
-            for name, rows in tables.items():
-                if start is not None:
-                    rows = rows.where(_arrival(name) >= start)
-                if stop is not None:
-                    rows = rows.where(_arrival(name) < stop)
-                rows.write.parquet(inboxes[name], mode="append")
-            job.catch_up(*(watch(job.spark, inbox, name) for name, inbox in inboxes.items()))
+    if "batch_id" in job.store.progress:
+        raise ValueError(f"a replay needs a new store, but {job.store.root} has taken in input already")
+    tables = {name: load(job.spark, folder, name) for name in job.inputs}
+    files = min(len(rows.inputFiles()) for rows in tables.values())
+    if files >= max(batches, 2) and not job.in_arrival_order:
+        job.catch_up(*(watch(job.spark, table_path(folder, name), name, math.ceil(files / batches)) for name in tables))
+    else:
+        with Scratch(job.spark) as scratch:
+            inboxes = {name: scratch.new_path() for name in tables}
+            for delivery in _deliveries(tables, batches):
+                for name, rows in delivery.items():
+                    rows.write.parquet(inboxes[name], mode="append")
+                job.catch_up(*(watch(job.spark, inbox, name) for name, inbox in inboxes.items()))
     job.finish()
     return job.result()
+
+
+def _deliveries(tables: dict[str, DataFrame], count: int) -> Iterator[dict[str, DataFrame]]:
+    """Cut all tables at the same times, which divide the first table's arrivals evenly."""
+    leading = next(iter(tables))
+    column, to_number, _ = _ARRIVAL[leading]
+    first, last = (end or 0 for end in tables[leading].agg(to_number(F.min(column)), to_number(F.max(column))).first())
+    cuts = [first + (last - first + 1) * part // count for part in range(1, count)]
+    for start, stop in pairwise([None, *cuts, None]):
+        yield {name: _arrived_between(rows, name, start, stop) for name, rows in tables.items()}
+
+
+def _arrived_between(rows: DataFrame, name: str, start: int | None, stop: int | None) -> DataFrame:
+    column, _, from_number = _ARRIVAL[name]
+    if start is not None:
+        rows = rows.where(F.col(column) >= from_number(F.lit(start)))
+    if stop is not None:
+        rows = rows.where(F.col(column) < from_number(F.lit(stop)))
+    return rows

@@ -1,9 +1,9 @@
 """Dropping the copies of an event that a device sends again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scoreloom.functions.clock import DAY_MS, MICROS_PER_MS
+from scoreloom.functions.clock import DAY_MS, MICROS_PER_MS, steps_since_epoch
 from scoreloom.operators.event_time import complete_events
 from scoreloom.sources.scratch import Scratch
 from scoreloom.sources.store import Commit, Table
@@ -18,37 +18,37 @@ class LiveResendFilter(LiveJob):
     event a fixed time after its first copy, at a moment that depends on the micro-batches.
 
     Arrival time is cut into periods of `memory_ms`. Only an event's first arrival in a period can
-    be kept, and only its last arrival in the period before can prevent that. One aggregate over
-    windows of two periods finds both, and the watermark drops it when the window has passed.
+    be kept, and only its last arrival in the period before can prevent that. So any number of
+    copies shrink to one row before the shuffle, and the job remembers just two periods.
     """
 
     kept = Table("kept_events", SCHEMAS["game_events"])
+    recent = Table("recent_arrivals", f"{SCHEMAS['game_events']}, period bigint", partition="period")
 
     def __init__(self, spark: SparkSession, root: str, memory_ms: int = DAY_MS):
         super().__init__(spark, root)
         self.memory_ms = memory_ms
 
     def transform(self, events: DataFrame) -> DataFrame:
-        memory = self.memory_ms * MICROS_PER_MS
-        arrival = F.unix_micros("received_at")
-        two_periods = F.window("received_at", f"{2 * self.memory_ms} milliseconds", f"{self.memory_ms} milliseconds")
-        in_second = arrival >= F.unix_micros("window.start") + memory
-        # In a stream this is the micro-batch's own time stamp, which a restart keeps.
-        this_batch = F.unix_micros(F.current_timestamp())
-
-        watermarked = complete_events(events).withWatermark("received_at", "0 seconds")
-        windowed = watermarked.withColumns({"window": two_periods, "seen_in": this_batch})
-        arrivals = windowed.groupBy("window", *EVENT_COLUMNS).agg(
-            F.max(F.when(~in_second, arrival)).alias("previous"),
-            F.min(F.when(in_second, arrival)).alias("first"),
-            F.min(F.when(in_second, F.col("seen_in"))).alias("first_seen_in"),
-        )
-        is_new = F.col("first_seen_in") == this_batch
-        stands_alone = F.isnull("previous") | (F.col("first") - F.col("previous") > memory)
-        return arrivals.where(is_new & stands_alone).withColumn("received_at", F.timestamp_micros("first"))
+        period = steps_since_epoch(F.unix_millis("received_at"), self.memory_ms)
+        return complete_events(events).withColumn("period", period)
 
     def apply(self, batch: DataFrame, commit: Commit, scratch: Scratch) -> None:
-        commit.append(self.kept, batch)
+        arrived = commit.append(self.recent, batch)
+        earlier = self.store.lookup(self.recent, arrived.select(*EVENT_COLUMNS))
+        commit.append(self.kept, self._without_resends(arrived, earlier))
+        periods = sorted(map(int, commit.partitions(self.recent)))
+        commit.clear(self.recent, periods[:-2])
 
     def result(self) -> DataFrame:
         return self.store.read(self.kept)
+
+    def _without_resends(self, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+        both = arrived.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+        arrival = F.unix_micros("received_at")
+        periods = both.groupBy(*EVENT_COLUMNS, "period").agg(
+            F.min(arrival).alias("first"), F.max(arrival).alias("last"), F.bool_and("is_new").alias("is_new")
+        )
+        previous = F.lag("last").over(Window.partitionBy(*EVENT_COLUMNS).orderBy("period"))
+        judged = periods.withColumn("is_resend", F.col("first") - previous <= self.memory_ms * MICROS_PER_MS)
+        return judged.where("is_new AND is_resend IS NOT TRUE").withColumn("received_at", F.timestamp_micros("first"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from scoreloom.functions.clock import MICROS_PER_MS
 from scoreloom.functions.sums import subtotal
 from scoreloom.operators.event_time import complete_events
-from scoreloom.operators.merge import merged_totals
+from scoreloom.operators.merge import merge_totals
 from scoreloom.operators.verdicts import decided, sent_while_robot
 from scoreloom.sources.scratch import Scratch
 from scoreloom.sources.store import Commit, Table
@@ -22,6 +22,7 @@ class LiveFairTotals(InOrderJob):
     `max_review_lag_ms`, events that old are released even while no review comes.
     """
 
+    inputs = ("game_events", "player_reviews")
     waiting = Table("waiting", SCHEMAS["game_events"])
     reviews = Table("reviews", SCHEMAS["player_reviews"])
     withheld = Table("withheld_events", SCHEMAS["game_events"])
@@ -39,9 +40,8 @@ class LiveFairTotals(InOrderJob):
         return complete_events(events).unionByName(decided(reviews), allowMissingColumns=True)
 
     def take_in(self, batch: DataFrame, commit: Commit, scratch: Scratch) -> DataFrame:
-        both = scratch.keep(batch)
-        commit.append(self.reviews, both.where(F.isnotnull("review_id")))
-        return both.where(F.isnull("review_id")).select(*self.waiting.columns)
+        commit.append(self.reviews, batch.where(F.isnotnull("review_id")))
+        return batch.where(F.isnull("review_id")).select(*self.waiting.columns)
 
     def frontier(self, rows: DataFrame, commit: Commit) -> int | None:
         settled = commit.read(self.reviews).select(F.unix_micros("reviewed_at").alias("until"))
@@ -58,7 +58,7 @@ class LiveFairTotals(InOrderJob):
             subtotal("held").alias("withheld_score"),
             F.count("held").alias("withheld_events"),
         )
-        commit.upsert(self.totals, merged_totals(commit, self.totals, scratch.keep(additions)))
+        merge_totals(commit, self.totals, scratch.keep(additions))
 
     def result(self) -> DataFrame:
         return self.store.read(self.totals)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from scoreloom.functions.clock import HOUR_MS, MINUTE_MS, floor_to, week_number
 from scoreloom.functions.sums import as_total, subtotal
 from scoreloom.operators.event_time import timed_events, window_start
-from scoreloom.operators.merge import merged_totals
+from scoreloom.operators.merge import merge_totals
 from scoreloom.sources.scratch import Scratch
 from scoreloom.sources.store import Commit, Table
 from scoreloom.sources.tables import SCHEMAS
@@ -47,7 +47,7 @@ class LiveFinalTotals(LiveJob):
             subtotal(F.when(after_end >= 0, F.col("score"))).alias("late_score"),
             subtotal("score").alias("total_score"),
         )
-        commit.upsert(self.totals, merged_totals(commit, self.totals, scratch.keep(additions)))
+        merge_totals(commit, self.totals, scratch.keep(additions))
 
     def result(self) -> DataFrame:
         return self.store.read(self.totals).drop("week")
