@@ -13,7 +13,7 @@ from scoreloom.sources.scratch import materialize
 def member_shares(events: DataFrame) -> DataFrame:
     """Each user's `user_score`, `score_share` and `member_rank` in every team they scored for."""
     members = events.groupBy("team_name", "user_name").agg(total("score").alias("user_score"))
-    teams = with_group(members, ["team_name"], "user_name", team_score=sum_of(wide("user_score")))
+    teams = materialize(with_group(members, ["team_name"], "user_name", team_score=sum_of(wide("user_score"))))
     ranked = with_rank(teams, ["team_name"], "user_score").withColumn("team_score", as_total(F.col("team_score")))
     share = F.try_divide("user_score", "team_score").alias("score_share")
     rank = F.col("rank").alias("member_rank")

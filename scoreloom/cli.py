@@ -48,7 +48,7 @@ LIVE_JOBS = {
     "resend-filter": resends.LiveResendFilter,
     "sessions": sessions.LiveSessions,
     "milestones": milestones.LiveMilestones,
-    "fair-totals": robots.LiveFairTotals,
+    "withhold-robots": robots.LiveRobotWithholding,
 }
 
 _UNITS_MS = {"ms": 1, "s": 1000, "m": MINUTE_MS, "h": HOUR_MS, "d": DAY_MS}
@@ -131,7 +131,7 @@ def rollup(spark: SparkSession, args: Args) -> None:
     team_tables.store_rollup(Store(spark, args.store), load(spark, args.tables, "game_events"))
 
 
-def fair_totals(spark: SparkSession, args: Args) -> None:
+def flag_outliers(spark: SparkSession, args: Args) -> None:
     """Store each hour's outlying users, and the team totals without them."""
     team_tables.store_fair_totals(Store(spark, args.store), load(spark, args.tables, "game_events"))
 
@@ -248,7 +248,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--max-invalid-share", type=Fraction, default=ingest.MAX_INVALID_SHARE, help="default: 1/10")
     command(merge_user_totals, *in_batches)
     command(merge_hourly_totals, *in_batches)
-    for run in (replay_quarantine, rollup, fair_totals, feed_totals, load_totals, purge_robots):
+    for run in (replay_quarantine, rollup, flag_outliers, feed_totals, load_totals, purge_robots):
         command(run, _tables_option, _store_option)
     sub = command(merge_bonuses, _tables_option, _store_option)
     sub.add_argument("--delivery-id", required=True, help="a delivery with a known id is skipped")

@@ -26,11 +26,11 @@ def segment_players(events: DataFrame, segments: int = 5, seed: int = 1) -> Data
         )
     )
     axes = (F.log("event_count"), F.col("active_days"), F.col("mean_score"))
-    size, *scales = players.agg(F.count("*"), *(F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
-    if not size:
+    summaries = players.agg(*(F.struct(F.min(a) < F.max(a), F.avg(a), F.stddev_pop(a)) for a in axes)).first()
+    scaled = [(axis - mean) / deviation for axis, (varies, mean, deviation) in zip(axes, summaries) if varies]
+    if not scaled:
         return players.withColumn("segment", F.lit(0))
 
-    point = F.array(*((axis - mean) / (deviation or 1.0) for axis, (mean, deviation) in zip(axes, scales)))
-    points = players.withColumn("features", array_to_vector(point))
+    points = players.withColumn("features", array_to_vector(F.array(*scaled)))
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.005, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

@@ -17,7 +17,9 @@ USER = "user"
 
 def score_key(key_field: Column | str | None) -> Column:
     """An event's `score_key`: its team if the setting is exactly `team`, and its user for any other."""
-    return F.when(F.lit(key_field) == TEAM, F.col("team_name")).otherwise(F.col("user_name")).alias("score_key")
+    if isinstance(key_field, Column):
+        return F.when(key_field == TEAM, F.col("team_name")).otherwise(F.col("user_name")).alias("score_key")
+    return F.col("team_name" if key_field == TEAM else "user_name").alias("score_key")
 
 
 def key_scores(events: DataFrame, key_field: str) -> DataFrame:

@@ -9,7 +9,7 @@ from scoreloom.streaming.milestones import LiveMilestones
 from scoreloom.streaming.players import LiveActivity, LiveLeaderboard, LiveTotalsAfterBackfill
 from scoreloom.streaming.replay import replay
 from scoreloom.streaming.resends import LiveResendFilter
-from scoreloom.streaming.robots import LiveFairTotals
+from scoreloom.streaming.robots import LiveRobotWithholding
 from scoreloom.streaming.sessions import LiveSessions
 from scoreloom.streaming.team_hours import LiveFinalTotals, LiveUpdateFeed
 
@@ -68,7 +68,7 @@ def stream_team_milestones(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_withhold_robots(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep team totals without the points that players send while they are held to be robots."""
-    return replay(LiveFairTotals(spark, new_output(spark)), sf_dir)
+    return replay(LiveRobotWithholding(spark, new_output(spark)), sf_dir)
 
 
 def stream_active_users(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ _FOLDER = files(__name__)
 
 # Views in `shared/` that statements may use. Each may use those before it.
 _SHARED = (
-    "white_space",
     "line_fields",
     "judged_lines",
     "logged_events",

@@ -1,7 +1,8 @@
 WITH rejected AS (
-    SELECT source_file, line, (SELECT padding FROM white_space) AS padding FROM judged_lines WHERE NOT is_valid
+    SELECT source_file, line FROM judged_lines WHERE NOT is_valid
 ), attempts AS (
-    SELECT *, list_transform(string_split(line, sep), lambda field: trim(field, padding)) AS fields,
+    SELECT *, list_transform(string_split(line, sep),
+                             lambda field: regexp_replace(field, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g')) AS fields,
            CASE WHEN regexp_full_match(fields[3], '[+-]?[0-9]+') THEN try_cast(fields[3] AS BIGINT) END AS score,
            CASE WHEN regexp_full_match(fields[4], '[+-]?[0-9]+') THEN try_cast(fields[4] AS BIGINT) END AS timestamp_ms
     FROM rejected JOIN feed_layouts ON contains(line, sep)

@@ -1,5 +1,6 @@
 SELECT feed_id,
-       list_transform(string_split(coalesce(line, ''), sep), lambda field: trim(field, padding)) AS fields,
+       list_transform(string_split(coalesce(line, ''), sep),
+                      lambda field: regexp_replace(field, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g')) AS fields,
        fields[1] AS user_name, fields[2] AS team_name,
        CASE WHEN regexp_full_match(fields[3], '[+-]?[0-9]+') THEN try_cast(fields[3] AS BIGINT) END AS score,
        CASE WHEN regexp_full_match(fields[4], '[+-]?[0-9]+') THEN try_cast(fields[4] AS BIGINT) END AS timestamp_ms,
@@ -8,4 +9,4 @@ SELECT feed_id,
             WHEN len(fields) <> num_fields THEN 'field_count'
             WHEN score IS NULL OR timestamp_ms IS NULL THEN 'bad_number'
             ELSE 'ok' END AS outcome
-FROM (SELECT *, (SELECT padding FROM white_space) AS padding FROM feed_lines) LEFT JOIN feed_layouts USING (feed_id)
+FROM feed_lines LEFT JOIN feed_layouts USING (feed_id)

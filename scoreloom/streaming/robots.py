@@ -14,7 +14,7 @@ from scoreloom.sources.tables import SCHEMAS
 from scoreloom.streaming.job import InOrderJob
 
 
-class LiveFairTotals(InOrderJob):
+class LiveRobotWithholding(InOrderJob):
     """Counts or withholds each event by its player's latest review at or before the event's arrival.
 
     The two streams may advance at different speeds, so an event waits until a later review shows

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -22,6 +23,11 @@ def bag(rows) -> Counter:
     return Counter(tuple(row) for row in (rows.collect() if hasattr(rows, "collect") else rows))
 
 
+def text_in(folder: Path) -> list[str]:
+    """The sorted lines of the part files in a folder."""
+    return sorted(line for file in folder.glob("part-*") for line in file.read_text().splitlines())
+
+
 def _comparable(table: pa.Table) -> tuple[list, Counter]:
     kinds, columns = [], []
     for field, column in zip(table.schema, table.columns):
