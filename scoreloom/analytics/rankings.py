@@ -7,8 +7,8 @@ from scoreloom.functions.clock import HOUR_MS, utc_date
 from scoreloom.functions.sums import as_total, subtotal, total, wide
 from scoreloom.operators.event_time import window_start
 from scoreloom.operators.joins import broadcast_if_small
-from scoreloom.operators.windows import top_places, with_rank
 from scoreloom.operators.totals import user_totals
+from scoreloom.operators.windows import top_places, with_rank
 from scoreloom.sources.scratch import materialize
 
 
@@ -55,9 +55,10 @@ def daily_standings(events: DataFrame) -> DataFrame:
         as_total(subtotal("score").over(in_order)).alias("total_score"),
         F.sequence("day", last_idle_day).alias("days"),
     )
-    table = stretches.select("*", F.posexplode("days").alias("idle_days", "day")).select(
-        "day", "team_name", F.when(F.col("idle_days") == 0, F.col("score")).otherwise(0).alias("day_score"), "total_score"
-    )
+    day_score = F.when(F.col("idle_days") == 0, F.col("score")).otherwise(0).alias("day_score")
+    days = stretches.select("*", F.posexplode("days").alias("idle_days", "day"))
+    # Spark's size estimate does not see the exploded rows, and must not lead to a broadcast of them.
+    table = days.select("day", "team_name", day_score, "total_score").hint("merge")
 
     ranked = with_rank(table, ["day"], "total_score").withColumn("previous_rank", F.lag("rank").over(in_order))
     return ranked.join(calendar, "day").select(

@@ -173,10 +173,17 @@ def export(spark: SparkSession, args: Args) -> dict | None:
     """Read the current rows of a stored table, or describe the store if no table is named."""
     store = Store(spark, args.store)
     if args.table is None:
-        return {"tables": list(store.tables), "progress": store.progress, "unused_folders": store.unused_folders()}
+        return {"tables": list(store.tables), "progress": store.progress, "unused_paths": store.unused_paths()}
     return _deliver(store.read(store.tables[args.table]), args.output)
 
 
+def compact(spark: SparkSession, args: Args) -> None:
+    """Rewrite each stored partition that many commits have added to as a single folder."""
+    with Store(spark, args.store).commit() as commit:
+        for table in commit.tables.values():
+            commit.compact(table)
+
+
 def _logs(spark: SparkSession, args: Args) -> Logs:
     return args.input or lines_from_list(spark, args.line)
 
@@ -186,7 +193,7 @@ def _batches(spark: SparkSession, args: Args) -> DataFrame:
 
 
 def _live_job(spark: SparkSession, args: Args) -> LiveJob:
-    job = LIVE_JOBS[args.job](spark, args.store)
+    job = LIVE_JOBS[args.job](spark, args.store, **dict(args.set))
     if isinstance(job, players.LiveTotalsAfterBackfill) and args.tables:
         job.backfill(load(spark, args.tables, "game_lines"))
     return job
@@ -222,6 +229,12 @@ def day_range(text: str) -> tuple[dt.date, dt.date]:
     return dt.date.fromisoformat(first), dt.date.fromisoformat(last if dots else first)
 
 
+def setting(text: str) -> tuple[str, int]:
+    """The name and the whole number of `NAME=NUMBER`."""
+    name, _, number = text.partition("=")
+    return name, int(number)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="scoreloom", description="Score the events of an online team game.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -253,21 +266,20 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command(merge_bonuses, _tables_option, _store_option)
     sub.add_argument("--delivery-id", required=True, help="a delivery with a known id is skipped")
 
-    sub = command(stream, _store_option)
-    sub.add_argument("job", choices=LIVE_JOBS)
+    sub = command(stream, _live_job_options, _store_option)
     sub.add_argument("--inbox", nargs="+", required=True, help="one folder per input of the job")
     sub.add_argument("--text", action="store_true", help="log lines arrive as text files instead of Parquet")
     sub.add_argument("--every", help="time between micro-batches, such as '1 minute'; without it, catch up and stop")
     sub.add_argument("--max-files", type=int, help="most files per micro-batch")
     sub.add_argument("--finish", action="store_true", help="no more input will come: release waiting rows")
     sub.add_argument("--tables", help="folder of input tables, for a job that starts from a backfill")
-    sub = command(replay_stream, _tables_option, _store_option)
-    sub.add_argument("job", choices=LIVE_JOBS)
+    sub = command(replay_stream, _live_job_options, _tables_option, _store_option)
     sub.add_argument("--batches", type=int, default=3, help="number of micro-batches (default: 3)")
 
     sub = command(query, _tables_option, _parquet_option)
     sub.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
     command(export, _store_option, _parquet_option).add_argument("table", nargs="?")
+    command(compact, _store_option)
     return parser
 
 
@@ -283,6 +295,11 @@ def _layout_options(sub: argparse.ArgumentParser) -> None:
     sub.add_argument("--num-fields", type=int, default=LOG_LAYOUT.num_fields, help="default: %(default)s")
 
 
+def _live_job_options(sub: argparse.ArgumentParser) -> None:
+    sub.add_argument("job", choices=LIVE_JOBS)
+    sub.add_argument("--set", type=setting, action="append", default=[], help="a job parameter, such as places=20")
+
+
 def _tables_option(sub: argparse.ArgumentParser) -> None:
     sub.add_argument("--tables", required=True, help="folder of input tables")
 

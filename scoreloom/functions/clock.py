@@ -15,6 +15,7 @@ MICROS_PER_MS = 1000
 CALENDAR_FIRST_MS = -62_135_596_800_000
 CALENDAR_LAST_MS = 253_402_300_799_999
 
+_WEEK_SLOTS = 520
 _READABLE_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{3}\z"
 
 
@@ -32,9 +33,12 @@ def steps_since_epoch(ms: Column | str, step_ms: int) -> Column:
     return F.call_function("div", floor_to(ms, step_ms), F.lit(step_ms))
 
 
-def week_number(ms: Column | str) -> Column:
-    """Whole weeks since the epoch, by which stored tables of time windows are partitioned."""
-    return steps_since_epoch(ms, WEEK_MS)
+def week_slot(ms: Column | str) -> Column:
+    """The week of `ms` in a cycle of about ten years, by which stored tables of time windows are partitioned.
+
+    The cycle bounds the number of partitions, whatever times broken clocks report.
+    """
+    return F.pmod(steps_since_epoch(ms, WEEK_MS), F.lit(_WEEK_SLOTS))
 
 
 def utc_date(ms: Column | str) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.functions.clock import week_number
+from scoreloom.functions.clock import week_slot
 from scoreloom.functions.sums import as_total, subtotal, total
 from scoreloom.operators.event_time import complete_events
 from scoreloom.operators.joins import broadcast_if_small
@@ -53,7 +53,7 @@ def merge_bonuses(store: Store, bonuses: DataFrame, delivery_id: str) -> bool:
 
 def load_team_totals(store: Store, events: DataFrame) -> None:
     """Store the complete events and each team's total over them, in place of any earlier ones."""
-    dated = complete_events(events).withColumn("arrival_week", week_number(F.unix_millis("received_at")))
+    dated = complete_events(events).withColumn("arrival_week", week_slot(F.unix_millis("received_at")))
     with store.commit() as commit:
         teams = commit.replace(SCORED_EVENTS, dated).groupBy("team_name")
         commit.replace(TEAM_TOTALS, teams.agg(total("score").alias("total_score"), F.count("*").alias("event_count")))
@@ -80,7 +80,8 @@ def purge_robots(store: Store, reviews: DataFrame) -> DataFrame:
 
         changes = scratch.keep(_team_changes(store, removed))
         with store.commit() as commit:
-            commit.replace(SCORED_EVENTS, store.read(SCORED_EVENTS, weeks).join(robots, "user_name", "left_anti"), weeks)
+            remaining = commit.read(SCORED_EVENTS, weeks).join(robots, "user_name", "left_anti")
+            commit.replace(SCORED_EVENTS, remaining, weeks)
             corrected = changes.withColumn("total_score", F.col("score_after"))
             commit.upsert(TEAM_TOTALS, corrected, delete=F.col("event_count") == 0)
             return commit.append(PURGES, changes)

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.functions.clock import HOUR_MS, date_literal, week_number
+from scoreloom.functions.clock import HOUR_MS, date_literal, week_slot
 from scoreloom.functions.sums import as_total
 from scoreloom.operators.event_time import window_if_timed
 from scoreloom.operators.merge import merge_totals
@@ -63,7 +63,7 @@ def merge_hourly_totals(store: Store, lines: DataFrame) -> dict[dt.date, int]:
             raise ValueError(f"batch {batch} is older than batch {newest}, which is already in the revision log")
         additions = scores.withColumns(
             {
-                "week": week_number("window_start_ms"),
+                "week": week_slot("window_start_ms"),
                 "revision": F.lit(1),
                 "added_score": F.col("score"),
                 "total_score": F.col("score"),

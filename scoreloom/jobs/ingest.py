@@ -20,11 +20,12 @@ from scoreloom.sources.tables import EVENT_SCHEMA
 log = logging.getLogger(__name__)
 
 _ORIGIN = "batch_date date, source_file string"
+_RAW_LINE = f"{_ORIGIN}, line string"
 
 EVENTS = Table("events", f"{EVENT_SCHEMA}, event_date date, {_ORIGIN}", partition="batch_date")
-QUARANTINE = Table("quarantine", f"{_ORIGIN}, line string, outcome string, errors array<string>", partition="batch_date")
-RECOVERED = Table("recovered", f"{_ORIGIN}, line string, feed_id bigint, {EVENT_SCHEMA}", partition="batch_date")
-HELD_LINES = Table("held_lines", f"{_ORIGIN}, line string", partition="batch_date")
+QUARANTINE = Table("quarantine", f"{_RAW_LINE}, outcome string, errors array<string>", partition="batch_date")
+RECOVERED = Table("recovered", f"{_RAW_LINE}, feed_id bigint, {EVENT_SCHEMA}", partition="batch_date")
+HELD_LINES = Table("held_lines", _RAW_LINE, partition="batch_date")
 FILE_VERDICTS = Table(
     "file_verdicts", f"{_ORIGIN}, line_count bigint, rejected_lines bigint, accepted boolean", partition="batch_date"
 )
@@ -61,6 +62,15 @@ def ingest(store: Store, lines: DataFrame) -> int:
     return parse_errors
 
 
+def judge_files(judged: DataFrame, max_invalid_share: Fraction) -> DataFrame:
+    """Per file: its `line_count`, its `rejected_lines`, and whether they are few enough for it to be `accepted`."""
+    lines, rejected = F.count("*"), F.count_if(~is_valid())
+    accepted = rejected * max_invalid_share.denominator <= lines * max_invalid_share.numerator
+    return judged.groupBy(*_FILE).agg(
+        lines.alias("line_count"), rejected.alias("rejected_lines"), accepted.alias("accepted")
+    )
+
+
 def ingest_good_files(store: Store, lines: DataFrame, max_invalid_share: Fraction = MAX_INVALID_SHARE) -> DataFrame:
     """Like `ingest`, but hold back every line of a file that has too many invalid ones.
 
@@ -68,10 +78,8 @@ def ingest_good_files(store: Store, lines: DataFrame, max_invalid_share: Fractio
     Returns the verdict on each file with the `loaded_events` that the event table holds for it.
     """
     judged = judge_and_date(lines)
-    files = judged.groupBy(*_FILE).agg(F.count("*").alias("line_count"), F.count_if(~is_valid()).alias("rejected_lines"))
-    accepted = F.col("rejected_lines") * max_invalid_share.denominator <= F.col("line_count") * max_invalid_share.numerator
     with Scratch(store.spark) as scratch, store.commit() as commit:
-        verdicts = scratch.keep(files.withColumn("accepted", accepted))
+        verdicts = scratch.keep(judge_files(judged, max_invalid_share))
         batches = partition_values(verdicts, "batch_date")
         bad_files = verdicts.where(~F.col("accepted")).select(*_FILE, F.lit(True).alias("held"))
         marked = judged.join(broadcast_if_small(bad_files), _FILE, "left")

@@ -50,7 +50,8 @@ def write_reconciled_reports(spark: SparkSession, logs: Logs, output: str) -> Da
 
         figures = _input_figures(tally) | _written_figures(spark, folder)
         _check(figures)
-        controls = spark.range(1, numPartitions=1).select(*(F.lit(figures[n]).cast("bigint").alias(n) for n in CONTROLS))
+        row = [F.lit(figures[name]).cast("bigint").alias(name) for name in CONTROLS]
+        controls = spark.range(1, numPartitions=1).select(row)
         controls.write.parquet(f"{folder}/controls")
     return spark.read.schema(controls.schema).parquet(f"{output}/controls")
 

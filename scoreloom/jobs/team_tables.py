@@ -11,11 +11,12 @@ from scoreloom.analytics.team_windows import rollup
 from scoreloom.functions.clock import HOUR_MS
 from scoreloom.functions.sums import total
 from scoreloom.operators.event_time import timed_events, window_if_timed
-from scoreloom.operators.feeds import judge_feed_lines
+from scoreloom.operators.feeds import is_usable, judge_feed_lines
 from scoreloom.operators.parsing import judge_lines
 from scoreloom.operators.tally import Tally
 from scoreloom.sources.scratch import Scratch
 from scoreloom.sources.store import Store, Table
+from scoreloom.sources.tables import SCHEMAS
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +30,7 @@ FEED_QUARANTINE = Table(
     "feed_quarantine", "source string, source_file string, line string, outcome string, errors array<string>"
 )
 FEED_ERRORS = Table("feed_errors", "source string, input_lines bigint, rejected_lines bigint, parse_errors bigint")
+UNUSABLE_LAYOUTS = Table("unusable_layouts", SCHEMAS["feed_layouts"])
 
 
 def store_rollup(store: Store, events: DataFrame) -> DataFrame:
@@ -48,8 +50,9 @@ def store_fair_totals(store: Store, events: DataFrame, factor: Fraction = OUTLIE
 def store_feed_totals(store: Store, lines: DataFrame, feed_lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """Store hourly team totals over the main logs and all other feeds, and return them.
 
-    Invalid lines, and lines without a usable layout, go to a quarantine. Line and error counts are
-    stored per `source`, which is `logs`, `feed <id>` or `feed unknown`.
+    Layouts that cannot parse an event are listed. Their lines, those of unknown feeds and invalid
+    ones go to a quarantine. Line and error counts are stored per `source`, which is `logs`,
+    `feed <id>` or `feed unknown`.
     """
     feed_name = F.concat(F.lit("feed "), F.coalesce(F.col("feed_id").cast("string"), F.lit("unknown")))
     of_logs = judge_lines(lines.select("line", "source_file")).withColumn("source", F.lit("logs"))
@@ -57,6 +60,7 @@ def store_feed_totals(store: Store, lines: DataFrame, feed_lines: DataFrame, lay
     judged = of_logs.unionByName(of_feeds, allowMissingColumns=True)
 
     with Scratch(store.spark) as scratch, store.commit() as commit:
+        commit.replace(UNUSABLE_LAYOUTS, layouts.where(~is_usable()))
         tally = Tally(judged, [window_if_timed(HOUR_MS), "team_name", "source"], scratch)
         commit.replace(FEED_QUARANTINE, tally.rejects())
         errors = commit.replace(FEED_ERRORS, tally.counts("source"))

@@ -23,7 +23,7 @@ def fit_probability(examples: DataFrame, features: Sequence[str], label: str) ->
         return F.lit((positives + 1) / (size + 2))
 
     inputs = [F.coalesce(F.col(name) - centre, F.lit(0.0)) for name, centre in zip(features, centres)]
-    training = examples.select(array_to_vector(F.array(*inputs)).alias("features"), F.col(label).cast("int").alias("label"))
+    training = examples.select(array_to_vector(F.array(*inputs)), F.col(label).cast("int")).toDF("features", "label")
     model = LogisticRegression(regParam=RIDGE_PENALTY, tol=1e-9).fit(training)
     log_odds = sum((value * float(weight) for value, weight in zip(inputs, model.coefficients)), F.lit(model.intercept))
     return 1 / (1 + F.exp(-log_odds))

@@ -64,7 +64,8 @@ def forecast_returns(events: DataFrame, week_start: dt.date) -> DataFrame:
     days = events.groupBy("user_name", _arrival_day(week_start)).agg(F.count("*").alias("events"))
     questions = materialize(_outlook(days.withColumn("asked_on", F.explode(F.lit([-WEEK_DAYS, 0])))))
     probability = fit_probability(questions.where(F.col("asked_on") < 0), _RETURN_FEATURES, "came_back")
-    return questions.where(F.col("asked_on") == 0).select("user_name", "came_back", probability.alias("return_probability"))
+    players = questions.where(F.col("asked_on") == 0)
+    return players.select("user_name", "came_back", probability.alias("return_probability"))
 
 
 def _outlook(days: DataFrame) -> DataFrame:

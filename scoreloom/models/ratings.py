@@ -55,8 +55,8 @@ def _unexplained(cells: DataFrame, amount: Column, penalty: float) -> DataFrame:
 
 def _solve_hour_effects(cells: DataFrame, penalty: float, tolerance: float, scratch: Scratch) -> DataFrame:
     """`(hour, effect)` at the minimum."""
-    start = _unexplained(cells, F.col("surplus"), penalty)
-    hours = scratch.keep(start.select("hour", (F.col("events") + penalty).alias("scale"), F.col("unexplained").alias("residual")))
+    start = _unexplained(cells, F.col("surplus"), penalty).withColumnRenamed("unexplained", "residual")
+    hours = scratch.keep(start.select("hour", (F.col("events") + penalty).alias("scale"), "residual"))
     small = is_small(hours)
 
     def with_image(state: DataFrame) -> DataFrame:

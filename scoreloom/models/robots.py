@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from scoreloom.functions.clock import midnight_ms
 from scoreloom.models.classifier import area_under_roc, fit_probability
 from scoreloom.models.features import play_profiles
-from scoreloom.operators.windows import with_rank
 from scoreloom.operators.verdicts import latest_verdicts
+from scoreloom.operators.windows import with_rank
 from scoreloom.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -80,7 +80,7 @@ def _standard_scores(profiles: DataFrame) -> dict[str, Column]:
 
     Where most players share one value, the standard deviation stands in for the quartile range.
     """
-    summaries = (F.struct(F.percentile_approx(trait, [0.25, 0.5, 0.75]), F.stddev_pop(trait)) for trait in UNUSUAL_TRAITS)
+    summaries = (F.struct(F.percentile_approx(t, [0.25, 0.5, 0.75]), F.stddev_pop(t)) for t in UNUSUAL_TRAITS)
     scores = {}
     for trait, (quartiles, deviation) in zip(UNUSUAL_TRAITS, profiles.agg(*summaries).first()):
         low, median, high = quartiles or (0.0, 0.0, 0.0)

@@ -18,7 +18,7 @@ def is_small(rows: DataFrame) -> bool:
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark `rows`, which should be cheap to compute, for broadcasting if they are small.
 
-    A larger side is returned unmarked and joins by shuffle, where adaptive execution splits the
+    A larger side is marked for a sort-merge join, in which adaptive execution splits the
     partitions of hot keys.
     """
-    return F.broadcast(rows) if is_small(rows) else rows
+    return F.broadcast(rows) if is_small(rows) else rows.hint("merge")

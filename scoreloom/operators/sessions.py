@@ -10,6 +10,16 @@ from scoreloom.operators.event_time import window_start
 SESSION_GAP_MS = 5 * MINUTE_MS
 
 
+def spans_of_play(events: DataFrame, gap_ms: int, *measures: Column) -> DataFrame:
+    """`(user_name, first_ms, last_ms)` and `measures` of a user's events in each `gap_ms` long window.
+
+    Such events always share a session. Summing them before the shuffle leaves even the busiest
+    user only one row per window.
+    """
+    ends = (F.min("timestamp_ms").alias("first_ms"), F.max("timestamp_ms").alias("last_ms"))
+    return events.groupBy("user_name", window_start(gap_ms)).agg(*ends, *measures).drop("window_start_ms")
+
+
 def merge_spans(spans: DataFrame, gap_ms: int, *measures: Column) -> DataFrame:
     """Merge each user's `[first_ms, last_ms]` spans that overlap or lie at most `gap_ms` apart.
 
@@ -30,13 +40,7 @@ def merge_spans(spans: DataFrame, gap_ms: int, *measures: Column) -> DataFrame:
 def sessionize(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """`(user_name, first_ms, last_ms, event_count, total_score)` per session of timed events.
 
-    A pause of more than `gap_ms` ends a session. Events in the same `gap_ms` long window always
-    share one, so they are summed before the shuffle and the busiest user costs one row per window.
+    A pause of more than `gap_ms` ends a session.
     """
-    spans = events.groupBy("user_name", window_start(gap_ms)).agg(
-        F.min("timestamp_ms").alias("first_ms"),
-        F.max("timestamp_ms").alias("last_ms"),
-        F.count("*").alias("event_count"),
-        subtotal("score").alias("score"),
-    )
-    return merge_spans(spans, gap_ms, F.sum("event_count").alias("event_count"), total("score").alias("total_score"))
+    spans = spans_of_play(events, gap_ms, F.count("*").alias("events"), subtotal("score").alias("score"))
+    return merge_spans(spans, gap_ms, F.sum("events").alias("event_count"), total("score").alias("total_score"))

@@ -32,7 +32,7 @@ def sent_while_robot(events: DataFrame, reviews: DataFrame) -> DataFrame:
     carried. No event is paired with each review, so a player may have any number of both.
     """
     reviews = decided(reviews)
-    suspects = broadcast_if_small(reviews.where("is_robot").select("user_name"))
+    suspects = broadcast_if_small(reviews.where("is_robot").select("user_name").distinct())
     suspect_events = events.join(suspects, "user_name", "left_semi")
     moment = ["user_name", "received_at"]
     time_line = (

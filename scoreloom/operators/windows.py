@@ -51,8 +51,9 @@ def with_group(rows: DataFrame, keys: Sequence[str], spread_by: str, **folds: Fo
     chunk = [*keys, "_salt"]
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("_salt", _never_null(F.pmod(F.xxhash64(spread_by), F.lit(salts))))
-    summaries = salted.groupBy(*chunk).agg(*(f.aggregate(f.column).alias(name) for name, f in folds.items()))
-    whole = summaries.withColumns({name: f.aggregate(name).over(Window.partitionBy(*keys)) for name, f in folds.items()})
+    all_chunks = Window.partitionBy(*keys)
+    summaries = _summaries(salted, chunk, folds)
+    whole = summaries.withColumns({name: f.aggregate(name).over(all_chunks) for name, f in folds.items()})
     return salted.join(whole, chunk).select(*rows.columns, *folds)
 
 
@@ -68,8 +69,7 @@ def with_preceding(rows: DataFrame, keys: Sequence[str], order: Column, span: in
     earlier_chunks = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
 
     inside = chunked.withColumns({name: f.aggregate(f.column).over(earlier_rows) for name, f in folds.items()})
-    summaries = chunked.groupBy(*chunk).agg(*(f.aggregate(f.column).alias(name) for name, f in folds.items()))
-    carried = summaries.select(
+    carried = _summaries(chunked, chunk, folds).select(
         *chunk, *(f.aggregate(name).over(earlier_chunks).alias(f"_carried_{name}") for name, f in folds.items())
     )
     return inside.join(carried, chunk).select(
@@ -99,6 +99,10 @@ def top_places(rows: DataFrame, groups: Sequence[str], order: Sequence[Column |
     return rows.withColumn("place", place).where(F.col("place") <= places)
 
 
+def _summaries(rows: DataFrame, chunk: Sequence[str], folds: dict[str, Fold]) -> DataFrame:
+    return rows.groupBy(*chunk).agg(*(f.aggregate(f.column).alias(name) for name, f in folds.items()))
+
+
 def _never_null(chunk: Column) -> Column:
-    """Spare a join key the null check that Spark would push into one side, which then shares no work with the other."""
+    """A nullable join key gets a null check pushed into one side, which keeps the sides from sharing their input."""
     return F.coalesce(chunk, F.lit(0))

@@ -13,4 +13,5 @@ SELECT 'windowed', event FROM rendered WHERE is_timed
 UNION ALL
 SELECT 'summed', printf('teamscore++++ (%s,%d)', team_name, total) FROM totals
 UNION ALL
-SELECT 'formatted', printf('formatted==== start: %d, team: %s, total_score: %d', minute_ms, team_name, total) FROM totals
+SELECT 'formatted', printf('formatted==== start: %d, team: %s, total_score: %d', minute_ms, team_name, total)
+FROM totals

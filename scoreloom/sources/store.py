@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from scoreloom.sources.files import FileSystem
 from scoreloom.sources.publish import checked_output
 
-# A partition of a keyed table is folded into one layer when it has more than this many.
+# A partition of a keyed table is compacted into one layer when it has more than this many.
 MAX_LAYERS = 12
 
 # The layer numbers of each partition of a table, by the partition's value as text.
@@ -97,7 +97,7 @@ class Snapshot:
         If it has the partition column, only its partitions are read. Other keys are dropped before
         versions are compared.
         """
-        return self._current(table, self._layers_touched(table, wanted), wanted)
+        return self._current(table, self._layers_touched(table, wanted), wanted.distinct())
 
     def with_stored(self, table: Table, rows: DataFrame, few: bool = True) -> DataFrame:
         """`rows`, one per key, with each stored value of that key as `stored_<name>`; null for a new key.
@@ -180,15 +180,19 @@ class Commit(Snapshot):
     def upsert(self, table: Table, rows: DataFrame, delete: Column | None = None) -> DataFrame:
         """Insert or update one row per key, or delete the key where `delete` holds.
 
-        Returns the given rows as stored. Only they are written, except that a partition is
-        rewritten once it has gathered more than `MAX_LAYERS` layers.
+        Returns the given rows as stored. Only they are written, unless a partition is due to be compacted.
         """
         marked = rows.withColumn("deleted", F.lit(False) if delete is None else delete)
         written = self._write([table], marked.selectExpr(f"'{table.name}' AS table", *_typed(table), "deleted"))
-        if crowded := [value for value, numbers in self._layers(table).items() if len(numbers) > MAX_LAYERS]:
-            self.replace(table, self.read(table, crowded), crowded)
+        self.compact(table)
         return self._scan(table, written._layers(table)).selectExpr(*table.columns)
 
+    def compact(self, table: Table, max_layers: int | None = None) -> None:
+        """Rewrite as one layer each partition that has more than `max_layers`, by default `MAX_LAYERS`."""
+        limit = max_layers or MAX_LAYERS
+        if crowded := [value for value, numbers in self._layers(table).items() if len(numbers) > limit]:
+            self.replace(table, self.read(table, crowded), crowded)
+
     def route(self, rows: DataFrame, targets: dict[Table, Column], replacing: Sequence[Table] = ()) -> Snapshot:
         """In one pass, append each row to the first table whose condition it meets; return what was written.
 
@@ -241,9 +245,10 @@ class Store(Snapshot):
     def __init__(self, spark: SparkSession, root: str):
         root = checked_output(root)
         self._files = FileSystem(spark, root)
+        self._log = f"{root}/_commits"
         manifest = {"version": 0, "last_layer": 0, "tables": {}, "layers": {}, "progress": {}}
-        if commits := self._files.names(f"{root}/_commits"):
-            manifest = json.loads(self._files.read_text(f"{root}/_commits/{commits[-1]}"))
+        if commits := self._files.names(self._log):
+            manifest = json.loads(self._files.read_text(f"{self._log}/{commits[-1]}"))
         super().__init__(spark, root, manifest)
 
     @contextmanager
@@ -254,17 +259,18 @@ class Store(Snapshot):
         """
         manifest = copy.deepcopy(self._manifest) | {"version": self.version + 1}
         yield Commit(self.spark, self.root, manifest)
-        draft = f"{self.root}/_commits/_draft-{uuid.uuid4().hex}"
+        draft = f"{self._log}/_draft-{uuid.uuid4().hex}"
         self._files.write_text(draft, json.dumps(manifest))
-        self._files.rename(draft, f"{self.root}/_commits/{manifest['version']:010d}.json")
+        self._files.rename(draft, f"{self._log}/{_commit_name(manifest['version'])}")
         self._manifest = manifest
 
-    def unused_folders(self) -> list[str]:
-        """Superseded or abandoned layers, which a retention job may remove once no reader needs them."""
+    def unused_paths(self) -> list[str]:
+        """Earlier commit files and unused layers, which a retention job may remove once no reader needs them."""
         partitions = (numbers for layers in self._manifest["layers"].values() for numbers in layers.values())
         unused = set(range(1, self._manifest["last_layer"] + 1)).difference(*partitions)
-        present = set(self._files.names(self.root))
-        return [f"{self.root}/layer={number}" for number in sorted(unused) if f"layer={number}" in present]
+        layers = {f"layer={number}" for number in unused}.intersection(self._files.names(self.root))
+        commits = [name for name in self._files.names(self._log) if name < _commit_name(self.version)]
+        return [f"{self._log}/{name}" for name in commits] + [f"{self.root}/{name}" for name in sorted(layers)]
 
 
 def partition_values(rows: DataFrame, column: str) -> list:
@@ -272,5 +278,9 @@ def partition_values(rows: DataFrame, column: str) -> list:
     return sorted(row[0] for row in rows.select(column).distinct().collect())
 
 
+def _commit_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 def _typed(table: Table) -> list[str]:
     return [f"CAST({name} AS {kind}) AS {name}" for name, kind in table.types.items()]

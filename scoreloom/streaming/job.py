@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from scoreloom.sources.files import FileSystem
 from scoreloom.sources.scratch import Scratch
 from scoreloom.sources.store import Commit, Store, Table
 
@@ -24,6 +25,9 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# An arrival time, in epoch microseconds, before any real one.
+LONG_AGO = -(1 << 63)
+
 
 class LiveJob(ABC):
     """A streaming job whose tables and checkpoint live under `root`.
@@ -34,7 +38,7 @@ class LiveJob(ABC):
 
     # The input tables whose streams the job takes.
     inputs: tuple[str, ...] = ("game_events",)
-    # Whether the job is meant to see its input in the order of arrival.
+    # Whether a replay delivers the input in the order of its arrival.
     in_arrival_order = True
 
     def __init__(self, spark: SparkSession, root: str):
@@ -58,10 +62,13 @@ class LiveJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume, with a micro-batch `every` interval, or else until the waiting input is used up."""
+        checkpoint = f"{self.store.root}/_checkpoint"
+        if "batch_id" in self.store.progress and not FileSystem(self.spark, checkpoint).exists(checkpoint):
+            raise FileNotFoundError(f"without {checkpoint} it is unknown which input the store has taken in")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.transform(*streams).writeStream.outputMode("update").foreachBatch(self._apply_once)
         with _session_defaults(self.spark, STREAM_DEFAULTS):
-            return writer.option("checkpointLocation", f"{self.store.root}/_checkpoint").trigger(**trigger).start()
+            return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Take in all waiting input and stop."""
@@ -83,6 +90,7 @@ class InOrderJob(LiveJob):
 
     Input comes in `received_at` order, but a micro-batch may end anywhere, even within an instant.
     Rows from the `frontier` on wait in a table until a later micro-batch or `finish` releases them.
+    A row that breaks the order is applied when it comes, and counted as `out_of_order_rows`.
     """
 
     waiting: Table
@@ -95,13 +103,21 @@ class InOrderJob(LiveJob):
         """A micro-batch as rows of `waiting`."""
         return batch
 
-    def frontier(self, rows: DataFrame, commit: Commit) -> int | None:
-        """The arrival time, in epoch microseconds, before which `rows` are complete; None if none are."""
-        return rows.agg(F.unix_micros(F.max("received_at"))).first()[0]
+    def frontier(self, newest: int, commit: Commit) -> int:
+        """The arrival time before which the input is complete, given the `newest` one; in epoch microseconds."""
+        return newest
 
     def apply(self, batch: DataFrame, commit: Commit, scratch: Scratch) -> None:
         rows = commit.read(self.waiting).unionByName(self.take_in(batch, commit, scratch))
-        complete = F.coalesce(F.unix_micros("received_at") < F.lit(self.frontier(rows, commit)), F.lit(False))
+        arrival, progress = F.unix_micros("received_at"), commit.progress
+        released = progress.get("frontier", LONG_AGO)
+        newest, out_of_order = rows.agg(F.max(arrival), F.count_if(arrival < released)).first()
+        if newest is None:
+            return
+        progress["out_of_order_rows"] = progress.get("out_of_order_rows", 0) + out_of_order
+        progress["frontier"] = max(released, self.frontier(newest, commit))
+
+        complete = arrival < progress["frontier"]
         commit.replace(self.waiting, rows.where(~complete))
         self.advance(rows.where(complete), commit, scratch)
 

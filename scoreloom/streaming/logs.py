@@ -1,11 +1,9 @@
 """Live jobs on raw log lines. Their results do not depend on the order in which lines arrive."""
 
-from abc import abstractmethod
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.functions.clock import MINUTE_MS, week_number
+from scoreloom.functions.clock import MINUTE_MS, week_slot
 from scoreloom.functions.sums import as_total
 from scoreloom.jobs.ingest import EVENTS, QUARANTINE, append_lines
 from scoreloom.operators.event_time import window_if_timed
@@ -88,7 +86,7 @@ class LiveTeamMinutes(LogJob):
     def apply(self, batch: DataFrame, commit: Commit, scratch: Scratch) -> None:
         sums = scratch.keep(sum_lines(batch, "window_start_ms", "team_name"))
         minutes = sums.where(F.isnotnull("window_start_ms")).withColumnRenamed("score", "total_score")
-        merge_totals(commit, self.totals, minutes.withColumn("week", week_number("window_start_ms")))
+        merge_totals(commit, self.totals, minutes.withColumn("week", week_slot("window_start_ms")))
         commit.progress["parse_errors"] = self.parse_errors + (sums.agg(F.sum("parse_errors")).first()[0] or 0)
 
     def result(self) -> DataFrame:

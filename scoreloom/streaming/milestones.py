@@ -9,13 +9,10 @@ from scoreloom.operators.event_time import complete_events
 from scoreloom.operators.windows import RANK_SPAN, min_of, sum_of, with_preceding
 from scoreloom.sources.scratch import Scratch
 from scoreloom.sources.store import Commit, Table
-from scoreloom.streaming.job import InOrderJob
+from scoreloom.streaming.job import LONG_AGO, InOrderJob
 
 _CHUNK_MICROS = 15 * MINUTE_MS * MICROS_PER_MS
 
-# A team's stored total and last milestone take part as if reached at this instant, before any real one.
-_LONG_AGO = -(1 << 63)
-
 
 class LiveMilestones(InOrderJob):
     """Announces a team's highest multiple of `step` whenever it tops all that the team reached before.
@@ -38,7 +35,8 @@ class LiveMilestones(InOrderJob):
 
     def advance(self, rows: DataFrame, commit: Commit, scratch: Scratch) -> None:
         gains = scratch.keep(rows.groupBy("team_name").agg(subtotal("score").alias("total_score")))
-        before = commit.lookup(self.standings, gains.select("team_name")).withColumn("instant", F.lit(_LONG_AGO))
+        # A team's stored total and last milestone take part as if they had been reached long ago.
+        before = commit.lookup(self.standings, gains.select("team_name")).withColumn("instant", F.lit(LONG_AGO))
         levels = scratch.keep(self._first_times_at_levels(rows, before))
         announced = commit.append(self.announcements, self._records(levels)).select("team_name", "milestone")
 
@@ -66,5 +64,5 @@ class LiveMilestones(InOrderJob):
         """The levels that were newly reached, and before any higher one."""
         span = RANK_SPAN * self.step
         compared = with_preceding(levels, ["team_name"], -F.col("milestone"), span, overtaken=min_of("instant"))
-        records = compared.where(F.col("instant") > _LONG_AGO).where("(overtaken < instant) IS NOT TRUE")
+        records = compared.where(F.col("instant") > LONG_AGO).where("(overtaken < instant) IS NOT TRUE")
         return records.withColumn("reached_at", F.timestamp_micros("instant"))

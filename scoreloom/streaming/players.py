@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.functions.clock import HOUR_MS, utc_date, week_number
+from scoreloom.functions.clock import HOUR_MS, utc_date, week_slot
 from scoreloom.functions.sketches import distinct_sketch
 from scoreloom.functions.sums import subtotal, total
 from scoreloom.operators.event_time import complete_events, timed_events, window_start
 from scoreloom.operators.merge import merge_totals
-from scoreloom.operators.windows import top_places
 from scoreloom.operators.parsing import parse_events
 from scoreloom.operators.totals import user_totals
+from scoreloom.operators.windows import top_places
 from scoreloom.sources.scratch import Scratch
 from scoreloom.sources.store import Commit, Table
 from scoreloom.streaming.job import LiveJob
@@ -21,7 +21,9 @@ class LiveTotalsAfterBackfill(LiveJob):
 
     in_arrival_order = False
     totals = Table(
-        "user_totals", "user_name string, backfill_score bigint, live_score bigint, total_score bigint", key=("user_name",)
+        "user_totals",
+        "user_name string, backfill_score bigint, live_score bigint, total_score bigint",
+        key=("user_name",),
     )
 
     def backfill(self, lines: DataFrame) -> None:
@@ -66,7 +68,7 @@ class LiveLeaderboard(LiveJob):
         self.places = places
 
     def transform(self, events: DataFrame) -> DataFrame:
-        day = (week_number("timestamp_ms").alias("week"), utc_date("timestamp_ms").alias("play_date"))
+        day = (week_slot("timestamp_ms").alias("week"), utc_date("timestamp_ms").alias("play_date"))
         return timed_events(events).groupBy(*day, "user_name").agg(total("score").alias("total_score"))
 
     def apply(self, batch: DataFrame, commit: Commit, scratch: Scratch) -> None:
@@ -79,7 +81,8 @@ class LiveLeaderboard(LiveJob):
         contenders = board.join(changed, entry, "left_anti").drop("place").unionByName(changed.drop("week"))
         whole_days = commit.lookup(self.totals, open_days).drop("week")
         candidates = contenders.join(open_days, "play_date", "left_anti").unionByName(whole_days)
-        commit.replace(self.board, top_places(candidates, ["play_date"], [F.desc("total_score"), "user_name"], self.places))
+        best_first = [F.desc("total_score"), "user_name"]
+        commit.replace(self.board, top_places(candidates, ["play_date"], best_first, self.places))
 
     def result(self) -> DataFrame:
         return self.store.read(self.board)

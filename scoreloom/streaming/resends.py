@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.clock import DAY_MS, MICROS_PER_MS, steps_since_epoch
 from scoreloom.operators.event_time import complete_events
+from scoreloom.operators.joins import is_small
 from scoreloom.sources.scratch import Scratch
 from scoreloom.sources.store import Commit, Table
-from scoreloom.sources.tables import EVENT_COLUMNS, SCHEMAS
+from scoreloom.sources.tables import EVENT_COLUMNS, EVENT_SCHEMA, SCHEMAS
 from scoreloom.streaming.job import LiveJob
 
 
@@ -23,7 +24,7 @@ class LiveResendFilter(LiveJob):
     """
 
     kept = Table("kept_events", SCHEMAS["game_events"])
-    recent = Table("recent_arrivals", f"{SCHEMAS['game_events']}, period bigint", partition="period")
+    recent = Table("recent_arrivals", f"{EVENT_SCHEMA}, first bigint, last bigint, period bigint", partition="period")
 
     def __init__(self, spark: SparkSession, root: str, memory_ms: int = DAY_MS):
         super().__init__(spark, root)
@@ -34,21 +35,21 @@ class LiveResendFilter(LiveJob):
         return complete_events(events).withColumn("period", period)
 
     def apply(self, batch: DataFrame, commit: Commit, scratch: Scratch) -> None:
-        arrived = commit.append(self.recent, batch)
-        earlier = self.store.lookup(self.recent, arrived.select(*EVENT_COLUMNS))
+        earlier = commit.read(self.recent)
+        arrival = F.unix_micros("received_at")
+        periods = batch.groupBy(*EVENT_COLUMNS, "period")
+        arrived = commit.append(self.recent, periods.agg(F.min(arrival).alias("first"), F.max(arrival).alias("last")))
+        if is_small(events := arrived.select(*EVENT_COLUMNS)):
+            earlier = earlier.join(F.broadcast(events), list(EVENT_COLUMNS), "left_semi")
         commit.append(self.kept, self._without_resends(arrived, earlier))
-        periods = sorted(map(int, commit.partitions(self.recent)))
-        commit.clear(self.recent, periods[:-2])
+        commit.clear(self.recent, sorted(map(int, commit.partitions(self.recent)))[:-2])
 
     def result(self) -> DataFrame:
         return self.store.read(self.kept)
 
     def _without_resends(self, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
         both = arrived.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
-        arrival = F.unix_micros("received_at")
-        periods = both.groupBy(*EVENT_COLUMNS, "period").agg(
-            F.min(arrival).alias("first"), F.max(arrival).alias("last"), F.bool_and("is_new").alias("is_new")
-        )
-        previous = F.lag("last").over(Window.partitionBy(*EVENT_COLUMNS).orderBy("period"))
-        judged = periods.withColumn("is_resend", F.col("first") - previous <= self.memory_ms * MICROS_PER_MS)
+        copies = Window.partitionBy(*EVENT_COLUMNS).orderBy("first", "is_new", "last")
+        pause = F.col("first") - F.lag("last").over(copies)
+        judged = both.withColumn("is_resend", pause <= self.memory_ms * MICROS_PER_MS)
         return judged.where("is_new AND is_resend IS NOT TRUE").withColumn("received_at", F.timestamp_micros("first"))

@@ -11,7 +11,7 @@ from scoreloom.operators.verdicts import decided, sent_while_robot
 from scoreloom.sources.scratch import Scratch
 from scoreloom.sources.store import Commit, Table
 from scoreloom.sources.tables import SCHEMAS
-from scoreloom.streaming.job import InOrderJob
+from scoreloom.streaming.job import LONG_AGO, InOrderJob
 
 
 class LiveRobotWithholding(InOrderJob):
@@ -41,19 +41,19 @@ class LiveRobotWithholding(InOrderJob):
 
     def take_in(self, batch: DataFrame, commit: Commit, scratch: Scratch) -> DataFrame:
         commit.append(self.reviews, batch.where(F.isnotnull("review_id")))
+        commit.compact(self.reviews)
         return batch.where(F.isnull("review_id")).select(*self.waiting.columns)
 
-    def frontier(self, rows: DataFrame, commit: Commit) -> int | None:
-        settled = commit.read(self.reviews).select(F.unix_micros("reviewed_at").alias("until"))
-        if self.max_review_lag_ms is not None:
-            settled = settled.union(rows.select(F.unix_micros("received_at") - self.max_review_lag_ms * MICROS_PER_MS))
-        return settled.agg(F.max("until")).first()[0]
+    def frontier(self, newest: int, commit: Commit) -> int:
+        reviewed = F.coalesce(F.unix_micros(F.max("reviewed_at")), F.lit(LONG_AGO))
+        overdue = LONG_AGO if self.max_review_lag_ms is None else newest - self.max_review_lag_ms * MICROS_PER_MS
+        return max(commit.read(self.reviews).agg(reviewed).first()[0], overdue)
 
     def advance(self, rows: DataFrame, commit: Commit, scratch: Scratch) -> None:
         withheld = commit.append(self.withheld, sent_while_robot(rows, commit.read(self.reviews)))
         held_scores = withheld.select("team_name", F.col("score").alias("held"))
-        teams = rows.select("team_name", "score").unionByName(held_scores, allowMissingColumns=True).groupBy("team_name")
-        additions = teams.agg(
+        scores = rows.select("team_name", "score").unionByName(held_scores, allowMissingColumns=True)
+        additions = scores.groupBy("team_name").agg(
             (subtotal("score") - F.coalesce(subtotal("held"), F.lit(0))).alias("counted_score"),
             subtotal("held").alias("withheld_score"),
             F.count("held").alias("withheld_events"),

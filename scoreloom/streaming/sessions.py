@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.functions.clock import HOUR_MS, floor_to, week_number
-from scoreloom.operators.event_time import timed_events, window_start
-from scoreloom.operators.sessions import SESSION_GAP_MS, merge_spans
+from scoreloom.functions.clock import HOUR_MS, WEEK_MS, floor_to, week_slot
+from scoreloom.operators.event_time import timed_events
+from scoreloom.operators.sessions import SESSION_GAP_MS, merge_spans, spans_of_play
 from scoreloom.sources.scratch import Scratch
 from scoreloom.sources.store import Commit, Table
 from scoreloom.streaming.job import LiveJob
 
 _HOUR = ("week", "window_start_ms")
+_SPAN = ("user_name", "first_ms", "last_ms")
 
 
 class LiveSessions(LiveJob):
@@ -24,7 +25,7 @@ class LiveSessions(LiveJob):
     sessions = Table(
         "sessions",
         "user_name string, first_ms bigint, last_ms bigint, window_start_ms bigint, week bigint",
-        key=(*_HOUR, "user_name", "first_ms", "last_ms"),
+        key=(*_HOUR, *_SPAN),
         partition="week",
     )
     hours = Table(
@@ -41,31 +42,37 @@ class LiveSessions(LiveJob):
         return timed_events(events).select("user_name", "timestamp_ms")
 
     def apply(self, batch: DataFrame, commit: Commit, scratch: Scratch) -> None:
-        bursts = batch.groupBy("user_name", window_start(self.gap_ms))
-        spans = scratch.keep(bursts.agg(F.min("timestamp_ms").alias("first_ms"), F.max("timestamp_ms").alias("last_ms")))
-        changed = commit.upsert(self.sessions, self._changes(spans, commit), delete=F.col("change") < 0)
+        spans = scratch.keep(spans_of_play(batch, self.gap_ms))
+        changes = self._changes(spans, self._stored_near(spans, commit))
+        touched = commit.upsert(self.sessions, changes, delete=F.col("change") < 0).select(*_HOUR)
 
-        touched = changed.select(*_HOUR)
-        length = F.col("last_ms") - F.col("first_ms")
         # The touched hours come along without a length, so that one left without sessions shows up.
         members = commit.lookup(self.sessions, touched).unionByName(touched, allowMissingColumns=True)
+        length = F.col("last_ms") - F.col("first_ms")
         figures = members.groupBy("window_start_ms").agg(
-            F.count(length).alias("session_count"), F.avg(length).alias("mean_length_ms"), F.max(length).alias("max_length_ms")
+            F.count(length).alias("session_count"),
+            F.avg(length).alias("mean_length_ms"),
+            F.max(length).alias("max_length_ms"),
         )
         commit.upsert(self.hours, figures, delete=F.col("session_count") == 0)
 
     def result(self) -> DataFrame:
         return self.store.read(self.hours)
 
-    def _changes(self, spans: DataFrame, commit: Commit) -> DataFrame:
-        """The sessions that the new spans create (`change` 1) and replace (`change` -1)."""
-        # A session is filed under its end, which lies at most its own length beyond a span it touches.
+    def _stored_near(self, spans: DataFrame, commit: Commit) -> DataFrame:
+        """The same users' stored sessions in the weeks where one that touches a span could end."""
         longest = commit.read(self.hours).agg(F.max("max_length_ms")).first()[0] or 0
-        weeks = F.sequence(week_number(F.col("first_ms") - self.gap_ms), week_number(F.col("last_ms") + self.gap_ms + longest))
-        session = ("user_name", "first_ms", "last_ms")
-        old = commit.lookup(self.sessions, spans.select(F.explode(weeks).alias("week"), "user_name")).select(*session)
-        new = merge_spans(old.unionByName(spans.select(*session)), self.gap_ms)
+        reach = spans.select(
+            "user_name",
+            floor_to(F.col("first_ms") - self.gap_ms, WEEK_MS).alias("first_week"),
+            floor_to(F.col("last_ms") + self.gap_ms + longest, WEEK_MS).alias("last_week"),
+        )
+        weeks = reach.distinct().withColumn("start", F.explode(F.sequence("first_week", "last_week", F.lit(WEEK_MS))))
+        return commit.lookup(self.sessions, weeks.select(week_slot("start").alias("week"), "user_name")).select(*_SPAN)
 
+    def _changes(self, spans: DataFrame, old: DataFrame) -> DataFrame:
+        """The sessions that the new spans create (`change` 1) and the old ones they replace (`change` -1)."""
+        new = merge_spans(old.unionByName(spans), self.gap_ms)
         both = new.withColumn("change", F.lit(1)).unionByName(old.withColumn("change", F.lit(-1)))
-        changes = both.groupBy(*session).agg(F.sum("change").alias("change")).where(F.col("change") != 0)
-        return changes.withColumns({"window_start_ms": floor_to("last_ms", HOUR_MS), "week": week_number("last_ms")})
+        changes = both.groupBy(*_SPAN).agg(F.sum("change").alias("change")).where(F.col("change") != 0)
+        return changes.withColumns({"window_start_ms": floor_to("last_ms", HOUR_MS), "week": week_slot("last_ms")})

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scoreloom.functions.clock import HOUR_MS, MINUTE_MS, floor_to, week_number
+from scoreloom.functions.clock import HOUR_MS, MINUTE_MS, floor_to, week_slot
 from scoreloom.functions.sums import as_total, subtotal
 from scoreloom.operators.event_time import timed_events, window_start
 from scoreloom.operators.merge import merge_totals
@@ -36,7 +36,7 @@ class LiveFinalTotals(LiveJob):
         self.grace_ms = grace_ms
 
     def transform(self, events: DataFrame) -> DataFrame:
-        return timed_events(events).select("*", window_start(HOUR_MS), week_number("timestamp_ms").alias("week"))
+        return timed_events(events).select("*", window_start(HOUR_MS), week_slot("timestamp_ms").alias("week"))
 
     def apply(self, batch: DataFrame, commit: Commit, scratch: Scratch) -> None:
         after_end = F.unix_millis("received_at") - (F.col("window_start_ms") + HOUR_MS)
@@ -75,7 +75,7 @@ class LiveUpdateFeed(InOrderJob):
         return scratch.keep(_slot_sums(batch))
 
     def advance(self, rows: DataFrame, commit: Commit, scratch: Scratch) -> None:
-        week = week_number("window_start_ms").alias("week")
+        week = week_slot("window_start_ms").alias("week")
         slots = _slot_sums(rows).select("*", week)
         before = commit.lookup(self.totals, rows.select(week, "window_start_ms", "team_name"))
         since = F.sum("score").over(Window.partitionBy(*_KEY).orderBy("received_at"))

@@ -15,6 +15,10 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.ui.showConsoleProgress": "false",
+        # The suite runs the same small plans and commits over and over.
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     }
     session = build_session("scoreloom-tests", settings)
     if not session.sparkContext.getCheckpointDir():

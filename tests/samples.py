@@ -28,12 +28,15 @@ _USERS = ["ada", "ada", "ada", "Ada", " ada", "", '"bo"', "\xe9", "e\N{COMBINING
 _USERS += ["\N{ZERO WIDTH NO-BREAK SPACE}cy", "\N{GRINNING FACE}", "\N{FULLWIDTH TILDE}", "di", "ed", "flo", "gus"]
 _TEAMS = ["Owls", "Owls", "Owls", "owls", "", "Yaks\t", "\N{GRINNING FACE}", "\N{FULLWIDTH TILDE}", None]
 _SCORES = [0, 1, 1, 2, 5, 5, 30, -7, 400, 999, -1500, 2600, 2**33, -(2**33), None]
-_BROKEN_CLOCKS = [None, -1, 0, 1, 2, INT64_MIN, INT64_MAX, CALENDAR_FIRST_MS - 1, CALENDAR_LAST_MS, CALENDAR_LAST_MS + 1]
+_BROKEN_CLOCKS = [None, -1, 0, 1, 2, INT64_MIN, INT64_MAX]
+_BROKEN_CLOCKS += [CALENDAR_FIRST_MS - 1, CALENDAR_LAST_MS, CALENDAR_LAST_MS + 1]
 _EDGES = [0, 0, 1, MINUTE_MS - 1, MINUTE_MS, 5 * MINUTE_MS, 10 * MINUTE_MS + 1, -1, -MINUTE_MS, -5 * MINUTE_MS]
 _DELAYS = [0, 0, 0, 1, -1, HOUR_MS, 3 * HOUR_MS - 1, 3 * HOUR_MS, DAY_MS, 2 * DAY_MS, 7 * DAY_MS, 7 * DAY_MS + 1]
 _BAD_NUMBERS = ["", "7.5", "1e3", "0x1F", "1_0", "+", "--1", "5\x1f", "\N{ARABIC-INDIC DIGIT FIVE}", str(INT64_MAX + 1)]
+_UNREADABLE = ["", "2023-02-29 00:00:00.000", "2024-1-1 0:0:0.0"]
 _PADDING = ["", "", "", "", " ", "\t", "\xa0", "\N{IDEOGRAPHIC SPACE}", "\x85 "]
-_LAYOUTS = [(",", 5), (";", 5), ("||", 6), (".", 4), (";", 5), ("\\E", 4), (",", 4), ("", 5), (None, 5), (",", 3), (",", None)]
+_LAYOUTS = [(",", 5), (";", 5), ("||", 6), (".", 4), (";", 5), ("\\E", 4), (",", 4)]
+_LAYOUTS += [("", 5), (None, 5), (",", 3), (",", None)]
 
 
 def at(ms: int, micros: int = 0) -> dt.datetime:
@@ -90,8 +93,9 @@ def awkward_tables(seed: int) -> dict[str, list]:
 
     def as_line(row: tuple, sep: str | None, num_fields: int | None) -> str | None:
         fields = [pick(_BAD_NUMBERS) if value is None or rng.random() < 0.02 else str(value) for value in row[:4]]
-        clock = at(moment() if row[3] in _BROKEN_CLOCKS else row[3] + pick([0, 1, 15, 14 * 60, 14 * 60 + 15]) * MINUTE_MS)
-        readable = pick([f"{clock:%Y-%m-%d %H:%M:%S.%f}"[:-3]] * 6 + ["", "2023-02-29 00:00:00.000", "2024-1-1 0:0:0.0"])
+        offset = pick([0, 1, 15, 14 * 60, 14 * 60 + 15]) * MINUTE_MS
+        clock = at(moment() if row[3] in _BROKEN_CLOCKS else row[3] + offset)
+        readable = pick([f"{clock:%Y-%m-%d %H:%M:%S.%f}"[:-3]] * 6 + _UNREADABLE)
         fields = (fields + [readable] * 4)[: num_fields or 5]
         line = (sep or ",").join(pick(_PADDING) + field + pick(_PADDING) for field in fields)
         return pick([None, "", "junk", line + ",", line[:9]]) if rng.random() < 0.04 else line

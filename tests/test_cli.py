@@ -45,7 +45,8 @@ def test_bad_options_end_the_command_at_once(options):
 
 
 def test_a_failed_run_ends_the_process_with_an_error(tmp_path):
-    command = [sys.executable, "-m", "scoreloom", "user-score", "--input", tmp_path / "no", "--output", tmp_path / "out"]
+    paths = ["--input", tmp_path / "missing", "--output", tmp_path / "out"]
+    command = [sys.executable, "-m", "scoreloom", "user-score", *paths]
     process = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, text=True, timeout=300)
     assert process.returncode == 1
     assert "PATH_NOT_FOUND" in process.stderr
@@ -71,6 +72,7 @@ def test_batch_commands_can_share_a_store(run, tables, tmp_path):
         run(command, *where)
     assert run("merge-bonuses", *where, "--delivery-id", "march") == {"merged": True}
     assert run("purge-robots", *where) == {"corrected_teams": 1}
+    run("compact", *where[2:])
     assert {"events", "rollup", "purges"} <= set(run("export", *where[2:])["tables"])
     assert "u;t;1;2" in run("export", "recovered", *where[2:])
 
@@ -87,5 +89,8 @@ def test_text_files_stream_into_a_store(spark, run, tmp_path):
 
 def test_queries_and_replays_run_by_name(run, tables, tmp_path):
     assert "ada" in run("query", "user_leaderboard", "--tables", tables)
-    progress = run("replay-stream", "totals-after-backfill", "--batches", 1, "--tables", tables, "--store", tmp_path / "s")
-    assert (progress["backfilled"], progress["batch_id"]) == (True, 0)
+    replay = ["replay-stream", "--batches", 1, "--tables", tables, "--store"]
+    assert run(*replay, tmp_path / "totals", "totals-after-backfill") == {"backfilled": True, "batch_id": 0}
+    run(*replay, tmp_path / "board", "leaderboard", "--set", "places=1")
+    board = run("export", "board", "--store", tmp_path / "board")
+    assert "ada" in board and "bot" not in board

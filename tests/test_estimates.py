@@ -100,7 +100,8 @@ def test_full_sketches_of_many_bundles_merge_within_their_bounds(spark, monkeypa
     size, number = 1_000_000, F.col("id")
     user = F.when(number % 100 == 0, "heavy").when(number % 1000 > 991, "light").otherwise(number.cast("string"))
     columns = {"user_name": user, "team_name": F.lit(""), "timestamp_ms": T0 + number}
-    events = spark.range(size, numPartitions=12).withColumns(columns | {"received_at": F.timestamp_millis(F.lit(T0 + size))})
+    arrival = F.timestamp_millis(F.lit(T0 + size))
+    events = spark.range(size, numPartitions=12).withColumns(columns).withColumn("received_at", arrival)
 
     heavy = {row.score_key: row.estimated_events for row in estimates.heavy_keys(events).collect()}
     assert heavy == pytest.approx({"": size, "heavy": size / 100}, abs=size / 1000)

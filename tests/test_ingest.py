@@ -50,6 +50,7 @@ def test_feeds_report_their_errors_and_skipped_lines_by_source(spark, store):
     feeds = frame(spark, "feed_lines", [(1, f"u;Owls;2;{T0}"), (1, "u;t;x;y"), (2, "x"), (None, "x")])
     layouts = frame(spark, "feed_layouts", [(1, "", ";", 4), (2, "", ";", 3)])
     assert bag(team_tables.store_feed_totals(store, lines, feeds, layouts)) == bag([(T0, "Owls", 3, 2)])
+    assert bag(store.read(team_tables.UNUSABLE_LAYOUTS)) == bag([(2, "", ";", 3)])
     assert bag(store.read(team_tables.FEED_ERRORS)) == bag(
         [("logs", 2, 1, 1), ("feed 1", 2, 1, 2), ("feed 2", 1, 1, 0), ("feed unknown", 1, 1, 0)]
     )

@@ -53,8 +53,10 @@ def test_ratings_equal_the_direct_ridge_solution(spark, request, tables):
 def test_segments_are_tight_and_each_player_is_in_the_nearest(spark, request, tables):
     folder = request.getfixturevalue(tables)
     players = predictions.player_segments(spark, folder).toPandas().set_index("user_name").sort_index()
-    measures = {"event_count": ("score", "size"), "active_days": ("play_date", "nunique"), "mean_score": ("score", "mean")}
-    pd.testing.assert_frame_equal(players[list(measures)], limited_events(folder).groupby("user_name").agg(**measures))
+    users = limited_events(folder).groupby("user_name")
+    assert players.event_count.to_dict() == users.size().to_dict()
+    assert players.active_days.to_dict() == users.play_date.nunique().to_dict()
+    assert players.mean_score.to_dict() == pytest.approx(users.score.mean().to_dict())
 
     points = np.column_stack([np.log(players.event_count), players.active_days, players.mean_score])
     points = (points - points.mean(axis=0)) / points.std(axis=0)

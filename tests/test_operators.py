@@ -17,7 +17,8 @@ def test_running_aggregates_do_not_depend_on_the_chunks(spark, span):
     rng = random.Random(span)
     rows = [(key, order, rng.choice([None, -3, 2, 9])) for key in "ab" for order in rng.sample(range(-50, 50), 40)]
     folds = {"total": sum_of("value"), "least": min_of("value"), "greatest": max_of("value")}
-    result = with_preceding(spark.createDataFrame(rows, "key string, at int, value int"), ["key"], F.col("at"), span, **folds)
+    table = spark.createDataFrame(rows, "key string, at int, value int")
+    result = with_preceding(table, ["key"], F.col("at"), span, **folds)
 
     def by_hand(key, order, value):
         before = [v for k, o, v in rows if k == key and o < order and v is not None]

@@ -1,4 +1,5 @@
 import gzip
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -71,7 +72,7 @@ def test_a_failed_commit_changes_nothing(spark, store):
         commit.append(LOG, rows(spark, ("kept", 1, 1)))
     reopened = Store(spark, store.root)
     assert bag(reopened.read(reopened.tables["log"])) == bag([("kept", 1, 1)])
-    assert reopened.unused_folders() == [f"{store.root}/layer=1"]
+    assert reopened.unused_paths() == [f"{store.root}/layer=1"]
 
 
 def test_a_stale_writer_is_refused(spark, store):
@@ -90,10 +91,11 @@ def test_a_name_cannot_stand_for_two_tables(spark, store):
 
 
 @pytest.mark.parametrize("max_layers", [1, 2, 12])
-def test_upserts_and_deletes_hold_across_folding(spark, store, monkeypatch, max_layers):
+def test_upserts_and_deletes_hold_across_compaction(spark, store, monkeypatch, max_layers):
     monkeypatch.setattr(store_module, "MAX_LAYERS", max_layers)
     expected = {}
-    for changes in ([("a", 1, 1), ("b", 2, 1), ("a", 3, -2)], [("a", 0, 1), ("b", None, 1)], [("c", 4, 1)], [("a", 5, 1)]):
+    inserts = [("a", 1, 1), ("b", 2, 1), ("a", 3, -2)]
+    for changes in (inserts, [("a", 0, 1), ("b", None, 1)], [("c", 4, 1)], [("a", 5, 1)]):
         with store.commit() as commit:
             commit.upsert(TOTALS, rows(spark, *changes), delete=F.col("points") == 0)
         expected |= {(name, week): points for name, points, week in changes}
@@ -117,3 +119,16 @@ def test_a_reader_keeps_its_view_while_a_partition_is_replaced(spark, store):
         commit.replace(LOG, rows(spark, ("d", 4, 1)), partitions=[1, 2])
     assert bag(store.read(LOG)) == bag([("d", 4, 1), ("c", 3, 3)])
     assert earlier.count() == 3
+
+
+def test_a_store_needs_none_of_its_unused_paths(spark, store, tmp_path):
+    for points in (1, 2, 3):
+        with store.commit() as commit:
+            commit.append(LOG, rows(spark, ("a", points, 1)))
+            commit.compact(LOG, max_layers=2)
+    unused = set(store.unused_paths())
+    assert len(unused) == 5
+
+    copy = str(tmp_path / "copy")
+    shutil.copytree(store.root, copy, ignore=lambda top, names: [name for name in names if f"{top}/{name}" in unused])
+    assert bag(Store(spark, copy).read(LOG).select("points")) == bag([(1,), (2,), (3,)])
