@@ -1,6 +1,7 @@
 """What all live jobs share: a checkpoint, a store, and one commit per micro-batch."""
 
 import logging
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -25,6 +26,9 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# Queries start one at a time, so that each sees the defaults.
+_STARTING = threading.Lock()
+
 # An arrival time, in epoch microseconds, before any real one.
 LONG_AGO = -(1 << 63)
 
@@ -67,7 +71,7 @@ class LiveJob(ABC):
             raise FileNotFoundError(f"without {checkpoint} it is unknown which input the store has taken in")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.transform(*streams).writeStream.outputMode("update").foreachBatch(self._apply_once)
-        with _session_defaults(self.spark, STREAM_DEFAULTS):
+        with _STARTING, _session_defaults(self.spark, STREAM_DEFAULTS):
             return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
     def catch_up(self, *streams: DataFrame) -> None:

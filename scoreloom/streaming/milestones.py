@@ -1,23 +1,25 @@
 """Announcing when a team's live total reaches a new multiple of a number of points."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scoreloom.functions.clock import MICROS_PER_MS, MINUTE_MS, floor_to
-from scoreloom.functions.sums import added, subtotal, total
+from scoreloom.functions.clock import MINUTE_MS, floor_to
+from scoreloom.functions.sums import added, as_total, subtotal
 from scoreloom.operators.event_time import complete_events
-from scoreloom.operators.windows import RANK_SPAN, min_of, sum_of, with_preceding
+from scoreloom.operators.windows import RANK_SPAN, min_of, with_preceding
 from scoreloom.sources.scratch import Scratch
 from scoreloom.sources.store import Commit, Table
-from scoreloom.streaming.job import LONG_AGO, InOrderJob
+from scoreloom.streaming.job import InOrderJob
 
-_CHUNK_MICROS = 15 * MINUTE_MS * MICROS_PER_MS
+_CHUNK_MS = 5 * MINUTE_MS
+_CHUNK = ("team_name", "chunk")
 
 
 class LiveMilestones(InOrderJob):
     """Announces a team's highest multiple of `step` whenever it tops all that the team reached before.
 
-    Events count in arrival order, those of one instant together.
+    Events count in arrival order, those of one instant together. They are first summed in chunks
+    of five minutes, and only the events of chunks that could hold a milestone are put in order.
     """
 
     waiting = Table("waiting", "team_name string, received_at timestamp_ltz, score bigint")
@@ -34,35 +36,47 @@ class LiveMilestones(InOrderJob):
         return complete_events(events).select(*self.waiting.columns)
 
     def advance(self, rows: DataFrame, commit: Commit, scratch: Scratch) -> None:
-        gains = scratch.keep(rows.groupBy("team_name").agg(subtotal("score").alias("total_score")))
-        # A team's stored total and last milestone take part as if they had been reached long ago.
-        before = commit.lookup(self.standings, gains.select("team_name")).withColumn("instant", F.lit(LONG_AGO))
-        levels = scratch.keep(self._first_times_at_levels(rows, before))
-        announced = commit.append(self.announcements, self._records(levels)).select("team_name", "milestone")
+        events = rows.withColumn("chunk", floor_to(F.unix_millis("received_at"), _CHUNK_MS))
+        sums = (subtotal("score").alias("gain"), subtotal(F.greatest("score", F.lit(0))).alias("wins"))
+        chunks = scratch.keep(events.groupBy(*_CHUNK).agg(*sums))
+        before = commit.lookup(self.standings, chunks.select("team_name"))
+        chunks = chunks.join(before, "team_name", "left").fillna(0, self.standings.values)
 
-        parts = before.unionByName(gains, allowMissingColumns=True).unionByName(announced, allowMissingColumns=True)
-        figures = (total("total_score").alias("total_score"), F.max("milestone").alias("milestone"))
-        commit.upsert(self.standings, parts.groupBy("team_name").agg(*figures))
+        levels = scratch.keep(self._first_times_at_levels(events, self._promising(chunks)))
+        announced = commit.append(self.announcements, self._records(levels)).select("team_name", "milestone")
+        teams = chunks.unionByName(announced, allowMissingColumns=True).groupBy("team_name")
+        total_score = added(F.max("total_score"), F.sum("gain")).alias("total_score")
+        commit.upsert(self.standings, teams.agg(total_score, F.max("milestone").alias("milestone")))
 
     def result(self) -> DataFrame:
         return self.store.read(self.announcements)
 
-    def _first_times_at_levels(self, rows: DataFrame, before: DataFrame) -> DataFrame:
-        """Per team and positive `milestone`, the first `instant` at which it was the one below the total."""
-        events = rows.select("team_name", F.unix_micros("received_at").alias("instant"), "score")
-        seeded = events.union(before.select("team_name", "instant", "total_score"))
-        instants = seeded.groupBy("team_name", "instant").agg(subtotal("score").alias("score"))
-        running = with_preceding(instants, ["team_name"], F.col("instant"), _CHUNK_MICROS, earlier=sum_of("score"))
-        totals = running.withColumn("total_score", added(F.col("earlier"), F.col("score")))
-        levels = totals.withColumn("milestone", floor_to(F.greatest("total_score", F.lit(0)), self.step))
-        positive = levels.select(*before.columns).union(before).where(F.col("milestone") > 0)
-        return positive.groupBy("team_name", "milestone").agg(
-            F.min("instant").alias("instant"), F.min_by("total_score", "instant").alias("total_score")
+    def _promising(self, chunks: DataFrame) -> DataFrame:
+        """The chunks whose wins could lift their `opening` total to a multiple above the known `peak`."""
+        in_order = Window.partitionBy("team_name").orderBy("chunk")
+        return (
+            chunks.withColumn("opening", F.col("total_score") + F.sum("gain").over(in_order) - F.col("gain"))
+            .withColumn("peak", F.greatest("milestone", F.max("opening").over(in_order)))
+            .where(floor_to(F.col("opening") + F.col("wins"), self.step) > F.col("peak"))
+            .select(*_CHUNK, "opening", "peak")
+        )
+
+    def _first_times_at_levels(self, events: DataFrame, chunks: DataFrame) -> DataFrame:
+        """Per team and `milestone` above the known peak, the first instant at which the total stood on that level."""
+        # Grouping by the join's own keys would keep Spark from splitting a hot chunk in the join.
+        arrivals = events.join(chunks, list(_CHUNK)).groupBy("team_name", "received_at", "opening", "peak")
+        instants = arrivals.agg(F.min("chunk").alias("chunk"), subtotal("score").alias("score"))
+        gain = F.sum("score").over(Window.partitionBy(*_CHUNK).orderBy("received_at"))
+        return (
+            instants.withColumn("total_score", as_total(F.col("opening") + gain))
+            .withColumn("milestone", floor_to(F.greatest("total_score", F.lit(0)), self.step))
+            .where(F.col("milestone") > F.col("peak"))
+            .groupBy("team_name", "milestone")
+            .agg(F.min("received_at").alias("reached_at"), F.min_by("total_score", "received_at").alias("total_score"))
         )
 
     def _records(self, levels: DataFrame) -> DataFrame:
-        """The levels that were newly reached, and before any higher one."""
+        """The levels that were reached before any higher one."""
         span = RANK_SPAN * self.step
-        compared = with_preceding(levels, ["team_name"], -F.col("milestone"), span, overtaken=min_of("instant"))
-        records = compared.where(F.col("instant") > LONG_AGO).where("(overtaken < instant) IS NOT TRUE")
-        return records.withColumn("reached_at", F.timestamp_micros("instant"))
+        compared = with_preceding(levels, ["team_name"], -F.col("milestone"), span, topped_at=min_of("reached_at"))
+        return compared.where(F.isnull("topped_at") | (F.col("reached_at") < F.col("topped_at")))

@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.ui.showConsoleProgress": "false",
         # The suite runs the same small plans and commits over and over.
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",

@@ -1,5 +1,6 @@
 """Every query that SQL can state returns exactly what its statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
@@ -11,11 +12,26 @@ from tests.compare import assert_matches_sql
 STATED = sorted(entry.name[:-4] for entry in files("scoreloom.plans.sql").iterdir() if entry.name.endswith(".sql"))
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, run several at a time because a small Spark job mostly waits."""
+
+    def compare(name, folder):
+        assert_matches_sql(QUERIES[name](spark, folder), statement(name), folder)
+
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (case["tables"], case["name"]): pool.submit(compare, case["name"], request.getfixturevalue(case["tables"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_query_matches_its_statement(spark, request, tables, name):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, folder), statement(name), folder)
+def test_query_matches_its_statement(comparisons, tables, name):
+    comparisons[tables, name].result()
 
 
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(STATED)))
