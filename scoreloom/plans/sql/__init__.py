@@ -15,6 +15,7 @@ _SHARED = (
     "live_events",
     "timed_live_events",
     "contest_entries",
+    "moments",
     "sessions",
 )
 

@@ -1,13 +1,13 @@
 WITH switches AS (
     SELECT *, team_name IS DISTINCT FROM lag(team_name) OVER (PARTITION BY user_name ORDER BY timestamp_ms, team_name)
               AS switched
-    FROM timed_live_events
+    FROM moments
 ), numbered AS (
-    SELECT *, count(*) FILTER (switched) OVER (PARTITION BY user_name ORDER BY timestamp_ms, team_name) AS stint
+    SELECT *, (sum(switched::INTEGER) OVER (PARTITION BY user_name ORDER BY timestamp_ms, team_name))::BIGINT AS stint
     FROM switches
 )
 SELECT user_name, stint, team_name, min(timestamp_ms) AS from_ms,
        lead(min(timestamp_ms)) OVER (PARTITION BY user_name ORDER BY stint) AS to_ms,
-       count(*) AS event_count, sum(score)::BIGINT AS total_score
+       sum(events)::BIGINT AS event_count, sum(score)::BIGINT AS total_score
 FROM numbered
 GROUP BY user_name, stint, team_name
