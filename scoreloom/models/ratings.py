@@ -34,7 +34,8 @@ def rate_players(events: DataFrame, penalty: float = 10.0, tolerance: float = 1e
         return cells.select("user_name", F.col("events").alias("event_count"), F.lit(0.0).alias("rating"))
 
     cells = cells.withColumn("surplus", F.col("score") - F.col("events") * mean).drop("score")
-    by_user = cells.repartition("user_name").sortWithinPartitions("user_name").persist()
+    # Cached partitions are not resized at run time, so take as many as Spark chose for writing the cells.
+    by_user = cells.repartition(len(cells.inputFiles()), "user_name").sortWithinPartitions("user_name").persist()
     try:
         hour_effects = _solve_hour_effects(by_user, penalty, tolerance, scratch)
     finally:

@@ -26,13 +26,14 @@ from pyspark.sql.types import StructType
 from scoreloom.sources.files import FileSystem
 from scoreloom.sources.publish import checked_output
 
-# A partition of a keyed table is compacted into one layer when it has more than this many.
+# A partition of a keyed table is compacted when it has more layers than this.
 MAX_LAYERS = 12
 
 # The layer numbers of each partition of a table, by the partition's value as text.
 Layers = dict[str, list[int]]
 
 _UNPARTITIONED = ""
+_NOT_DELETED = "deleted IS NOT TRUE"
 
 
 @dataclass(frozen=True)
@@ -150,14 +151,17 @@ class Snapshot:
         rows = reader.option("basePath", self.root).parquet(*self._folders(table, layers))
         return rows if wanted is None else rows.join(wanted, wanted.columns, "left_semi")
 
-    def _current(self, table: Table, layers: Layers, wanted: DataFrame | None = None) -> DataFrame:
+    def _latest(self, table: Table, layers: Layers, wanted: DataFrame | None = None) -> DataFrame:
+        """`_scan` without the versions that a later one of the same key replaces."""
         rows = self._scan(table, layers, wanted)
-        if table.key:
-            if any(len(numbers) > 1 for numbers in layers.values()):
-                latest = (F.expr(f"max_by({name}, layer) AS {name}") for name in (*table.values, "deleted"))
-                rows = rows.groupBy(*table.key).agg(*latest)
-            rows = rows.where("deleted IS NOT TRUE")
-        return rows.selectExpr(*table.columns)
+        if table.key and any(len(numbers) > 1 for numbers in layers.values()):
+            latest = (F.expr(f"max_by({name}, layer) AS {name}") for name in (*table.values, "deleted"))
+            return rows.groupBy(*table.key).agg(*latest)
+        return rows
+
+    def _current(self, table: Table, layers: Layers, wanted: DataFrame | None = None) -> DataFrame:
+        rows = self._latest(table, layers, wanted)
+        return (rows.where(_NOT_DELETED) if table.key else rows).selectExpr(*table.columns)
 
 
 class Commit(Snapshot):
@@ -165,7 +169,7 @@ class Commit(Snapshot):
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as stored."""
-        return self._write([table], rows.selectExpr(f"'{table.name}' AS table", *_typed(table))).read(table)
+        return self._write([table], rows.selectExpr(*_stored_form(table))).read(table)
 
     def replace(self, table: Table, rows: DataFrame, partitions: Iterable | None = None) -> DataFrame:
         """Put `rows` in place of the whole table or the given partitions, and return them as stored."""
@@ -183,15 +187,27 @@ class Commit(Snapshot):
         Returns the given rows as stored. Only they are written, unless a partition is due to be compacted.
         """
         marked = rows.withColumn("deleted", F.lit(False) if delete is None else delete)
-        written = self._write([table], marked.selectExpr(f"'{table.name}' AS table", *_typed(table), "deleted"))
+        written = self._write([table], marked.selectExpr(*_stored_form(table), "deleted"))
         self.compact(table)
         return self._scan(table, written._layers(table)).selectExpr(*table.columns)
 
-    def compact(self, table: Table, max_layers: int | None = None) -> None:
-        """Rewrite as one layer each partition that has more than `max_layers`, by default `MAX_LAYERS`."""
-        limit = max_layers or MAX_LAYERS
-        if crowded := [value for value, numbers in self._layers(table).items() if len(numbers) > limit]:
-            self.replace(table, self.read(table, crowded), crowded)
+    def compact(self, table: Table) -> None:
+        """If a partition has more than `MAX_LAYERS` layers, merge those of all that have half as many.
+
+        Old layers that outweigh everything after them are left alone, so many small changes to a
+        large table do not rewrite it again and again.
+        """
+        layers = self._layers(table)
+        if all(len(numbers) <= MAX_LAYERS for numbers in layers.values()):
+            return
+        crowded = {value: numbers for value, numbers in layers.items() if 2 * len(numbers) > MAX_LAYERS}
+        settled = {value: self._settled(table, value) for value in crowded}
+        rows = self._latest(table, {value: numbers[len(settled[value]) :] for value, numbers in crowded.items()})
+        if not any(settled.values()):
+            rows = rows.where(_NOT_DELETED)
+        self.clear(table, crowded)
+        self._manifest["layers"][table.name] |= {value: numbers for value, numbers in settled.items() if numbers}
+        self._write([table], rows.selectExpr(*_stored_form(table), "deleted"))
 
     def route(self, rows: DataFrame, targets: dict[Table, Column], replacing: Sequence[Table] = ()) -> Snapshot:
         """In one pass, append each row to the first table whose condition it meets; return what was written.
@@ -209,6 +225,15 @@ class Commit(Snapshot):
         routed = rows.withColumn("table", target).select("table", *map(where_declared, columns))
         return self._write(list(targets), routed, replacing)
 
+    def _settled(self, table: Table, value: str) -> list[int]:
+        """A partition's oldest layers, as far as each is larger than all later ones together."""
+        numbers, files = self._layers(table)[value], FileSystem(self.spark, self.root)
+        sizes = [files.size(folder) for folder in self._folders(table, {value: numbers})]
+        count = 0
+        while count < MAX_LAYERS // 2 and sizes[count] > sum(sizes[count + 1 :]):
+            count += 1
+        return numbers[:count]
+
     def _write(self, tables: Sequence[Table], rows: DataFrame, replacing: Sequence[Table] = ()) -> Snapshot:
         """Add a layer of `rows`, each of which names its `table`, and return that layer alone."""
         for table in tables:
@@ -282,5 +307,5 @@ def _commit_name(version: int) -> str:
     return f"{version:010d}.json"
 
 
-def _typed(table: Table) -> list[str]:
-    return [f"CAST({name} AS {kind}) AS {name}" for name, kind in table.types.items()]
+def _stored_form(table: Table) -> list[str]:
+    return [f"'{table.name}' AS table", *(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.types.items())]

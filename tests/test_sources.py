@@ -103,6 +103,18 @@ def test_upserts_and_deletes_hold_across_compaction(spark, store, monkeypatch, m
     assert len(store.folders(TOTALS)) <= max_layers + 1
 
 
+def test_compaction_spares_a_large_layer_and_keeps_its_deleted_rows_out(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_LAYERS", 2)
+    with store.commit() as commit:
+        commit.upsert(TOTALS, rows(spark, *((str(number), number, 1) for number in range(5000))))
+    (large,) = store.folders(TOTALS)
+    for change in (("1", -1, 1), ("2", 7, 1), ("2", 8, 1)):
+        with store.commit() as commit:
+            commit.upsert(TOTALS, rows(spark, change), delete=F.col("points") < 0)
+    assert (store.folders(TOTALS)[0], len(store.folders(TOTALS))) == (large, 2)
+    assert bag(store.read(TOTALS).where("name IN ('1', '2', '3')")) == bag([("2", 8, 1), ("3", 3, 1)])
+
+
 def test_a_lookup_reads_only_the_partitions_it_needs(spark, store):
     with store.commit() as commit:
         commit.upsert(TOTALS, rows(spark, ("a", 1, 1), ("b", 2, 1), ("a", 3, 2)))
@@ -121,11 +133,12 @@ def test_a_reader_keeps_its_view_while_a_partition_is_replaced(spark, store):
     assert earlier.count() == 3
 
 
-def test_a_store_needs_none_of_its_unused_paths(spark, store, tmp_path):
+def test_a_store_needs_none_of_its_unused_paths(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_LAYERS", 2)
     for points in (1, 2, 3):
         with store.commit() as commit:
             commit.append(LOG, rows(spark, ("a", points, 1)))
-            commit.compact(LOG, max_layers=2)
+            commit.compact(LOG)
     unused = set(store.unused_paths())
     assert len(unused) == 5
 
