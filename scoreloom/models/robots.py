@@ -3,6 +3,7 @@
 import datetime as dt
 import logging
 from dataclasses import dataclass
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +22,11 @@ UNUSUAL_TRAITS = (*ROBOT_TRAITS, "hours_of_day", "extreme_share", "repeat_share"
 
 # A deviation seen over this many events counts half as much as a certain one.
 _HALF_EVIDENCE_EVENTS = 20
-# The distance between the quartiles of a normal distribution, in standard deviations.
-_NORMAL_QUARTILE_RANGE = 1.349
+# The usual range of a trait leaves out this share of players at either end.
+_TAIL_SHARE = 0.02
+_TAIL_DEVIATIONS = NormalDist().inv_cdf(1 - _TAIL_SHARE)
+# A trait on which nearly all players agree still has this much spread, so that a trifle does not stand out.
+_MIN_SPREAD = 0.05
 _RANK_STEPS_PER_UNIT = 1_000_000
 
 
@@ -76,14 +80,14 @@ def rank_unusual_play(events: DataFrame) -> DataFrame:
 
 
 def _standard_scores(profiles: DataFrame) -> dict[str, Column]:
-    """Each trait by median and quartile range, which cheats barely move.
+    """Each trait's distance from its median, scaled by the longer side of its usual range.
 
-    Where most players share one value, the standard deviation stands in for the quartile range.
+    Rare cheats do not move that range, whereas a common quirk, such as a coarse clock, widens it.
     """
-    summaries = (F.struct(F.percentile_approx(t, [0.25, 0.5, 0.75]), F.stddev_pop(t)) for t in UNUSUAL_TRAITS)
+    ranges = profiles.agg(*(F.percentile_approx(t, [_TAIL_SHARE, 0.5, 1 - _TAIL_SHARE]) for t in UNUSUAL_TRAITS))
     scores = {}
-    for trait, (quartiles, deviation) in zip(UNUSUAL_TRAITS, profiles.agg(*summaries).first()):
-        low, median, high = quartiles or (0.0, 0.0, 0.0)
-        spread = (high - low) / _NORMAL_QUARTILE_RANGE or deviation or 1.0
-        scores[trait] = F.coalesce((F.col(trait) - median) / spread, F.lit(0.0))
+    for trait, usual in zip(UNUSUAL_TRAITS, ranges.first()):
+        low, median, high = usual or (0.0, 0.0, 0.0)
+        spread = max(median - low, high - median) / _TAIL_DEVIATIONS
+        scores[trait] = F.coalesce((F.col(trait) - median) / max(spread, _MIN_SPREAD), F.lit(0.0))
     return scores

@@ -45,9 +45,11 @@ class LiveRobotWithholding(InOrderJob):
         return batch.where(F.isnull("review_id")).select(*self.waiting.columns)
 
     def frontier(self, newest: int, commit: Commit) -> int:
-        reviewed = F.coalesce(F.unix_micros(F.max("reviewed_at")), F.lit(LONG_AGO))
-        overdue = LONG_AGO if self.max_review_lag_ms is None else newest - self.max_review_lag_ms * MICROS_PER_MS
-        return max(commit.read(self.reviews).agg(reviewed).first()[0], overdue)
+        latest_review = F.coalesce(F.unix_micros(F.max("reviewed_at")), F.lit(LONG_AGO))
+        reviewed = min(newest, commit.read(self.reviews).agg(latest_review).first()[0])
+        if self.max_review_lag_ms is None:
+            return reviewed
+        return max(reviewed, newest - self.max_review_lag_ms * MICROS_PER_MS)
 
     def advance(self, rows: DataFrame, commit: Commit, scratch: Scratch) -> None:
         withheld = commit.append(self.withheld, sent_while_robot(rows, commit.read(self.reviews)))

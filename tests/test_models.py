@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from scoreloom.functions.clock import HOUR_MS, midnight_ms
 from scoreloom.models.forecasts import forecast_returns, forecast_team_scores
 from scoreloom.models.robots import classify_robots, rank_unusual_play
+from scoreloom.operators.verdicts import latest_verdicts
 from scoreloom.plans import predictions
 from scoreloom.plans.inputs import timed_live_events
 from scoreloom.plans.predictions import CUTOFF
@@ -138,6 +139,12 @@ def test_planted_cheats_rank_as_most_unusual(spark):
     assert traits == {"rapid": "pace", "lucky": "mean_score", "metronome": "pace_spread"}
 
 
+def test_the_most_unusual_players_are_mostly_ones_that_moderators_call_robots(spark, large_dir):
+    verdicts = latest_verdicts(load(spark, large_dir, "player_reviews"))
+    players = predictions.unusual_play_ranking(spark, large_dir).join(verdicts, "user_name").toPandas()
+    assert players.is_robot.mean() < 0.25 < 0.5 < players.is_robot[players.unusual_rank <= 200].mean()
+
+
 @pytest.mark.parametrize(
     "query",
     [
