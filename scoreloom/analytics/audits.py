@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from scoreloom.functions.clock import HOUR_MS, MINUTE_MS, parse_readable_time, utc_date
 from scoreloom.functions.sums import total, wide
 from scoreloom.functions.text import trim
+from scoreloom.operators.event_time import DEFAULT_START_MS, is_possible_time
 from scoreloom.operators.parsing import LOG_LAYOUT
 from scoreloom.sources.tables import EVENT_COLUMNS
 
@@ -51,3 +52,24 @@ def readable_time_verdicts(events: DataFrame) -> DataFrame:
         .otherwise("different")
     )
     return offsets.groupBy("batch_date", verdict.alias("verdict")).agg(F.count("*").alias("line_count"))
+
+
+def clock_faults(events: DataFrame) -> DataFrame:
+    """Per `arrival_date` and `fault`, the `event_count` and `user_count`; a jump points to a bad client release.
+
+    A possible time has the fault `none`. Any other is `missing`, `unset`, in `seconds` or
+    `microseconds` instead of milliseconds, or else `ahead` of its arrival or too far `behind` it.
+    """
+    time, arrival = F.col("timestamp_ms"), F.unix_millis("received_at")
+    fault = (
+        F.when(is_possible_time(time), "none")
+        .when(time.isNull(), "missing")
+        .when(time <= DEFAULT_START_MS, "unset")
+        .when(is_possible_time(F.try_multiply(time, F.lit(1000))), "seconds")
+        .when(is_possible_time(F.call_function("div", time, F.lit(1000))), "microseconds")
+        .when(time > arrival, "ahead")
+        .otherwise("behind")
+    )
+    return events.groupBy(utc_date(arrival).alias("arrival_date"), fault.alias("fault")).agg(
+        F.count("*").alias("event_count"), F.count_distinct("user_name").alias("user_count")
+    )

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, WEEK_MS
@@ -62,17 +62,9 @@ def running_totals(events: DataFrame) -> DataFrame:
     )
 
 
-def repaired_clock_totals(events: DataFrame, window_ms: int = HOUR_MS, max_delay_ms: int = WEEK_MS) -> DataFrame:
-    """Team totals in which an event with an impossible time counts at its arrival instead.
-
-    A time is impossible if it is missing, after the arrival, or more than `max_delay_ms` before it.
-    """
-    arrival = F.unix_millis("received_at")
-    trusted = F.coalesce(F.col("timestamp_ms").between(arrival - max_delay_ms, arrival), F.lit(False))
-    repaired = events.withColumns(
-        {"repaired": ~trusted, "timestamp_ms": F.when(trusted, F.col("timestamp_ms")).otherwise(arrival)}
-    )
-    return repaired.groupBy(window_start(window_ms), "team_name").agg(
+def repaired_totals(repaired: DataFrame, window: Column) -> DataFrame:
+    """`total_score`, `event_count` and `repaired_events` per `window` and team, of events from `repair_clocks`."""
+    return repaired.groupBy(window, "team_name").agg(
         total("score").alias("total_score"),
         F.count("*").alias("event_count"),
         F.count_if("repaired").alias("repaired_events"),

@@ -43,6 +43,7 @@ LIVE_JOBS = {
     "totals-after-backfill": players.LiveTotalsAfterBackfill,
     "leaderboard": players.LiveLeaderboard,
     "activity": players.LiveActivity,
+    "repaired-totals": team_hours.LiveRepairedTotals,
     "final-totals": team_hours.LiveFinalTotals,
     "update-feed": team_hours.LiveUpdateFeed,
     "resend-filter": resends.LiveResendFilter,

@@ -15,7 +15,7 @@ from scoreloom.functions.clock import HOUR_MS, date_literal, week_slot
 from scoreloom.functions.sums import as_total
 from scoreloom.operators.event_time import window_if_timed
 from scoreloom.operators.merge import merge_totals
-from scoreloom.operators.parsing import judge_lines
+from scoreloom.operators.parsing import check_lines
 from scoreloom.operators.tally import sum_lines
 from scoreloom.sources.scratch import Scratch
 from scoreloom.sources.store import Commit, Store, Table
@@ -92,9 +92,9 @@ def _merge_new_batches(
 ) -> dict[dt.date, int]:
     """Sum all batches that `table` has not seen in one pass, then `merge` them by date, a commit each."""
     applied = [date_literal(batch) for batch in store.progress.get(table.name, ())]
-    judged = judge_lines(lines.where(~F.col("batch_date").isin(applied)))
+    checked = check_lines(lines.where(~F.col("batch_date").isin(applied)))
     with Scratch(store.spark) as scratch:
-        sums = scratch.keep(sum_lines(judged, "batch_date", *keys), partition_by="batch_date")
+        sums = scratch.keep(sum_lines(checked, "batch_date", *keys), partition_by="batch_date")
         parse_errors = dict(sorted(sums.groupBy("batch_date").agg(F.sum("parse_errors")).collect()))
         for batch, errors in parse_errors.items():
             with store.commit() as commit:

@@ -12,7 +12,7 @@ from scoreloom.functions.clock import utc_date
 from scoreloom.operators.event_time import is_timed
 from scoreloom.operators.feeds import distinct_layouts, try_layouts
 from scoreloom.operators.joins import broadcast_if_small
-from scoreloom.operators.parsing import error_counts, is_valid, judge_lines, list_errors
+from scoreloom.operators.parsing import error_counts, is_valid, check_lines, list_errors
 from scoreloom.sources.scratch import Scratch
 from scoreloom.sources.store import Commit, Store, Table, partition_values
 from scoreloom.sources.tables import EVENT_SCHEMA
@@ -40,14 +40,14 @@ _FILE = ["batch_date", "source_file"]
 _DERIVED_FROM_BATCH = (EVENTS, QUARANTINE, RECOVERED, HELD_LINES, FILE_VERDICTS)
 
 
-def judge_and_date(lines: DataFrame) -> DataFrame:
-    """`judge_lines` with `event_date`, the UTC date of an event that time-based scoring counts."""
-    return judge_lines(lines).withColumn("event_date", F.when(is_timed(), utc_date("timestamp_ms")))
+def check_and_date(lines: DataFrame) -> DataFrame:
+    """`check_lines` with `event_date`, the UTC date of an event that time-based scoring counts."""
+    return check_lines(lines).withColumn("event_date", F.when(is_timed(), utc_date("timestamp_ms")))
 
 
 def append_lines(commit: Commit, lines: DataFrame, replacing: Sequence[Table] = ()) -> int:
     """Send each line to the events or the quarantine in one pass, and return the number of parse errors."""
-    written = commit.route(judge_and_date(lines), {EVENTS: is_valid(), QUARANTINE: ~is_valid()}, replacing)
+    written = commit.route(check_and_date(lines), {EVENTS: is_valid(), QUARANTINE: ~is_valid()}, replacing)
     return written.read(QUARANTINE).agg(*error_counts()).first().parse_errors
 
 
@@ -62,11 +62,11 @@ def ingest(store: Store, lines: DataFrame) -> int:
     return parse_errors
 
 
-def judge_files(judged: DataFrame, max_invalid_share: Fraction) -> DataFrame:
+def check_files(checked: DataFrame, max_invalid_share: Fraction) -> DataFrame:
     """Per file: its `line_count`, its `rejected_lines`, and whether they are few enough for it to be `accepted`."""
     lines, rejected = F.count("*"), F.count_if(~is_valid())
     accepted = rejected * max_invalid_share.denominator <= lines * max_invalid_share.numerator
-    return judged.groupBy(*_FILE).agg(
+    return checked.groupBy(*_FILE).agg(
         lines.alias("line_count"), rejected.alias("rejected_lines"), accepted.alias("accepted")
     )
 
@@ -77,12 +77,12 @@ def ingest_good_files(store: Store, lines: DataFrame, max_invalid_share: Fractio
     Such a file is probably damaged, and then its valid-looking lines cannot be trusted either.
     Returns the verdict on each file with the `loaded_events` that the event table holds for it.
     """
-    judged = judge_and_date(lines)
+    checked = check_and_date(lines)
     with Scratch(store.spark) as scratch, store.commit() as commit:
-        verdicts = scratch.keep(judge_files(judged, max_invalid_share))
+        verdicts = scratch.keep(check_files(checked, max_invalid_share))
         batches = partition_values(verdicts, "batch_date")
         bad_files = verdicts.where(~F.col("accepted")).select(*_FILE, F.lit(True).alias("held"))
-        marked = judged.join(broadcast_if_small(bad_files), _FILE, "left")
+        marked = checked.join(broadcast_if_small(bad_files), _FILE, "left")
         targets = {HELD_LINES: F.col("held"), EVENTS: is_valid(), QUARANTINE: ~is_valid()}
         commit.route(marked, targets, replacing=_DERIVED_FROM_BATCH)
         commit.append(FILE_VERDICTS, verdicts)
@@ -93,7 +93,7 @@ def ingest_good_files(store: Store, lines: DataFrame, max_invalid_share: Fractio
 def store_quarantine(store: Store, lines: DataFrame) -> None:
     """Replace the quarantine with the invalid ones of `lines`, for logs whose events are loaded elsewhere."""
     with store.commit() as commit:
-        commit.replace(QUARANTINE, judge_lines(lines).where(~is_valid()))
+        commit.replace(QUARANTINE, check_lines(lines).where(~is_valid()))
         commit.clear(RECOVERED)
 
 
@@ -114,4 +114,4 @@ def replay_quarantine(store: Store, layouts: DataFrame) -> None:
 def store_rejects(store: Store, lines: DataFrame) -> DataFrame:
     """Replace the rejects table with one row per parse error of `lines`, and return it."""
     with store.commit() as commit:
-        return commit.replace(REJECTS, list_errors(judge_lines(lines)))
+        return commit.replace(REJECTS, list_errors(check_lines(lines)))

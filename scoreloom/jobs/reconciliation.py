@@ -14,7 +14,7 @@ from scoreloom.functions.formats import TEAM_REPORT, USER_REPORT, render
 from scoreloom.functions.sums import total
 from scoreloom.jobs.reports import Logs, as_lines, read_report
 from scoreloom.operators.event_time import window_if_timed
-from scoreloom.operators.parsing import judge_lines
+from scoreloom.operators.parsing import check_lines
 from scoreloom.operators.tally import Tally
 from scoreloom.operators.totals import user_totals
 from scoreloom.sources.publish import publishing
@@ -41,7 +41,7 @@ def write_reconciled_reports(spark: SparkSession, logs: Logs, output: str) -> Da
     """Write, read back, check and publish all outputs, and return the control totals."""
     with publishing(spark, output) as folder, Scratch(spark) as scratch:
         keys = ["user_name", "team_name", window_if_timed(MINUTE_MS)]
-        tally = Tally(judge_lines(as_lines(spark, logs)), keys, scratch)
+        tally = Tally(check_lines(as_lines(spark, logs)), keys, scratch)
         windowed = tally.scores().where(F.isnotnull("window_start_ms"))
         teams = windowed.groupBy("window_start_ms", "team_name").agg(total("score").alias("total_score"))
         write_lines(user_totals(tally.scores()), render(USER_REPORT), f"{folder}/users")

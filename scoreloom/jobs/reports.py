@@ -19,7 +19,7 @@ from scoreloom.functions.formats import TEAM_REPORT, USER_REPORT, extract, rende
 from scoreloom.functions.sums import as_total
 from scoreloom.operators.event_time import DEFAULT_START_MS, window_if_timed
 from scoreloom.operators.inspection import trace_team_score
-from scoreloom.operators.parsing import LOG_LAYOUT, Layout, judge_lines, list_errors, parse_events
+from scoreloom.operators.parsing import LOG_LAYOUT, Layout, check_lines, list_errors, parse_events
 from scoreloom.operators.tally import Tally
 from scoreloom.sources.publish import publishing
 from scoreloom.sources.scratch import Scratch
@@ -42,7 +42,7 @@ class ReportRun:
 def write_user_report(spark: SparkSession, logs: Logs, output: str, layout: Layout = LOG_LAYOUT) -> ReportRun:
     """Total the score of every user over all valid lines."""
     with publishing(spark, output) as folder, Scratch(spark) as scratch:
-        tally = Tally(judge_lines(as_lines(spark, logs), layout), ["user_name"], scratch)
+        tally = Tally(check_lines(as_lines(spark, logs), layout), ["user_name"], scratch)
         counts = _write_outputs(tally, tally.scores(), USER_REPORT, folder)
     return ReportRun(read_report(spark, f"{output}/report", USER_REPORT), counts)
 
@@ -65,7 +65,7 @@ def write_team_report(
     window = window_if_timed(window_ms, start_ms, stop_ms)
     with publishing(spark, output) as folder, Scratch(spark) as scratch:
         lines = as_lines(spark, logs)
-        tally = Tally(judge_lines(lines, layout), [window, "team_name"], scratch)
+        tally = Tally(check_lines(lines, layout), [window, "team_name"], scratch)
         counts = _write_outputs(tally, tally.scores().where(F.isnotnull("window_start_ms")), TEAM_REPORT, folder)
         if trace:
             trace_team_score(parse_events(lines, layout), window_ms, start_ms, stop_ms).write.parquet(f"{folder}/trace")

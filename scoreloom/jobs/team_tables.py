@@ -11,8 +11,8 @@ from scoreloom.analytics.team_windows import rollup
 from scoreloom.functions.clock import HOUR_MS
 from scoreloom.functions.sums import total
 from scoreloom.operators.event_time import timed_events, window_if_timed
-from scoreloom.operators.feeds import is_usable, judge_feed_lines
-from scoreloom.operators.parsing import judge_lines
+from scoreloom.operators.feeds import is_usable, check_feed_lines
+from scoreloom.operators.parsing import check_lines
 from scoreloom.operators.tally import Tally
 from scoreloom.sources.scratch import Scratch
 from scoreloom.sources.store import Store, Table
@@ -55,13 +55,13 @@ def store_feed_totals(store: Store, lines: DataFrame, feed_lines: DataFrame, lay
     `feed <id>` or `feed unknown`.
     """
     feed_name = F.concat(F.lit("feed "), F.coalesce(F.col("feed_id").cast("string"), F.lit("unknown")))
-    of_logs = judge_lines(lines.select("line", "source_file")).withColumn("source", F.lit("logs"))
-    of_feeds = judge_feed_lines(feed_lines, layouts).withColumn("source", feed_name)
-    judged = of_logs.unionByName(of_feeds, allowMissingColumns=True)
+    of_logs = check_lines(lines.select("line", "source_file")).withColumn("source", F.lit("logs"))
+    of_feeds = check_feed_lines(feed_lines, layouts).withColumn("source", feed_name)
+    checked = of_logs.unionByName(of_feeds, allowMissingColumns=True)
 
     with Scratch(store.spark) as scratch, store.commit() as commit:
         commit.replace(UNUSABLE_LAYOUTS, layouts.where(~is_usable()))
-        tally = Tally(judged, [window_if_timed(HOUR_MS), "team_name", "source"], scratch)
+        tally = Tally(checked, [window_if_timed(HOUR_MS), "team_name", "source"], scratch)
         commit.replace(FEED_QUARANTINE, tally.rejects())
         errors = commit.replace(FEED_ERRORS, tally.counts("source"))
         for source in errors.where(F.col("parse_errors") > 0).toLocalIterator():

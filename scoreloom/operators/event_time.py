@@ -1,13 +1,15 @@
-"""Selecting events by their time, and putting them into fixed windows."""
+"""Selecting events by their time, repairing it, and putting them into fixed windows."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.functions.clock import MINUTE_MS, floor_to, in_calendar
+from scoreloom.functions.clock import MINUTE_MS, WEEK_MS, floor_to, in_calendar
 from scoreloom.sources.tables import EVENT_COLUMNS
 
 # Unset device clocks report 0 or 1, so scoring starts after this time unless told otherwise.
 DEFAULT_START_MS = 1
+# A device that was offline delivers its events within this time.
+MAX_DELAY_MS = WEEK_MS
 
 
 def _between_bounds(start_ms: int, stop_ms: int | None) -> Column:
@@ -35,6 +37,20 @@ def timed_events(events: DataFrame) -> DataFrame:
     return complete_events(events).where(is_timed())
 
 
+def is_possible_time(ms: Column, max_delay_ms: int = MAX_DELAY_MS) -> Column:
+    """Whether a time lies from `max_delay_ms` before an event's arrival up to it; false for a missing one."""
+    arrival = F.unix_millis("received_at")
+    return F.coalesce(ms.between(arrival - max_delay_ms, arrival), F.lit(False))
+
+
+def repair_clocks(events: DataFrame, max_delay_ms: int = MAX_DELAY_MS) -> DataFrame:
+    """The events with a user, team and score. One with an impossible time gets its arrival and is `repaired`."""
+    time = F.col("timestamp_ms")
+    trusted = is_possible_time(time, max_delay_ms)
+    repairs = {"repaired": ~trusted, "timestamp_ms": F.when(trusted, time).otherwise(F.unix_millis("received_at"))}
+    return events.dropna(subset=["user_name", "team_name", "score"]).withColumns(repairs)
+
+
 def window_start(window_ms: int) -> Column:
     """`window_start_ms` of the epoch-aligned window, start included and end excluded, of an event."""
     if window_ms <= 0:

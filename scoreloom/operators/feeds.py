@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.text import literal_pattern, parse_int64, split_fields, trim
 from scoreloom.operators.joins import broadcast_if_small
-from scoreloom.operators.parsing import MIN_FIELDS, Layout, judge_fields
+from scoreloom.operators.parsing import MIN_FIELDS, Layout, check_fields
 from scoreloom.sources.tables import EVENT_COLUMNS
 
 # Outcomes of lines that are skipped unparsed, and so cause no parse error.
@@ -20,18 +20,18 @@ def is_usable() -> Column:
     return F.coalesce((F.col("sep") != "") & (F.col("num_fields") >= MIN_FIELDS), F.lit(False))
 
 
-def judge_feed_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Judge each line by the layout of its `feed_id`.
+def check_feed_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Check each line by the layout of its `feed_id`.
 
-    The result is that of `judge_lines`, with two more outcomes: `no_layout` for an unknown feed
+    The result is that of `check_lines`, with two more outcomes: `no_layout` for an unknown feed
     and `bad_layout` for one whose settings are unusable.
     """
     pattern = F.when(is_usable(), literal_pattern(F.col("sep")))
     settings = layouts.select("feed_id", is_usable().alias("usable"), pattern.alias("pattern"), "num_fields")
     joined = lines.join(broadcast_if_small(settings), "feed_id", "left")
-    judged = judge_fields(joined, F.split("line", F.col("pattern"), -1), F.col("num_fields"))
+    checked = check_fields(joined, F.split("line", F.col("pattern"), -1), F.col("num_fields"))
     usable = F.col("usable")
-    return judged.select(
+    return checked.select(
         *lines.columns,
         F.when(usable, F.col("outcome")).when(~usable, BAD_LAYOUT).otherwise(NO_LAYOUT).alias("outcome"),
         F.when(usable, F.col("errors")).otherwise(F.array()).alias("errors"),

@@ -1,7 +1,7 @@
 """From raw log lines to typed events, rejects and error counts.
 
 A line holds `user, team, score, epoch ms` and then further fields that scoring ignores. Each line
-is judged on its own, so no result depends on line order or on how the input is split.
+is checked on its own, so no result depends on line order or on how the input is split.
 """
 
 from dataclasses import dataclass
@@ -41,7 +41,7 @@ class Layout:
 LOG_LAYOUT = Layout()
 
 
-def judge_lines(lines: DataFrame, layout: Layout = LOG_LAYOUT) -> DataFrame:
+def check_lines(lines: DataFrame, layout: Layout = LOG_LAYOUT) -> DataFrame:
     """Keep every row of `lines`, with a null `line` made empty, and add what parsing finds.
 
     - `outcome`: `ok`, `field_count` or `bad_number`.
@@ -49,11 +49,11 @@ def judge_lines(lines: DataFrame, layout: Layout = LOG_LAYOUT) -> DataFrame:
       otherwise each bad number is one.
     - `user_name`, `team_name`, `score`, `timestamp_ms`: the trimmed event, null unless `ok`.
     """
-    return judge_fields(lines, split_fields(F.col("line"), layout.sep), F.lit(layout.num_fields))
+    return check_fields(lines, split_fields(F.col("line"), layout.sep), F.lit(layout.num_fields))
 
 
-def judge_fields(lines: DataFrame, fields: Column, num_fields: Column) -> DataFrame:
-    """`judge_lines` for rows that each bring their own way to split and their own field count."""
+def check_fields(lines: DataFrame, fields: Column, num_fields: Column) -> DataFrame:
+    """`check_lines` for rows that each bring their own way to split and their own field count."""
     split = lines.fillna("", ["line"]).withColumn("_fields", fields)
     texts = split.select(
         *lines.columns,
@@ -89,22 +89,22 @@ def judge_fields(lines: DataFrame, fields: Column, num_fields: Column) -> DataFr
 
 
 def is_valid() -> Column:
-    """Whether a judged line gave an event."""
+    """Whether a checked line gave an event."""
     return F.col("outcome") == OK
 
 
 def parse_events(lines: DataFrame, layout: Layout = LOG_LAYOUT) -> DataFrame:
     """The valid rows of `lines`, with the four event columns added."""
-    return judge_lines(lines, layout).where(is_valid()).drop("outcome", "errors")
+    return check_lines(lines, layout).where(is_valid()).drop("outcome", "errors")
 
 
-def list_errors(judged: DataFrame) -> DataFrame:
+def list_errors(checked: DataFrame) -> DataFrame:
     """One `(source_file, line, reason)` per parse error, so two for a line with two bad numbers."""
-    return judged.select("source_file", "line", F.explode("errors").alias("reason"))
+    return checked.select("source_file", "line", F.explode("errors").alias("reason"))
 
 
 def error_counts(lines_per_row: Column | int = 1) -> list[Column]:
-    """Aggregates over judged lines: how many there are, how many were rejected, and errors by cause."""
+    """Aggregates over checked lines: how many there are, how many were rejected, and errors by cause."""
 
     def count(times: Column) -> Column:
         return F.coalesce(F.sum(times.cast("bigint") * lines_per_row), F.lit(0))

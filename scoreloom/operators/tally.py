@@ -16,12 +16,12 @@ from scoreloom.sources.scratch import Scratch
 _COPIES_PER_BLOCK = 4096
 
 
-def sum_lines(judged: DataFrame, *keys: Column | str) -> DataFrame:
-    """Per key, the `line_count`, wide `score` sum and `parse_errors` of judged lines.
+def sum_lines(checked: DataFrame, *keys: Column | str) -> DataFrame:
+    """Per key, the `line_count`, wide `score` sum and `parse_errors` of checked lines.
 
     Rejected lines have no event, so they gather where the keys taken from the event are null.
     """
-    return judged.groupBy(*keys).agg(
+    return checked.groupBy(*keys).agg(
         F.count("*").alias("line_count"),
         subtotal("score").alias("score"),
         F.sum(F.size("errors")).alias("parse_errors"),
@@ -29,18 +29,18 @@ def sum_lines(judged: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 class Tally:
-    """Judged lines summed by `keys`, in which rejected lines stay whole with their `origin` columns."""
+    """Checked lines summed by `keys`, in which rejected lines stay whole with their `origin` columns."""
 
     def __init__(
         self,
-        judged: DataFrame,
+        checked: DataFrame,
         keys: Sequence[Column | str],
         scratch: Scratch,
         origin: Sequence[str] = ("source_file",),
     ):
         # Equal rejects merge only within an input partition, which spreads a flood of copies.
         reject = F.struct(*origin, "line", "outcome", "errors", F.spark_partition_id().alias("partition"))
-        marked = judged.withColumn("reject", F.when(~is_valid(), reject))
+        marked = checked.withColumn("reject", F.when(~is_valid(), reject))
         self._rows = scratch.keep(sum_lines(marked, *keys, "reject").drop("parse_errors"))
 
     def scores(self) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.analytics import audits, contests, estimates, membership, players, rankings, team_windows
+from scoreloom.functions.clock import HOUR_MS
+from scoreloom.operators.event_time import repair_clocks, window_start
 from scoreloom.operators.sessions import sessionize
 from scoreloom.plans.inputs import live_events, logged_events, timed_live_events, timed_logged_events
 from scoreloom.sources.tables import load
@@ -45,8 +47,7 @@ def team_running_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def team_score_repaired_clocks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hourly team totals in which events with a missing or impossible time count when they arrived."""
-    scored = load(spark, sf_dir, "game_events").dropna(subset=["user_name", "team_name", "score"])
-    return team_windows.repaired_clock_totals(scored)
+    return team_windows.repaired_totals(repair_clocks(load(spark, sf_dir, "game_events")), window_start(HOUR_MS))
 
 
 def team_member_shares(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -94,6 +95,11 @@ def readable_time_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audits.readable_time_verdicts(timed_logged_events(spark, sf_dir))
 
 
+def clock_fault_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per day of arrival, how many events and players show each kind of broken clock."""
+    return audits.clock_faults(load(spark, sf_dir, "game_events"))
+
+
 def approx_active_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated active players per day and per trailing seven days."""
     return estimates.active_users(timed_live_events(spark, sf_dir))

@@ -11,7 +11,7 @@ from scoreloom.streaming.replay import replay
 from scoreloom.streaming.resends import LiveResendFilter
 from scoreloom.streaming.robots import LiveRobotWithholding
 from scoreloom.streaming.sessions import LiveSessions
-from scoreloom.streaming.team_hours import LiveFinalTotals, LiveUpdateFeed
+from scoreloom.streaming.team_hours import LiveFinalTotals, LiveRepairedTotals, LiveUpdateFeed
 
 
 def stream_parse_events(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -36,6 +36,11 @@ def stream_user_score_after_backfill(spark: SparkSession, sf_dir: str) -> DataFr
     return replay(job, sf_dir)
 
 
+def stream_team_score_repaired_clocks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Keep hourly team totals that lose no event to a broken clock, with only the last week in state."""
+    return replay(LiveRepairedTotals(spark, new_output(spark)), sf_dir)
+
+
 def stream_team_score_lateness(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep hourly team totals that become final two hours after the hour."""
     return replay(LiveFinalTotals(spark, new_output(spark)), sf_dir)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.text import parse_int64, split_fields, trim
 from scoreloom.jobs import ingest
-from scoreloom.operators.feeds import judge_feed_lines
-from scoreloom.operators.parsing import FIELD_COUNT, LOG_LAYOUT, error_counts, judge_lines
+from scoreloom.operators.feeds import check_feed_lines
+from scoreloom.operators.parsing import FIELD_COUNT, LOG_LAYOUT, error_counts, check_lines
 from scoreloom.plans.inputs import logged_events, new_store
 from scoreloom.sources.tables import EVENT_COLUMNS, load
 
@@ -25,13 +25,13 @@ def parse_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def parse_error_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row of counts: lines, rejected lines, errors by cause, and all errors."""
-    return judge_lines(load(spark, sf_dir, "game_lines")).agg(*error_counts())
+    return check_lines(load(spark, sf_dir, "game_lines")).agg(*error_counts())
 
 
 def parse_feed_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The outcome and the event of each line from other platforms, parsed by its feed's layout."""
-    judged = judge_feed_lines(load(spark, sf_dir, "feed_lines"), load(spark, sf_dir, "feed_layouts"))
-    return judged.select("feed_id", "outcome", *EVENT_COLUMNS)
+    checked = check_feed_lines(load(spark, sf_dir, "feed_lines"), load(spark, sf_dir, "feed_layouts"))
+    return checked.select("feed_id", "outcome", *EVENT_COLUMNS)
 
 
 def file_quality_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -71,8 +71,8 @@ def number_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def lines_with_right_field_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The lines that pass the first check, exactly five fields, whatever their numbers."""
-    judged = judge_lines(load(spark, sf_dir, "game_lines"))
-    return judged.where(F.col("outcome") != FIELD_COUNT).select("source_file", "line")
+    checked = check_lines(load(spark, sf_dir, "game_lines"))
+    return checked.where(F.col("outcome") != FIELD_COUNT).select("source_file", "line")
 
 
 def lines_with_valid_numbers(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,13 +8,14 @@ _FOLDER = files(__name__)
 # Views in `shared/` that statements may use. Each may use those before it.
 _SHARED = (
     "line_fields",
-    "judged_lines",
+    "checked_lines",
     "logged_events",
     "timed_logged_events",
-    "judged_feed_lines",
+    "checked_feed_lines",
     "live_events",
     "timed_live_events",
     "contest_entries",
+    "repaired_hours",
     "moments",
     "sessions",
 )

@@ -1 +1 @@
-SELECT source_file, line FROM judged_lines WHERE NOT bad_count
+SELECT source_file, line FROM checked_lines WHERE NOT bad_count

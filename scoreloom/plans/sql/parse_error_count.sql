@@ -4,4 +4,4 @@ SELECT count(*) AS input_lines,
        count(*) FILTER (bad_score) AS score_errors,
        count(*) FILTER (bad_timestamp) AS timestamp_errors,
        field_count_errors + score_errors + timestamp_errors AS parse_errors
-FROM judged_lines
+FROM checked_lines

@@ -1,3 +1,3 @@
-SELECT feed_id, outcome, user_name, team_name, score, timestamp_ms FROM judged_feed_lines WHERE outcome = 'ok'
+SELECT feed_id, outcome, user_name, team_name, score, timestamp_ms FROM checked_feed_lines WHERE outcome = 'ok'
 UNION ALL BY NAME
-SELECT feed_id, outcome FROM judged_feed_lines WHERE outcome <> 'ok'
+SELECT feed_id, outcome FROM checked_feed_lines WHERE outcome <> 'ok'

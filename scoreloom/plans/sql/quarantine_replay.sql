@@ -1,5 +1,5 @@
 WITH rejected AS (
-    SELECT source_file, line FROM judged_lines WHERE NOT is_valid
+    SELECT source_file, line FROM checked_lines WHERE NOT is_valid
 ), attempts AS (
     SELECT *, list_transform(string_split(line, sep),
                              lambda field: regexp_replace(field, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g')) AS fields,

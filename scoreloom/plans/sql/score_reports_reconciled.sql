@@ -6,4 +6,4 @@ SELECT count(*) AS input_lines,
        coalesce(sum(score) FILTER (is_valid AND is_timed), 0)::BIGINT AS team_total,
        count(*) FILTER (is_valid AND NOT is_timed) AS outside_events,
        coalesce(sum(score) FILTER (is_valid AND NOT is_timed), 0)::BIGINT AS outside_total
-FROM (SELECT *, timestamp_ms > 1 AND timestamp_ms < 253402300800000 AS is_timed FROM judged_lines)
+FROM (SELECT *, timestamp_ms > 1 AND timestamp_ms < 253402300800000 AS is_timed FROM checked_lines)

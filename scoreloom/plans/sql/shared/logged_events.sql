@@ -1 +1 @@
-SELECT * FROM judged_lines WHERE is_valid
+SELECT * FROM checked_lines WHERE is_valid

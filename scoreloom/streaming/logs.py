@@ -8,7 +8,7 @@ from scoreloom.functions.sums import as_total
 from scoreloom.jobs.ingest import EVENTS, QUARANTINE, append_lines
 from scoreloom.operators.event_time import window_if_timed
 from scoreloom.operators.merge import merge_totals
-from scoreloom.operators.parsing import OK, judge_lines
+from scoreloom.operators.parsing import OK, check_lines
 from scoreloom.operators.tally import sum_lines
 from scoreloom.sources.scratch import Scratch
 from scoreloom.sources.store import Commit, Table
@@ -54,7 +54,7 @@ class LiveUserTotals(LogJob):
     totals = Table("user_totals", "user_name string, total_score bigint, event_count bigint", key=("user_name",))
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        return sum_lines(judge_lines(lines), "user_name")
+        return sum_lines(check_lines(lines), "user_name")
 
     def apply(self, batch: DataFrame, commit: Commit, scratch: Scratch) -> None:
         sums = scratch.keep(batch)
@@ -81,7 +81,7 @@ class LiveTeamMinutes(LogJob):
     )
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        return judge_lines(lines).select(window_if_timed(MINUTE_MS), "team_name", "score", "errors")
+        return check_lines(lines).select(window_if_timed(MINUTE_MS), "team_name", "score", "errors")
 
     def apply(self, batch: DataFrame, commit: Commit, scratch: Scratch) -> None:
         sums = scratch.keep(sum_lines(batch, "window_start_ms", "team_name"))

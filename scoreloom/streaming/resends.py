@@ -51,5 +51,5 @@ class LiveResendFilter(LiveJob):
         both = arrived.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
         copies = Window.partitionBy(*EVENT_COLUMNS).orderBy("first", "is_new", "last")
         pause = F.col("first") - F.lag("last").over(copies)
-        judged = both.withColumn("is_resend", pause <= self.memory_ms * MICROS_PER_MS)
-        return judged.where("is_new AND is_resend IS NOT TRUE").withColumn("received_at", F.timestamp_micros("first"))
+        checked = both.withColumn("is_resend", pause <= self.memory_ms * MICROS_PER_MS)
+        return checked.where("is_new AND is_resend IS NOT TRUE").withColumn("received_at", F.timestamp_micros("first"))

@@ -1,11 +1,12 @@
-"""Live hourly team totals: with a deadline for late events, or as a feed of updates."""
+"""Live hourly team totals: with repaired clocks, with a deadline for late events, or as a feed of updates."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scoreloom.analytics.team_windows import repaired_totals
 from scoreloom.functions.clock import HOUR_MS, MINUTE_MS, floor_to, week_slot
 from scoreloom.functions.sums import as_total, subtotal
-from scoreloom.operators.event_time import timed_events, window_start
+from scoreloom.operators.event_time import MAX_DELAY_MS, repair_clocks, timed_events, window_start, with_event_time
 from scoreloom.operators.merge import merge_totals
 from scoreloom.sources.scratch import Scratch
 from scoreloom.sources.store import Commit, Table
@@ -16,6 +17,37 @@ _TEAM_HOUR = "window_start_ms bigint, team_name string"
 _KEY = ("week", "window_start_ms", "team_name")
 
 
+class LiveRepairedTotals(LiveJob):
+    """Keeps hourly team totals in which an event with an impossible time counts at its arrival.
+
+    A repaired time is never after the arrival, and never more than `max_delay_ms` before it. So
+    for input in arrival order, a watermark of that delay bounds the state and drops no event.
+    """
+
+    totals = Table(
+        "team_hours",
+        f"{_TEAM_HOUR}, total_score bigint, event_count bigint, repaired_events bigint, week bigint",
+        key=_KEY,
+        partition="week",
+    )
+
+    def __init__(self, spark: SparkSession, root: str, max_delay_ms: int = MAX_DELAY_MS):
+        super().__init__(spark, root)
+        self.max_delay_ms = max_delay_ms
+
+    def transform(self, events: DataFrame) -> DataFrame:
+        timed = with_event_time(repair_clocks(events, self.max_delay_ms))
+        watermarked = timed.withWatermark("event_time", f"{self.max_delay_ms} milliseconds")
+        return repaired_totals(watermarked, F.window("event_time", "1 hour"))
+
+    def apply(self, batch: DataFrame, commit: Commit, scratch: Scratch) -> None:
+        start = F.unix_millis("window.start")
+        commit.upsert(self.totals, batch.withColumns({"window_start_ms": start, "week": week_slot(start)}))
+
+    def result(self) -> DataFrame:
+        return self.store.read(self.totals).drop("week")
+
+
 class LiveFinalTotals(LiveJob):
     """Keeps hourly team totals that are final `grace_ms` after the hour; later events are set aside.
 

@@ -1,4 +1,4 @@
-"""Judging lines. The damaged lines here are made up for the tests."""
+"""Checking lines. The damaged lines here are made up for the tests."""
 
 import re
 import sys
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.clock import parse_readable_time
 from scoreloom.functions.text import WHITE_SPACE
-from scoreloom.operators.feeds import judge_feed_lines
-from scoreloom.operators.parsing import Layout, error_counts, judge_lines, list_errors, parse_events
+from scoreloom.operators.feeds import check_feed_lines
+from scoreloom.operators.parsing import Layout, error_counts, check_lines, list_errors, parse_events
 from scoreloom.operators.tally import Tally
 from scoreloom.sources.scratch import Scratch
 from scoreloom.sources.tables import EVENT_COLUMNS
@@ -61,14 +61,14 @@ def test_bad_lines_cost_no_good_line_its_event(spark):
 
 
 def test_each_error_is_listed_with_its_cause(spark):
-    errors = list_errors(judge_lines(lines_from_list(spark, [*VALID, *INVALID, None])))
+    errors = list_errors(check_lines(lines_from_list(spark, [*VALID, *INVALID, None])))
     expected = [(line, cause) for line, causes in INVALID.items() for cause in causes] + [("", "field_count")]
     assert bag(errors.select("line", "reason")) == bag(expected)
 
 
 def test_errors_are_counted_rather_than_lines(spark):
-    judged = judge_lines(lines_from_list(spark, ["u,t,1,2,", "u,t,x,y,", "u,t,x,y,", "junk"]))
-    assert tuple(judged.agg(*error_counts()).first()) == (4, 3, 1, 2, 2, 5)
+    checked = check_lines(lines_from_list(spark, ["u,t,1,2,", "u,t,x,y,", "u,t,x,y,", "junk"]))
+    assert tuple(checked.agg(*error_counts()).first()) == (4, 3, 1, 2, 2, 5)
 
 
 def test_white_space_is_the_unicode_property():
@@ -100,15 +100,15 @@ def test_fixed_and_per_feed_layouts_parse_like_plain_python(spark, rows, sep, nu
     assert bag(parse_events(lines_from_list(spark, lines), layout).select(*EVENT_COLUMNS)) == expected
 
     feed = frame(spark, "feed_lines", [(1, line) for line in lines])
-    judged = judge_feed_lines(feed, frame(spark, "feed_layouts", [(1, None, sep, num_fields)]))
-    assert bag(judged.where("outcome = 'ok'").select(*EVENT_COLUMNS)) == expected
+    checked = check_feed_lines(feed, frame(spark, "feed_layouts", [(1, None, sep, num_fields)]))
+    assert bag(checked.where("outcome = 'ok'").select(*EVENT_COLUMNS)) == expected
 
 
 def test_a_tally_gives_back_every_copy_of_a_rejected_line(spark):
     line = F.when(F.col("id") < 9000, "junk").otherwise("u,t,2,2,")
     lines = spark.range(9003, numPartitions=1).select(line.alias("line"), F.lit("f").alias("source_file"))
     with Scratch(spark) as scratch:
-        tally = Tally(judge_lines(lines), ["user_name"], scratch)
+        tally = Tally(check_lines(lines), ["user_name"], scratch)
         assert bag(tally.rejects().select("source_file", "line")) == {("f", "junk"): 9000}
         assert bag(tally.scores()) == bag([("u", 3, 6)])
         assert tuple(tally.counts().first()) == (9003, 9000, 9000, 0, 0, 9000)
