@@ -7,6 +7,7 @@ import json
 import logging
 import re
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -167,7 +168,7 @@ def replay_stream(spark: SparkSession, args: Args) -> dict:
 
 def query(spark: SparkSession, args: Args) -> None:
     """Run a ready-made query."""
-    _deliver(QUERIES[args.name](spark, args.tables), args.output)
+    _deliver(QUERIES[args.name](spark, args.tables, **dict(args.set)), args.output)
 
 
 def export(spark: SparkSession, args: Args) -> dict | None:
@@ -230,10 +231,13 @@ def day_range(text: str) -> tuple[dt.date, dt.date]:
     return dt.date.fromisoformat(first), dt.date.fromisoformat(last if dots else first)
 
 
-def setting(text: str) -> tuple[str, int]:
-    """The name and the whole number of `NAME=NUMBER`."""
-    name, _, number = text.partition("=")
-    return name, int(number)
+def setting(text: str) -> tuple[str, int | dt.date | str]:
+    """The two sides of `NAME=VALUE`; a whole number or an ISO date is converted."""
+    name, value = text.split("=", 1)
+    for convert in (int, dt.date.fromisoformat):
+        with suppress(ValueError):
+            return name, convert(value)
+    return name, value
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -277,7 +281,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command(replay_stream, _live_job_options, _tables_option, _store_option)
     sub.add_argument("--batches", type=int, default=3, help="number of micro-batches (default: 3)")
 
-    sub = command(query, _tables_option, _parquet_option)
+    sub = command(query, _set_option, _tables_option, _parquet_option)
     sub.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
     command(export, _store_option, _parquet_option).add_argument("table", nargs="?")
     command(compact, _store_option)
@@ -298,7 +302,11 @@ def _layout_options(sub: argparse.ArgumentParser) -> None:
 
 def _live_job_options(sub: argparse.ArgumentParser) -> None:
     sub.add_argument("job", choices=LIVE_JOBS)
-    sub.add_argument("--set", type=setting, action="append", default=[], help="a job parameter, such as places=20")
+    _set_option(sub)
+
+
+def _set_option(sub: argparse.ArgumentParser) -> None:
+    sub.add_argument("--set", type=setting, action="append", default=[], metavar="NAME=VALUE", help="a parameter")
 
 
 def _tables_option(sub: argparse.ArgumentParser) -> None:

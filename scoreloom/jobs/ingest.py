@@ -12,7 +12,7 @@ from scoreloom.functions.clock import utc_date
 from scoreloom.operators.event_time import is_timed
 from scoreloom.operators.feeds import distinct_layouts, try_layouts
 from scoreloom.operators.joins import broadcast_if_small
-from scoreloom.operators.parsing import error_counts, is_valid, check_lines, list_errors
+from scoreloom.operators.parsing import check_lines, error_counts, is_valid, list_errors
 from scoreloom.sources.scratch import Scratch
 from scoreloom.sources.store import Commit, Store, Table, partition_values
 from scoreloom.sources.tables import EVENT_SCHEMA
@@ -77,12 +77,11 @@ def ingest_good_files(store: Store, lines: DataFrame, max_invalid_share: Fractio
     Such a file is probably damaged, and then its valid-looking lines cannot be trusted either.
     Returns the verdict on each file with the `loaded_events` that the event table holds for it.
     """
-    checked = check_and_date(lines)
     with Scratch(store.spark) as scratch, store.commit() as commit:
-        verdicts = scratch.keep(check_files(checked, max_invalid_share))
+        verdicts = scratch.keep(check_files(check_lines(lines), max_invalid_share))
         batches = partition_values(verdicts, "batch_date")
         bad_files = verdicts.where(~F.col("accepted")).select(*_FILE, F.lit(True).alias("held"))
-        marked = checked.join(broadcast_if_small(bad_files), _FILE, "left")
+        marked = check_and_date(lines.join(broadcast_if_small(bad_files), _FILE, "left"))
         targets = {HELD_LINES: F.col("held"), EVENTS: is_valid(), QUARANTINE: ~is_valid()}
         commit.route(marked, targets, replacing=_DERIVED_FROM_BATCH)
         commit.append(FILE_VERDICTS, verdicts)

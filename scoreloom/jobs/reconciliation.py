@@ -40,15 +40,16 @@ class ReconciliationError(RuntimeError):
 def write_reconciled_reports(spark: SparkSession, logs: Logs, output: str) -> DataFrame:
     """Write, read back, check and publish all outputs, and return the control totals."""
     with publishing(spark, output) as folder, Scratch(spark) as scratch:
-        keys = ["user_name", "team_name", window_if_timed(MINUTE_MS)]
-        tally = Tally(check_lines(as_lines(spark, logs)), keys, scratch)
+        lines = as_lines(spark, logs)
+        tally = Tally(check_lines(lines), ["user_name", "team_name", window_if_timed(MINUTE_MS)], scratch)
         windowed = tally.scores().where(F.isnotnull("window_start_ms"))
         teams = windowed.groupBy("window_start_ms", "team_name").agg(total("score").alias("total_score"))
         write_lines(user_totals(tally.scores()), render(USER_REPORT), f"{folder}/users")
         write_lines(teams, render(TEAM_REPORT), f"{folder}/teams")
         tally.rejects().select("source_file", "line", "errors").write.parquet(f"{folder}/quarantine")
 
-        figures = _input_figures(tally) | _written_figures(spark, folder)
+        # The lines are counted apart from parsing, so that one which parsing lost would show.
+        figures = {"input_lines": lines.count()} | _event_figures(tally) | _written_figures(spark, folder)
         _check(figures)
         row = [F.lit(figures[name]).cast("bigint").alias(name) for name in CONTROLS]
         controls = spark.range(1, numPartitions=1).select(row)
@@ -56,7 +57,7 @@ def write_reconciled_reports(spark: SparkSession, logs: Logs, output: str) -> Da
     return spark.read.schema(controls.schema).parquet(f"{output}/controls")
 
 
-def _input_figures(tally: Tally) -> dict[str, int]:
+def _event_figures(tally: Tally) -> dict[str, int]:
     outside = F.isnull("window_start_ms")
     events = tally.scores().agg(
         total("line_count").alias("events"),
@@ -64,7 +65,7 @@ def _input_figures(tally: Tally) -> dict[str, int]:
         total(F.when(outside, F.col("line_count"))).alias("outside_events"),
         total(F.when(outside, F.col("score"))).alias("outside_total"),
     )
-    return events.first().asDict() | {"input_lines": tally.counts().first().input_lines}
+    return events.first().asDict()
 
 
 def _written_figures(spark: SparkSession, folder: str) -> dict[str, int]:

@@ -11,7 +11,7 @@ from scoreloom.analytics.team_windows import rollup
 from scoreloom.functions.clock import HOUR_MS
 from scoreloom.functions.sums import total
 from scoreloom.operators.event_time import timed_events, window_if_timed
-from scoreloom.operators.feeds import is_usable, check_feed_lines
+from scoreloom.operators.feeds import check_feed_lines, is_usable
 from scoreloom.operators.parsing import check_lines
 from scoreloom.operators.tally import Tally
 from scoreloom.sources.scratch import Scratch

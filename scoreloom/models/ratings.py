@@ -58,11 +58,10 @@ def _solve_hour_effects(cells: DataFrame, penalty: float, tolerance: float, scra
     """`(hour, effect)` at the minimum."""
     start = _unexplained(cells, F.col("surplus"), penalty).withColumnRenamed("unexplained", "residual")
     hours = scratch.keep(start.select("hour", (F.col("events") + penalty).alias("scale"), "residual"))
-    small = is_small(hours)
+    join_strategy = "broadcast" if is_small(hours) else "merge"
 
     def with_image(state: DataFrame) -> DataFrame:
-        state = F.broadcast(state) if small else state
-        trials = cells.join(state.select("hour", "trial"), "hour")
+        trials = cells.join(state.select("hour", "trial").hint(join_strategy), "hour")
         through_users = _unexplained(trials, F.col("events") * F.col("trial"), penalty)
         image = F.col("unexplained") + penalty * F.col("trial")
         return through_users.join(state, "hour").select(*state.columns, image.alias("image"))

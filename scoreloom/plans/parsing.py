@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from scoreloom.functions.text import parse_int64, split_fields, trim
 from scoreloom.jobs import ingest
 from scoreloom.operators.feeds import check_feed_lines
-from scoreloom.operators.parsing import FIELD_COUNT, LOG_LAYOUT, error_counts, check_lines
+from scoreloom.operators.parsing import FIELD_COUNT, LOG_LAYOUT, check_lines, error_counts
 from scoreloom.plans.inputs import logged_events, new_store
 from scoreloom.sources.tables import EVENT_COLUMNS, load
 

@@ -21,7 +21,8 @@ class LiveRepairedTotals(LiveJob):
     """Keeps hourly team totals in which an event with an impossible time counts at its arrival.
 
     A repaired time is never after the arrival, and never more than `max_delay_ms` before it. So
-    for input in arrival order, a watermark of that delay bounds the state and drops no event.
+    for input in arrival order, a watermark of that delay bounds the state and drops no event,
+    except for hours before 1970, where Spark's watermark starts.
     """
 
     totals = Table(

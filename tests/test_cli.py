@@ -89,6 +89,7 @@ def test_text_files_stream_into_a_store(spark, run, tmp_path):
 
 def test_queries_and_replays_run_by_name(run, tables, tmp_path):
     assert "ada" in run("query", "user_leaderboard", "--tables", tables)
+    assert str(day(1)) in run("query", "team_score_forecast", "--tables", tables, "--set", f"cutoff={day(1)}")
     replay = ["replay-stream", "--batches", 1, "--tables", tables, "--store"]
     assert run(*replay, tmp_path / "totals", "totals-after-backfill") == {"backfilled": True, "batch_id": 0}
     run(*replay, tmp_path / "board", "leaderboard", "--set", "places=1")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from scoreloom.functions.clock import HOUR_MS, midnight_ms
 from scoreloom.models.forecasts import forecast_returns, forecast_team_scores
 from scoreloom.models.robots import classify_robots, rank_unusual_play
+from scoreloom.operators import joins
 from scoreloom.operators.verdicts import latest_verdicts
 from scoreloom.plans import predictions
 from scoreloom.plans.inputs import timed_live_events
@@ -34,8 +35,10 @@ def auc_by_pairs(labels, scores) -> float:
     return float(np.mean((np.sign(margins) + 1) / 2))
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_ratings_equal_the_direct_ridge_solution(spark, request, tables):
+@pytest.mark.parametrize("tables, broadcast", [("sample_dir", True), ("awkward_dir", True), ("awkward_dir", False)])
+def test_ratings_equal_the_direct_ridge_solution(spark, request, monkeypatch, tables, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     folder = request.getfixturevalue(tables)
     events = limited_events(folder)
     counts = pd.crosstab(events.user_name, events.hour_ms)

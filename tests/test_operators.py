@@ -1,6 +1,7 @@
 """The operators that split hot groups give what a plain computation does."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from scoreloom.analytics.team_windows import sliding_totals
 from scoreloom.operators.components import component_roots
 from scoreloom.operators.windows import max_of, min_of, row_count, sum_of, with_group, with_preceding, with_rank
-from tests.compare import bag
+from tests.compare import bag, settings
 from tests.samples import INT64_MAX, INT64_MIN, frame
 
 
@@ -33,6 +34,25 @@ def test_group_aggregates_cover_all_salts(spark):
     assert bag(result.drop("id")) == {(False, 1, 0): 1, (True, 99, 1): 99}
 
 
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda rows: with_group(rows, ["key"], "id", total=sum_of("id")),
+        lambda rows: with_preceding(rows, ["key"], F.col("id"), 100, total=sum_of("id")),
+    ],
+)
+def test_a_key_that_holds_every_row_is_spread_over_the_tasks(spark, operator):
+    rows = spark.range(20_000).withColumn("key", F.col("id") >= 0)
+    as_if_large = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with settings(spark, as_if_large):
+        tasks = Counter(row[0] for row in operator(rows).select(F.spark_partition_id(), "total").collect())
+    assert max(tasks.values()) < tasks.total() / 5
+
+
 def test_ranks_share_ties_and_span_all_of_64_bits(spark):
     scores = [INT64_MAX, INT64_MIN, INT64_MIN, 0, 0, -1, 65535, 65536, 65536, -65537, 2**40]
     ranked = with_rank(spark.createDataFrame(zip(scores), "score bigint"), [], "score")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from scoreloom.functions.clock import parse_readable_time
 from scoreloom.functions.text import WHITE_SPACE
 from scoreloom.operators.feeds import check_feed_lines
-from scoreloom.operators.parsing import Layout, error_counts, check_lines, list_errors, parse_events
+from scoreloom.operators.parsing import Layout, check_lines, error_counts, list_errors, parse_events
 from scoreloom.operators.tally import Tally
 from scoreloom.sources.scratch import Scratch
 from scoreloom.sources.tables import EVENT_COLUMNS

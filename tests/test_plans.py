@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from scoreloom.cli import QUERIES
 from scoreloom.operators import joins
 from scoreloom.operators.totals import user_totals
+from scoreloom.operators.windows import with_rank
 from scoreloom.plans import analyses
 from scoreloom.plans.inputs import logged_events
 from scoreloom.plans.sql import statement
@@ -42,6 +44,23 @@ def test_no_plan_pairs_all_rows_calls_python_or_reads_a_big_table_twice(spark, s
     assert len(re.findall(r"FileScan.*(game_events|game_lines|feed_lines)\.parquet", plan)) <= 1
 
 
+@pytest.mark.parametrize("name", ["top_teams_per_hour", "period_winners"])
+def test_top_places_are_cut_before_the_shuffle(spark, sample_dir, name):
+    assert re.search("WindowGroupLimit.*Partial", executed_plan(QUERIES[name](spark, sample_dir)))
+
+
+def test_a_score_that_most_rows_share_is_split_when_ranks_are_joined_back(spark):
+    rows = spark.range(200_000, numPartitions=8).withColumn("score", F.least("id", F.lit(1000)))
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    }
+    with settings(spark, as_if_large):
+        assert "SortMergeJoin(skew=true)" in executed_plan(with_rank(rows, [], "score"))
+
+
 @pytest.mark.parametrize(
     "name", ["parse_feed_lines", "period_scores", "team_daily_standings", "file_quality_gate", "purge_robot_scores"]
 )
