@@ -1,23 +1,16 @@
 """Estimates from mergeable sketches: tasks exchange summaries of a fixed size instead of rows."""
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions import sketches
 from scoreloom.functions.clock import utc_date
 from scoreloom.operators.totals import TEAM, USER, score_key, user_totals
 
-_TASKS_PER_BUNDLE = 256
-
-
-def _in_bundles(rows: DataFrame, *keys: Column | str) -> GroupedData:
-    """Group by `keys` within bundles of input tasks, so that no one task merges the sketches of all."""
-    return rows.withColumn("bundle", F.floor(F.spark_partition_id() / _TASKS_PER_BUNDLE)).groupBy(*keys, "bundle")
-
 
 def active_users(events: DataFrame) -> DataFrame:
     """Per `play_date`: the exact `event_count`, and estimated users that day and in the seven days up to it."""
-    days = _in_bundles(events, utc_date("timestamp_ms").alias("day")).agg(
+    days = sketches.in_bundles(events, utc_date("timestamp_ms").alias("day")).agg(
         F.count("*").alias("events"), sketches.distinct_sketch("user_name").alias("users")
     )
     weeks = days.withColumn("days_later", F.explode(F.lit(list(range(7)))))
@@ -32,7 +25,7 @@ def active_users(events: DataFrame) -> DataFrame:
 
 def user_total_percentiles(events: DataFrame) -> DataFrame:
     """The user total `cutoff_score` at each `pct` from 1 to 99; no rows if there are no users."""
-    parts = _in_bundles(user_totals(events)).agg(sketches.quantile_sketch("total_score").alias("totals"))
+    parts = sketches.in_bundles(user_totals(events)).agg(sketches.quantile_sketch("total_score").alias("totals"))
     cutoffs = parts.agg(sketches.merged_quantiles("totals", [pct / 100 for pct in range(1, 100)]).alias("cutoffs"))
     listed = cutoffs.select(F.posexplode("cutoffs").alias("position", "cutoff_score"))
     return listed.select((F.col("position") + 1).alias("pct"), "cutoff_score")
@@ -43,7 +36,7 @@ def arrival_delays(events: DataFrame) -> DataFrame:
     shares = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
     arrival = F.unix_millis("received_at")
     delays = events.select(utc_date(arrival).alias("arrival_date"), (arrival - F.col("timestamp_ms")).alias("delay"))
-    parts = _in_bundles(delays, "arrival_date").agg(
+    parts = sketches.in_bundles(delays, "arrival_date").agg(
         F.count("*").alias("events"), F.max("delay").alias("longest"), sketches.quantile_sketch("delay").alias("delays")
     )
     days = parts.groupBy("arrival_date").agg(
@@ -61,7 +54,7 @@ def heavy_keys(events: DataFrame, min_share: float = 0.01) -> DataFrame:
     below nine tenths of the share is listed.
     """
     keyed = events.withColumn("key_field", F.explode(F.lit([TEAM, USER])))
-    parts = _in_bundles(keyed, "key_field").agg(
+    parts = sketches.in_bundles(keyed, "key_field").agg(
         F.count("*").alias("events"),
         sketches.frequency_sketch(score_key(F.col("key_field")), 0.9 * min_share).alias("keys"),
     )

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
@@ -13,6 +13,13 @@ _QUANTILE_SKETCH_SIZE = 8192
 # A frequent-items sketch that tracks k values is off by under 3.5 / k of all rows.
 _TRACKED_PER_LISTED = 80
 
+_TASKS_PER_BUNDLE = 256
+
+
+def in_bundles(rows: DataFrame, *keys: Column | str) -> GroupedData:
+    """Group by `keys` within bundles of input tasks, so that no one task merges the sketches of all."""
+    return rows.withColumn("bundle", F.floor(F.spark_partition_id() / _TASKS_PER_BUNDLE)).groupBy(*keys, "bundle")
+
 
 def distinct_sketch(name: str) -> Column:
     """Aggregate: a HyperLogLog sketch of a column. Values are hashed first, as the sketch skips empty strings."""

@@ -3,11 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.functions.clock import MICROS_PER_MS, MINUTE_MS
 from scoreloom.operators.joins import broadcast_if_small
-from scoreloom.operators.windows import max_of, with_preceding
-
-_CHUNK_MICROS = 5 * MINUTE_MS * MICROS_PER_MS
+from scoreloom.operators.windows import max_of, with_even_slices, with_preceding
+from scoreloom.sources.scratch import Scratch
 
 
 def decided(reviews: DataFrame) -> DataFrame:
@@ -25,7 +23,7 @@ def latest_verdicts(reviews: DataFrame) -> DataFrame:
     return latest.select("user_name", "review.is_robot", "review.reviewed_at")
 
 
-def sent_while_robot(events: DataFrame, reviews: DataFrame) -> DataFrame:
+def sent_while_robot(events: DataFrame, reviews: DataFrame, scratch: Scratch) -> DataFrame:
     """The events whose player was held to be a robot by the latest review at or before `received_at`.
 
     Arrivals and reviews are laid on one time line per player, along which the latest review is
@@ -33,16 +31,12 @@ def sent_while_robot(events: DataFrame, reviews: DataFrame) -> DataFrame:
     """
     reviews = decided(reviews)
     suspects = broadcast_if_small(reviews.where("is_robot").select("user_name").distinct())
-    suspect_events = events.join(suspects, "user_name", "left_semi")
-    moment = ["user_name", "received_at"]
-    time_line = (
-        reviews.select("user_name", F.col("reviewed_at").alias("received_at"), _review())
-        .unionByName(suspect_events.select(*moment), allowMissingColumns=True)
-        .groupBy(*moment)
-        .agg(F.max("review").alias("review"))
-    )
-    carried = with_preceding(
-        time_line, ["user_name"], F.unix_micros("received_at"), _CHUNK_MICROS, earlier=max_of("review")
-    )
+    suspect_events = scratch.keep(events.join(suspects, "user_name", "left_semi"))
+
+    moment, instant = ["user_name", "received_at"], F.unix_micros("received_at")
+    marks = reviews.select("user_name", F.col("reviewed_at").alias("received_at"), _review())
+    both = with_even_slices(marks.unionByName(suspect_events.select(*moment), allowMissingColumns=True), instant)
+    time_line = both.groupBy(*moment, "slice").agg(F.max("review").alias("review"))
+    carried = with_preceding(time_line, ["user_name"], instant, F.col("slice"), earlier=max_of("review"))
     as_robot = carried.where(F.greatest("earlier", "review")["is_robot"]).select(*moment)
     return suspect_events.join(as_robot, moment, "left_semi").select(*events.columns)

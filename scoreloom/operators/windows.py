@@ -4,15 +4,23 @@ A plain window function sorts all rows of a key in a single task. Here a key's r
 chunks, and only one summary row per chunk passes through the window over the whole key.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scoreloom.functions.sketches import in_bundles, merged_quantiles, quantile_sketch
+
 # How many neighbouring score values are ranked in one chunk.
 RANK_SPAN = 1 << 16
 
+_SLICES_PER_TASK = 4
+# The quantile sketch cannot place cuts more finely than this.
+_MAX_SLICES = 2048
+
 
 class Fold(NamedTuple):
     """An aggregate of `column` that can be computed piecewise and then combined."""
@@ -49,22 +57,36 @@ def with_group(rows: DataFrame, keys: Sequence[str], spread_by: str, **folds: Fo
     many chunks as there are shuffle partitions.
     """
     chunk = [*keys, "_salt"]
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", _never_null(F.pmod(F.xxhash64(spread_by), F.lit(salts))))
+    salted = rows.withColumn("_salt", _never_null(F.pmod(F.xxhash64(spread_by), F.lit(_shuffle_tasks(rows)))))
     all_chunks = Window.partitionBy(*keys)
     summaries = _summaries(salted, chunk, folds)
     whole = summaries.withColumns({name: f.aggregate(name).over(all_chunks) for name, f in folds.items()})
     return salted.join(whole, chunk).select(*rows.columns, *folds)
 
 
-def with_preceding(rows: DataFrame, keys: Sequence[str], order: Column, span: int, **folds: Fold) -> DataFrame:
+def with_even_slices(rows: DataFrame, order: Column) -> DataFrame:
+    """Add `slice`, which grows with the integer `order` and cuts the rows into about equal parts.
+
+    Unlike a fixed span, this divides a burst however short it is. Finding the cuts takes a pass over the rows.
+    """
+    slices = min(_SLICES_PER_TASK * _shuffle_tasks(rows), _MAX_SLICES)
+    parts = in_bundles(rows.select(order.alias("order"))).agg(quantile_sketch("order").alias("orders"))
+    cuts = parts.agg(merged_quantiles("orders", [part / slices for part in range(1, slices)])).first()[0] or [0]
+    splits = sorted({-math.inf, *map(float, cuts), math.inf})
+    sliced = Bucketizer(splits=splits, inputCol="_order", outputCol="slice").transform(rows.withColumn("_order", order))
+    return sliced.select(*rows.columns, _never_null(F.col("slice").cast("bigint")).alias("slice"))
+
+
+def with_preceding(rows: DataFrame, keys: Sequence[str], order: Column, cut: int | Column, **folds: Fold) -> DataFrame:
     """Add each named fold over the rows that have the same `keys` and a smaller `order`.
 
-    `keys` and the integer `order` must be non-null and together identify a row, so that a chunk
-    holds fewer than `2 * span` rows however hot its key is.
+    `keys` and the integer `order` must be non-null and together identify a row. `cut` is either the
+    span of `order` that makes a chunk, which then has under twice that many rows however hot its
+    key is, or a chunk number that grows with `order`.
     """
     chunk = [*keys, "_chunk"]
-    chunked = rows.withColumn("_chunk", _never_null(F.call_function("div", order, F.lit(span))))
+    number = cut if isinstance(cut, Column) else F.call_function("div", order, F.lit(cut))
+    chunked = rows.withColumn("_chunk", _never_null(number))
     earlier_rows = Window.partitionBy(*chunk).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     earlier_chunks = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
 
@@ -99,6 +121,10 @@ def top_places(rows: DataFrame, groups: Sequence[str], order: Sequence[Column |
     return rows.withColumn("place", place).where(F.col("place") <= places)
 
 
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _summaries(rows: DataFrame, chunk: Sequence[str], folds: dict[str, Fold]) -> DataFrame:
     return rows.groupBy(*chunk).agg(*(f.aggregate(f.column).alias(name) for name, f in folds.items()))
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scoreloom.functions.clock import MINUTE_MS, floor_to
+from scoreloom.functions.clock import MINUTE_MS, floor_to, steps_since_epoch
 from scoreloom.functions.sums import added, as_total, subtotal
 from scoreloom.operators.event_time import complete_events
-from scoreloom.operators.windows import RANK_SPAN, min_of, with_preceding
+from scoreloom.operators.windows import RANK_SPAN, min_of, with_even_slices, with_preceding
 from scoreloom.sources.scratch import Scratch
 from scoreloom.sources.store import Commit, Table
 from scoreloom.streaming.job import InOrderJob
@@ -19,7 +19,8 @@ class LiveMilestones(InOrderJob):
     """Announces a team's highest multiple of `step` whenever it tops all that the team reached before.
 
     Events count in arrival order, those of one instant together. They are first summed in chunks
-    of five minutes, and only the events of chunks that could hold a milestone are put in order.
+    of five minutes, or less during a burst. Only the events of chunks that could hold a milestone
+    are then put in order.
     """
 
     waiting = Table("waiting", "team_name string, received_at timestamp_ltz, score bigint")
@@ -36,7 +37,8 @@ class LiveMilestones(InOrderJob):
         return complete_events(events).select(*self.waiting.columns)
 
     def advance(self, rows: DataFrame, commit: Commit, scratch: Scratch) -> None:
-        events = rows.withColumn("chunk", floor_to(F.unix_millis("received_at"), _CHUNK_MS))
+        sliced = with_even_slices(rows, F.unix_micros("received_at"))
+        events = sliced.withColumn("chunk", steps_since_epoch(F.unix_millis("received_at"), _CHUNK_MS) + F.col("slice"))
         sums = (subtotal("score").alias("gain"), subtotal(F.greatest("score", F.lit(0))).alias("wins"))
         chunks = scratch.keep(events.groupBy(*_CHUNK).agg(*sums))
         before = commit.lookup(self.standings, chunks.select("team_name"))

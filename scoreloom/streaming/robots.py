@@ -52,7 +52,7 @@ class LiveRobotWithholding(InOrderJob):
         return max(reviewed, newest - self.max_review_lag_ms * MICROS_PER_MS)
 
     def advance(self, rows: DataFrame, commit: Commit, scratch: Scratch) -> None:
-        withheld = commit.append(self.withheld, sent_while_robot(rows, commit.read(self.reviews)))
+        withheld = commit.append(self.withheld, sent_while_robot(rows, commit.read(self.reviews), scratch))
         held_scores = withheld.select("team_name", F.col("score").alias("held"))
         scores = rows.select("team_name", "score").unionByName(held_scores, allowMissingColumns=True)
         additions = scores.groupBy("team_name").agg(

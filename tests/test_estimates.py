@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scoreloom.analytics import estimates
+from scoreloom.functions import sketches
 from scoreloom.plans import analyses, live
 from scoreloom.plans.sql import with_shared_views
 from tests.compare import duck
@@ -96,7 +97,7 @@ def test_heavy_keys(spark, folder):
 
 
 def test_full_sketches_of_many_bundles_merge_within_their_bounds(spark, monkeypatch):
-    monkeypatch.setattr(estimates, "_TASKS_PER_BUNDLE", 2)
+    monkeypatch.setattr(sketches, "_TASKS_PER_BUNDLE", 2)
     size, number = 1_000_000, F.col("id")
     user = F.when(number % 100 == 0, "heavy").when(number % 1000 > 991, "light").otherwise(number.cast("string"))
     columns = {"user_name": user, "team_name": F.lit(""), "timestamp_ms": T0 + number}

@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 
 from scoreloom.analytics.team_windows import sliding_totals
 from scoreloom.operators.components import component_roots
-from scoreloom.operators.windows import max_of, min_of, row_count, sum_of, with_group, with_preceding, with_rank
+from scoreloom.operators.windows import (
+    max_of,
+    min_of,
+    row_count,
+    sum_of,
+    with_even_slices,
+    with_group,
+    with_preceding,
+    with_rank,
+)
 from tests.compare import bag, settings
 from tests.samples import INT64_MAX, INT64_MIN, frame
 
@@ -39,6 +48,9 @@ def test_group_aggregates_cover_all_salts(spark):
     [
         lambda rows: with_group(rows, ["key"], "id", total=sum_of("id")),
         lambda rows: with_preceding(rows, ["key"], F.col("id"), 100, total=sum_of("id")),
+        lambda rows: with_preceding(
+            with_even_slices(rows, F.col("id")), ["key"], F.col("id"), F.col("slice"), total=sum_of("id")
+        ),
     ],
 )
 def test_a_key_that_holds_every_row_is_spread_over_the_tasks(spark, operator):
@@ -53,6 +65,13 @@ def test_a_key_that_holds_every_row_is_spread_over_the_tasks(spark, operator):
     assert max(tasks.values()) < tasks.total() / 5
 
 
+def test_slices_keep_the_order_and_divide_a_burst(spark):
+    rows = spark.range(3000).select(F.when(F.col("id") < 1000, F.col("id")).otherwise(F.col("id") * 10**9).alias("at"))
+    slices = [row.slice for row in with_even_slices(rows, F.col("at")).orderBy("at").collect()]
+    assert slices == sorted(slices)
+    assert max(Counter(slices).values()) < 200
+
+
 def test_ranks_share_ties_and_span_all_of_64_bits(spark):
     scores = [INT64_MAX, INT64_MIN, INT64_MIN, 0, 0, -1, 65535, 65536, 65536, -65537, 2**40]
     ranked = with_rank(spark.createDataFrame(zip(scores), "score bigint"), [], "score")
