@@ -28,7 +28,7 @@ from scoreloom.sources.tables import load, watch
 from scoreloom.sources.text import lines_from_list, watch_lines
 from scoreloom.streaming import logs, milestones, players, resends, robots, sessions, team_hours
 from scoreloom.streaming.job import LiveJob
-from scoreloom.streaming.replay import replay
+from scoreloom.streaming.replay import BATCHES, deliver_history, replay
 
 QUERIES = {
     name: function
@@ -149,6 +149,8 @@ def stream(spark: SparkSession, args: Args) -> dict:
     job = _live_job(spark, args)
     if len(args.inbox) != len(job.inputs):
         raise ValueError(f"{args.job} needs one inbox for each of: {', '.join(job.inputs)}")
+    if args.text and job.inputs != ("game_lines",):
+        raise ValueError(f"{args.job} reads typed events, not text")
     streams = [
         watch_lines(spark, inbox, args.max_files) if args.text else watch(spark, inbox, name, args.max_files)
         for name, inbox in zip(job.inputs, args.inbox)
@@ -162,7 +164,10 @@ def stream(spark: SparkSession, args: Args) -> dict:
 def replay_stream(spark: SparkSession, args: Args) -> dict:
     """Run a live job over the archived tables, into a new store."""
     job = _live_job(spark, args)
-    replay(job, args.tables, args.batches)
+    if args.inbox:
+        deliver_history(job, args.tables, args.inbox, args.batches)
+    else:
+        replay(job, args.tables, args.batches)
     return job.store.progress
 
 
@@ -176,6 +181,8 @@ def export(spark: SparkSession, args: Args) -> dict | None:
     store = Store(spark, args.store)
     if args.table is None:
         return {"tables": list(store.tables), "progress": store.progress, "unused_paths": store.unused_paths()}
+    if args.table not in store.tables:
+        raise ValueError(f"{args.store} has no table {args.table}, only: {', '.join(store.tables)}")
     return _deliver(store.read(store.tables[args.table]), args.output)
 
 
@@ -279,7 +286,8 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--finish", action="store_true", help="no more input will come: release waiting rows")
     sub.add_argument("--tables", help="folder of input tables, for a job that starts from a backfill")
     sub = command(replay_stream, _live_job_options, _tables_option, _store_option)
-    sub.add_argument("--batches", type=int, default=3, help="number of micro-batches (default: 3)")
+    sub.add_argument("--batches", type=int, default=BATCHES, help="number of micro-batches (default: %(default)s)")
+    sub.add_argument("--inbox", nargs="+", help="deliver into these new folders, so that `stream` can go on from them")
 
     sub = command(query, _set_option, _tables_option, _parquet_option)
     sub.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")

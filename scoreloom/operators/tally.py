@@ -29,17 +29,11 @@ def sum_lines(checked: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 class Tally:
-    """Checked lines summed by `keys`, in which rejected lines stay whole with their `origin` columns."""
+    """Checked lines summed by `keys`, in which rejected lines stay whole."""
 
-    def __init__(
-        self,
-        checked: DataFrame,
-        keys: Sequence[Column | str],
-        scratch: Scratch,
-        origin: Sequence[str] = ("source_file",),
-    ):
+    def __init__(self, checked: DataFrame, keys: Sequence[Column | str], scratch: Scratch):
         # Equal rejects merge only within an input partition, which spreads a flood of copies.
-        reject = F.struct(*origin, "line", "outcome", "errors", F.spark_partition_id().alias("partition"))
+        reject = F.struct("source_file", "line", "outcome", "errors", F.spark_partition_id().alias("partition"))
         marked = checked.withColumn("reject", F.when(~is_valid(), reject))
         self._rows = scratch.keep(sum_lines(marked, *keys, "reject").drop("parse_errors"))
 
@@ -48,7 +42,7 @@ class Tally:
         return self._rows.where(F.isnull("reject.outcome")).drop("reject")
 
     def rejects(self) -> DataFrame:
-        """One row per rejected line, with its keys, origin, `line`, `outcome` and `errors`."""
+        """One row per rejected line, with its keys, `source_file`, `line`, `outcome` and `errors`."""
         copies = F.col("line_count")
         blocks = F.sequence(copies, F.lit(1), F.lit(-_COPIES_PER_BLOCK))
         block = F.sequence(F.lit(1), F.least("remaining", F.lit(_COPIES_PER_BLOCK)))

@@ -1,7 +1,7 @@
 """Feeding archived tables through a live job, to rebuild its tables or to try a change on real history."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,8 @@ from scoreloom.sources.scratch import Scratch
 from scoreloom.sources.tables import load, table_path, watch
 from scoreloom.streaming.job import LiveJob
 
+BATCHES = 3
+
 # Per input table: the column that tells when a row came in, and its conversions to and from a number.
 _ARRIVAL = {
     "game_lines": ("batch_date", F.unix_date, F.date_from_unix_date),
@@ -19,29 +21,42 @@ _ARRIVAL = {
 }
 
 
-def replay(job: LiveJob, folder: str, batches: int = 3) -> DataFrame:
-    """Run a new `job` over the whole of its input tables in `folder`, in some micro-batches, and return its result.
+def replay(job: LiveJob, folder: str, batches: int = BATCHES) -> DataFrame:
+    """Run a new `job` over the whole of its input tables in `folder` to the end, and return its result.
 
-    A job that needs no order reads a table of enough files where it lies. Otherwise the rows are
-    delivered unchanged, in equal stretches of arrival time, and the job resumes after each delivery.
+    A job that needs no order reads a table of enough files where it lies. Otherwise the rows pass
+    through temporary inboxes, as in `deliver_history`.
     """
-    if "batch_id" in job.store.progress:
-        raise ValueError(f"a replay needs a new store, but {job.store.root} has taken in input already")
-    tables = {name: load(job.spark, folder, name) for name in job.inputs}
+    tables = _input_tables(job, folder)
     files = min(len(rows.inputFiles()) for rows in tables.values())
     if files >= max(batches, 2) and not job.in_arrival_order:
         job.catch_up(*(watch(job.spark, table_path(folder, name), name, math.ceil(files / batches)) for name in tables))
     else:
         with Scratch(job.spark) as scratch:
-            inboxes = {name: scratch.new_path() for name in tables}
-            for delivery in _deliveries(tables, batches):
-                for name, rows in delivery.items():
-                    rows.write.parquet(inboxes[name], mode="append")
-                job.catch_up(*(watch(job.spark, inbox, name) for name, inbox in inboxes.items()))
+            deliver_history(job, folder, [scratch.new_path() for _ in tables], batches)
     job.finish()
     return job.result()
 
 
+def deliver_history(job: LiveJob, folder: str, inboxes: Sequence[str], batches: int = BATCHES) -> None:
+    """Bring a new `job` up to date with the tables in `folder`, so that it can go on live from `inboxes`.
+
+    The rows are added to the inboxes unchanged, in `batches` equal stretches of arrival time, and
+    the job resumes after each delivery.
+    """
+    inbox_of = dict(zip(job.inputs, inboxes, strict=True))
+    for delivery in _deliveries(_input_tables(job, folder), batches):
+        for name, rows in delivery.items():
+            rows.write.parquet(inbox_of[name], mode="append")
+        job.catch_up(*(watch(job.spark, inbox, name) for name, inbox in inbox_of.items()))
+
+
+def _input_tables(job: LiveJob, folder: str) -> dict[str, DataFrame]:
+    if "batch_id" in job.store.progress:
+        raise ValueError(f"a replay needs a new store, but {job.store.root} has taken in input already")
+    return {name: load(job.spark, folder, name) for name in job.inputs}
+
+
 def _deliveries(tables: dict[str, DataFrame], count: int) -> Iterator[dict[str, DataFrame]]:
     """Cut all tables at the same times, which divide the first table's arrivals evenly."""
     leading = next(iter(tables))

@@ -87,11 +87,22 @@ def test_text_files_stream_into_a_store(spark, run, tmp_path):
     assert bag(spark.read.parquet(str(tmp_path / "events")).select("score")) == bag([(1,), (2,)])
 
 
+def test_requests_that_do_not_fit_the_job_or_store_are_explained(run, tmp_path):
+    store = ["--store", tmp_path / "store"]
+    with pytest.raises(ValueError, match="typed events"):
+        run("stream", "leaderboard", "--text", "--inbox", tmp_path, *store)
+    with pytest.raises(ValueError, match="game_events, player_reviews"):
+        run("stream", "withhold-robots", "--inbox", tmp_path, *store)
+    with pytest.raises(ValueError, match="no table board"):
+        run("export", "board", *store)
+
+
 def test_queries_and_replays_run_by_name(run, tables, tmp_path):
     assert "ada" in run("query", "user_leaderboard", "--tables", tables)
     assert str(day(1)) in run("query", "team_score_forecast", "--tables", tables, "--set", f"cutoff={day(1)}")
     replay = ["replay-stream", "--batches", 1, "--tables", tables, "--store"]
     assert run(*replay, tmp_path / "totals", "totals-after-backfill") == {"backfilled": True, "batch_id": 0}
-    run(*replay, tmp_path / "board", "leaderboard", "--set", "places=1")
+    job = ["leaderboard", "--set", "places=1", "--inbox", tmp_path / "inbox"]
+    assert run(*replay, tmp_path / "board", *job) == run("stream", *job, "--store", tmp_path / "board")
     board = run("export", "board", "--store", tmp_path / "board")
     assert "ada" in board and "bot" not in board

@@ -12,6 +12,7 @@ from scoreloom.operators.windows import with_rank
 from scoreloom.plans import analyses
 from scoreloom.plans.inputs import logged_events
 from scoreloom.plans.sql import statement
+from scoreloom.sources.scratch import Scratch
 from tests.compare import assert_matches_sql, settings
 
 ANALYSES = [name for name, query in QUERIES.items() if query.__module__ == analyses.__name__]
@@ -37,9 +38,17 @@ def test_time_bounds_reach_the_scan(spark, sample_dir):
 
 
 @pytest.mark.parametrize("name", [*ANALYSES, "sum_score_by_field", "parse_error_count", "parse_feed_lines"])
-def test_no_plan_pairs_all_rows_calls_python_or_reads_a_big_table_twice(spark, sample_dir, name):
+def test_no_plan_pairs_all_rows_calls_python_or_reads_a_big_table_twice(spark, sample_dir, monkeypatch, name):
+    steps, keep = [], Scratch.keep
+
+    def note_and_keep(scratch, rows):
+        steps.append(rows)
+        return keep(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "keep", note_and_keep)
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = executed_plan(QUERIES[name](spark, sample_dir))
+        steps.append(QUERIES[name](spark, sample_dir))
+        plan = "\n".join(map(executed_plan, steps))
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan)
     assert len(re.findall(r"FileScan.*(game_events|game_lines|feed_lines)\.parquet", plan)) <= 1
 
