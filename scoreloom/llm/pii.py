@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.llm.columns import let, running_totals, text_of
+from scoreloom.llm.odds import logit, sigmoid
 from scoreloom.llm.pii_kinds import COUNTER_CUES, FILLERS, KINDS, Kind, any_of
 from scoreloom.llm.spans import redact
-from scoreloom.llm.weak_labels import estimate_accuracies, fit_logistic, logit, sigmoid
+from scoreloom.llm.weak_labels import estimate_accuracies, fit_logistic
 
 LABELERS = ("form", "check", "gazetteer", "context")
 # What the classifier sees of a span besides its kind and votes.

@@ -13,6 +13,7 @@ from xxhash import xxh32_intdigest
 
 from scoreloom.llm.columns import per_text
 from scoreloom.llm.labelled import training_sample
+from scoreloom.llm.odds import sigmoid
 from scoreloom.sources.scratch import Scratch
 
 MAX_TRAINING_ROWS = 6_000
@@ -45,7 +46,7 @@ class QualityModel:
 
         def probability(data: bytes) -> float:
             parts = [log_odds.take(buckets).mean() for buckets in hashed_features(data)]
-            return float(_softmax(np.array([0.0, bias + sum(parts) / max(len(parts), 1)]))[1])
+            return sigmoid(float(bias + sum(parts) / max(len(parts), 1)))
 
         return per_text(probability, "double", text)
 

@@ -16,6 +16,7 @@ from xxhash import xxh32_intdigest
 
 from scoreloom.llm.columns import per_text
 from scoreloom.llm.labelled import training_sample
+from scoreloom.llm.odds import sigmoid
 from scoreloom.llm.words import plain_words
 from scoreloom.sources.scratch import Scratch
 
@@ -29,12 +30,14 @@ _FREQUENT_TERMS = 256
 # The value of the G-test that chance exceeds once in a thousand terms.
 _SIGNIFICANT = 10.83
 
-_STEPS = 1500
+_STEPS = 3000
 _BATCH = 64
 _RATE = 0.1
-_LASSO = 1e-3
-_FACTOR_DECAY = 1e-2
-_FACTOR_SPREAD = 0.01
+_LASSO = 1e-4
+_FACTOR_LASSO = 2e-3
+_FACTOR_SPREAD = 0.05
+# The share of terms hidden at each step, so that the model does not come to need many toxic words at once.
+_DROPOUT = 0.2
 
 
 @dataclass(frozen=True)
@@ -51,7 +54,7 @@ class ToxicityModel:
         present = _positions(self.terms, hashed_terms(text))
         factors = self.factors[present]
         pairs = (np.square(factors.sum(axis=0)).sum() - np.square(factors).sum()) / 2
-        return float(_sigmoid(self.bias + self.weights[present].sum() + pairs))
+        return float(sigmoid(self.bias + self.weights[present].sum() + pairs))
 
     def score(self, text: Column | str = "text") -> Column:
         """That probability for each whole text. Null and empty texts get that of a text of unknown terms."""
@@ -99,10 +102,6 @@ def _positions(terms: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return places[terms.take(places, mode="clip") == hashes] if len(terms) else places[:0]
 
 
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(log_odds / 2)
-
-
 def _chosen_terms(sample: DataFrame) -> np.ndarray:
     texts, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     uses = sample.select("label", per_text(hashed_terms, "array<bigint>", "text").alias("terms"))
@@ -121,30 +120,43 @@ def _chosen_terms(sample: DataFrame) -> np.ndarray:
 
 
 def _fit(terms: np.ndarray, rows: list[np.ndarray], labels: np.ndarray, rank: int) -> ToxicityModel:
-    """Minimise the logistic loss by mini-batch AdaGrad, with a lasso on the weights and decay on the factors."""
+    """Minimise the logistic loss by mini-batch AdaGrad, with a lasso that silences the terms that do not matter."""
     random = np.random.default_rng(0)
-    bias = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 2))
+    bias = np.log([(labels.sum() + 1) / (len(labels) - labels.sum() + 2)])
     weights, factors = np.zeros(len(terms)), random.normal(0, _FACTOR_SPREAD, (len(terms), rank))
+    optimisers = [_AdaGrad(values) for values in (bias, weights, factors)]
+
     # Weights are learned in units of each term's own log count ratio (Wang and Manning, 2012).
     counts = np.ones((2, len(terms)))
     for present, label in zip(rows, labels):
         counts[:, present] += [[label], [1 - label]]
     scale = np.abs(np.log(counts[0] / counts[1]) - bias)
-    squares = [np.full(shape, 1e-2) for shape in ((), weights.shape, factors.shape)]
 
     for _ in range(_STEPS if rows else 0):
         batch = random.integers(len(rows), size=_BATCH)
         present = np.zeros((_BATCH, len(terms)))
         for line, row in zip(present, batch):
-            line[rows[row]] = 1
+            line[rows[row]] = random.random(len(rows[row])) >= _DROPOUT
         sums = present @ factors
         alone = scale * weights - np.square(factors).sum(axis=1) / 2
-        errors = (_sigmoid(bias + present @ alone + np.square(sums).sum(axis=1) / 2) - labels[batch]) / _BATCH
+        errors = (sigmoid(bias + present @ alone + np.square(sums).sum(axis=1) / 2) - labels[batch]) / _BATCH
         by_term = errors @ present
-        of_factors = present.T @ (errors[:, None] * sums) + (_FACTOR_DECAY - by_term[:, None]) * factors
-        gradients = errors.sum(), scale * by_term, of_factors
-        squares = [total + np.square(gradient) for total, gradient in zip(squares, gradients)]
-        rates = [_RATE / np.sqrt(total) for total in squares]
-        bias, weights, factors = (old - rate * step for old, rate, step in zip((bias, weights, factors), rates, gradients))
-        weights = np.sign(weights) * np.maximum(np.abs(weights) - rates[1] * _LASSO, 0)
-    return ToxicityModel(terms, float(bias), scale * weights, factors)
+        of_factors = present.T @ (errors[:, None] * sums) - by_term[:, None] * factors
+        optimisers[0].step(errors.sum())
+        optimisers[1].step(scale * by_term, lasso=_LASSO)
+        optimisers[2].step(of_factors, lasso=_FACTOR_LASSO)
+    return ToxicityModel(terms, bias.item(), scale * weights, factors)
+
+
+class _AdaGrad:
+    """Updates `values` in place, each at a rate that falls with the gradients it has seen."""
+
+    def __init__(self, values: np.ndarray):
+        self._values = values
+        self._squares = np.full(values.shape, _RATE**2)
+
+    def step(self, gradient: np.ndarray, lasso: float = 0.0) -> None:
+        self._squares += np.square(gradient)
+        rate = _RATE / np.sqrt(self._squares)
+        self._values -= rate * gradient
+        self._values -= np.clip(self._values, -rate * lasso, rate * lasso)

@@ -5,6 +5,8 @@ Both fits work on distinct vote patterns with their counts, which Spark gathers
 
 import numpy as np
 
+from scoreloom.llm.odds import logit, sigmoid
+
 # What is presumed of a labeler before any data, and as how many votes that counts.
 PRESUMED_ACCURACY = 0.9
 _PRESUMED_VOTES = 50
@@ -16,14 +18,6 @@ _MAX_ITERATIONS = 500
 _TOLERANCE = 1e-9
 
 
-def sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(log_odds / 2)
-
-
-def logit(probability: np.ndarray | float) -> np.ndarray:
-    return np.log(probability / (1 - probability))
-
-
 def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, certain: np.ndarray) -> np.ndarray:
     """How often each labeler is right when it votes, by expectation-maximisation (Dawid and Skene, 1979).
 
