@@ -12,6 +12,7 @@ close to one, the words around it are checked against the whole item:
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import repeat
 from typing import NamedTuple
 
@@ -38,7 +39,7 @@ from scoreloom.sources.scratch import Scratch, materialize
 SHARD_BYTES = 1 << 20
 
 _MAX_TERMS = np.iinfo(TERM_TYPE).max + 1
-_COSINES_AT_ONCE = 1 << 21
+_COSINES_AT_ONCE = 1 << 19
 _LEAKS = "array<struct<item_id: bigint, kind: string, overlap: double, answer_overlap: double, cosine: double>>"
 
 # An item's id, and the words of its text and of its answer.
@@ -49,9 +50,11 @@ Entry = tuple[int | None, list[bytes], list[bytes]]
 class Settings:
     """How items are retrieved and checked. Overlaps are shares of words in a longest common subsequence."""
 
-    rank: int = 96
+    rank: int = 128
     svd_passes: int = 1
     min_cosine: float = 0.3
+    # A short or much-quoted item weighs little in a passage, so this share of a full quote's cosine is enough too.
+    min_share_of_quote: float = 0.5
     copy_overlap: float = 0.8
     paraphrase_overlap: float = 0.5
     answer_overlap: float = 0.6
@@ -60,12 +63,29 @@ class Settings:
     min_item_words: int = 5
 
 
-class Item(NamedTuple):
-    """A benchmark item as term numbers."""
+class WordSequence(list):
+    """Word numbers, ready to be compared with other sequences."""
+
+    def common_length(self, other: Sequence[int]) -> int:
+        """The length of the longest common subsequence, by the bit-parallel method of Hyyrö (2004)."""
+        unmatched = everywhere = (1 << len(self)) - 1
+        for positions in filter(None, map(self._positions.get, other)):
+            matched = unmatched & positions
+            unmatched = (unmatched + matched | unmatched - matched) & everywhere
+        return len(self) - unmatched.bit_count()
+
+    @cached_property
+    def _positions(self) -> dict[int, int]:
+        positions = {}
+        for position, word in enumerate(self):
+            positions[word] = positions.get(word, 0) | 1 << position
+        return positions
 
+
+class Item(NamedTuple):
     item_id: int | None
-    words: list[int]
-    answer: list[int]
+    words: WordSequence
+    answer: WordSequence
 
 
 class Leak(NamedTuple):
@@ -120,10 +140,10 @@ class BenchmarkIndex:
     numbers: dict[bytes, int]
     items: list[Item]
     space: LatentSpace
-    # For each passage of the items: its item, its latent vector, and the cosine that makes a candidate.
+    # For each passage of the items: its item, its latent vector and its length.
     item_of: np.ndarray
     queries: np.ndarray
-    thresholds: np.ndarray
+    lengths: np.ndarray
 
     def leaks(self, text: Column | str = "text") -> Column:
         """The leaks in each whole text, in the order of the items."""
@@ -142,10 +162,12 @@ class BenchmarkIndex:
 
     def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, int, float]]:
         """The text, start, item and cosine of each passage that is close to one of the benchmark."""
-        latent, step = self.space.embed(passages), max(_COSINES_AT_ONCE // len(self.queries), 1)
+        latent, lengths = self.space.embed(passages)
+        step, enough = max(_COSINES_AT_ONCE // len(self.queries), 1), self.settings.min_share_of_quote * self.lengths.T
         for first in range(0, len(latent), step):
             cosines = latent[first : first + step] @ self.queries.T
-            row, query = np.divmod(np.flatnonzero(cosines >= self.thresholds), len(self.queries))
+            close = (cosines >= self.settings.min_cosine) | (cosines * lengths[first : first + step] >= enough)
+            row, query = np.divmod(np.flatnonzero(close), len(self.queries))
             found = passages.text[first + row], passages.start[first + row], self.item_of[query], cosines[row, query]
             yield from zip(*(column.tolist() for column in found))
 
@@ -154,7 +176,7 @@ def build_index(docs: DataFrame, entries: Sequence[Entry], settings: Settings) -
     """Index some items. The IDF and the latent space are computed from all passages of all `docs`."""
     vocabulary = dict.fromkeys(word for _, text, answer in entries for word in text + answer)
     numbers = {word: number for number, word in enumerate(vocabulary, FIRST_TERM)}
-    items = [Item(item_id, *(_numbered(numbers, part).tolist() for part in parts)) for item_id, *parts in entries]
+    items = [Item(item_id, *(WordSequence(map(numbers.get, part)) for part in parts)) for item_id, *parts in entries]
     item_of, pieces = zip(*((number, piece) for number, item in enumerate(items) for piece in _pieces(item.words)))
     passages = Passages([_as_terms(np.array(piece)) for piece in pieces])
 
@@ -165,10 +187,9 @@ def build_index(docs: DataFrame, entries: Sequence[Entry], settings: Settings) -
         space = fit_space(corpus, passages, size, settings.rank, settings.svd_passes)
 
     # Truncation shortens vectors. Queries are scaled so that each has the cosine 1 with itself again.
-    latent = space.embed(passages)
+    latent, lengths = space.embed(passages)
     queries = latent / np.maximum(np.square(latent).sum(axis=1, keepdims=True), 1e-12)
-    thresholds = np.float32([settings.min_cosine * math.sqrt(len(piece) / BLOCK_WORDS) for piece in pieces])
-    return BenchmarkIndex(settings, numbers, items, space, np.array(item_of), queries, thresholds)
+    return BenchmarkIndex(settings, numbers, items, space, np.array(item_of), queries, lengths)
 
 
 def check_candidate(item: Item, text: np.ndarray, start: int, cosine: float, settings: Settings) -> Leak | None:
@@ -178,46 +199,24 @@ def check_candidate(item: Item, text: np.ndarray, start: int, cosine: float, set
     width, needed = size + size // 2, min(size, settings.min_shared_words)
     around = text[max(start - width, 0) : start + PASSAGE_WORDS + width].tolist()
     quoted = settings.copy_overlap * PASSAGE_WORDS
-    places = _places(item.words)
-    if _common_length(places, size, around) < max(needed, min(settings.paraphrase_overlap * size, quoted)):
+    if item.words.common_length(around) < max(needed, min(settings.paraphrase_overlap * size, quoted)):
         return None
 
     shifts = range(0, max(len(around) - size, 0) + 1, max(size // 4, 1))
-    shared = max(_common_length(places, size, around[shift : shift + width]) for shift in shifts)
+    shared = max(item.words.common_length(around[shift : shift + width]) for shift in shifts)
     nearby = text[max(start - width, 0) : start + PASSAGE_WORDS + width + 2 * len(item.answer)].tolist()
-    overlap, answered = shared / size, longest_common_subsequence(item.answer, nearby) / len(item.answer)
+    overlap, answered = shared / size, item.answer.common_length(nearby) / len(item.answer)
     if shared >= needed and overlap >= settings.copy_overlap:
         kind = "copy"
     elif shared >= needed and overlap >= settings.paraphrase_overlap and answered >= settings.answer_overlap:
         kind = "paraphrase"
-    elif _common_length(places, size, text[start : start + PASSAGE_WORDS].tolist()) >= quoted:
+    elif item.words.common_length(text[start : start + PASSAGE_WORDS].tolist()) >= quoted:
         kind = "excerpt"
     else:
         return None
     return Leak(item.item_id, kind, overlap, answered, min(cosine, 1.0))
 
 
-def longest_common_subsequence(left: Sequence[int], right: Sequence[int]) -> int:
-    """Its length, by the bit-parallel method of Hyyrö (2004)."""
-    return _common_length(_places(left), len(left), right)
-
-
-def _places(words: Sequence[int]) -> dict[int, int]:
-    """For each word, a bit set at each of its positions."""
-    places = {}
-    for position, word in enumerate(words):
-        places[word] = places.get(word, 0) | 1 << position
-    return places
-
-
-def _common_length(places: dict[int, int], size: int, other: Sequence[int]) -> int:
-    unmatched = everywhere = (1 << size) - 1
-    for positions in filter(None, map(places.get, other)):
-        matched = unmatched & positions
-        unmatched = (unmatched + matched | unmatched - matched) & everywhere
-    return size - unmatched.bit_count()
-
-
 def _numbered(numbers: dict[bytes, int], words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(numbers.get, words, repeat(FOREIGN)), np.int32, len(words))
 

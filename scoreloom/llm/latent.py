@@ -23,18 +23,25 @@ TERM_TYPE = np.dtype("<u2")
 
 _WORDS_AT_ONCE = 1 << 15
 _OVERSAMPLING = 8
+_STRONG = 1.25
+_MAX_DAMPING = 8
 
 
 class Passages:
-    """The passages of some texts as a sparse matrix of term counts, a row per passage."""
+    """The passages of some texts as a sparse matrix of term counts, a row per passage.
+
+    A term counts once per block, so that a word repeated over and over cannot drown those beside it.
+    """
 
     def __init__(self, texts: Sequence[np.ndarray]):
         counts = np.array([max(2, -(-len(text) // BLOCK_WORDS)) for text in texts])
         starts = np.cumsum(counts) - counts
-        terms = np.full(counts.sum() * BLOCK_WORDS, BLANK, TERM_TYPE)
+        terms = np.full(counts.sum() * BLOCK_WORDS, BLANK, np.int32)
         for text, start in zip(texts, starts * BLOCK_WORDS):
             terms[start : start + len(text)] = text
-        self._blocks = terms.reshape(-1, BLOCK_WORDS)
+        self._blocks = np.sort(terms.reshape(-1, BLOCK_WORDS)).astype(TERM_TYPE)
+        later = self._blocks[:, 1:]
+        later *= (later != self._blocks[:, :-1]) | (later == FOREIGN)
         self._first = np.delete(np.arange(len(self._blocks)), starts + counts - 1)
         # For each passage, the number of its text and the word at which it begins there.
         self.text = np.repeat(np.arange(len(texts)), counts - 1)
@@ -84,9 +91,10 @@ class LatentSpace(NamedTuple):
     idf: np.ndarray
     projection: np.ndarray
 
-    def embed(self, passages: Passages) -> np.ndarray:
-        """The coordinates of the passages' unit TF-IDF vectors."""
-        return passages.times(self.projection) / passages.lengths(self.idf)
+    def embed(self, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
+        """The coordinates of the passages' unit TF-IDF vectors, and the lengths that they were divided by."""
+        lengths = passages.lengths(self.idf)
+        return passages.times(self.projection) / lengths, lengths
 
 
 def fit_space(corpus: DataFrame, queries: Passages, terms: int, rank: int, passes: int) -> LatentSpace:
@@ -94,9 +102,11 @@ def fit_space(corpus: DataFrame, queries: Passages, terms: int, rank: int, passe
 
     The queries together weigh as much as the corpus, or the space would keep only the commonest words.
     """
-    idf, passages = inverse_frequencies(corpus, terms)
-    basis = latent_basis(corpus, queries, max(passages / len(queries), 1), idf, rank, passes)
-    return LatentSpace(idf, (idf[:, None] * basis).astype(np.float32))
+    idf, passages = inverse_frequencies(corpus, queries, terms)
+    basis, strengths = latent_basis(corpus, queries, max(passages / len(queries), 1), idf, rank, passes)
+    # The strongest axes are the common words of each language, along which all its passages look alike.
+    damping = np.clip(strengths / np.median(strengths[: len(queries)]) / _STRONG, 1, _MAX_DAMPING)
+    return LatentSpace(idf, (idf[:, None] * basis / np.sqrt(damping)).astype(np.float32))
 
 
 def in_groups(texts: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
@@ -111,10 +121,12 @@ def in_groups(texts: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
         yield group
 
 
-def inverse_frequencies(corpus: DataFrame, terms: int) -> tuple[np.ndarray, float]:
-    """The smoothed IDF of each term number over all passages of `corpus`, and the number of passages.
+def inverse_frequencies(corpus: DataFrame, queries: Passages, terms: int) -> tuple[np.ndarray, float]:
+    """The smoothed IDF of each term number over all passages of `corpus`, and the number of those.
 
-    A foreign word can bring no passage nearer to a query, so it only adds length, as much as the median term.
+    A term keeps at least its IDF among the queries, since it may be frequent in the corpus only
+    because a query is quoted so often. A foreign word can bring no passage nearer to a query, so it
+    only adds length, as much as the median term.
     """
 
     def count(passages: Passages, totals: np.ndarray) -> None:
@@ -122,16 +134,17 @@ def inverse_frequencies(corpus: DataFrame, terms: int) -> tuple[np.ndarray, floa
         totals[:, 0] += np.bincount(term[term != BLANK], minlength=terms)
         totals[BLANK] += len(passages)
 
-    frequencies = _summed(corpus, count, terms, 1)[:, 0]
-    idf = 1 + np.log((1 + frequencies[BLANK]) / (1 + frequencies))
+    frequencies = np.hstack([_summed(corpus, count, terms, 1), np.zeros((terms, 1))])
+    count(queries, frequencies[:, 1:])
+    idf = 1 + np.log((1 + frequencies[BLANK]) / (1 + frequencies)).max(axis=1)
     idf[[BLANK, FOREIGN]] = 0, np.median(idf[FIRST_TERM:])
-    return idf.astype(np.float32), frequencies[BLANK]
+    return idf.astype(np.float32), frequencies[BLANK, 0]
 
 
 def latent_basis(
     corpus: DataFrame, extra: Passages, extra_weight: float, idf: np.ndarray, rank: int, passes: int
-) -> np.ndarray:
-    """The leading right singular vectors of the unit TF-IDF passages, with a row per term.
+) -> tuple[np.ndarray, np.ndarray]:
+    """The leading right singular vectors of the unit TF-IDF passages, with a row per term, and their strengths.
 
     This is subspace iteration from a Gaussian start (Halko, Martinsson and Tropp, 2011), with one
     pass over the corpus per iteration. Each passage of `extra` counts `extra_weight` times.
@@ -143,8 +156,8 @@ def latent_basis(
         of_extra = np.zeros(basis.shape)
         multiply(extra, of_extra)
         sketch = idf[:, None] * (_summed(corpus, multiply, *basis.shape) + extra_weight * of_extra)
-        basis[FIRST_TERM:] = np.linalg.svd(sketch[FIRST_TERM:], full_matrices=False).U
-    return basis[:, :rank]
+        basis[FIRST_TERM:], strengths, _ = np.linalg.svd(sketch[FIRST_TERM:], full_matrices=False)
+    return basis[:, :rank], strengths[:rank]
 
 
 def _add_gram_product(idf: np.ndarray, weighted_basis: np.ndarray, passages: Passages, totals: np.ndarray) -> None:
