@@ -23,7 +23,8 @@ def play_profiles(events: DataFrame) -> DataFrame:
     - `hours_of_day`: in how many of the 24 hours the user ever plays.
     - `extreme_share`, `repeat_share`: events beyond the score limit, and events at the same time as another.
 
-    Pauses are taken within each clock hour, which spreads a busy user over many tasks.
+    Pauses are found hour by hour, which spreads a busy user over many tasks. Each hour also sees the
+    last minutes of the one before, so a pause counts the same wherever it falls.
     """
     moments = events.groupBy("user_name", "timestamp_ms").agg(
         F.count("*").alias("events"),
@@ -31,9 +32,9 @@ def play_profiles(events: DataFrame) -> DataFrame:
         F.count_if(limited_score() != F.col("score")).alias("extremes"),
     )
     previous = F.lag("timestamp_ms").over(Window.partitionBy("user_name", "hour").orderBy("timestamp_ms"))
-    paused = moments.withColumn("hour", steps_since_epoch("timestamp_ms", HOUR_MS)).withColumn(
-        "pause", F.col("timestamp_ms") - previous
-    )
+    hour, hour_reached = (steps_since_epoch(F.col("timestamp_ms") + ahead, HOUR_MS) for ahead in (0, SESSION_GAP_MS))
+    seen = moments.withColumn("hour", F.explode(F.sequence(hour, hour_reached)))
+    paused = seen.withColumn("pause", F.col("timestamp_ms") - previous).where(F.col("hour") == hour)
     log_pause = F.when(F.col("pause") <= SESSION_GAP_MS, F.log("pause"))
     hour_bit = F.call_function("shiftleft", F.lit(1), F.pmod("hour", F.lit(24)).cast("int"))
     return paused.groupBy("user_name").agg(

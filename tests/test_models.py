@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scoreloom.functions.clock import HOUR_MS, midnight_ms
+from scoreloom.models.features import play_profiles
 from scoreloom.models.forecasts import forecast_returns, forecast_team_scores
 from scoreloom.models.robots import classify_robots, rank_unusual_play
 from scoreloom.operators import joins
@@ -125,6 +126,13 @@ def test_later_events_change_no_forecast(spark, sample_dir, forecast):
     assert blind == pytest.approx(full, abs=1e-9)
 
 
+def test_a_session_has_the_same_traits_inside_an_hour_and_across_one(spark):
+    starts = {"inside": T0, "across": T0 - 3000, "at the limit": T0 - 7001}
+    events = [event(user, time=start + ms) for user, start in starts.items() for ms in (0, 2000, 7000, 307_000)]
+    profiles = play_profiles(frame(spark, "game_events", events)).select("event_count", "pace", "session_size")
+    assert profiles.collect() == [pytest.approx((4, np.log([2000, 5000, 300_000]).mean(), np.log(4)))] * 3
+
+
 def test_planted_cheats_rank_as_most_unusual(spark):
     rng = random.Random(5)
 
