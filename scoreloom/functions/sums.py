@@ -4,10 +4,11 @@ A 64-bit sum overflows or not depending on the order in which rows meet. Scores
 added as wide integers, and only a finished total has to fit 64 bits.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WIDE_INTEGER = "decimal(38,0)"
+LEAST_TOTAL, GREATEST_TOTAL = -(1 << 63), (1 << 63) - 1
 
 
 def wide(value: Column | str) -> Column:
@@ -26,9 +27,19 @@ def as_total(value: Column) -> Column:
     return F.coalesce(F.coalesce(value, F.lit(0)).try_cast("bigint"), overflow)
 
 
+def finished(rows: DataFrame) -> DataFrame:
+    """`rows` with every wide sum finished. Running totals are stored wide and finished when they are read."""
+    return rows.withColumns({name: as_total(F.col(name)) for name, kind in rows.dtypes if kind == WIDE_INTEGER})
+
+
+def plus(left: Column, right: Column) -> Column:
+    """The wide sum of two scores or subtotals, of which a missing one counts as 0."""
+    return F.coalesce(wide(left) + right, left, right)
+
+
 def added(left: Column, right: Column) -> Column:
-    """The finished sum of two scores or subtotals, of which a missing one counts as 0."""
-    return as_total(F.coalesce(wide(left) + right, left, right))
+    """That sum, finished."""
+    return as_total(plus(left, right))
 
 
 def total(score: Column | str) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.functions.sums import added
+from scoreloom.functions.sums import WIDE_INTEGER, added, plus
 from scoreloom.sources.store import Commit, Table
 
 
@@ -18,5 +18,6 @@ def merge_totals(
     up, unless `combine` gives another function of the stored value, null for a new key, and the
     new one. Set `few` to false if the additions touch a good part of the table.
     """
-    merged = {name: combine.get(name, added)(F.col(f"stored_{name}"), F.col(name)) for name in table.values}
+    functions = {name: plus if table.types[name] == WIDE_INTEGER else added for name in table.values} | combine
+    merged = {name: function(F.col(f"stored_{name}"), F.col(name)) for name, function in functions.items()}
     return commit.upsert(table, commit.with_stored(table, additions, few).withColumns(merged))

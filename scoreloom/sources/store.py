@@ -26,8 +26,12 @@ from pyspark.sql.types import StructType
 from scoreloom.sources.files import FileSystem
 from scoreloom.sources.publish import checked_output
 
-# A partition of a keyed table is compacted when it has more layers than this.
+# A partition is compacted when it has more layers than this.
 MAX_LAYERS = 12
+# A lookup names up to this many values to the Parquet reader, and beyond that their range.
+MAX_SOUGHT_VALUES = 256
+# The rows in a Parquet page of an ordered table, which is the least that a lookup reads of a file.
+PAGE_ROWS = 512
 
 # The layer numbers of each partition of a table, by the partition's value as text.
 Layers = dict[str, list[int]]
@@ -42,13 +46,15 @@ class Table:
 
     With a `key`, a later row replaces the earlier one that has the same key. `partition` names a
     never-null column of few values, such as a date or week number; in a keyed table it is part
-    of the key.
+    of the key. Files are sorted by the never-null column `order`, so that a lookup by it reads
+    only the pages that can hold its values.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     partition: str | None = None
+    order: str | None = None
 
     @cached_property
     def types(self) -> dict[str, str]:
@@ -86,19 +92,22 @@ class Snapshot:
     def tables(self) -> dict[str, Table]:
         """The tables that have been written, by name."""
         declared = self._manifest["tables"].items()
-        return {name: Table(name, schema, tuple(key), partition) for name, (schema, key, partition) in declared}
+        return {name: Table(name, schema, tuple(key), *layout) for name, (schema, key, *layout) in declared}
 
     def read(self, table: Table, partitions: Iterable | None = None) -> DataFrame:
         """The current rows of a table, or of the partitions with the given values."""
-        return self._current(table, self._layers(table, partitions))
+        layers = self._layers(table, partitions)
+        return self._current(table, layers, self._scan(table, layers))
 
     def lookup(self, table: Table, wanted: DataFrame) -> DataFrame:
         """The current rows that match a row of `wanted`, which is cheap to read and has only key columns.
 
-        If it has the partition column, only its partitions are read. Other keys are dropped before
-        versions are compared.
+        If it has the partition or order column, only its partitions or pages are read. Other keys
+        are dropped before versions are compared.
         """
-        return self._current(table, self._layers_touched(table, wanted), wanted.distinct())
+        layers, nearby = self._touched(table, wanted)
+        rows = self._scan(table, layers).where(nearby).join(wanted.distinct(), wanted.columns, "left_semi")
+        return self._current(table, layers, rows)
 
     def with_stored(self, table: Table, rows: DataFrame, few: bool = True) -> DataFrame:
         """`rows`, one per key, with each stored value of that key as `stored_<name>`; null for a new key.
@@ -106,7 +115,10 @@ class Snapshot:
         Old versions and new rows meet in a single shuffle. If the rows are `few` beside the stored
         ones, other keys are dropped before it.
         """
-        stored = self._scan(table, self._layers_touched(table, rows), rows.select(*table.key) if few else None)
+        layers, nearby = self._touched(table, rows)
+        stored = self._scan(table, layers).where(nearby)
+        if few:
+            stored = stored.join(rows.select(*table.key), list(table.key), "left_semi")
         renamed = (f"if(deleted, NULL, {name}) AS stored_{name}" for name in table.values)
         both = stored.selectExpr(*table.key, "layer", *renamed).unionByName(rows, allowMissingColumns=True)
         paired = both.groupBy(*table.key).agg(
@@ -120,9 +132,9 @@ class Snapshot:
         """The values of the partitions that have been written to, as text."""
         return sorted(self._layers(table))
 
-    def folders(self, table: Table) -> list[str]:
-        """The folders that make up a table."""
-        return self._folders(table, self._layers(table))
+    def folders(self, table: Table, partitions: Iterable | None = None) -> list[str]:
+        """The folders that make up a table, or the partitions with the given values."""
+        return self._folders(table, self._layers(table, partitions))
 
     def _layers(self, table: Table, partitions: Iterable | None = None) -> Layers:
         layers = self._manifest["layers"].get(table.name, {})
@@ -130,11 +142,23 @@ class Snapshot:
             return dict(layers)
         return {value: layers[value] for value in map(str, partitions) if value in layers}
 
-    def _layers_touched(self, table: Table, rows: DataFrame) -> Layers:
-        layers = self._layers(table)
-        if layers and table.partition and table.partition in rows.columns:
-            return self._layers(table, partition_values(rows, table.partition))
-        return layers
+    def _touched(self, table: Table, rows: DataFrame) -> tuple[Layers, Column]:
+        """The layers in which stored rows like `rows` can lie, and a condition that these meet."""
+        layers, anywhere = self._layers(table), F.lit(True)
+        partition, order = (name if name in rows.columns else None for name in (table.partition, table.order))
+        if not layers or not (partition or order):
+            return layers, anywhere
+        places = rows.selectExpr(f"{partition or 0} AS part", f"{order or 0} AS value")
+        found = places.distinct().limit(MAX_SOUGHT_VALUES + 1).collect()
+        are_all = len(found) <= MAX_SOUGHT_VALUES
+        if not are_all:
+            found = places.groupBy("part").agg(F.explode(F.array(F.min("value"), F.max("value")))).collect()
+        if partition:
+            layers = self._layers(table, {part for part, _ in found})
+        if not order:
+            return layers, anywhere
+        values = {value for _, value in found}
+        return layers, F.col(order).isin(values) if are_all else F.col(order).between(min(values), max(values))
 
     def _folders(self, table: Table, layers: Layers) -> list[str]:
         return [
@@ -143,24 +167,22 @@ class Snapshot:
             for number in numbers
         ]
 
-    def _scan(self, table: Table, layers: Layers, wanted: DataFrame | None = None) -> DataFrame:
+    def _scan(self, table: Table, layers: Layers) -> DataFrame:
         """Every stored version of the rows, with its `layer` and whether it is marked `deleted`."""
         reader = self.spark.read.schema(f"{table.schema}, deleted boolean, layer bigint")
         if not layers:
             return reader.parquet().limit(0)
-        rows = reader.option("basePath", self.root).parquet(*self._folders(table, layers))
-        return rows if wanted is None else rows.join(wanted, wanted.columns, "left_semi")
+        return reader.option("basePath", self.root).parquet(*self._folders(table, layers))
 
-    def _latest(self, table: Table, layers: Layers, wanted: DataFrame | None = None) -> DataFrame:
-        """`_scan` without the versions that a later one of the same key replaces."""
-        rows = self._scan(table, layers, wanted)
+    def _latest(self, table: Table, layers: Layers, rows: DataFrame) -> DataFrame:
+        """Rows of a `_scan` of `layers`, without the versions that a later one of the same key replaces."""
         if table.key and any(len(numbers) > 1 for numbers in layers.values()):
             latest = (F.expr(f"max_by({name}, layer) AS {name}") for name in (*table.values, "deleted"))
             return rows.groupBy(*table.key).agg(*latest)
         return rows
 
-    def _current(self, table: Table, layers: Layers, wanted: DataFrame | None = None) -> DataFrame:
-        rows = self._latest(table, layers, wanted)
+    def _current(self, table: Table, layers: Layers, rows: DataFrame) -> DataFrame:
+        rows = self._latest(table, layers, rows)
         return (rows.where(_NOT_DELETED) if table.key else rows).selectExpr(*table.columns)
 
 
@@ -202,7 +224,8 @@ class Commit(Snapshot):
             return
         crowded = {value: numbers for value, numbers in layers.items() if 2 * len(numbers) > MAX_LAYERS}
         settled = {value: self._settled(table, value) for value in crowded}
-        rows = self._latest(table, {value: numbers[len(settled[value]) :] for value, numbers in crowded.items()})
+        merged = {value: numbers[len(settled[value]) :] for value, numbers in crowded.items()}
+        rows = in_large_files(self._latest(table, merged, self._scan(table, merged)), table)
         if not any(settled.values()):
             rows = rows.where(_NOT_DELETED)
         self.clear(table, crowded)
@@ -212,7 +235,7 @@ class Commit(Snapshot):
     def route(self, rows: DataFrame, targets: dict[Table, Column], replacing: Sequence[Table] = ()) -> Snapshot:
         """In one pass, append each row to the first table whose condition it meets; return what was written.
 
-        The tables are partitioned alike, and every row meets a condition. Each partition that
+        The tables are laid out alike, and every row meets a condition. Each partition that
         occurs in `rows` first loses its earlier rows in the tables of `replacing`.
         """
 
@@ -239,15 +262,18 @@ class Commit(Snapshot):
         for table in tables:
             if self.tables.get(table.name, table) != table:
                 raise ValueError(f"{self.root} already holds a different table called {table.name}")
-            self._manifest["tables"][table.name] = [table.schema, table.key, table.partition]
+            self._manifest["tables"][table.name] = [table.schema, table.key, table.partition, table.order]
 
         files = FileSystem(self.spark, self.root)
         number = self._manifest["last_layer"] + 1
         while files.exists(folder := f"{self.root}/layer={number}"):
             number += 1
         self._manifest["last_layer"] = number
-        (partition,) = {table.partition for table in tables}
-        rows.write.parquet(folder, partitionBy=["table", partition] if partition else "table")
+        ((partition, order),) = {(table.partition, table.order) for table in tables}
+        levels, writer = ["table", partition] if partition else ["table"], rows.write
+        if order:
+            writer = rows.sortWithinPartitions(*levels, order).write.option("parquet.page.row.count.limit", PAGE_ROWS)
+        writer.parquet(folder, partitionBy=levels)
 
         def values_in(parent: str) -> list[str]:
             return [name.partition("=")[2] for name in files.names(parent)]
@@ -290,12 +316,25 @@ class Store(Snapshot):
         self._manifest = manifest
 
     def unused_paths(self) -> list[str]:
-        """Earlier commit files and unused layers, which a retention job may remove once no reader needs them."""
-        partitions = (numbers for layers in self._manifest["layers"].values() for numbers in layers.values())
-        unused = set(range(1, self._manifest["last_layer"] + 1)).difference(*partitions)
-        layers = {f"layer={number}" for number in unused}.intersection(self._files.names(self.root))
-        commits = [name for name in self._files.names(self._log) if name < _commit_name(self.version)]
-        return [f"{self._log}/{name}" for name in commits] + [f"{self.root}/{name}" for name in sorted(layers)]
+        """Earlier commit files and all folders of superseded rows, which may be removed once no reader needs them."""
+        current = {folder for table in self.tables.values() for folder in self.folders(table)}
+        on_the_way = {folder.rsplit("/", levels)[0] for folder in current for levels in (1, 2)}
+
+        def unused(folder: str) -> list[str]:
+            if folder in on_the_way:
+                return [path for name in self._files.names(folder) for path in unused(f"{folder}/{name}")]
+            return [] if folder in current else [folder]
+
+        # Later layers belong to a commit that may still be in the making.
+        layers = (name for name in self._files.names(self.root) if name.startswith("layer="))
+        settled = (name for name in layers if int(name.removeprefix("layer=")) <= self._manifest["last_layer"])
+        commits = [f"{self._log}/{name}" for name in self._files.names(self._log) if name < _commit_name(self.version)]
+        return commits + [path for name in settled for path in unused(f"{self.root}/{name}")]
+
+
+def in_large_files(rows: DataFrame, table: Table) -> DataFrame:
+    """Shuffle `rows` so that each partition of `table` is written by only as many tasks as its size calls for."""
+    return rows.hint("rebalance", table.partition) if table.partition else rows.hint("rebalance")
 
 
 def partition_values(rows: DataFrame, column: str) -> list:
