@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from scoreloom.functions.clock import HOUR_MS, date_literal, in_calendar, utc_date
 from scoreloom.operators.parsing import parse_events
 from scoreloom.operators.totals import team_window_totals
+from scoreloom.sources.scratch import Scratch
 from scoreloom.sources.store import Store, Table, partition_values
 
 log = logging.getLogger(__name__)
@@ -47,7 +48,8 @@ def backfill_daily_reports(
     """Report the unfinished days from `first_day` to `last_day` that have a batch, and return them.
 
     A day is unfinished if it has no report yet, or if the next day's batch has arrived since.
-    With `rerun`, finished days are replaced too. A stop loses at most `days_per_commit` days of work.
+    With `rerun`, finished days are replaced too. All days are summed in one pass over the logs, and
+    then published `days_per_commit` at a time.
     """
     in_range = F.col("batch_date").between(date_literal(first_day), F.date_add(date_literal(last_day), 1))
     batches = partition_values(lines.where(in_range), "batch_date")
@@ -56,9 +58,13 @@ def backfill_daily_reports(
     reported = store.progress.get("read_next_batch", {})
     due = [day for day, is_in in next_batch_is_in.items() if rerun or reported.get(str(day)) not in (True, is_in)]
 
-    for days in batched(due, days_per_commit):
-        with store.commit() as commit:
-            commit.replace(DAILY_REPORT, report_days(lines, days), days)
-            commit.progress.setdefault("read_next_batch", {}).update({str(day): next_batch_is_in[day] for day in days})
-        log.info("reported %s to %s", days[0], days[-1])
+    if not due:
+        return []
+    with Scratch(store.spark) as scratch:
+        reports = scratch.keep(report_days(lines, due).sortWithinPartitions("report_date"))
+        for days in batched(due, days_per_commit):
+            with store.commit() as commit:
+                commit.replace(DAILY_REPORT, reports.where(F.col("report_date").isin(*map(date_literal, days))), days)
+                commit.progress.setdefault("read_next_batch", {}).update({str(d): next_batch_is_in[d] for d in days})
+            log.info("reported %s to %s", days[0], days[-1])
     return due

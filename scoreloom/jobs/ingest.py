@@ -14,7 +14,7 @@ from scoreloom.operators.feeds import distinct_layouts, try_layouts
 from scoreloom.operators.joins import broadcast_if_small
 from scoreloom.operators.parsing import check_lines, error_counts, is_valid, list_errors
 from scoreloom.sources.scratch import Scratch
-from scoreloom.sources.store import Commit, Store, Table, partition_values
+from scoreloom.sources.store import Commit, Store, Table, in_large_files, partition_values
 from scoreloom.sources.tables import EVENT_SCHEMA
 
 log = logging.getLogger(__name__)
@@ -47,7 +47,8 @@ def check_and_date(lines: DataFrame) -> DataFrame:
 
 def append_lines(commit: Commit, lines: DataFrame, replacing: Sequence[Table] = ()) -> int:
     """Send each line to the events or the quarantine in one pass, and return the number of parse errors."""
-    written = commit.route(check_and_date(lines), {EVENTS: is_valid(), QUARANTINE: ~is_valid()}, replacing)
+    checked = _by_batch(check_and_date(lines), lines)
+    written = commit.route(checked, {EVENTS: is_valid(), QUARANTINE: ~is_valid()}, replacing)
     return written.read(QUARANTINE).agg(*error_counts()).first().parse_errors
 
 
@@ -78,10 +79,11 @@ def ingest_good_files(store: Store, lines: DataFrame, max_invalid_share: Fractio
     Returns the verdict on each file with the `loaded_events` that the event table holds for it.
     """
     with Scratch(store.spark) as scratch, store.commit() as commit:
-        verdicts = scratch.keep(check_files(check_lines(lines), max_invalid_share))
+        checked = scratch.keep(check_and_date(lines))
+        verdicts = scratch.keep(check_files(checked, max_invalid_share))
         batches = partition_values(verdicts, "batch_date")
         bad_files = verdicts.where(~F.col("accepted")).select(*_FILE, F.lit(True).alias("held"))
-        marked = check_and_date(lines.join(broadcast_if_small(bad_files), _FILE, "left"))
+        marked = _by_batch(checked.join(broadcast_if_small(bad_files), _FILE, "left"), lines)
         targets = {HELD_LINES: F.col("held"), EVENTS: is_valid(), QUARANTINE: ~is_valid()}
         commit.route(marked, targets, replacing=_DERIVED_FROM_BATCH)
         commit.append(FILE_VERDICTS, verdicts)
@@ -114,3 +116,9 @@ def store_rejects(store: Store, lines: DataFrame) -> DataFrame:
     """Replace the rejects table with one row per parse error of `lines`, and return it."""
     with store.commit() as commit:
         return commit.replace(REJECTS, list_errors(check_lines(lines)))
+
+
+def _by_batch(checked: DataFrame, lines: DataFrame) -> DataFrame:
+    """Gather each batch's rows, or every task would write a file for each, unless `lines` lie by batch already."""
+    files = lines.inputFiles()
+    return checked if files and all("/batch_date=" in file for file in files) else in_large_files(checked, EVENTS)

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from scoreloom.functions.clock import MINUTE_MS
 from scoreloom.functions.formats import TEAM_REPORT, USER_REPORT, extract, render
 from scoreloom.functions.sums import as_total
-from scoreloom.operators.event_time import DEFAULT_START_MS, window_if_timed
-from scoreloom.operators.inspection import trace_team_score
-from scoreloom.operators.parsing import LOG_LAYOUT, Layout, check_lines, list_errors, parse_events
+from scoreloom.operators import inspection
+from scoreloom.operators.event_time import DEFAULT_START_MS, is_timed, window_if_timed
+from scoreloom.operators.parsing import LOG_LAYOUT, Layout, check_lines, is_valid, list_errors
 from scoreloom.operators.tally import Tally
 from scoreloom.sources.publish import publishing
 from scoreloom.sources.scratch import Scratch
@@ -43,7 +43,7 @@ def write_user_report(spark: SparkSession, logs: Logs, output: str, layout: Layo
     """Total the score of every user over all valid lines."""
     with publishing(spark, output) as folder, Scratch(spark) as scratch:
         tally = Tally(check_lines(as_lines(spark, logs), layout), ["user_name"], scratch)
-        counts = _write_outputs(tally, tally.scores(), USER_REPORT, folder)
+        counts = _write_outputs(tally, _totals(tally), USER_REPORT, folder)
     return ReportRun(read_report(spark, f"{output}/report", USER_REPORT), counts)
 
 
@@ -64,11 +64,15 @@ def write_team_report(
     """
     window = window_if_timed(window_ms, start_ms, stop_ms)
     with publishing(spark, output) as folder, Scratch(spark) as scratch:
-        lines = as_lines(spark, logs)
-        tally = Tally(check_lines(lines, layout), [window, "team_name"], scratch)
-        counts = _write_outputs(tally, tally.scores().where(F.isnotnull("window_start_ms")), TEAM_REPORT, folder)
+        checked = check_lines(as_lines(spark, logs), layout)
         if trace:
-            trace_team_score(parse_events(lines, layout), window_ms, start_ms, stop_ms).write.parquet(f"{folder}/trace")
+            checked = scratch.keep(checked.withColumn("line", F.when(~is_valid(), F.col("line"))))
+        tally = Tally(checked, [window, "team_name"], scratch)
+        totals = _totals(tally).where(F.isnotnull("window_start_ms"))
+        counts = _write_outputs(tally, totals, TEAM_REPORT, folder)
+        if trace:
+            stages = inspection.trace(checked.where(is_valid()), is_timed(start_ms, stop_ms), totals)
+            stages.write.parquet(f"{folder}/trace")
     report = read_report(spark, f"{output}/report", TEAM_REPORT)
     window_end = (F.col("window_start_ms") + window_ms).alias("window_end_ms")
     return ReportRun(report.select("window_start_ms", window_end, "team_name", "total_score", "report_line"), counts)
@@ -85,8 +89,12 @@ def as_lines(spark: SparkSession, logs: Logs) -> DataFrame:
     return logs if isinstance(logs, DataFrame) else read_lines(spark, logs)
 
 
-def _write_outputs(tally: Tally, scores: DataFrame, template: str, folder: str) -> dict[str, int]:
-    write_lines(scores.withColumn("total_score", as_total(F.col("score"))), render(template), f"{folder}/report")
+def _totals(tally: Tally) -> DataFrame:
+    return tally.scores().withColumn("total_score", as_total(F.col("score")))
+
+
+def _write_outputs(tally: Tally, totals: DataFrame, template: str, folder: str) -> dict[str, int]:
+    write_lines(totals, render(template), f"{folder}/report")
     list_errors(tally.rejects()).write.parquet(f"{folder}/rejects")
     counts = tally.counts().first().asDict()
     log.info("%(parse_errors)d parse errors in %(rejected_lines)d of %(input_lines)d lines", counts)

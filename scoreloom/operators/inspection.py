@@ -1,12 +1,13 @@
 """Looking inside the team job: a preview of its input and a trace of its stages."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions.clock import MINUTE_MS
 from scoreloom.functions.formats import EVENT_TRACES, TOTAL_TRACES, render
 from scoreloom.operators.event_time import DEFAULT_START_MS, is_timed
 from scoreloom.operators.totals import team_window_totals
+from scoreloom.sources.scratch import materialize
 from scoreloom.sources.tables import EVENT_COLUMNS
 
 
@@ -18,13 +19,20 @@ def preview(events: DataFrame, size: int = 10) -> DataFrame:
 def trace_team_score(
     events: DataFrame, window_ms: int = MINUTE_MS, start_ms: int = DEFAULT_START_MS, stop_ms: int | None = None
 ) -> DataFrame:
-    """`(stage, line)` for every element at each stage: parsed, timestamped, windowed, summed, formatted."""
+    """Run the team job on `events`, which are computed once, and return its `trace`."""
+    events, timed = materialize(events.select(*EVENT_COLUMNS)), is_timed(start_ms, stop_ms)
+    return trace(events, timed, team_window_totals(events.where(timed), window_ms))
+
+
+def trace(events: DataFrame, timed: Column, totals: DataFrame) -> DataFrame:
+    """`(stage, line)` for every element at each stage: parsed, timestamped, windowed, summed, formatted.
+
+    `totals` are the sums of the events that are `timed`.
+    """
 
     def stages(rows: DataFrame, templates: dict[str, str]) -> DataFrame:
         lines = (F.struct(F.lit(stage).alias("stage"), render(text).alias("line")) for stage, text in templates.items())
         return rows.select("*", F.inline(F.array(*lines)))
 
-    timed = is_timed(start_ms, stop_ms)
     of_events = stages(events.select(*EVENT_COLUMNS), EVENT_TRACES).where((F.col("stage") == "parsed") | timed)
-    of_totals = stages(team_window_totals(events.where(timed), window_ms), TOTAL_TRACES)
-    return of_events.select("stage", "line").unionByName(of_totals.select("stage", "line"))
+    return of_events.select("stage", "line").unionByName(stages(totals, TOTAL_TRACES).select("stage", "line"))

@@ -20,7 +20,7 @@ def join_intervals(events: DataFrame, intervals: DataFrame) -> DataFrame:
 
     A null bound is open, and times outside the years 1 to 9999 match nothing. An interval is
     listed under the buckets it touches, at the finest scale where those are about a thousand at
-    most. An event looks up one bucket per scale, so it only meets intervals near its own time.
+    most. An event looks up one bucket per scale in use, so it only meets intervals near its own time.
     """
     low = F.greatest("start_ms", F.lit(CALENDAR_FIRST_MS - 1))
     high = F.least("stop_ms", F.lit(CALENDAR_LAST_MS + 1))
@@ -30,7 +30,7 @@ def join_intervals(events: DataFrame, intervals: DataFrame) -> DataFrame:
         "_bucket", F.explode(F.sequence(_bucket(low), _bucket(high)))
     )
 
-    time = F.col("timestamp_ms")
-    probes = events.withColumn("_scale", F.explode(F.lit(list(_SCALE_BITS)))).withColumn("_bucket", _bucket(time))
+    time, in_use = F.col("timestamp_ms"), F.lit(intervals.agg(F.collect_set(scale)).first()[0]).cast("array<int>")
+    probes = events.withColumn("_scale", F.explode(in_use)).withColumn("_bucket", _bucket(time))
     pairs = probes.join(broadcast_if_small(listed), ["_scale", "_bucket"])
     return pairs.where((low < time) & (time < high)).drop("_scale", "_bucket")
