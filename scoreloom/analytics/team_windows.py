@@ -62,10 +62,10 @@ def running_totals(events: DataFrame) -> DataFrame:
     )
 
 
-def repaired_totals(repaired: DataFrame, window: Column) -> DataFrame:
-    """`total_score`, `event_count` and `repaired_events` per `window` and team, of events from `repair_clocks`."""
+def repaired_sums(repaired: DataFrame, window: Column) -> DataFrame:
+    """The wide `total_score`, `event_count` and `repaired_events` per `window` and team, after `repair_clocks`."""
     return repaired.groupBy(window, "team_name").agg(
-        total("score").alias("total_score"),
+        subtotal("score").alias("total_score"),
         F.count("*").alias("event_count"),
         F.count_if("repaired").alias("repaired_events"),
     )

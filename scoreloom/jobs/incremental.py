@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions.clock import HOUR_MS, date_literal, week_slot
-from scoreloom.functions.sums import as_total
+from scoreloom.functions.sums import WIDE_INTEGER, as_total
 from scoreloom.operators.event_time import window_if_timed
 from scoreloom.operators.merge import merge_totals
 from scoreloom.operators.parsing import check_lines
@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 
 USER_TOTALS = Table(
     "user_totals",
-    "user_name string, total_score bigint, event_count bigint, first_batch date, last_batch date",
+    f"user_name string, total_score {WIDE_INTEGER}, event_count bigint, first_batch date, last_batch date",
     key=("user_name",),
 )
 REVISIONS = Table(
@@ -32,14 +32,18 @@ REVISIONS = Table(
     "window_start_ms bigint, team_name string, batch_date date, revision int, added_score bigint, total_score bigint",
 )
 HOURLY_TOTALS = Table(
-    "hourly_totals", f"{REVISIONS.schema}, week bigint", key=("week", "window_start_ms", "team_name"), partition="week"
+    "hourly_totals",
+    f"{REVISIONS.schema}, week bigint",
+    key=("week", "window_start_ms", "team_name"),
+    partition="week",
+    order="window_start_ms",
 )
 
 
 def merge_user_totals(store: Store, lines: DataFrame) -> dict[dt.date, int]:
     """Add the new batches of `lines` to the all-time user totals, and return the parse errors of each.
 
-    Batches may come in any order.
+    Batches may come in any order: totals are stored wide, and have to fit 64 bits only when `finished`.
     """
 
     def merge(commit: Commit, batch: dt.date, scores: DataFrame) -> None:

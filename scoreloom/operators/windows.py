@@ -69,9 +69,22 @@ def with_even_slices(rows: DataFrame, order: Column) -> DataFrame:
 
     Unlike a fixed span, this divides a burst however short it is. Finding the cuts takes a pass over the rows.
     """
-    slices = min(_SLICES_PER_TASK * _shuffle_tasks(rows), _MAX_SLICES)
+    return with_slices(rows, order, even_cuts(rows, order, _SLICES_PER_TASK * _shuffle_tasks(rows)))
+
+
+def even_cuts(rows: DataFrame, order: Column, slices: int) -> list[int]:
+    """Values of the integer `order` that cut the rows into about equal `slices`."""
+    slices = min(slices, _MAX_SLICES)
+    if slices < 2:
+        return []
     parts = in_bundles(rows.select(order.alias("order"))).agg(quantile_sketch("order").alias("orders"))
-    cuts = parts.agg(merged_quantiles("orders", [part / slices for part in range(1, slices)])).first()[0] or [0]
+    return parts.agg(merged_quantiles("orders", [part / slices for part in range(1, slices)])).first()[0] or []
+
+
+def with_slices(rows: DataFrame, order: Column, cuts: Sequence[int]) -> DataFrame:
+    """Add `slice`: how many different `cuts` the integer `order` has reached."""
+    if not cuts:
+        return rows.withColumn("slice", F.lit(0).cast("bigint"))
     splits = sorted({-math.inf, *map(float, cuts), math.inf})
     sliced = Bucketizer(splits=splits, inputCol="_order", outputCol="slice").transform(rows.withColumn("_order", order))
     return sliced.select(*rows.columns, _never_null(F.col("slice").cast("bigint")).alias("slice"))

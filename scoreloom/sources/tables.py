@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scoreloom.sources.files import FileSystem
+
 EVENT_COLUMNS = ("user_name", "team_name", "score", "timestamp_ms")
 EVENT_SCHEMA = "user_name string, team_name string, score bigint, timestamp_ms bigint"
 
@@ -29,8 +31,10 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def watch(spark: SparkSession, inbox: str, name: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the Parquet files that arrive in `inbox`, with the schema of the table `name`."""
+    """A stream of the Parquet files that arrive in or below `inbox`, with the schema of the table `name`."""
     reader = spark.readStream.schema(SCHEMAS[name])
+    if not any("=" in entry for entry in FileSystem(spark, inbox).names(inbox)):
+        reader = reader.option("recursiveFileLookup", True)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.parquet(inbox)

@@ -3,16 +3,18 @@
 import logging
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from scoreloom.functions.clock import HOUR_MS, MICROS_PER_MS, WEEK_MS, steps_since_epoch
 from scoreloom.sources.files import FileSystem
 from scoreloom.sources.scratch import Scratch
 from scoreloom.sources.store import Commit, Store, Table
+from scoreloom.sources.tables import SCHEMAS
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +34,9 @@ _STARTING = threading.Lock()
 # An arrival time, in epoch microseconds, before any real one.
 LONG_AGO = -(1 << 63)
 
+_WAITING_PERIOD_US = HOUR_MS * MICROS_PER_MS
+_BELIEVABLE_LEAP_US = WEEK_MS * MICROS_PER_MS
+
 
 class LiveJob(ABC):
     """A streaming job whose tables and checkpoint live under `root`.
@@ -64,13 +69,20 @@ class LiveJob(ABC):
     def finish(self) -> None:
         """Declare that no more input will come, after the query has stopped."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, *streams: DataFrame, every: str | None = None, after_batch: Callable[[], object] = lambda: None
+    ) -> StreamingQuery:
         """Start or resume, with a micro-batch `every` interval, or else until the waiting input is used up."""
+
+        def take(batch: DataFrame, batch_id: int) -> None:
+            self._apply_once(batch, batch_id)
+            after_batch()
+
         checkpoint = f"{self.store.root}/_checkpoint"
         if "batch_id" in self.store.progress and not FileSystem(self.spark, checkpoint).exists(checkpoint):
             raise FileNotFoundError(f"without {checkpoint} it is unknown which input the store has taken in")
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.transform(*streams).writeStream.outputMode("update").foreachBatch(self._apply_once)
+        writer = self.transform(*streams).writeStream.outputMode("update").foreachBatch(take)
         with _STARTING, _session_defaults(self.spark, STREAM_DEFAULTS):
             return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
@@ -85,26 +97,59 @@ class LiveJob(ABC):
             return
         with Scratch(self.spark) as scratch, self.store.commit() as commit:
             self.apply(batch, commit, scratch)
+            for table in commit.tables.values():
+                commit.compact(table)
             commit.progress["batch_id"] = batch_id
         log.info("%s committed %s", type(self).__name__, self.store.progress)
 
 
+class OrderCheckedJob(LiveJob):
+    """A job that relies on events coming in `received_at` order, and notices when they do not.
+
+    A row from before the frontier, the newest arrival of earlier micro-batches, is counted as
+    `out_of_order_rows` and copied to the table `out_of_order`.
+    """
+
+    out_of_order = Table("out_of_order", SCHEMAS["game_events"])
+
+    def check_order(self, batch: DataFrame, commit: Commit) -> int:
+        """Record the rows of a micro-batch that break the order, and return the frontier before it, in microseconds."""
+        arrival, progress = F.unix_micros("received_at"), commit.progress
+        frontier = progress.get("frontier", LONG_AGO)
+        oldest, newest, delayed = batch.agg(F.min(arrival), F.max(arrival), F.count_if(arrival < frontier)).first()
+        progress["out_of_order_rows"] = progress.get("out_of_order_rows", 0) + delayed
+        if delayed:
+            commit.append(self.out_of_order, batch.where(arrival < frontier))
+        if newest is not None:
+            # A long leap may be one wrong stamp, so it moves the frontier only once the next micro-batch confirms it.
+            known, confirmed = progress.get("frontier", oldest), min(newest, progress.get("newest", oldest))
+            progress["frontier"] = max(known, newest if newest - known <= _BELIEVABLE_LEAP_US else confirmed)
+            progress["newest"] = newest
+        return frontier
+
+
 class InOrderJob(LiveJob):
     """A job that may use a row only when nothing that belongs with or before it can still arrive.
 
     Input comes in `received_at` order, but a micro-batch may end anywhere, even within an instant.
-    Rows from the `frontier` on wait in a table until a later micro-batch or `finish` releases them.
-    A row that breaks the order is applied when it comes, and counted as `out_of_order_rows`.
+    Rows from the `frontier` on are appended to a table, once, and wait there until a later
+    micro-batch or `finish` releases them. A row that breaks the order is applied when it comes,
+    and counted as `out_of_order_rows`.
     """
 
-    waiting: Table
+    # The columns of the rows that the job takes in.
+    schema: str
+
+    @property
+    def waiting(self) -> Table:
+        return Table("waiting", f"{self.schema}, period bigint", partition="period")
 
     @abstractmethod
     def advance(self, rows: DataFrame, commit: Commit, scratch: Scratch) -> None:
         """Apply released rows, all of which arrived after those released before."""
 
     def take_in(self, batch: DataFrame, commit: Commit, scratch: Scratch) -> DataFrame:
-        """A micro-batch as rows of `waiting`."""
+        """A micro-batch as rows of `schema`."""
         return batch
 
     def frontier(self, newest: int, commit: Commit) -> int:
@@ -112,23 +157,29 @@ class InOrderJob(LiveJob):
         return newest
 
     def apply(self, batch: DataFrame, commit: Commit, scratch: Scratch) -> None:
-        rows = commit.read(self.waiting).unionByName(self.take_in(batch, commit, scratch))
-        arrival, progress = F.unix_micros("received_at"), commit.progress
+        rows, arrival, progress = self.take_in(batch, commit, scratch), F.unix_micros("received_at"), commit.progress
         released = progress.get("frontier", LONG_AGO)
-        newest, out_of_order = rows.agg(F.max(arrival), F.count_if(arrival < released)).first()
-        if newest is None:
-            return
+        latest = F.coalesce(F.max(arrival), F.lit(LONG_AGO))
+        newest, out_of_order = rows.agg(latest, F.count_if(arrival < released)).first()
         progress["out_of_order_rows"] = progress.get("out_of_order_rows", 0) + out_of_order
-        progress["frontier"] = max(released, self.frontier(newest, commit))
-
-        complete = arrival < progress["frontier"]
-        commit.replace(self.waiting, rows.where(~complete))
-        self.advance(rows.where(complete), commit, scratch)
+        progress["newest"] = max(newest, progress.get("newest", LONG_AGO))
+        progress["frontier"] = frontier = max(released, self.frontier(progress["newest"], commit))
+
+        periods = map(int, commit.partitions(self.waiting))
+        begun = [period for period in periods if period * _WAITING_PERIOD_US < frontier]
+        if frontier > released or out_of_order:
+            waited = commit.read(self.waiting, begun).where(arrival >= released).drop("period")
+            self.advance(waited.unionByName(rows).where(arrival < frontier), commit, scratch)
+        commit.clear(self.waiting, [period for period in begun if (period + 1) * _WAITING_PERIOD_US <= frontier])
+        if newest >= frontier:
+            period = steps_since_epoch(arrival, _WAITING_PERIOD_US)
+            commit.append(self.waiting, rows.where(arrival >= frontier).withColumn("period", period))
 
     def finish(self) -> None:
         if self.store.folders(self.waiting):
             with Scratch(self.spark) as scratch, self.store.commit() as commit:
-                self.advance(commit.read(self.waiting), commit, scratch)
+                rows = commit.read(self.waiting).where(F.unix_micros("received_at") >= commit.progress["frontier"])
+                self.advance(rows.drop("period"), commit, scratch)
                 commit.clear(self.waiting)
 
 

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions.clock import MINUTE_MS, week_slot
-from scoreloom.functions.sums import as_total
+from scoreloom.functions.sums import WIDE_INTEGER, finished
 from scoreloom.jobs.ingest import EVENTS, QUARANTINE, append_lines
 from scoreloom.operators.event_time import window_if_timed
-from scoreloom.operators.merge import merge_totals
 from scoreloom.operators.parsing import OK, check_lines
 from scoreloom.operators.tally import sum_lines
 from scoreloom.sources.scratch import Scratch
@@ -44,50 +43,43 @@ class LiveIngest(LogJob):
         return events.unionByName(rejects, allowMissingColumns=True)
 
 
-class LiveUserTotals(LogJob):
-    """Keeps every user's all-time total and event count.
+class LogTotals(LogJob):
+    """A job that keeps the sums of `sum_lines` in Spark's state store, and upserts those that change.
 
-    The running sums live in Spark's state store, without a watermark since nobody is forgotten.
-    Rejected lines are summed under the null user, which gives the running error count.
+    There is no watermark, as no line is too late, and a micro-batch touches only its own keys.
+    Rejected lines are summed under the null key, which gives the running error count.
     """
 
-    totals = Table("user_totals", "user_name string, total_score bigint, event_count bigint", key=("user_name",))
-
-    def transform(self, lines: DataFrame) -> DataFrame:
-        return sum_lines(check_lines(lines), "user_name")
+    totals: Table
 
     def apply(self, batch: DataFrame, commit: Commit, scratch: Scratch) -> None:
-        sums = scratch.keep(batch)
-        finished = {"total_score": as_total(F.col("score")), "event_count": F.col("line_count")}
-        commit.upsert(self.totals, sums.where(F.isnotnull("user_name")).withColumns(finished))
+        sums = scratch.keep(batch.withColumnsRenamed({"score": "total_score", "line_count": "event_count"}))
+        commit.upsert(self.totals, sums.dropna(subset=self.totals.key))
         commit.progress["parse_errors"] = sums.agg(F.sum("parse_errors")).first()[0] or self.parse_errors
 
     def result(self) -> DataFrame:
-        return self.store.read(self.totals)
+        return finished(self.store.read(self.totals)).drop("week")
 
 
-class LiveTeamMinutes(LogJob):
-    """Keeps every team's total per minute, and corrects it whenever a late line arrives.
+class LiveUserTotals(LogTotals):
+    """Keeps every user's all-time total and event count."""
 
-    No line is too late, so a state store could never let go of a minute. Each micro-batch is
-    added to the stored table instead, of which it reads only the weeks that it touches.
-    """
+    totals = Table("user_totals", f"user_name string, total_score {WIDE_INTEGER}, event_count bigint", ("user_name",))
+
+    def transform(self, lines: DataFrame) -> DataFrame:
+        return sum_lines(check_lines(lines), "user_name")
+
+
+class LiveTeamMinutes(LogTotals):
+    """Keeps every team's total per minute, and corrects it whenever a late line arrives."""
 
     totals = Table(
         "team_minutes",
-        "window_start_ms bigint, team_name string, total_score bigint, week bigint",
+        f"window_start_ms bigint, team_name string, total_score {WIDE_INTEGER}, week bigint",
         key=("week", "window_start_ms", "team_name"),
         partition="week",
     )
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        return check_lines(lines).select(window_if_timed(MINUTE_MS), "team_name", "score", "errors")
-
-    def apply(self, batch: DataFrame, commit: Commit, scratch: Scratch) -> None:
-        sums = scratch.keep(sum_lines(batch, "window_start_ms", "team_name"))
-        minutes = sums.where(F.isnotnull("window_start_ms")).withColumnRenamed("score", "total_score")
-        merge_totals(commit, self.totals, minutes.withColumn("week", week_slot("window_start_ms")))
-        commit.progress["parse_errors"] = self.parse_errors + (sums.agg(F.sum("parse_errors")).first()[0] or 0)
-
-    def result(self) -> DataFrame:
-        return self.store.read(self.totals).drop("week")
+        minutes = sum_lines(check_lines(lines), window_if_timed(MINUTE_MS), "team_name")
+        return minutes.withColumn("week", week_slot("window_start_ms"))

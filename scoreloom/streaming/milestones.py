@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoreloom.functions.clock import MINUTE_MS, floor_to, steps_since_epoch
-from scoreloom.functions.sums import added, as_total, subtotal
+from scoreloom.functions.sums import GREATEST_TOTAL, LEAST_TOTAL, added, as_total, subtotal
 from scoreloom.operators.event_time import complete_events
 from scoreloom.operators.windows import RANK_SPAN, min_of, with_even_slices, with_preceding
 from scoreloom.sources.scratch import Scratch
@@ -23,8 +23,10 @@ class LiveMilestones(InOrderJob):
     are then put in order.
     """
 
-    waiting = Table("waiting", "team_name string, received_at timestamp_ltz, score bigint")
-    standings = Table("standings", "team_name string, total_score bigint, milestone bigint", key=("team_name",))
+    schema = "team_name string, received_at timestamp_ltz, score bigint"
+    standings = Table(
+        "standings", "team_name string, total_score bigint, milestone bigint", key=("team_name",), order="team_name"
+    )
     announcements = Table(
         "announcements", "team_name string, milestone bigint, reached_at timestamp_ltz, total_score bigint"
     )
@@ -34,7 +36,7 @@ class LiveMilestones(InOrderJob):
         self.step = step
 
     def transform(self, events: DataFrame) -> DataFrame:
-        return complete_events(events).select(*self.waiting.columns)
+        return complete_events(events).select("team_name", "received_at", "score")
 
     def advance(self, rows: DataFrame, commit: Commit, scratch: Scratch) -> None:
         sliced = with_even_slices(rows, F.unix_micros("received_at"))
@@ -54,12 +56,17 @@ class LiveMilestones(InOrderJob):
         return self.store.read(self.announcements)
 
     def _promising(self, chunks: DataFrame) -> DataFrame:
-        """The chunks whose wins could lift their `opening` total to a multiple above the known `peak`."""
+        """The chunks whose wins could lift their `opening` total to a multiple above the known `peak`.
+
+        With them come those whose wins or losses could take it out of 64 bits, which has to fail the job.
+        """
+        highest, lowest = F.col("opening") + F.col("wins"), F.col("opening") + F.col("gain") - F.col("wins")
+        may_overflow = (lowest < LEAST_TOTAL) | (highest > GREATEST_TOTAL)
         in_order = Window.partitionBy("team_name").orderBy("chunk")
         return (
             chunks.withColumn("opening", F.col("total_score") + F.sum("gain").over(in_order) - F.col("gain"))
             .withColumn("peak", F.greatest("milestone", F.max("opening").over(in_order)))
-            .where(floor_to(F.col("opening") + F.col("wins"), self.step) > F.col("peak"))
+            .where((floor_to(highest, self.step) > F.col("peak")) | may_overflow)
             .select(*_CHUNK, "opening", "peak")
         )
 

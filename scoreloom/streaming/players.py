@@ -5,11 +5,9 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.clock import HOUR_MS, utc_date, week_slot
 from scoreloom.functions.sketches import distinct_sketch
-from scoreloom.functions.sums import subtotal, total
+from scoreloom.functions.sums import LEAST_TOTAL, WIDE_INTEGER, finished, plus, subtotal
 from scoreloom.operators.event_time import complete_events, timed_events, window_start
-from scoreloom.operators.merge import merge_totals
 from scoreloom.operators.parsing import parse_events
-from scoreloom.operators.totals import user_totals
 from scoreloom.operators.windows import top_places
 from scoreloom.sources.scratch import Scratch
 from scoreloom.sources.store import Commit, Table
@@ -17,35 +15,43 @@ from scoreloom.streaming.job import LiveJob
 
 
 class LiveTotalsAfterBackfill(LiveJob):
-    """Keeps user totals that start from the archived logs and carry on with the live events."""
+    """Keeps user totals that start from the archived logs and carry on with the live events.
+
+    The stored sums of the backfill are the stream's first input, so all running sums live in
+    Spark's state store and a micro-batch touches only its own users.
+    """
 
     in_arrival_order = False
+    archived = Table("backfill", f"user_name string, backfill_score {WIDE_INTEGER}")
     totals = Table(
-        "user_totals",
-        "user_name string, backfill_score bigint, live_score bigint, total_score bigint",
-        key=("user_name",),
+        "user_totals", f"{archived.schema}, live_score {WIDE_INTEGER}, total_score {WIDE_INTEGER}", key=("user_name",)
     )
 
     def backfill(self, lines: DataFrame) -> None:
         """Store the totals of the archived lines, unless that was done before."""
         if not self.store.progress.get("backfilled"):
-            parts = {"backfill_score": F.col("total_score"), "live_score": F.lit(0)}
+            sums = parse_events(lines).groupBy("user_name").agg(subtotal("score").alias("backfill_score"))
+            parts = {"live_score": F.lit(0), "total_score": F.col("backfill_score")}
             with self.store.commit() as commit:
-                commit.replace(self.totals, user_totals(parse_events(lines)).withColumns(parts))
+                commit.replace(self.totals, commit.replace(self.archived, sums).withColumns(parts))
                 commit.progress["backfilled"] = True
 
     def transform(self, events: DataFrame) -> DataFrame:
         if not self.store.progress.get("backfilled"):
             raise RuntimeError("the backfill has to be stored before the stream starts")
-        return complete_events(events)
+        scores = complete_events(events).select("user_name", "score", F.lit(0).alias("backfill_score"))
+        for folder in self.store.folders(self.archived):
+            archived = self.spark.readStream.schema(self.archived.schema).parquet(folder)
+            scores = scores.unionByName(archived, allowMissingColumns=True)
+        parts = (subtotal("backfill_score").alias("backfill_score"), subtotal("score").alias("live_score"))
+        sums = scores.groupBy("user_name").agg(*parts)
+        return sums.withColumn("total_score", plus(F.col("backfill_score"), F.col("live_score")))
 
     def apply(self, batch: DataFrame, commit: Commit, scratch: Scratch) -> None:
-        live = scratch.keep(batch.groupBy("user_name").agg(subtotal("score").alias("live_score")))
-        additions = live.withColumns({"backfill_score": F.lit(0), "total_score": F.col("live_score")})
-        merge_totals(commit, self.totals, additions)
+        commit.upsert(self.totals, batch)
 
     def result(self) -> DataFrame:
-        return self.store.read(self.totals)
+        return finished(self.store.read(self.totals))
 
 
 class LiveLeaderboard(LiveJob):
@@ -57,11 +63,11 @@ class LiveLeaderboard(LiveJob):
 
     totals = Table(
         "daily_totals",
-        "play_date date, user_name string, total_score bigint, week bigint",
+        f"play_date date, user_name string, total_score {WIDE_INTEGER}, week bigint",
         key=("week", "play_date", "user_name"),
         partition="week",
     )
-    board = Table("board", "play_date date, place int, user_name string, total_score bigint")
+    board = Table("board", f"play_date date, place int, user_name string, total_score {WIDE_INTEGER}")
 
     def __init__(self, spark: SparkSession, root: str, places: int = 10):
         super().__init__(spark, root)
@@ -69,23 +75,26 @@ class LiveLeaderboard(LiveJob):
 
     def transform(self, events: DataFrame) -> DataFrame:
         day = (week_slot("timestamp_ms").alias("week"), utc_date("timestamp_ms").alias("play_date"))
-        return timed_events(events).groupBy(*day, "user_name").agg(total("score").alias("total_score"))
+        return timed_events(events).groupBy(*day, "user_name").agg(subtotal("score").alias("total_score"))
 
     def apply(self, batch: DataFrame, commit: Commit, scratch: Scratch) -> None:
         entry = ["play_date", "user_name"]
         changed = commit.upsert(self.totals, batch)
         board = commit.read(self.board)
-        setbacks = changed.join(board.withColumnRenamed("total_score", "shown"), entry).where("total_score < shown")
+        on_board = changed.join(board.withColumnRenamed("total_score", "shown"), entry)
+        setbacks = on_board.where((F.col("total_score") < F.col("shown")) | (F.col("shown") < LEAST_TOTAL))
         open_days = scratch.keep(setbacks.select("week", "play_date"))
 
         contenders = board.join(changed, entry, "left_anti").drop("place").unionByName(changed.drop("week"))
         whole_days = commit.lookup(self.totals, open_days).drop("week")
         candidates = contenders.join(open_days, "play_date", "left_anti").unionByName(whole_days)
         best_first = [F.desc("total_score"), "user_name"]
-        commit.replace(self.board, top_places(candidates, ["play_date"], best_first, self.places))
+        # Totals below 64 bits get places of their own, so that they fail the result for as long as they last.
+        ranked = candidates.withColumn("is_too_low", F.col("total_score") < LEAST_TOTAL)
+        commit.replace(self.board, top_places(ranked, ["play_date", "is_too_low"], best_first, self.places))
 
     def result(self) -> DataFrame:
-        return self.store.read(self.board)
+        return finished(self.store.read(self.board))
 
 
 class LiveActivity(LiveJob):

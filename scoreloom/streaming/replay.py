@@ -1,33 +1,40 @@
 """Feeding archived tables through a live job, to rebuild its tables or to try a change on real history."""
 
 import math
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
+import uuid
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scoreloom.operators.windows import even_cuts, with_slices
+from scoreloom.sources.files import FileSystem
 from scoreloom.sources.scratch import Scratch
 from scoreloom.sources.tables import load, table_path, watch
 from scoreloom.streaming.job import LiveJob
 
-BATCHES = 3
+# Unless told otherwise, a replay has at least this many micro-batches, of at most about this much input each.
+MIN_BATCHES = 3
+BATCH_BYTES = 64 << 30
 
-# Per input table: the column that tells when a row came in, and its conversions to and from a number.
+# Per input table: the column that tells when a row came in, and its conversion to a number.
 _ARRIVAL = {
-    "game_lines": ("batch_date", F.unix_date, F.date_from_unix_date),
-    "game_events": ("received_at", F.unix_micros, F.timestamp_micros),
-    "player_reviews": ("reviewed_at", F.unix_micros, F.timestamp_micros),
+    "game_lines": ("batch_date", F.unix_date),
+    "game_events": ("received_at", F.unix_micros),
+    "player_reviews": ("reviewed_at", F.unix_micros),
 }
 
 
-def replay(job: LiveJob, folder: str, batches: int = BATCHES) -> DataFrame:
+def replay(job: LiveJob, folder: str, batches: int | None = None) -> DataFrame:
     """Run a new `job` over the whole of its input tables in `folder` to the end, and return its result.
 
     A job that needs no order reads a table of enough files where it lies. Otherwise the rows pass
-    through temporary inboxes, as in `deliver_history`.
+    through temporary inboxes, as in `deliver_history`. The result is the same either way.
     """
-    tables = _input_tables(job, folder)
+    tables, batches = _input_tables(job, folder), batches or _batches_by_size(job, folder)
     files = min(len(rows.inputFiles()) for rows in tables.values())
     if files >= max(batches, 2) and not job.in_arrival_order:
         job.catch_up(*(watch(job.spark, table_path(folder, name), name, math.ceil(files / batches)) for name in tables))
@@ -38,17 +45,36 @@ def replay(job: LiveJob, folder: str, batches: int = BATCHES) -> DataFrame:
     return job.result()
 
 
-def deliver_history(job: LiveJob, folder: str, inboxes: Sequence[str], batches: int = BATCHES) -> None:
+def deliver_history(job: LiveJob, folder: str, inboxes: Sequence[str], batches: int | None = None) -> None:
     """Bring a new `job` up to date with the tables in `folder`, so that it can go on live from `inboxes`.
 
-    The rows are added to the inboxes unchanged, in `batches` equal stretches of arrival time, and
-    the job resumes after each delivery.
+    Each table is written once, cut at the times that divide the first table's rows into about
+    `batches` equal deliveries. One query takes them all: each moves into the inboxes when the
+    micro-batch before it has ended.
     """
-    inbox_of = dict(zip(job.inputs, inboxes, strict=True))
-    for delivery in _deliveries(_input_tables(job, folder), batches):
-        for name, rows in delivery.items():
-            rows.write.parquet(inbox_of[name], mode="append")
-        job.catch_up(*(watch(job.spark, inbox, name) for name, inbox in inbox_of.items()))
+    tables, inbox_of = _input_tables(job, folder), dict(zip(job.inputs, inboxes, strict=True))
+    cuts = even_cuts(tables[job.inputs[0]], _arrival(job.inputs[0]), batches or _batches_by_size(job, folder))
+    moves: dict[int, list[Callable[[], None]]] = defaultdict(list)
+
+    def deliver_next() -> None:
+        for move in moves.pop(min(moves)) if moves else ():
+            move()
+
+    with ExitStack() as cleanup:
+        for name, inbox in inbox_of.items():
+            files, history = FileSystem(job.spark, inbox), f"history-{uuid.uuid4().hex}"
+            files.make_temporary(hidden := f"{inbox}/_{history}")
+            cleanup.callback(files.remove_temporary, hidden)
+            with_slices(tables[name], _arrival(name), cuts).write.parquet(hidden, mode="append", partitionBy="slice")
+            for part in files.names(hidden):
+                number = int(part.removeprefix("slice="))
+                moves[number].append(partial(files.rename, f"{hidden}/{part}", f"{inbox}/{history}-{number}"))
+
+        deliver_next()
+        streams = (watch(job.spark, inbox, name) for name, inbox in inbox_of.items())
+        query = job.start(*streams, every="0 seconds", after_batch=deliver_next)
+        cleanup.callback(query.stop)
+        query.processAllAvailable()
 
 
 def _input_tables(job: LiveJob, folder: str) -> dict[str, DataFrame]:
@@ -57,20 +83,11 @@ def _input_tables(job: LiveJob, folder: str) -> dict[str, DataFrame]:
     return {name: load(job.spark, folder, name) for name in job.inputs}
 
 
-def _deliveries(tables: dict[str, DataFrame], count: int) -> Iterator[dict[str, DataFrame]]:
-    """Cut all tables at the same times, which divide the first table's arrivals evenly."""
-    leading = next(iter(tables))
-    column, to_number, _ = _ARRIVAL[leading]
-    first, last = (end or 0 for end in tables[leading].agg(to_number(F.min(column)), to_number(F.max(column))).first())
-    cuts = [first + (last - first + 1) * part // count for part in range(1, count)]
-    for start, stop in pairwise([None, *cuts, None]):
-        yield {name: _arrived_between(rows, name, start, stop) for name, rows in tables.items()}
+def _batches_by_size(job: LiveJob, folder: str) -> int:
+    size = FileSystem(job.spark, folder).size(table_path(folder, job.inputs[0]))
+    return max(MIN_BATCHES, math.ceil(size / BATCH_BYTES))
 
 
-def _arrived_between(rows: DataFrame, name: str, start: int | None, stop: int | None) -> DataFrame:
-    column, _, from_number = _ARRIVAL[name]
-    if start is not None:
-        rows = rows.where(F.col(column) >= from_number(F.lit(start)))
-    if stop is not None:
-        rows = rows.where(F.col(column) < from_number(F.lit(stop)))
-    return rows
+def _arrival(table: str) -> Column:
+    column, to_number = _ARRIVAL[table]
+    return to_number(column)

@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.clock import DAY_MS, MICROS_PER_MS, steps_since_epoch
 from scoreloom.operators.event_time import complete_events
-from scoreloom.operators.joins import is_small
 from scoreloom.sources.scratch import Scratch
 from scoreloom.sources.store import Commit, Table
 from scoreloom.sources.tables import EVENT_COLUMNS, EVENT_SCHEMA, SCHEMAS
-from scoreloom.streaming.job import LiveJob
+from scoreloom.streaming.job import OrderCheckedJob
 
 
-class LiveResendFilter(LiveJob):
+class LiveResendFilter(OrderCheckedJob):
     """Appends every arrival of an event that no copy, kept or not, precedes by `memory_ms` or less.
 
     Events must come in `received_at` order. Spark's own de-duplication does not fit: it forgets an
@@ -21,10 +20,20 @@ class LiveResendFilter(LiveJob):
     Arrival time is cut into periods of `memory_ms`. Only an event's first arrival in a period can
     be kept, and only its last arrival in the period before can prevent that. So any number of
     copies shrink to one row before the shuffle, and the job remembers just two periods.
+
+    A row that comes out of order is also dropped if a copy that it precedes by `memory_ms` or less
+    came first. If it is from before the current period, too little is remembered to judge it, and
+    it is set aside.
     """
 
     kept = Table("kept_events", SCHEMAS["game_events"])
-    recent = Table("recent_arrivals", f"{EVENT_SCHEMA}, first bigint, last bigint, period bigint", partition="period")
+    set_aside = Table("set_aside", SCHEMAS["game_events"])
+    recent = Table(
+        "recent_arrivals",
+        f"{EVENT_SCHEMA}, first bigint, last bigint, period bigint",
+        partition="period",
+        order="timestamp_ms",
+    )
 
     def __init__(self, spark: SparkSession, root: str, memory_ms: int = DAY_MS):
         super().__init__(spark, root)
@@ -35,12 +44,13 @@ class LiveResendFilter(LiveJob):
         return complete_events(events).withColumn("period", period)
 
     def apply(self, batch: DataFrame, commit: Commit, scratch: Scratch) -> None:
-        earlier = commit.read(self.recent)
+        is_current = F.col("period") >= self.check_order(batch, commit) // (self.memory_ms * MICROS_PER_MS)
+        if commit.progress["out_of_order_rows"] > self.store.progress.get("out_of_order_rows", 0):
+            commit.append(self.set_aside, batch.where(~is_current))
         arrival = F.unix_micros("received_at")
-        periods = batch.groupBy(*EVENT_COLUMNS, "period")
+        periods = batch.where(is_current).groupBy(*EVENT_COLUMNS, "period")
         arrived = commit.append(self.recent, periods.agg(F.min(arrival).alias("first"), F.max(arrival).alias("last")))
-        if is_small(events := arrived.select(*EVENT_COLUMNS)):
-            earlier = earlier.join(F.broadcast(events), list(EVENT_COLUMNS), "left_semi")
+        earlier = self.store.lookup(self.recent, arrived.select(*EVENT_COLUMNS))
         commit.append(self.kept, self._without_resends(arrived, earlier))
         commit.clear(self.recent, sorted(map(int, commit.partitions(self.recent)))[:-2])
 
@@ -50,6 +60,9 @@ class LiveResendFilter(LiveJob):
     def _without_resends(self, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
         both = arrived.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
         copies = Window.partitionBy(*EVENT_COLUMNS).orderBy("first", "is_new", "last")
-        pause = F.col("first") - F.lag("last").over(copies)
+        before = F.max("last").over(copies.rowsBetween(Window.unboundedPreceding, -1))
+        stored = F.when(~F.col("is_new"), F.col("first"))
+        overtaking = F.min(stored).over(copies.rowsBetween(1, Window.unboundedFollowing))
+        pause = F.least(F.col("first") - before, overtaking - F.col("first"))
         checked = both.withColumn("is_resend", pause <= self.memory_ms * MICROS_PER_MS)
         return checked.where("is_new AND is_resend IS NOT TRUE").withColumn("received_at", F.timestamp_micros("first"))

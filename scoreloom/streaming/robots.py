@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.functions.clock import MICROS_PER_MS
-from scoreloom.functions.sums import subtotal
+from scoreloom.functions.sums import WIDE_INTEGER, finished, subtotal
 from scoreloom.operators.event_time import complete_events
 from scoreloom.operators.merge import merge_totals
 from scoreloom.operators.verdicts import decided, sent_while_robot
 from scoreloom.sources.scratch import Scratch
 from scoreloom.sources.store import Commit, Table
-from scoreloom.sources.tables import SCHEMAS
+from scoreloom.sources.tables import EVENT_COLUMNS, SCHEMAS
 from scoreloom.streaming.job import LONG_AGO, InOrderJob
 
 
@@ -18,18 +18,20 @@ class LiveRobotWithholding(InOrderJob):
     """Counts or withholds each event by its player's latest review at or before the event's arrival.
 
     The two streams may advance at different speeds, so an event waits until a later review shows
-    that all earlier ones are in. If reviews are known to trail events by at most
-    `max_review_lag_ms`, events that old are released even while no review comes.
+    that all earlier ones are in. A row without a player or a verdict shows that too, so the review
+    stream can keep the totals live by sending such rows while moderators pause. If reviews are known
+    to trail events by at most `max_review_lag_ms`, events that old are released without either.
     """
 
     inputs = ("game_events", "player_reviews")
-    waiting = Table("waiting", SCHEMAS["game_events"])
-    reviews = Table("reviews", SCHEMAS["player_reviews"])
+    schema = SCHEMAS["game_events"]
+    reviews = Table("reviews", SCHEMAS["player_reviews"], order="user_name")
     withheld = Table("withheld_events", SCHEMAS["game_events"])
     totals = Table(
         "team_totals",
-        "team_name string, counted_score bigint, withheld_score bigint, withheld_events bigint",
+        f"team_name string, counted_score {WIDE_INTEGER}, withheld_score {WIDE_INTEGER}, withheld_events bigint",
         key=("team_name",),
+        order="team_name",
     )
 
     def __init__(self, spark: SparkSession, root: str, max_review_lag_ms: int | None = None):
@@ -37,22 +39,23 @@ class LiveRobotWithholding(InOrderJob):
         self.max_review_lag_ms = max_review_lag_ms
 
     def transform(self, events: DataFrame, reviews: DataFrame) -> DataFrame:
-        return complete_events(events).unionByName(decided(reviews), allowMissingColumns=True)
+        return complete_events(events).unionByName(reviews, allowMissingColumns=True)
 
     def take_in(self, batch: DataFrame, commit: Commit, scratch: Scratch) -> DataFrame:
-        commit.append(self.reviews, batch.where(F.isnotnull("review_id")))
-        commit.compact(self.reviews)
-        return batch.where(F.isnull("review_id")).select(*self.waiting.columns)
+        if (latest := batch.agg(F.unix_micros(F.max("reviewed_at"))).first()[0]) is not None:
+            commit.append(self.reviews, decided(batch))
+            commit.progress["reviewed"] = max(latest, commit.progress.get("reviewed", LONG_AGO))
+        return batch.where(F.isnotnull("received_at")).select(*EVENT_COLUMNS, "received_at")
 
     def frontier(self, newest: int, commit: Commit) -> int:
-        latest_review = F.coalesce(F.unix_micros(F.max("reviewed_at")), F.lit(LONG_AGO))
-        reviewed = min(newest, commit.read(self.reviews).agg(latest_review).first()[0])
+        reviewed = min(newest, commit.progress.get("reviewed", LONG_AGO))
         if self.max_review_lag_ms is None:
             return reviewed
         return max(reviewed, newest - self.max_review_lag_ms * MICROS_PER_MS)
 
     def advance(self, rows: DataFrame, commit: Commit, scratch: Scratch) -> None:
-        withheld = commit.append(self.withheld, sent_while_robot(rows, commit.read(self.reviews), scratch))
+        reviews = scratch.keep(commit.lookup(self.reviews, rows.select("user_name")))
+        withheld = commit.append(self.withheld, sent_while_robot(rows, reviews, scratch))
         held_scores = withheld.select("team_name", F.col("score").alias("held"))
         scores = rows.select("team_name", "score").unionByName(held_scores, allowMissingColumns=True)
         additions = scores.groupBy("team_name").agg(
@@ -63,4 +66,4 @@ class LiveRobotWithholding(InOrderJob):
         merge_totals(commit, self.totals, scratch.keep(additions))
 
     def result(self) -> DataFrame:
-        return self.store.read(self.totals)
+        return finished(self.store.read(self.totals))

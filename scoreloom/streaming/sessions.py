@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.functions.clock import HOUR_MS, WEEK_MS, floor_to, week_slot
+from scoreloom.functions.clock import HOUR_MS, floor_to, week_slot
 from scoreloom.operators.event_time import timed_events
 from scoreloom.operators.sessions import SESSION_GAP_MS, merge_spans, spans_of_play
 from scoreloom.sources.scratch import Scratch
@@ -18,8 +18,8 @@ class LiveSessions(LiveJob):
     """Keeps the sessions that end in each hour: their count and their mean and greatest length.
 
     No event is too late to extend or join sessions, which Spark's session windows only allow up to
-    a watermark. So sessions are kept in a table. A micro-batch merges with its own players'
-    nearby sessions, and only the hours that gain or lose a session are summed up again.
+    a watermark. So sessions are kept in a table. A micro-batch reads the hours near its events
+    once, merges its players' sessions there, and sums up the hours that gain or lose one.
     """
 
     sessions = Table(
@@ -27,6 +27,7 @@ class LiveSessions(LiveJob):
         "user_name string, first_ms bigint, last_ms bigint, window_start_ms bigint, week bigint",
         key=(*_HOUR, *_SPAN),
         partition="week",
+        order="window_start_ms",
     )
     hours = Table(
         "session_hours",
@@ -43,32 +44,28 @@ class LiveSessions(LiveJob):
 
     def apply(self, batch: DataFrame, commit: Commit, scratch: Scratch) -> None:
         spans = scratch.keep(spans_of_play(batch, self.gap_ms))
-        changes = self._changes(spans, self._stored_near(spans, commit))
-        touched = commit.upsert(self.sessions, changes, delete=F.col("change") < 0).select(*_HOUR)
-
-        # The touched hours come along without a length, so that one left without sessions shows up.
-        members = commit.lookup(self.sessions, touched).unionByName(touched, allowMissingColumns=True)
-        length = F.col("last_ms") - F.col("first_ms")
-        figures = members.groupBy("window_start_ms").agg(
-            F.count(length).alias("session_count"),
-            F.avg(length).alias("mean_length_ms"),
-            F.max(length).alias("max_length_ms"),
-        )
-        commit.upsert(self.hours, figures, delete=F.col("session_count") == 0)
+        nearby = scratch.keep(commit.lookup(self.sessions, self._hours_near(spans)))
+        old = nearby.join(spans.select("user_name").distinct(), "user_name", "left_semi").select(*_SPAN)
+        changes = scratch.keep(self._changes(spans, old))
+        commit.upsert(self.sessions, changes, delete=F.col("change") < 0)
+        figures = commit.upsert(self.hours, _changed_hours(nearby, changes), delete=F.col("session_count") == 0)
+        commit.progress["longest_ms"] = max(self._longest_ms, figures.agg(F.max("max_length_ms")).first()[0] or 0)
 
     def result(self) -> DataFrame:
         return self.store.read(self.hours)
 
-    def _stored_near(self, spans: DataFrame, commit: Commit) -> DataFrame:
-        """The same users' stored sessions in the weeks where one that touches a span could end."""
-        longest = commit.read(self.hours).agg(F.max("max_length_ms")).first()[0] or 0
+    @property
+    def _longest_ms(self) -> int:
+        return self.store.progress.get("longest_ms", 0)
+
+    def _hours_near(self, spans: DataFrame) -> DataFrame:
+        """The hours in which a stored session that touches a span could end."""
         reach = spans.select(
-            "user_name",
-            floor_to(F.col("first_ms") - self.gap_ms, WEEK_MS).alias("first_week"),
-            floor_to(F.col("last_ms") + self.gap_ms + longest, WEEK_MS).alias("last_week"),
+            floor_to(F.col("first_ms") - self.gap_ms, HOUR_MS).alias("first_hour"),
+            floor_to(F.col("last_ms") + self.gap_ms + self._longest_ms, HOUR_MS).alias("last_hour"),
         )
-        weeks = reach.distinct().withColumn("start", F.explode(F.sequence("first_week", "last_week", F.lit(WEEK_MS))))
-        return commit.lookup(self.sessions, weeks.select(week_slot("start").alias("week"), "user_name")).select(*_SPAN)
+        hours = F.explode(F.sequence("first_hour", "last_hour", F.lit(HOUR_MS))).alias("window_start_ms")
+        return reach.distinct().select(hours).withColumn("week", week_slot("window_start_ms"))
 
     def _changes(self, spans: DataFrame, old: DataFrame) -> DataFrame:
         """The sessions that the new spans create (`change` 1) and the old ones they replace (`change` -1)."""
@@ -76,3 +73,18 @@ class LiveSessions(LiveJob):
         both = new.withColumn("change", F.lit(1)).unionByName(old.withColumn("change", F.lit(-1)))
         changes = both.groupBy(*_SPAN).agg(F.sum("change").alias("change")).where(F.col("change") != 0)
         return changes.withColumns({"window_start_ms": floor_to("last_ms", HOUR_MS), "week": week_slot("last_ms")})
+
+
+def _changed_hours(sessions: DataFrame, changes: DataFrame) -> DataFrame:
+    """The new figures of the hours that `changes` touch, given all `sessions` that these had before."""
+    both = sessions.unionByName(changes, allowMissingColumns=True)
+    lengths = both.groupBy("window_start_ms", (F.col("last_ms") - F.col("first_ms")).alias("length")).agg(
+        F.sum(F.coalesce("change", F.lit(1))).alias("sessions"), F.count("change").alias("changes")
+    )
+    hours = lengths.groupBy("window_start_ms").agg(
+        F.sum("sessions").alias("session_count"),
+        F.try_divide(F.sum(F.col("sessions") * F.col("length")), F.sum("sessions")).alias("mean_length_ms"),
+        F.max(F.when(F.col("sessions") > 0, F.col("length"))).alias("max_length_ms"),
+        F.sum("changes").alias("changes"),
+    )
+    return hours.where(F.col("changes") > 0)

@@ -3,65 +3,57 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scoreloom.analytics.team_windows import repaired_totals
-from scoreloom.functions.clock import HOUR_MS, MINUTE_MS, floor_to, week_slot
-from scoreloom.functions.sums import as_total, subtotal
-from scoreloom.operators.event_time import MAX_DELAY_MS, repair_clocks, timed_events, window_start, with_event_time
+from scoreloom.analytics.team_windows import repaired_sums
+from scoreloom.functions.clock import HOUR_MS, MICROS_PER_MS, MINUTE_MS, floor_to, week_slot
+from scoreloom.functions.sums import WIDE_INTEGER, as_total, finished, subtotal
+from scoreloom.operators.event_time import MAX_DELAY_MS, repair_clocks, timed_events, window_start
 from scoreloom.operators.merge import merge_totals
 from scoreloom.sources.scratch import Scratch
 from scoreloom.sources.store import Commit, Table
 from scoreloom.sources.tables import SCHEMAS
-from scoreloom.streaming.job import InOrderJob, LiveJob
+from scoreloom.streaming.job import InOrderJob, LiveJob, OrderCheckedJob
 
 _TEAM_HOUR = "window_start_ms bigint, team_name string"
 _KEY = ("week", "window_start_ms", "team_name")
 
 
+def _team_hours(values: str) -> Table:
+    return Table("team_hours", f"{_TEAM_HOUR}, {values}, week bigint", _KEY, partition="week", order="window_start_ms")
+
+
 class LiveRepairedTotals(LiveJob):
     """Keeps hourly team totals in which an event with an impossible time counts at its arrival.
 
-    A repaired time is never after the arrival, and never more than `max_delay_ms` before it. So
-    for input in arrival order, a watermark of that delay bounds the state and drops no event,
-    except for hours before 1970, where Spark's watermark starts.
+    The sums live in Spark's state store without a watermark. So no event is dropped, whatever its
+    own clock or the collector's says, and the order of arrival does not matter.
     """
 
-    totals = Table(
-        "team_hours",
-        f"{_TEAM_HOUR}, total_score bigint, event_count bigint, repaired_events bigint, week bigint",
-        key=_KEY,
-        partition="week",
-    )
+    in_arrival_order = False
+    totals = _team_hours(f"total_score {WIDE_INTEGER}, event_count bigint, repaired_events bigint")
 
     def __init__(self, spark: SparkSession, root: str, max_delay_ms: int = MAX_DELAY_MS):
         super().__init__(spark, root)
         self.max_delay_ms = max_delay_ms
 
     def transform(self, events: DataFrame) -> DataFrame:
-        timed = with_event_time(repair_clocks(events, self.max_delay_ms))
-        watermarked = timed.withWatermark("event_time", f"{self.max_delay_ms} milliseconds")
-        return repaired_totals(watermarked, F.window("event_time", "1 hour"))
+        return repaired_sums(repair_clocks(events, self.max_delay_ms), window_start(HOUR_MS))
 
     def apply(self, batch: DataFrame, commit: Commit, scratch: Scratch) -> None:
-        start = F.unix_millis("window.start")
-        commit.upsert(self.totals, batch.withColumns({"window_start_ms": start, "week": week_slot(start)}))
+        commit.upsert(self.totals, batch.withColumn("week", week_slot("window_start_ms")))
 
     def result(self) -> DataFrame:
-        return self.store.read(self.totals).drop("week")
+        return finished(self.store.read(self.totals)).drop("week")
 
 
-class LiveFinalTotals(LiveJob):
+class LiveFinalTotals(OrderCheckedJob):
     """Keeps hourly team totals that are final `grace_ms` after the hour; later events are set aside.
 
     An event's own arrival time decides, not a watermark. So a device clock in the future closes
-    no hour early, and an event that arrives after the deadline cannot change a total.
+    no hour early, and an event that arrives after the deadline cannot change a total. Nor can a
+    delayed file: once later arrivals have shown an hour to be final, its events are set aside too.
     """
 
-    totals = Table(
-        "team_hours",
-        f"{_TEAM_HOUR}, on_time_score bigint, late_score bigint, total_score bigint, week bigint",
-        key=_KEY,
-        partition="week",
-    )
+    totals = _team_hours(f"on_time_score {WIDE_INTEGER}, late_score {WIDE_INTEGER}, total_score {WIDE_INTEGER}")
     set_aside = Table("set_aside", SCHEMAS["game_events"])
 
     def __init__(self, spark: SparkSession, root: str, grace_ms: int = 2 * HOUR_MS):
@@ -72,18 +64,20 @@ class LiveFinalTotals(LiveJob):
         return timed_events(events).select("*", window_start(HOUR_MS), week_slot("timestamp_ms").alias("week"))
 
     def apply(self, batch: DataFrame, commit: Commit, scratch: Scratch) -> None:
-        after_end = F.unix_millis("received_at") - (F.col("window_start_ms") + HOUR_MS)
-        commit.append(self.set_aside, batch.where(after_end >= self.grace_ms))
-        hours = batch.where(after_end < self.grace_ms).groupBy(*_KEY)
+        arrival, end = F.unix_millis("received_at"), F.col("window_start_ms") + HOUR_MS
+        now = F.greatest(arrival, F.lit(self.check_order(batch, commit) // MICROS_PER_MS))
+        is_final = now >= end + self.grace_ms
+        commit.append(self.set_aside, batch.where(is_final))
+        hours = batch.where(~is_final).groupBy(*_KEY)
         additions = hours.agg(
-            subtotal(F.when(after_end < 0, F.col("score"))).alias("on_time_score"),
-            subtotal(F.when(after_end >= 0, F.col("score"))).alias("late_score"),
+            subtotal(F.when(arrival < end, F.col("score"))).alias("on_time_score"),
+            subtotal(F.when(arrival >= end, F.col("score"))).alias("late_score"),
             subtotal("score").alias("total_score"),
         )
         merge_totals(commit, self.totals, scratch.keep(additions))
 
     def result(self) -> DataFrame:
-        return self.store.read(self.totals).drop("week")
+        return finished(self.store.read(self.totals)).drop("week")
 
 
 class LiveUpdateFeed(InOrderJob):
@@ -92,8 +86,8 @@ class LiveUpdateFeed(InOrderJob):
     The feed is only ever appended to: a slot's rows are written once, when the slot is over.
     """
 
-    waiting = Table("waiting", f"{_TEAM_HOUR}, received_at timestamp_ltz, score decimal(38,0)")
-    totals = Table("team_hours", f"{_TEAM_HOUR}, total_score bigint, week bigint", key=_KEY, partition="week")
+    schema = f"{_TEAM_HOUR}, received_at timestamp_ltz, score {WIDE_INTEGER}"
+    totals = _team_hours("total_score bigint")
     feed = Table("feed", f"{_TEAM_HOUR}, slot_end_ms bigint, added_score bigint, total_score bigint, is_late boolean")
 
     def __init__(self, spark: SparkSession, root: str, slot_ms: int = 5 * MINUTE_MS):

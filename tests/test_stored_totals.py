@@ -1,8 +1,12 @@
 """Reruns, restarts and corrections of the batch jobs that keep totals."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from scoreloom.functions.clock import DAY_MS, HOUR_MS, WEEK_MS
+from scoreloom.functions.sums import finished
 from scoreloom.jobs import corrections, team_tables
 from scoreloom.jobs.daily_reports import DAILY_REPORT, backfill_daily_reports
 from scoreloom.jobs.incremental import HOURLY_TOTALS, REVISIONS, USER_TOTALS, merge_hourly_totals, merge_user_totals
@@ -55,10 +59,14 @@ def test_user_totals_take_each_batch_once_in_any_order(spark, store, after_it):
     assert bag(store.read(USER_TOTALS)) == bag([("ada", 7, 3, day(0), day(2)), ("bo", 1, 1, day(1), day(1))])
 
 
-def test_a_batch_that_overflows_a_total_is_not_applied(spark, store):
+@pytest.mark.parametrize("order", [(0, 1, 2), (1, 0, 2), (2, 0, 1)])
+def test_only_the_final_user_total_has_to_fit_64_bits(spark, store, order):
+    scores = (INT64_MAX, 5, -5)
+    merge_user_totals(store, lines(spark, *(logged(score=score, batch=batch) for score, batch in zip(scores, order))))
+    assert finished(store.read(USER_TOTALS)).first().total_score == INT64_MAX
+    merge_user_totals(store, lines(spark, logged(batch=3)))
     with pytest.raises(Exception, match="does not fit a 64-bit integer"):
-        merge_user_totals(store, lines(spark, logged(score=INT64_MAX), logged(batch=1)))
-    assert Store(spark, store.root).read(USER_TOTALS).first().total_score == INT64_MAX
+        finished(store.read(USER_TOTALS)).collect()
 
 
 def test_late_events_revise_hourly_totals_once(spark, store):
@@ -99,6 +107,10 @@ def test_a_purge_deletes_events_and_corrects_totals_once(spark, store):
     assert bag(store.read(corrections.TEAM_TOTALS)) == bag([("Owls", 2, 2)])
     assert len(folders & set(store.folders(corrections.SCORED_EVENTS))) == 1
 
+    files = Path(store.root).glob("*/table=scored_events/*/*.parquet")
+    with_robot = {str(file.parent) for file in files if "bot" in pq.ParquetFile(file).read()["user_name"].to_pylist()}
+    assert with_robot and with_robot <= set(store.unused_paths())
+
     version = store.version
     assert corrections.purge_robots(store, reviews).isEmpty()
     assert store.version == version
