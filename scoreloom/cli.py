@@ -8,31 +8,34 @@ import logging
 import re
 from collections.abc import Callable, Sequence
 from contextlib import suppress
+from dataclasses import asdict
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, date_literal
-from scoreloom.jobs import corrections, incremental, ingest, team_tables
+from scoreloom.functions.sums import finished
+from scoreloom.jobs import corrections, incremental, ingest, retention, team_tables, warehouse
+from scoreloom.jobs.comparison import write_report_changes
 from scoreloom.jobs.daily_reports import backfill_daily_reports
 from scoreloom.jobs.reconciliation import write_reconciled_reports
 from scoreloom.jobs.reports import Logs, write_team_report, write_user_report
 from scoreloom.operators.event_time import DEFAULT_START_MS
 from scoreloom.operators.parsing import LOG_LAYOUT, Layout
-from scoreloom.plans import analyses, live, parsing, predictions, scoring, stored_totals
+from scoreloom.plans import analyses, live, names, parsing, predictions, scoring, stored_totals
 from scoreloom.session import build_session
 from scoreloom.sources.publish import checked_output
 from scoreloom.sources.store import Store
 from scoreloom.sources.tables import load, watch
 from scoreloom.sources.text import lines_from_list, watch_lines
-from scoreloom.streaming import logs, milestones, players, resends, robots, sessions, team_hours
+from scoreloom.streaming import lapses, logs, milestones, players, resends, robots, sessions, team_hours
 from scoreloom.streaming.job import LiveJob
-from scoreloom.streaming.replay import BATCHES, deliver_history, replay
+from scoreloom.streaming.replay import deliver_history, replay
 
 QUERIES = {
     name: function
-    for module in (parsing, scoring, stored_totals, analyses, live, predictions)
+    for module in (parsing, scoring, stored_totals, analyses, names, live, predictions)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -49,6 +52,7 @@ LIVE_JOBS = {
     "update-feed": team_hours.LiveUpdateFeed,
     "resend-filter": resends.LiveResendFilter,
     "sessions": sessions.LiveSessions,
+    "lapses": lapses.LiveLapses,
     "milestones": milestones.LiveMilestones,
     "withhold-robots": robots.LiveRobotWithholding,
 }
@@ -74,6 +78,11 @@ def reconcile(spark: SparkSession, args: Args) -> dict:
     return write_reconciled_reports(spark, _logs(spark, args), args.output).first().asDict()
 
 
+def compare_reports(spark: SparkSession, args: Args) -> dict:
+    """List the users whose total differs between two published user reports."""
+    return dict(write_report_changes(spark, args.old, args.new, args.output).groupBy("change_kind").count().collect())
+
+
 def daily_reports(spark: SparkSession, args: Args) -> dict:
     """Store the hourly team report of each unfinished day."""
     lines = load(spark, args.tables, "game_lines")
@@ -109,6 +118,23 @@ def merge_hourly_totals(spark: SparkSession, args: Args) -> dict:
     return {"parse_errors": {str(batch): count for batch, count in errors.items()}}
 
 
+def load_warehouse(spark: SparkSession, args: Args) -> dict:
+    """Load new daily batches into user, team and event tables linked by ids."""
+    errors = warehouse.load_batches(Store(spark, args.store), _batches(spark, args))
+    return {"parse_errors": {str(batch): count for batch, count in errors.items()}}
+
+
+def add_events(spark: SparkSession, args: Args) -> dict:
+    """Append a delivery of live events, once, to the table that `expire-events` keeps bounded."""
+    events = load(spark, args.tables, "game_events")
+    return {"added": retention.add_events(Store(spark, args.store), events, args.delivery_id)}
+
+
+def expire_events(spark: SparkSession, args: Args) -> dict:
+    """Fold events past their retention into daily sums, and list the files that may be deleted."""
+    return asdict(retention.expire_events(Store(spark, args.store), args.as_of, args.keep_days))
+
+
 def load_totals(spark: SparkSession, args: Args) -> None:
     """Store the live events, user balances and team totals that bonuses and purges then change."""
     store, events = Store(spark, args.store), load(spark, args.tables, "game_events")
@@ -183,7 +209,7 @@ def export(spark: SparkSession, args: Args) -> dict | None:
         return {"tables": list(store.tables), "progress": store.progress, "unused_paths": store.unused_paths()}
     if args.table not in store.tables:
         raise ValueError(f"{args.store} has no table {args.table}, only: {', '.join(store.tables)}")
-    return _deliver(store.read(store.tables[args.table]), args.output)
+    return _deliver(finished(store.read(store.tables[args.table])), args.output)
 
 
 def compact(spark: SparkSession, args: Args) -> None:
@@ -265,6 +291,10 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--stop", type=instant, help="exclusive; epoch ms or ISO time")
     sub.add_argument("--trace", action="store_true", help="also write every element at each stage")
     command(reconcile, _report_options)
+    sub = command(compare_reports)
+    for side in ("old", "new"):
+        sub.add_argument(side, help=f"the text files or folder of the {side} report")
+    sub.add_argument("--output", type=checked_output, required=True, help="a folder that does not exist yet")
 
     in_batches = (_tables_option, _store_option, _days_option)
     command(daily_reports, *in_batches).add_argument("--rerun", action="store_true", help="replace finished days too")
@@ -273,10 +303,15 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--max-invalid-share", type=Fraction, default=ingest.MAX_INVALID_SHARE, help="default: 1/10")
     command(merge_user_totals, *in_batches)
     command(merge_hourly_totals, *in_batches)
+    command(load_warehouse, *in_batches)
     for run in (replay_quarantine, rollup, flag_outliers, feed_totals, load_totals, purge_robots):
         command(run, _tables_option, _store_option)
-    sub = command(merge_bonuses, _tables_option, _store_option)
-    sub.add_argument("--delivery-id", required=True, help="a delivery with a known id is skipped")
+    for run in (merge_bonuses, add_events):
+        sub = command(run, _tables_option, _store_option)
+        sub.add_argument("--delivery-id", required=True, help="a delivery with a known id is skipped")
+    sub = command(expire_events, _store_option)
+    sub.add_argument("--as-of", type=dt.date.fromisoformat, required=True, help="the date of the run")
+    sub.add_argument("--keep-days", type=int, default=retention.KEEP_DAYS, help="default: %(default)s")
 
     sub = command(stream, _live_job_options, _store_option)
     sub.add_argument("--inbox", nargs="+", required=True, help="one folder per input of the job")
@@ -286,7 +321,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--finish", action="store_true", help="no more input will come: release waiting rows")
     sub.add_argument("--tables", help="folder of input tables, for a job that starts from a backfill")
     sub = command(replay_stream, _live_job_options, _tables_option, _store_option)
-    sub.add_argument("--batches", type=int, default=BATCHES, help="number of micro-batches (default: %(default)s)")
+    sub.add_argument("--batches", type=int, help="number of micro-batches (default: by size, and at least three)")
     sub.add_argument("--inbox", nargs="+", help="deliver into these new folders, so that `stream` can go on from them")
 
     sub = command(query, _set_option, _tables_option, _parquet_option)

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoreloom.analytics import audits, contests, estimates, membership, players, rankings, team_windows
+from scoreloom.analytics import audits, concurrency, contests, estimates, membership, players, rankings, team_windows
 from scoreloom.functions.clock import HOUR_MS
+from scoreloom.functions.sums import finished
 from scoreloom.operators.event_time import repair_clocks, window_start
 from scoreloom.operators.sessions import sessionize
 from scoreloom.plans.inputs import live_events, logged_events, timed_live_events, timed_logged_events
@@ -47,7 +48,8 @@ def team_running_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def team_score_repaired_clocks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hourly team totals in which events with a missing or impossible time count when they arrived."""
-    return team_windows.repaired_totals(repair_clocks(load(spark, sf_dir, "game_events")), window_start(HOUR_MS))
+    repaired = repair_clocks(load(spark, sf_dir, "game_events"))
+    return finished(team_windows.repaired_sums(repaired, window_start(HOUR_MS)))
 
 
 def team_member_shares(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -80,6 +82,11 @@ def player_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
     return players.retention(timed_live_events(spark, sf_dir))
 
 
+def peak_concurrent_players(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each hour's peak and mean number of players online, to size the game's servers."""
+    return concurrency.hourly_concurrency(timed_live_events(spark, sf_dir))
+
+
 def late_arrival_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each daily batch belongs to other days, and so how many batches a day's report needs."""
     return audits.lateness_by_batch(timed_logged_events(spark, sf_dir))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.plans.inputs import new_output
 from scoreloom.sources.tables import load
+from scoreloom.streaming.lapses import LiveLapses
 from scoreloom.streaming.logs import LiveIngest, LiveTeamMinutes, LiveUserTotals
 from scoreloom.streaming.milestones import LiveMilestones
 from scoreloom.streaming.players import LiveActivity, LiveLeaderboard, LiveTotalsAfterBackfill
@@ -37,7 +38,7 @@ def stream_user_score_after_backfill(spark: SparkSession, sf_dir: str) -> DataFr
 
 
 def stream_team_score_repaired_clocks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Keep hourly team totals that lose no event to a broken clock, with only the last week in state."""
+    """Keep hourly team totals that lose no event to a broken clock."""
     return replay(LiveRepairedTotals(spark, new_output(spark)), sf_dir)
 
 
@@ -76,6 +77,11 @@ def stream_withhold_robots(spark: SparkSession, sf_dir: str) -> DataFrame:
     return replay(LiveRobotWithholding(spark, new_output(spark)), sf_dir)
 
 
+def stream_lapsed_players(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Announce when a player has sent nothing for three days, and record when they come back."""
+    return replay(LiveLapses(spark, new_output(spark)), sf_dir)
+
+
 def stream_active_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep estimates of how many players and teams score in each hour."""
     return replay(LiveActivity(spark, new_output(spark)), sf_dir)

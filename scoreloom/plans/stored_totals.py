@@ -1,10 +1,17 @@
 """Queries that run a batch job from an empty store to its end, and return what it stored."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scoreloom.jobs import corrections, incremental, team_tables
+from scoreloom.functions.clock import date_literal
+from scoreloom.functions.sums import finished
+from scoreloom.jobs import corrections, incremental, retention, team_tables, warehouse
+from scoreloom.jobs.comparison import write_report_changes
 from scoreloom.jobs.daily_reports import DAILY_REPORT, backfill_daily_reports
 from scoreloom.jobs.reconciliation import write_reconciled_reports
+from scoreloom.jobs.reports import write_user_report
 from scoreloom.plans.inputs import new_output, new_store
 from scoreloom.sources.tables import load
 
@@ -25,7 +32,7 @@ def user_totals_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the daily batches one by one into the all-time user totals."""
     store = new_store(spark)
     incremental.merge_user_totals(store, load(spark, sf_dir, "game_lines"))
-    return store.read(incremental.USER_TOTALS)
+    return finished(store.read(incremental.USER_TOTALS))
 
 
 def team_totals_late_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -64,3 +71,30 @@ def team_score_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def team_score_without_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the users above 2.5 times each hour's mean, and return the team totals without them."""
     return team_tables.store_fair_totals(new_store(spark), load(spark, sf_dir, "game_events"))
+
+
+def expire_old_events(spark: SparkSession, sf_dir: str, as_of: dt.date = dt.date(2024, 3, 11)) -> DataFrame:
+    """Store the events, expire those older than a week both a week before `as_of` and then, and sum both tables."""
+    store = new_store(spark)
+    retention.add_events(store, load(spark, sf_dir, "game_events"), delivery_id="game_events")
+    for day in (as_of - dt.timedelta(weeks=1), as_of):
+        retention.expire_events(store, day)
+    return retention.daily_holdings(store)
+
+
+def load_score_warehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the daily batches into user, team and event tables linked by ids, and sum each member's batches."""
+    store = new_store(spark)
+    warehouse.load_batches(store, load(spark, sf_dir, "game_lines"))
+    return warehouse.member_days(store)
+
+
+def compare_user_reports(spark: SparkSession, sf_dir: str, last_day: dt.date = dt.date(2024, 3, 4)) -> DataFrame:
+    """Publish the user report of the seven batches up to `last_day` and that of a day earlier, and compare them."""
+    lines = load(spark, sf_dir, "game_lines").withColumn("line", F.regexp_replace("line", r"[\r\n]", " "))
+    reports = []
+    for last in (last_day - dt.timedelta(days=1), last_day):
+        week = F.col("batch_date").between(date_literal(last - dt.timedelta(days=6)), date_literal(last))
+        write_user_report(spark, lines.where(week), output := new_output(spark))
+        reports.append(f"{output}/report")
+    return write_report_changes(spark, *reports, new_output(spark))
