@@ -128,9 +128,10 @@ def _with_targets(sources: DataFrame, share: float, max_epochs: float) -> DataFr
     """
     weight, everything = F.col("weight"), Window.partitionBy()
     cap = F.when(weight > 0, F.col("source_size") * float(max_epochs)).otherwise(0.0)
-    filling = Window.orderBy(F.try_divide(cap, weight), "source")
+    fills_at = F.try_divide(cap, weight)
+    filling = Window.orderBy(fills_at, "source")
     left = share * F.sum("source_size").over(everything) - (F.sum(cap).over(filling) - cap)
-    open_weight = F.sum(weight).over(filling.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    open_weight = F.sum(weight).over(Window.orderBy(F.desc(fills_at), F.desc("source")))
     levels = sources.withColumn("level", F.try_divide(left, open_weight))
     return levels.withColumn("target", F.least(cap, weight * F.max("level").over(everything))).drop("level")
 
