@@ -20,12 +20,15 @@ import zstandard
 _PERCENT = re.compile(r"%(?:u([0-9A-Fa-f]{4})|([0-9A-Fa-f]{2}))")
 _BACKSLASH = re.compile(r"\\(?:u([0-9A-Fa-f]{4})|u\{([0-9A-Fa-f]{1,6})\}|U([0-9A-Fa-f]{8})|x([0-9A-Fa-f]{2})|[\\/\"'])")
 _REFERENCE = re.compile(r"&#(?:[xX]([0-9A-Fa-f]{1,6})|([0-9]{1,7}));")
-# Full-width ASCII, and what is invisible: soft hyphens, zero-width marks, and the zero bytes of UTF-16.
-_DISGUISED = re.compile("[\uff01-\uff5e\x00\xad\u200b-\u200d\u2060\ufeff]")
+# Full-width ASCII, and what is invisible: soft hyphens and zero-width marks.
+_DISGUISED = re.compile("[\uff01-\uff5e\xad\u200b-\u200d\u2060\ufeff]")
 # A line end inside base64 that is wrapped as in mail or PEM files.
 _WRAP = re.compile(r"\n(?:(?<=[A-Za-z0-9+/]{60}\n)|(?<=[A-Za-z0-9+/]{60}\r\n))|\r(?<=[A-Za-z0-9+/]{60}\r)")
 # Sixteen characters hold the shortest secret.
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}")
+# Stretches of binary data that are ASCII or UTF-16 text, and long enough for a secret.
+_ASCII_RUN = re.compile(r"[\t\n\r\x20-\x7e]{12,}")
+_UTF16_RUN = re.compile(r"(?:[\t\n\r\x20-\x7e]\x00){11,}[\t\n\r\x20-\x7e]")
 _URL_SAFE = str.maketrans("-_", "+/")
 
 # The signature and a decompressor of each compressed format.
@@ -48,19 +51,26 @@ class Decoded(NamedTuple):
     encoding: str
     text: str
     locate: Callable[[int, int], Span]
+    is_bytes: bool = False
 
 
-def decodings(text: str, max_inflated: int) -> Iterator[Decoded]:
+def decodings(text: str, is_bytes: bool, max_inflated: int) -> Iterator[Decoded]:
     """Every way to take one layer off `text` or a part of it. Inflating stops at `max_inflated` bytes."""
+    if "\x00" in text:
+        yield from _stretches("utf-16", text, _UTF16_RUN, 2)
+    if "\x00" in text or not text.isascii():
+        yield from _inflated(text, max_inflated)
+        if is_bytes:
+            # Binary data is full of chance escapes, so only the text inside it is decoded further.
+            yield from _stretches("binary", text, _ASCII_RUN, 1)
+            return
+        yield from _unescaped("unicode", text, _DISGUISED, _undisguised)
     if "%" in text:
         yield from _unescaped("url", text, _PERCENT, _from_hex)
     if "\\" in text:
         yield from _unescaped("unicode", text, _BACKSLASH, _from_hex)
     if "&#" in text:
         yield from _unescaped("unicode", text, _REFERENCE, _from_reference)
-    if "\x00" in text or not text.isascii():
-        yield from _unescaped("unicode", text, _DISGUISED, _undisguised)
-        yield from _inflated(text, max_inflated)
     runs = list(_BASE64.finditer(text))
     if any(len(run[0]) >= 60 for run in runs):
         yield from _unescaped("lines", text, _WRAP, lambda _: "")
@@ -103,6 +113,15 @@ def _unescaped(encoding: str, text: str, escapes: re.Pattern, decode: Callable[[
         yield Decoded(encoding, plain, locate)
 
 
+def _stretches(encoding: str, text: str, runs: re.Pattern, width: int) -> Iterator[Decoded]:
+    """Each run of characters that are `width` bytes wide."""
+
+    def locate(origin: int, start: int, end: int) -> Span:
+        return origin + start * width, origin + (end - 1) * width + 1
+
+    return (Decoded(encoding, run[0][::width], partial(locate, run.start())) for run in runs.finditer(text))
+
+
 def _from_base64(run: re.Match) -> Iterator[Decoded]:
     """A run read at each of the four alignments, since other letters may come right before the data."""
 
@@ -112,7 +131,7 @@ def _from_base64(run: re.Match) -> Iterator[Decoded]:
     digits = run[0].translate(_URL_SAFE)
     for skip in range(min(4, len(digits) - 15)):
         data = binascii.a2b_base64(digits[skip:] + "A" * ((skip - len(digits)) % 4))[: (len(digits) - skip) * 3 // 4]
-        yield Decoded("base64", data.decode("latin-1"), partial(locate, run.start() + skip))
+        yield Decoded("base64", data.decode("latin-1"), partial(locate, run.start() + skip), is_bytes=True)
 
 
 def _inflated(text: str, max_inflated: int) -> Iterator[Decoded]:
@@ -126,7 +145,7 @@ def _inflated(text: str, max_inflated: int) -> Iterator[Decoded]:
         except _DAMAGED:
             continue
         stream = signature.start(), len(text) - unused
-        yield Decoded(encoding, content.decode("latin-1"), lambda start, end, stream=stream: stream)
+        yield Decoded(encoding, content.decode("latin-1"), lambda start, end, stream=stream: stream, is_bytes=True)
 
 
 def _inflate(encoding: str, data: memoryview, limit: int) -> tuple[bytes, int]:

@@ -70,10 +70,10 @@ def find_secrets(text: str, max_expansion: int = MAX_EXPANSION) -> list[Secret]:
     """
     found = [Secret(kind, *span, "") for kind, span in _matches(text)]
     room = max_expansion * len(text) + _FREE_CHARACTERS
-    worklist, seen = deque([(text, ())]), set()
+    worklist, seen = deque([(text, False, ())]), set()
     while worklist:
-        outer, path = worklist.popleft()
-        for encoding, inner, locate in decodings(outer, room + 1):
+        outer, outer_is_bytes, path = worklist.popleft()
+        for encoding, inner, locate, is_bytes in decodings(outer, outer_is_bytes, room + 1):
             steps = (*path, (encoding, locate))
             in_document = partial(_in_document, steps)
             # The same content from the same place adds nothing: encodings in another order, or a cycle.
@@ -88,7 +88,7 @@ def find_secrets(text: str, max_expansion: int = MAX_EXPANSION) -> list[Secret]:
                 continue
             room -= cost
             found += [Secret(f"encoded_{kind}", *in_document(*span), layers) for kind, span in _matches(inner)]
-            worklist.append((inner, steps))
+            worklist.append((inner, is_bytes, steps))
     return sorted(_without_echoes(found), key=lambda secret: (secret.start, KINDS.index(secret.kind)))
 
 

@@ -3,6 +3,7 @@ import bz2
 import gzip
 import hashlib
 import lzma
+import random
 import re
 import zlib
 
@@ -106,7 +107,7 @@ def test_the_depth_of_nesting_is_not_capped():
 
 
 def test_a_layer_that_decodes_to_itself_ends_the_worklist(monkeypatch):
-    monkeypatch.setattr(secret_scan, "decodings", lambda text, _: [Decoded("mirror", text[::-1], lambda *span: (0, 18))])
+    monkeypatch.setattr(secret_scan, "decodings", lambda text, *_: [Decoded("mirror", text[::-1], lambda *_: (0, 18))])
     assert find_secrets(ASSIGNMENT[::-1]) == [("encoded_assign", 0, 18, "mirror")]
 
 
@@ -116,6 +117,12 @@ def test_a_decompression_bomb_is_reported_and_the_rest_still_scanned():
     assert [(secret.kind, secret.start) for secret in found] == [("undecoded", 0), ("encoded_assign", len(bomb) + 1)]
 
 
+def test_a_large_binary_blob_gives_only_the_secret_in_it():
+    noise, hidden = random.Random(1).randbytes(1 << 19), f" {ENCODERS['url'](ASSIGNMENT)} ".encode()
+    found = find_secrets(base64.b64encode(noise + hidden + noise).decode())
+    assert [(secret.kind, secret.layers) for secret in found] == [("encoded_assign", "base64>binary>url")]
+
+
 def test_harmless_and_damaged_encodings_give_nothing():
     # The gzip stream is deliberately corrupted.
     damaged = base64.b64encode(b"\x1f\x8b\x08" + bytes(range(200, 256))).decode()
