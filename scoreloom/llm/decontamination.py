@@ -6,7 +6,7 @@ close to one, the words around it are checked against the whole item:
 
 - `copy`: their longest common subsequence has most of the item's words;
 - `paraphrase`: it has half of them, and the item's answer stands nearby;
-- `excerpt`: it has most words of a whole passage, quoted from a longer item.
+- `excerpt`: neither holds, but a run of 13 of the item's words is quoted.
 """
 
 import math
@@ -37,6 +37,7 @@ from scoreloom.sources.scratch import Scratch, materialize
 
 # A benchmark is searched in shards of about this size, each with a latent space of its own.
 SHARD_BYTES = 1 << 20
+EXCERPT_WORDS = 13
 
 _MAX_TERMS = np.iinfo(TERM_TYPE).max + 1
 _COSINES_AT_ONCE = 1 << 19
@@ -74,6 +75,14 @@ class WordSequence(list):
             unmatched = (unmatched + matched | unmatched - matched) & everywhere
         return len(self) - unmatched.bit_count()
 
+    def shares_run(self, other: Sequence[int]) -> bool:
+        """Whether both have the same `EXCERPT_WORDS` words in a row."""
+        return not self._runs.isdisjoint(_runs_of(other))
+
+    @cached_property
+    def _runs(self) -> set[tuple[int, ...]]:
+        return set(_runs_of(self))
+
     @cached_property
     def _positions(self) -> dict[int, int]:
         positions = {}
@@ -194,27 +203,34 @@ def build_index(docs: DataFrame, entries: Sequence[Entry], settings: Settings) -
 
 def check_candidate(item: Item, text: np.ndarray, start: int, cosine: float, settings: Settings) -> Leak | None:
     """The leak, if any, of an item in the words around the passage of `text` that begins at `start`."""
+
+    def around(before: int, after: int) -> list[int]:
+        return text[max(start - before, 0) : start + PASSAGE_WORDS + after].tolist()
+
     size = len(item.words)
     # A paraphrase may be half as long again as the item.
-    width, needed = size + size // 2, min(size, settings.min_shared_words)
-    around = text[max(start - width, 0) : start + PASSAGE_WORDS + width].tolist()
-    quoted = settings.copy_overlap * PASSAGE_WORDS
-    if item.words.common_length(around) < max(needed, min(settings.paraphrase_overlap * size, quoted)):
+    width = size + size // 2
+    needed = max(min(size, settings.min_shared_words), settings.paraphrase_overlap * size)
+    region, is_quoted = around(width, width), item.words.shares_run(around(EXCERPT_WORDS, EXCERPT_WORDS))
+    if not is_quoted and item.words.common_length(region) < needed:
         return None
 
-    shifts = range(0, max(len(around) - size, 0) + 1, max(size // 4, 1))
-    shared = max(item.words.common_length(around[shift : shift + width]) for shift in shifts)
-    nearby = text[max(start - width, 0) : start + PASSAGE_WORDS + width + 2 * len(item.answer)].tolist()
-    overlap, answered = shared / size, item.answer.common_length(nearby) / len(item.answer)
-    if shared >= needed and overlap >= settings.copy_overlap:
+    shifts = range(0, max(len(region) - size, 0) + 1, max(size // 4, 1))
+    shared = max(item.words.common_length(region[shift : shift + width]) for shift in shifts)
+    answered = item.answer.common_length(around(width, width + 2 * len(item.answer))) / len(item.answer)
+    if shared >= max(needed, settings.copy_overlap * size):
         kind = "copy"
-    elif shared >= needed and overlap >= settings.paraphrase_overlap and answered >= settings.answer_overlap:
+    elif shared >= needed and answered >= settings.answer_overlap:
         kind = "paraphrase"
-    elif item.words.common_length(text[start : start + PASSAGE_WORDS].tolist()) >= quoted:
+    elif is_quoted:
         kind = "excerpt"
     else:
         return None
-    return Leak(item.item_id, kind, overlap, answered, min(cosine, 1.0))
+    return Leak(item.item_id, kind, shared / size, answered, min(cosine, 1.0))
+
+
+def _runs_of(words: Sequence[int]) -> Iterator[tuple[int, ...]]:
+    return zip(*(words[skip:] for skip in range(EXCERPT_WORDS)))
 
 
 def _numbered(numbers: dict[bytes, int], words: list[bytes]) -> np.ndarray:

@@ -61,9 +61,10 @@ def test_a_paraphrase_leaks_only_with_its_answer(spark):
     assert leaks(docs, benchmark, answer="answer") == {(0, 7): "copy", (1, 7): "paraphrase"}
 
 
-def test_a_passage_from_a_long_item_is_an_excerpt(spark):
+def test_thirteen_words_in_a_row_from_a_long_item_are_an_excerpt(spark):
     item = words(1, 400)
-    docs = documents(spark, [f"{prose(2)} {' '.join(item[100:150])} {prose(3)}", prose(4, 600)])
+    quotes = [f"{prose(2)} {' '.join(item[100 : 100 + length])} {prose(3)}" for length in (13, 12)]
+    docs = documents(spark, [*quotes, prose(4, 600)])
     assert leaks(docs, spark.createDataFrame([(1, " ".join(item))], ITEMS)) == {(0, 1): "excerpt"}
 
 
