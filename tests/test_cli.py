@@ -58,6 +58,9 @@ def test_report_commands(run, tmp_path):
     assert text_in(tmp_path / "users/report") == ["user: ada, total_score: 3"]
     run("team-score", *line, "--window", "1h", "--start", day(0), "--stop", day(1), "--output", tmp_path / "teams")
     assert text_in(tmp_path / "teams/report") == [f"start: {T0}, team: Owls, total_score: 3"]
+    run("user-score", *line, *line, "--output", tmp_path / "twice")
+    reports = (tmp_path / "users/report", tmp_path / "twice/report")
+    assert run("compare-reports", *reports, "--output", tmp_path / "changes") == {"changed": 1}
     assert run("reconcile", *line, "--output", tmp_path / "both")["team_total"] == 3
 
 
@@ -66,12 +69,14 @@ def test_batch_commands_can_share_a_store(run, tables, tmp_path):
     assert run("load-good-files", *where) == {"held_files": 1}
     assert run("load-events", *where, "--days", f"{day(0)}..{day(1)}") == {"parse_errors": 1}
     assert run("daily-reports", *where, "--days", day(0)) == {"reported_days": [str(day(0))]}
-    for merge in ("merge-user-totals", "merge-hourly-totals"):
+    for merge in ("merge-user-totals", "merge-hourly-totals", "load-warehouse"):
         assert run(merge, *where) == {"parse_errors": {str(day(0)): 0, str(day(1)): 1}}
     for command in ("replay-quarantine", "rollup", "flag-outliers", "feed-totals", "load-totals"):
         run(command, *where)
     assert run("merge-bonuses", *where, "--delivery-id", "march") == {"merged": True}
     assert run("purge-robots", *where) == {"corrected_teams": 1}
+    assert run("add-events", *where, "--delivery-id", "march") == {"added": True}
+    assert run("expire-events", *where[2:], "--as-of", day(8))["expired_days"] == 1
     run("compact", *where[2:])
     assert {"events", "rollup", "purges"} <= set(run("export", *where[2:])["tables"])
     assert "u;t;1;2" in run("export", "recovered", *where[2:])

@@ -18,7 +18,9 @@ from tests.samples import T0, day, event, frame, logged
 
 @pytest.mark.parametrize("after_it", [False, True])
 def test_expiry_loses_no_points_and_lists_every_file_with_an_expired_event(spark, store, after_it):
-    events = frame(spark, "game_events", [event("old", score=3, arrival=T0 - 1), event(), event(arrival=T0 + 9 * DAY_MS)])
+    events = frame(
+        spark, "game_events", [event("old", score=3, arrival=T0 - 1), event(), event(arrival=T0 + 9 * DAY_MS)]
+    )
     assert [retention.add_events(store, events, delivery) for delivery in "aab"] == [True, False, True]
     with stopping_at_commit(3, after_it):
         retention.expire_events(store, day(7))
@@ -44,7 +46,9 @@ def test_events_that_come_for_an_archived_day_are_added_to_it(spark, store):
 
 @pytest.mark.parametrize("after_it", [False, True])
 def test_names_keep_their_ids_across_stops_repeats_and_earlier_batches(spark, store, after_it):
-    rows = [logged(batch=2), logged(score=2), logged("bo", "Yaks", batch=1), logged("cy", batch=3), ("junk", day(3), "a")]
+    rows = [
+        logged(batch=2), logged(score=2), logged("bo", "Yaks", batch=1), logged("cy", batch=3), ("junk", day(3), "a")
+    ]
     assert warehouse.load_batches(store, frame(spark, "game_lines", rows[:1])) == {day(2): 0}
     first_id = store.read(warehouse.USERS).first().user_id
     with stopping_at_commit(3, after_it):

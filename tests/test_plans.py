@@ -6,7 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from scoreloom.cli import QUERIES
+from scoreloom.functions.clock import DAY_MS
+from scoreloom.jobs import ingest
+from scoreloom.jobs.daily_reports import backfill_daily_reports
+from scoreloom.jobs.reports import write_team_report
 from scoreloom.operators import joins
+from scoreloom.operators.inspection import trace_team_score
+from scoreloom.operators.intervals import join_intervals
+from scoreloom.operators.parsing import parse_events
 from scoreloom.operators.totals import user_totals
 from scoreloom.operators.windows import with_rank
 from scoreloom.plans import analyses
@@ -14,6 +21,7 @@ from scoreloom.plans.inputs import logged_events
 from scoreloom.plans.sql import statement
 from scoreloom.sources.scratch import Scratch
 from tests.compare import assert_matches_sql, settings
+from tests.samples import T0, event, frame, logged
 
 ANALYSES = [name for name, query in QUERIES.items() if query.__module__ == analyses.__name__]
 
@@ -53,6 +61,46 @@ def test_no_plan_pairs_all_rows_calls_python_or_reads_a_big_table_twice(spark, s
     assert len(re.findall(r"FileScan.*(game_events|game_lines|feed_lines)\.parquet", plan)) <= 1
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        backfill_daily_reports,
+        ingest.ingest_good_files,
+        lambda store, lines: write_team_report(store.spark, lines, store.root, trace=True),
+        lambda store, lines: trace_team_score(parse_events(lines)).collect(),
+    ],
+    ids=["daily reports", "file gate", "traced report", "trace"],
+)
+def test_jobs_with_several_outputs_read_each_line_once(spark, store, job):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string", useArrow=False)
+    def counted(line):
+        reads.add(1)
+        return line
+
+    lines = frame(spark, "game_lines", [logged(time=T0 + n * DAY_MS, batch=n) for n in range(20)])
+    job(store, lines.withColumn("line", counted("line")))
+    assert reads.value == 20
+
+
+def test_lines_of_mixed_dates_are_stored_as_one_file_per_batch(spark, store):
+    ingest.ingest(store, frame(spark, "game_lines", [logged(score=n, batch=n % 5) for n in range(200)]).repartition(8))
+    assert len(store.read(ingest.EVENTS).inputFiles()) == 5
+
+
+def test_events_probe_only_the_scales_that_intervals_have(spark):
+    days = frame(spark, "score_periods", [(n, None, T0 + n * DAY_MS, T0 + (n + 1) * DAY_MS, None, 0) for n in range(3)])
+    assert "explode([22])" in executed_plan(join_intervals(frame(spark, "game_events", [event(time=T0 + 1)]), days))
+
+
+def test_python_folds_names_only_after_they_are_counted(spark, sample_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(Scratch, "keep", lambda scratch, rows: plans.append(executed_plan(rows)) or rows)
+    QUERIES["name_spelling_audit"](spark, sample_dir)
+    assert re.findall("EvalPython|Exchange|FileScan", plans[0]) == ["EvalPython", "Exchange", "FileScan"]
+
+
 @pytest.mark.parametrize("name", ["top_teams_per_hour", "period_winners"])
 def test_top_places_are_cut_before_the_shuffle(spark, sample_dir, name):
     assert re.search("WindowGroupLimit.*Partial", executed_plan(QUERIES[name](spark, sample_dir)))

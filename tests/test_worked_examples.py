@@ -31,7 +31,9 @@ def test_a_tie_at_third_place_gives_four_winners_and_one_at_second_leaves_no_thi
 
 
 def test_tied_users_share_a_rank_and_trail_the_next_greater_total(result):
-    lines = [logged("a", score=7), logged(" a", score=3), logged("b", score=4), logged("c", score=4), logged("", score=-1)]
+    lines = [
+        logged("a", score=7), logged(" a", score=3), logged("b", score=4), logged("c", score=4), logged("", score=-1)
+    ]
     assert result("user_leaderboard", game_lines=lines) == bag(
         [("a", 10, 1, None), ("b", 4, 2, 6), ("c", 4, 2, 6), ("", -1, 4, 5)]
     )
@@ -45,7 +47,9 @@ def test_the_tenth_team_of_an_hour_is_decided_by_name(result):
 
 def test_an_idle_team_stays_in_the_standings(result):
     later = T0 + 2 * DAY_MS
-    events = [event(team="A", score=5), event(team="B", score=3), event("ada", "B", 4, later), event("ada", "C", 5, later)]
+    events = [
+        event(team="A", score=5), event(team="B", score=3), event("ada", "B", 4, later), event("ada", "C", 5, later)
+    ]
     assert result("team_daily_standings", game_events=events) == bag(
         [(day(0), "A", 5, 5, 1, None), (day(0), "B", 3, 3, 2, None)]
         + [(day(2), "B", 4, 7, 1, 2), (day(2), "A", 0, 5, 2, 1), (day(2), "C", 5, 5, 2, None)]
@@ -72,7 +76,9 @@ def test_the_rollup_adds_scores_but_counts_each_user_once(result):
     events = [event(), event(score=2, time=T0 + MINUTE_MS), event("bo", score=4, time=T0 + HOUR_MS)]
     figures = [("minute", 0, 1, 1, 1), ("minute", MINUTE_MS, 2, 1, 1), ("minute", HOUR_MS, 4, 1, 1)]
     figures += [("hour", 0, 3, 2, 1), ("hour", HOUR_MS, 4, 1, 1), ("day", 0, 7, 3, 2)]
-    assert result("team_score_rollup", game_events=events) == bag((g, T0 + ms, "Owls", *rest) for g, ms, *rest in figures)
+    assert result("team_score_rollup", game_events=events) == bag(
+        (g, T0 + ms, "Owls", *rest) for g, ms, *rest in figures
+    )
 
 
 def test_a_clock_is_trusted_from_exactly_a_week_before_the_arrival_up_to_it(result):
@@ -92,7 +98,7 @@ def test_a_team_total_of_zero_has_no_shares(result):
 
 
 def test_a_return_to_an_earlier_team_is_a_new_stint(result):
-    events = [event("ada", team, score, time) for team, score, time in [("Y", 1, 10), ("Y", 2, 20), ("X", 4, 20), ("Y", 8, 30)]]
+    events = [event("ada", *play) for play in [("Y", 1, 10), ("Y", 2, 20), ("X", 4, 20), ("Y", 8, 30)]]
     assert result("team_membership_history", game_events=events) == bag(
         [("ada", 1, "Y", 10, 20, 1, 1), ("ada", 2, "X", 20, 20, 1, 4), ("ada", 3, "Y", 20, None, 2, 10)]
     )
@@ -127,14 +133,18 @@ def test_retention_counts_each_player_once_per_day_since_their_first(result):
 
 
 def test_lateness_turns_at_midnight_and_leaves_out_unset_clocks(result):
-    lines = [logged(score=s, time=ms) for s, ms in [(1, T0 - 1), (2, T0), (4, T0 + DAY_MS - 1), (8, T0 + DAY_MS), (9, 1)]]
+    lines = [
+        logged(score=s, time=ms) for s, ms in [(1, T0 - 1), (2, T0), (4, T0 + DAY_MS - 1), (8, T0 + DAY_MS), (9, 1)]
+    ]
     assert result("late_arrival_profile", game_lines=lines) == bag(
         [(day(0), 1, 1, 1, 0.25), (day(0), 0, 2, 6, 0.5), (day(0), -1, 1, 8, 0.25)]
     )
 
 
 def test_repeats_are_told_by_value_and_not_by_spelling_or_batch(result):
-    lines = [logged(score=5), logged(" ada", score="+05", batch=1), logged(score=5, time=T0 + 1), logged("Ada", score=5)]
+    lines = [
+        logged(score=5), logged(" ada", score="+05", batch=1), logged(score=5, time=T0 + 1), logged("Ada", score=5)
+    ]
     assert result("repeated_event_impact", game_lines=lines) == bag([("ada", 3, 15, 2, 10)])
 
 
@@ -176,7 +186,9 @@ def test_the_slot_that_ends_with_its_hour_is_not_late(result):
 
 
 def test_the_text_of_events_and_traces(result):
-    assert result("format_event", game_events=[event(" a%s", "", -3, 1)]) == {("{User: a%s Team: Score:-3 Timestamp:1}",): 1}
+    assert result(
+        "format_event", game_events=[event(" a%s", "", -3, 1)]
+    ) == {("{User: a%s Team: Score:-3 Timestamp:1}",): 1}
     assert result("trace_stages", game_lines=[logged(" ada ", score="+07", time=60_001)] * 2 + [logged(time=1)]) == {
         ("parsed", "{User:ada Team:Owls Score:1 Timestamp:1}"): 1,
         ("parsed", "{User:ada Team:Owls Score:7 Timestamp:60001}"): 2,
@@ -197,7 +209,9 @@ def test_time_online_carries_into_the_next_hour_and_ends_after_exactly_five_minu
 
 def test_spellings_match_by_full_case_folding_but_keep_accents_and_widths(result):
     composed, decomposed = "\N{LATIN CAPITAL LETTER E WITH ACUTE}", "e\N{COMBINING ACUTE ACCENT}"
-    names = ["Maß", "MASS\xa0", "Maß", composed, decomposed, "e", "\N{FULLWIDTH LATIN SMALL LETTER E}", "", " ", "a b", "ab"]
+    names = [
+        "Maß", "MASS\xa0", "Maß", composed, decomposed, "e", "\N{FULLWIDTH LATIN SMALL LETTER E}", "", " ", "a b", "ab"
+    ]
     events = [event(name, "Owls" if n else " owls", 2**n) for n, name in enumerate(names)]
     assert result("name_spelling_audit", game_events=events) == bag(
         [("user", "Maß", 2, 5, "Maß", 7), ("user", "MASS\xa0", 1, 2, "Maß", 7)]
