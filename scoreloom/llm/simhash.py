@@ -61,7 +61,8 @@ def simhash_groups(
 
     Fingerprints are linked if at most `max_distance` bits differ, and `component_id` is the least id
     that links lead to, or null if all are null. Null and blank texts have the fingerprint zero and
-    are linked like any other. Repeated rows are each reported. Texts are read whole.
+    are linked like any other. Texts of any length are read whole, repeated rows are each reported, and
+    an empty table gives no rows.
     """
     grouped = _grouped(docs, shingle_words, max_distance, tile_rows, Scratch(docs.sparkSession))
     return grouped.select("doc_id", "fingerprint", F.col("least").alias("component_id"))
@@ -97,7 +98,8 @@ def link_fingerprints(nodes: DataFrame, max_distance: int, tile_rows: int, scrat
         F.collect_list(F.when(F.col("is_second"), F.col("node"))).alias("right"),
     )
     join_tiles = partial(_join_tiles, max_distance=max_distance)
-    return blocks.select("left", "right").mapInArrow(join_tiles, "node bigint, partner bigint")
+    with_pairs = blocks.select("left", "right").where(F.size("left") + F.size("right") > 1)
+    return with_pairs.mapInArrow(join_tiles, "node bigint, partner bigint")
 
 
 def grid_masks(points: int, max_distance: int) -> list[int]:
@@ -124,10 +126,14 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, tile_rows:
         raise ValueError("a shingle has at least one word")
     simhash = per_text(partial(fingerprint, shingle_words=shingle_words), "bigint", "text")
     rows = scratch.keep(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), simhash.alias("fingerprint")))
-    nodes = scratch.keep(rows.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("first")))
-    links = link_fingerprints(nodes, max_distance, tile_rows, scratch)
-    groups = with_components(nodes, links, scratch).select(F.col("node").alias("fingerprint"), "root", "least")
-    return rows.join(broadcast_if_small(scratch.keep(groups)), "fingerprint")
+    copies = rows.groupBy(F.col("fingerprint").alias("node"))
+    nodes = scratch.keep(copies.agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")))
+    groups = with_components(nodes, link_fingerprints(nodes, max_distance, tile_rows, scratch), scratch)
+    # Most rows are their own root and least id, and need no partner in the join.
+    shared = groups.where("copies > 1 OR root != node OR NOT least <=> first")
+    shared = broadcast_if_small(scratch.keep(shared.select(F.col("node").alias("fingerprint"), "root", "least")))
+    defaults = {"root": F.coalesce("root", "fingerprint"), "least": F.coalesce("least", "doc_id")}
+    return rows.join(shared, "fingerprint", "left").withColumns(defaults)
 
 
 def _embedding(bits: Column) -> Column:
@@ -143,18 +149,28 @@ def _unary_counts(bits: np.ndarray) -> np.ndarray:
 
 
 def _join_tiles(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
+    """Most tiles are tiny, so all of a batch are joined together: in each step, every node meets its next partner."""
     for batch in batches:
-        links = [np.empty((2, 0), np.uint64)]
-        for left, right in zip(batch["left"], batch["right"]):
-            links.append(_join_tile(*(side.values.to_numpy().view(np.uint64) for side in (left, right)), max_distance))
-        yield pa.record_batch(list(np.hstack(links).view(np.int64)), names=["node", "partner"])
-
-
-def _join_tile(left: np.ndarray, right: np.ndarray, max_distance: int) -> np.ndarray:
-    nodes, offset = np.concatenate([left, right]), len(left) if len(right) else 0
-    points = _unary_counts(nodes)
-    first, second = np.nonzero(np.bitwise_count(points[: len(left), None] ^ points[offset:]) <= max_distance)
-    second += offset
-    close = (first < second) & (np.bitwise_count(nodes[first] ^ nodes[second]) <= max_distance)
-    partners = nodes[least_linked(len(nodes), first[close], second[close])]
-    return np.stack([nodes, partners])[:, nodes != partners]
+        nodes = np.concatenate([side.flatten().to_numpy() for side in batch.columns]).view(np.uint64)
+        points, root = _unary_counts(nodes), np.arange(len(nodes))
+        own, other, stop = _partner_ranges(*(side.value_lengths().to_numpy() for side in batch.columns))
+        while (remains := other < stop).any():
+            own, other, stop = own[remains], other[remains], stop[remains]
+            near = np.bitwise_count(points[own] ^ points[other]) <= max_distance
+            first, second = own[near], other[near]
+            is_new = (np.bitwise_count(nodes[first] ^ nodes[second]) <= max_distance) & (root[first] != root[second])
+            if is_new.any():
+                root = least_linked(len(nodes), root[first[is_new]], root[second[is_new]])[root]
+            other = other + 1
+        links = np.stack([nodes, nodes[root]]).view(np.int64)
+        yield pa.record_batch(list(links[:, links[0] != links[1]]), names=["node", "partner"])
+
+
+def _partner_ranges(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The place of each left node and the start and stop of its partners, given the sizes of each tile's blocks.
+
+    Places count all left blocks, then all right ones. Without a right block, a node meets those after it.
+    """
+    own, tile = np.arange(left.sum()), np.repeat(np.arange(len(left)), left)
+    stop = np.where(right > 0, left.sum() + np.cumsum(right), np.cumsum(left))[tile]
+    return own, np.where(right[tile] > 0, stop - right[tile], own + 1), stop

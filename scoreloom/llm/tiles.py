@@ -15,15 +15,14 @@ def with_tiles(members: DataFrame, tile_rows: int, scratch: Scratch, is_guest: C
     A cell is hashed into blocks of about `tile_rows` nodes, and a tile compares two blocks, or one
     with itself. So a cell of any size is spread over tasks of bounded size, and each pair of its
     nodes meets in exactly one tile. `is_second` marks the rows of the second of two different
-    blocks. Guests meet a cell's own nodes, but not each other. Cells of one node are left out.
+    blocks. Guests meet a cell's own nodes, but not each other.
     """
     is_guest = F.lit(False) if is_guest is None else is_guest
     sizes = members.groupBy("cell").agg(F.count_if(~is_guest).alias("own"), F.count_if(is_guest).alias("guests"))
-    blocks = sizes.where("own > 0 AND own + guests > 1").select(
-        "cell", *(F.ceil(F.col(name) / tile_rows).alias(f"{name}_blocks") for name in ("own", "guests"))
-    )
-    own, guests, draw = F.col("own_blocks"), F.col("guests_blocks"), F.xxhash64("node")
-    paired = members.join(broadcast_if_small(scratch.keep(blocks)), "cell").select(
+    divided = scratch.keep(sizes.where((F.col("own") > tile_rows) | (F.col("guests") > 0)))
+    own = F.greatest(F.ceil(F.col("own") / tile_rows), F.lit(1))
+    guests, draw = F.greatest(F.ceil(F.col("guests") / tile_rows), F.lit(0)), F.xxhash64("node")
+    paired = members.join(broadcast_if_small(divided), "cell", "left").select(
         *members.columns,
         F.when(is_guest, own + F.pmod(draw, guests)).otherwise(F.pmod(draw, own)).alias("block"),
         F.explode(F.sequence(F.lit(0), F.when(is_guest, own).otherwise(own + guests) - 1)).alias("partner"),
