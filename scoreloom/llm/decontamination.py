@@ -119,7 +119,7 @@ def find_leaks(
     `answer` names a column of the benchmark. Where there is none, an item's last quarter stands for
     its answer. Case and punctuation do not count. Null and empty texts hold nothing, null and
     very short items are in nothing, and repeated items count once. Every row of `docs` is kept,
-    repeated or not, with all its other columns. Texts are never shuffled.
+    repeated or not, with all its other columns, and an empty table stays empty. Texts are never shuffled.
     """
     found = docs.withColumn("leaks", F.array().cast(_LEAKS))
     for number, index in enumerate(_indexes(docs, benchmark, answer, settings, shard_bytes)):

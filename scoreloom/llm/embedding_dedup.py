@@ -48,7 +48,7 @@ def embedding_groups(
 
     A row links with nothing if `within` is null, or if its vector is null, empty, zero, or has a
     null or non-finite component. Vectors of different lengths are never linked. Repeated rows are
-    each reported and are linked to each other.
+    each reported and are linked to each other. An empty table gives no rows.
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("min_cosine must be from -1 to 1")

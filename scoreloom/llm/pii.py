@@ -66,7 +66,7 @@ class PiiModel:
 def train_pii(docs: DataFrame, text: str = "text", kinds: Sequence[Kind] = KINDS) -> PiiModel:
     """Learn from the votes on all candidates in all texts. Without any, every labeler keeps its presumed accuracy.
 
-    Only one row per pattern of kind, votes and traits is collected: a few thousand at the very most.
+    Only one row per pattern of kind, votes and traits is collected: under a thousand per kind.
     """
     spans = docs.select(F.inline_outer(candidates(text, kinds))).dropna()
     counted = spans.groupBy("kind", "certain", *LABELERS, *TRAITS).count()
@@ -88,7 +88,7 @@ def train_pii(docs: DataFrame, text: str = "text", kinds: Sequence[Kind] = KINDS
 def find_pii(docs: DataFrame, model: PiiModel, text: str = "text") -> DataFrame:
     """Add or replace the column `pii`: the model's spans in each whole text, none for a null or empty one.
 
-    Every row is kept, repeated or not, with all its other columns.
+    Every row is kept, repeated or not, with all its other columns, and an empty table stays empty.
     """
     return docs.withColumn("pii", model.spans(text))
 

@@ -40,7 +40,10 @@ class QualityModel:
     bias: np.ndarray
 
     def score(self, text: Column | str = "text") -> Column:
-        """The probability of label 1 for each whole text. Null and blank texts are the zero vector."""
+        """The probability of label 1 for each whole text. Null and blank texts are the zero vector.
+
+        A score depends on the text alone, so repeated rows score alike and other columns do not matter.
+        """
         # The mean and the layer are both linear, so tasks need just each bucket's log-odds.
         log_odds, bias = self.vectors @ (self.output[1] - self.output[0]), self.bias[1] - self.bias[0]
 
@@ -62,7 +65,7 @@ def train_quality(
     """Fit a model to `(doc_id, text)` and `(doc_id, <label>)` by stochastic gradient descent.
 
     It learns from a `training_sample` within `max_rows` and `max_bytes`, which is all that is
-    collected. Without any labels, every text scores a half.
+    collected. Without any documents or labels, every text scores a half.
     """
     with Scratch(docs.sparkSession) as scratch:
         sample = training_sample(docs, labels, label, max_rows, max_bytes, scratch)

@@ -52,7 +52,8 @@ class Secret(NamedTuple):
 def scan_secrets(docs: DataFrame, text: str = "text", max_expansion: int = MAX_EXPANSION) -> DataFrame:
     """Add or replace the column `secrets`: the spans that `find_secrets` gives for each row's whole text.
 
-    Null and empty texts have none. Every row is kept, repeated or not, with all its other columns.
+    Null and empty texts have none. Every row is kept, repeated or not, with all its other columns,
+    and an empty table stays empty.
     """
 
     def scan(data: bytes) -> list[Secret]:

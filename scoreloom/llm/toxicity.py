@@ -57,7 +57,10 @@ class ToxicityModel:
         return float(sigmoid(self.bias + self.weights[present].sum() + pairs))
 
     def score(self, text: Column | str = "text") -> Column:
-        """That probability for each whole text. Null and empty texts get that of a text of unknown terms."""
+        """That probability for each whole text. Null and empty texts get that of a text of unknown terms.
+
+        A score depends on the text alone, so repeated rows score alike and other columns do not matter.
+        """
         return per_text(self.probability, "double", text)
 
 
@@ -73,7 +76,7 @@ def train_toxicity(
 
     It learns from a `training_sample` within `max_rows` and `max_bytes`. Spark counts the sample's
     terms and keeps those that tell the labels apart, and the most frequent ones, which may matter
-    in pairs alone. Without any labels, every text gets a score below a half.
+    in pairs alone. Without any documents or labels, every text gets a score below a half.
     """
     with Scratch(docs.sparkSession) as scratch:
         sample = training_sample(docs, labels, label, max_rows, max_bytes, scratch)

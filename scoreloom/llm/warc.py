@@ -69,7 +69,8 @@ def write_archives(
     Of pages with equal payloads of `min_revisit_bytes` or more, that with the largest id is a
     response, and the others are revisits, which refer to it and leave the payload out. A null id
     counts as the smallest, and rows that repeat the largest id are each a response. Null html is an
-    empty payload, a null url is `about:blank`, and other columns are ignored.
+    empty payload, a null url is `about:blank`, and other columns are ignored. Payloads of any length
+    are written whole, and an empty table gives a folder without archives.
     """
     spark, date = pages.sparkSession, f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     rows = pages.select("page_id", "url", text_of("html").cast("binary").alias("payload"))

@@ -1,8 +1,12 @@
 """Made-up corpora for the tests."""
 
 import random
+from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 DOCUMENTS = "doc_id bigint, text string"
 
@@ -20,9 +24,15 @@ def prose(seed: int, count: int = 60) -> str:
     return " ".join(words(seed, count))
 
 
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """Rows as a table that Spark reads without calling Python."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))
+
+
 def documents(spark: SparkSession, texts: list[str | None]) -> DataFrame:
     """The texts, numbered from 0."""
-    return spark.createDataFrame(list(enumerate(texts)), DOCUMENTS)
+    return frame(spark, enumerate(texts), DOCUMENTS)
 
 
 def with_clashing(rows: DataFrame, names: str) -> DataFrame:

@@ -12,7 +12,7 @@ from scoreloom.llm.toxicity import ToxicityModel, drop_toxic, hashed_terms, trai
 from scoreloom.llm.words import plain_words
 from scoreloom.sources.scratch import Scratch
 from tests.compare import bag
-from tests.llm.samples import DOCUMENTS, documents, prose, with_clashing
+from tests.llm.samples import DOCUMENTS, documents, frame, prose, with_clashing
 
 LABELS = "doc_id bigint, label int"
 
@@ -21,7 +21,7 @@ INSULTS, GROUPS = ["grumpf", "snarkle", "wobbish"], ["blorfs", "quenths", "yarni
 
 
 def labelled(spark, examples):
-    labels = spark.createDataFrame([(doc_id, int(label)) for doc_id, (_, label) in enumerate(examples)], LABELS)
+    labels = frame(spark, [(doc_id, int(label)) for doc_id, (_, label) in enumerate(examples)], LABELS)
     return documents(spark, [text for text, _ in examples]), labels
 
 
@@ -79,7 +79,7 @@ def test_toxic_words_at_the_end_of_a_long_text_count_and_odd_rows_stay(spark):
     examples = [(f"{prose(seed)} {' '.join(INSULTS) if seed % 8 == 0 else ''}", seed % 8 == 0) for seed in range(800)]
     model, long = train_toxicity(*labelled(spark, examples), "label"), prose(9000, 200_000)
     rows = [(1, None), (None, ""), (2, prose(9001)), (2, prose(9001)), (3, long), (4, f"{long} GRUMPF, snarkle!")]
-    docs = with_clashing(spark.createDataFrame(rows, DOCUMENTS), "score label")
+    docs = with_clashing(frame(spark, rows, DOCUMENTS), "score label")
     assert bag(drop_toxic(docs, model)) == bag((*row, "mine", "mine") for row in rows[:-1])
 
 
@@ -90,7 +90,9 @@ def test_quality_generalises_to_unseen_words_and_reads_whole_texts(spark):
     examples = [(prose(seed), 1) for seed in range(200)] + [(shouted(prose(seed)), 0) for seed in range(200, 230)]
     examples += [(f"word{seed} " * 40, 0) for seed in range(30)]
     model = train_quality(*labelled(spark, examples), "label")
-    texts = [prose(900), shouted("never seen before at all"), "novel " * 50, prose(1, 2000) + shouted(prose(2, 200_000))]
+    texts = [
+        prose(900), shouted("never seen before at all"), "novel " * 50, prose(1, 2000) + shouted(prose(2, 200_000))
+    ]
     scores = documents(spark, texts).select(model.score().alias("score"))
     assert [row.score > 0.5 for row in scores.collect()] == [True, False, False, False]
 
@@ -106,8 +108,8 @@ def test_ngrams_are_of_characters_and_stay_within_words():
 @pytest.mark.parametrize("labels", [[], [(1, 1), (1, 0), (2, 1), (2, None), (None, 0), (3, 7), (99, 0)]], ids=len)
 def test_odd_rows_and_odd_or_no_labels_give_every_row_a_score(spark, train, labels):
     rows = [(1, None), (None, ""), (2, "x"), (2, "x"), (3, " 😀")]
-    docs = with_clashing(spark.createDataFrame(rows, DOCUMENTS), "label draw score")
-    model = train(docs, spark.createDataFrame(labels, LABELS), "label")
+    docs = with_clashing(frame(spark, rows, DOCUMENTS), "label draw score")
+    model = train(docs, frame(spark, labels, LABELS), "label")
     scores = [row[0] for row in docs.select(model.score()).collect()]
     assert all(0 <= score <= 1 for score in scores) and (scores[0], scores[2]) == (scores[1], scores[3])
     assert documents(spark, []).select(model.score()).collect() == []

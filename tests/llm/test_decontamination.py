@@ -11,7 +11,7 @@ from scoreloom.llm import queries
 from scoreloom.llm.decontamination import Settings, WordSequence, drop_contaminated, find_leaks
 from scoreloom.llm.latent import FIRST_TERM, TERM_TYPE, Passages, inverse_frequencies, latent_basis
 from tests.compare import bag
-from tests.llm.samples import DOCUMENTS, documents, prose, with_clashing, words
+from tests.llm.samples import DOCUMENTS, documents, frame, prose, with_clashing, words
 
 ITEMS = "item_id bigint, text string"
 
@@ -23,7 +23,9 @@ def leaks(docs, benchmark, **options):
 
 def reworded(item, share, seed):
     chance = random.Random(seed)
-    return " ".join(chance.choice(["other", "", f"quite {word}s"]) if chance.random() < share else word for word in item)
+    return " ".join(
+        chance.choice(["other", "", f"quite {word}s"]) if chance.random() < share else word for word in item
+    )
 
 
 def test_the_sample_leaks_are_the_documents_that_quote_an_item(spark, large_dir):
@@ -43,7 +45,7 @@ def test_the_sample_leaks_are_the_documents_that_quote_an_item(spark, large_dir)
 
 def test_retrieval_finds_nearly_all_that_checking_every_passage_finds(spark):
     items = [words(10**6 + number, 12 + number % 50) for number in range(150)]
-    benchmark = spark.createDataFrame([(number, " ".join(item)) for number, item in enumerate(items)], ITEMS)
+    benchmark = frame(spark, [(number, " ".join(item)) for number, item in enumerate(items)], ITEMS)
     texts = [f"{prose(n, n % 37)} {reworded(items[n], n % 4 / 10, n)} {prose(n + 500, 30)}" for n in range(120)]
     docs = documents(spark, texts + [prose(n + 1000, 100) for n in range(40)])
     found, everything = leaks(docs, benchmark), leaks(docs, benchmark, settings=Settings(min_cosine=-9))
@@ -56,7 +58,7 @@ def test_retrieval_finds_nearly_all_that_checking_every_passage_finds(spark):
 def test_a_paraphrase_leaks_only_with_its_answer(spark):
     question = "Which river of the made-up land of Zorblat flows north past three old mills before it reaches the sea?"
     asked = "Name the river of the invented land of Zorblat that flows north past three mills until it meets the sea."
-    benchmark = spark.createDataFrame([(7, question, "the Quenth")], f"{ITEMS}, answer string")
+    benchmark = frame(spark, [(7, question, "the Quenth")], f"{ITEMS}, answer string")
     docs = documents(spark, [question.upper(), f"{asked} It is the Quenth.", f"{asked} Nobody knows.", "the Quenth"])
     assert leaks(docs, benchmark, answer="answer") == {(0, 7): "copy", (1, 7): "paraphrase"}
 
@@ -65,13 +67,13 @@ def test_thirteen_words_in_a_row_from_a_long_item_are_an_excerpt(spark):
     item = words(1, 400)
     quotes = [f"{prose(2)} {' '.join(item[100 : 100 + length])} {prose(3)}" for length in (13, 12)]
     docs = documents(spark, [*quotes, prose(4, 600)])
-    assert leaks(docs, spark.createDataFrame([(1, " ".join(item))], ITEMS)) == {(0, 1): "excerpt"}
+    assert leaks(docs, frame(spark, [(1, " ".join(item))], ITEMS)) == {(0, 1): "excerpt"}
 
 
 def test_an_item_that_most_documents_quote_is_found_and_shards_change_nothing(spark):
     items = [(number, prose(10**6 + number, 20)) for number in range(6)]
     docs = documents(spark, [f"{prose(n, n % 40)} {items[min(n, 5)][1]} {prose(n + 500, 20)}" for n in range(300)])
-    found = leaks(docs, spark.createDataFrame(items, ITEMS), shard_bytes=500)
+    found = leaks(docs, frame(spark, items, ITEMS), shard_bytes=500)
     assert found == {(n, min(n, 5)): "copy" for n in range(300)}
 
 
@@ -79,16 +81,17 @@ def test_a_short_item_is_found_amid_one_repeated_word_and_however_often_it_is_qu
     items = [(number, prose(10**6 + number, 10 if number == 0 else 40)) for number in range(100)]
     around = [f"{words(n, 1)[0]} " * (16 + n % 16) if n % 2 else prose(n, 16 + n % 16) for n in range(1000)]
     docs = documents(spark, [f"{text} {items[0][1]} {text}" for text in around])
-    assert leaks(docs, spark.createDataFrame(items, ITEMS)) == {(n, 0): "copy" for n in range(1000)}
+    assert leaks(docs, frame(spark, items, ITEMS)) == {(n, 0): "copy" for n in range(1000)}
 
 
 def test_odd_rows_and_odd_items_have_defined_results(spark):
     item, long = prose(10**6, 20), prose(1, 200_000)
-    benchmark = spark.createDataFrame([(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "baba bade")], ITEMS)
+    benchmark = frame(spark, [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "baba bade")], ITEMS)
     rows = [(1, None), (None, ""), (2, "baba bade"), (2, "baba bade"), (3, long), (3, f"{long} {item}"), (None, item)]
-    docs = with_clashing(spark.createDataFrame(rows, DOCUMENTS), "leaks terms item_id")
+    docs = with_clashing(frame(spark, rows, DOCUMENTS), "leaks terms item_id")
     assert bag(drop_contaminated(docs, benchmark)) == bag((*row, "mine", "mine", "mine") for row in rows[:5])
-    assert [row[0] for row in find_leaks(docs, benchmark).select("leaks.item_id").collect()] == [[]] * 5 + [[1, None]] * 2
+    found = find_leaks(docs, benchmark).select("leaks.item_id")
+    assert [row.item_id for row in found.collect()] == [[]] * 5 + [[1, None]] * 2
     assert drop_contaminated(docs, benchmark.limit(0)).count() == len(rows)
     assert find_leaks(docs.limit(0), benchmark).collect() == []
 
@@ -96,7 +99,7 @@ def test_odd_rows_and_odd_items_have_defined_results(spark):
 def test_the_distributed_svd_agrees_with_that_of_the_whole_matrix(spark):
     chance, terms = np.random.default_rng(0), 60
     texts = [chance.integers(FIRST_TERM + n % 4 * 14, 14 + n % 4 * 14, 5 + n).astype(TERM_TYPE) for n in range(100)]
-    corpus = spark.createDataFrame([(text.tobytes(),) for text in texts], "terms binary")
+    corpus = frame(spark, [(text.tobytes(),) for text in texts], "terms binary")
     windows = [text[start : start + 32] for text in texts for start in range(0, max(len(text) - 16, 1), 16)]
     counts = np.array([np.bincount([*set(window[:16]), *set(window[16:])], minlength=terms) for window in windows])
 

@@ -9,7 +9,7 @@ from scoreloom.llm.embedding_dedup import cell_members, embedding_groups
 from scoreloom.llm.statements import EMBEDDING_DUPLICATES
 from scoreloom.sources.scratch import Scratch
 from tests.compare import bag
-from tests.llm.samples import with_clashing
+from tests.llm.samples import frame, with_clashing
 from tests.llm.tables import sql_rows
 
 VECTORS = "vec_id bigint, embedding array<float>, label int"
@@ -25,7 +25,7 @@ def clustered(count, dimensions, centres, spread):
 def test_small_cells_and_tiles_give_what_comparing_all_pairs_gives(spark, tmp_path, dimensions, centres, spread):
     vectors = clustered(500, dimensions, centres, spread).tolist()
     vectors += [vectors[0]] * 100 + vectors[:20]
-    rows = spark.createDataFrame([(n, vector, n % 2) for n, vector in enumerate(vectors)], VECTORS)
+    rows = frame(spark, [(n, vector, n % 2) for n, vector in enumerate(vectors)], VECTORS)
     rows.write.parquet(str(tmp_path / "embeddings.parquet"))
     expected = [row[:3] for row in sql_rows(EMBEDDING_DUPLICATES, tmp_path, "embeddings")]
     assert 20 < len({component for _, _, component in expected}) < 400
@@ -39,9 +39,11 @@ def test_the_sample_matches_its_statement(spark, sample_dir):
 
 def test_clustered_vectors_visit_few_other_cells(spark):
     vectors = [(n, vector, "a") for n, vector in enumerate(clustered(3000, 32, 20, 0.1).tolist())]
-    nodes = spark.createDataFrame(vectors, "node bigint, embedding array<float>, label string")
+    nodes = frame(spark, vectors, "node bigint, embedding array<float>, label string")
     members = cell_members(nodes, math.acos(0.93), 30, Scratch(spark))
-    cells, homes, guests = members.agg(F.count_distinct("cell"), F.count_if(~members.is_guest), F.count_if("is_guest")).first()
+    cells, homes, guests = members.agg(
+        F.count_distinct("cell"), F.count_if(~members.is_guest), F.count_if("is_guest")
+    ).first()
     assert (cells, homes) == (100, 3000)
     assert guests < 5 * homes
 
@@ -52,16 +54,18 @@ def test_odd_vectors_link_with_nothing_and_repeats_with_each_other(spark):
     rows = [(10 + n, vector, 1) for n, vector in enumerate(alone)]
     rows += [(30, [1.0, 0.0], None), (31, [1.0, 0.0], None), (32, [1.0, 0.0], 2), (33, [1.0, 0.0, 0.0], 1)]
     expected = [(vec_id, 0, vec_id) for vec_id, _, _ in rows]
-    rows += [(2, [1.0, 0.0], 1), (2, [1.0, -0.0], 1), (3, [1e300, 1e299], 1), (None, [1e-300, 0.0], 1), (None, [0.0, 1.0], 1)]
+    rows += [
+        (2, [1.0, 0.0], 1), (2, [1.0, -0.0], 1), (3, [1e300, 1e299], 1), (None, [1e-300, 0.0], 1), (None, [0.0, 1.0], 1)
+    ]
     expected += [(2, 3, 2), (2, 3, 2), (3, 3, 2), (None, 3, 2), (None, 0, None)]
-    vectors = spark.createDataFrame(rows, VECTORS.replace("float", "double"))
+    vectors = frame(spark, rows, VECTORS.replace("float", "double"))
     assert bag(embedding_groups(with_clashing(vectors, "node cell n_links component_id"))) == bag(expected)
 
 
 def test_a_cosine_at_the_threshold_links_and_labels_may_be_ignored(spark):
-    rows = spark.createDataFrame([(1, [1.0, 0.0, 0.0, 0.0], 1), (2, [1.0] * 4, 2), (3, [0.0, 0.0, 1.0, -0.01], 3)], VECTORS)
+    rows = frame(spark, [(1, [1.0, 0.0, 0.0, 0.0], 1), (2, [1.0] * 4, 2), (3, [0.0, 0.0, 1.0, -0.01], 3)], VECTORS)
     assert bag(embedding_groups(rows, 0.5, within=None)) == bag([(1, 1, 1), (2, 1, 1), (3, 0, 3)])
 
 
 def test_an_empty_table_has_no_groups(spark):
-    assert embedding_groups(spark.createDataFrame([], VECTORS)).isEmpty()
+    assert embedding_groups(frame(spark, [], VECTORS)).isEmpty()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from scoreloom.llm import queries
 from scoreloom.llm.mixing import cycling_weights, plan_mix
 from tests.compare import bag
-from tests.llm.samples import prose, with_clashing
+from tests.llm.samples import frame, prose, with_clashing
 
 SOURCED = "doc_id bigint, text string, source string"
 WEIGHTS = "source string, weight double"
@@ -16,7 +16,8 @@ WEIGHTS = "source string, weight double"
 def reshared(sizes, weights, cap=3):
     full = set()
     while True:
-        level = (sum(sizes.values()) - sum(cap * sizes[s] for s in full)) / sum(weights[s] for s in sizes if s not in full)
+        left = sum(sizes.values()) - sum(cap * sizes[s] for s in full)
+        level = left / sum(weights[s] for s in sizes if s not in full)
         if not (over := {s for s in sizes if s not in full and level * weights[s] > cap * sizes[s]}):
             return {s: cap * sizes[s] if s in full else level * weights[s] for s in sizes}
         full |= over
@@ -46,7 +47,7 @@ def test_the_sample_mix_meets_its_targets_natively(spark, sample_dir):
 
 def test_bands_select_what_sorting_each_source_whole_would(spark):
     rows = [(n, prose(n, 1 + n % 17), "hot" if n % 3 else f"s{n % 4}") for n in range(2000)]
-    docs = spark.createDataFrame(rows, SOURCED)
+    docs = frame(spark, rows, SOURCED)
     mix = plan_mix(docs, cycling_weights(docs, [1, 2, 3]))
     keys = {row.doc_id: row.key for row in mix.measured.collect()}
     for rows in by_source(mix.report()).values():
@@ -61,8 +62,8 @@ def test_bands_select_what_sorting_each_source_whole_would(spark):
 
 def test_excess_is_reshared_until_no_source_is_above_its_cap(spark):
     sizes = {"a": 2, "b": 10, "c": 88, "unweighted": 20}
-    docs = spark.createDataFrame([(n, "word", source) for source, size in sizes.items() for n in range(size)], SOURCED)
-    weights = spark.createDataFrame([("a", 3.0), ("b", 1.0), ("c", 2.0), ("absent", 9.0)], WEIGHTS)
+    docs = frame(spark, [(n, "word", source) for source, size in sizes.items() for n in range(size)], SOURCED)
+    weights = frame(spark, [("a", 3.0), ("b", 1.0), ("c", 2.0), ("absent", 9.0)], WEIGHTS)
     totals = plan_mix(docs, weights).report().groupBy("source", "target").sum("taken")
     assert bag(totals) == bag([("a", 6.0, 6), ("b", 30.0, 30), ("c", 84.0, 84), ("unweighted", 0.0, 0)])
 
@@ -77,8 +78,10 @@ def test_documents_are_drawn_in_proportion_to_their_quality(spark):
 
 
 def test_odd_rows_have_defined_places_in_the_mix(spark):
-    rows = [(1, None, "É"), (2, " ", "É"), (3, "a b", None), (3, "a b", None), (None, "a b", "Z"), (4, "x " * 100_000, "a")]
-    docs = with_clashing(spark.createDataFrame(rows, SOURCED), "size key own plan epochs epoch target weight")
+    rows = [
+        (1, None, "É"), (2, " ", "É"), (3, "a b", None), (3, "a b", None), (None, "a b", "Z"), (4, "x " * 100_000, "a")
+    ]
+    docs = with_clashing(frame(spark, rows, SOURCED), "size key own plan epochs epoch target weight")
     mix = queries.standard_mix(docs)
     assert bag(mix.report().drop("source", "copies")) == bag(
         [(1, 0, 0, 0.0, 0), (2, 0, 0, 0.0, 0), (None, 1, 1, 3.0, 3), (4, 100_000, 100_000, 99_990.0, 100_000)]
@@ -91,5 +94,5 @@ def test_odd_rows_have_defined_places_in_the_mix(spark):
 
 
 def test_an_empty_table_gives_an_empty_mix(spark):
-    mix = queries.standard_mix(spark.createDataFrame([], SOURCED))
+    mix = queries.standard_mix(frame(spark, [], SOURCED))
     assert mix.report().isEmpty() and mix.documents().isEmpty()

@@ -1,8 +1,10 @@
+from itertools import cycle
+
 import corpus_pipeline
 from scoreloom.llm.queries import read_table
 from scoreloom.sources.scratch import materialize
 from tests.compare import bag
-from tests.llm.samples import prose, with_clashing
+from tests.llm.samples import frame, prose, with_clashing
 
 CORPUS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -12,12 +14,13 @@ ITEM = prose(10**6, 30)
 
 
 def write_corpus(spark, folder, texts):
-    rows = [(doc_id, text, None, [None, "a", "b"][n % 3], len(text) if text else None) for n, (doc_id, text) in enumerate(texts)]
-    docs = with_clashing(spark.createDataFrame(rows, CORPUS), "score row_key leaks pii original plan size")
+    sources = cycle([None, "a", "b"])
+    rows = [(doc_id, text, None, next(sources), len(text) if text else None) for doc_id, text in texts]
+    docs = with_clashing(frame(spark, rows, CORPUS), "score row_key leaks pii original plan size")
     labels = [(doc_id, int(INSULTS in text)) for doc_id, text in texts if doc_id is not None and doc_id < 300]
     docs.write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id bigint, toxic int").write.parquet(f"{folder}/labels.parquet")
-    spark.createDataFrame([(1, ITEM)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
+    frame(spark, labels, "doc_id bigint, toxic int").write.parquet(f"{folder}/labels.parquet")
+    frame(spark, [(1, ITEM)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 

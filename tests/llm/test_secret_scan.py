@@ -18,7 +18,7 @@ from scoreloom.llm.decoding import Decoded
 from scoreloom.llm.secret_scan import PLAIN_KINDS, find_secrets, scan_secrets
 from scoreloom.llm.spans import redact
 from tests.compare import bag
-from tests.llm.samples import DOCUMENTS, documents, prose, with_clashing
+from tests.llm.samples import DOCUMENTS, documents, frame, prose, with_clashing
 
 # Every credential in this file is made up for the test.
 ASSIGNMENT = "password=made.up.1"
@@ -63,7 +63,9 @@ def test_the_sample_has_the_spans_that_the_patterns_define(spark, sample_dir):
     assert bag(queries.secret_spans(spark, sample_dir)) == bag(expected)
 
 
-PIECES = ["token", "ToKen", "toKen", "api_key", "=", ":", " ", "'", "abcdef", "0123456789ab", "AKIA", "ABCDEFGH", "😀", "%41"]
+PIECES = [
+    "token", "ToKen", "toKen", "api_key", "=", ":", " ", "'", "abcdef", "0123456789ab", "AKIA", "ABCDEFGH", "😀", "%41"
+]
 
 
 @given(st.lists(st.sampled_from(PIECES), max_size=30).map("".join))
@@ -126,13 +128,15 @@ def test_a_large_binary_blob_gives_only_the_secret_in_it():
 def test_harmless_and_damaged_encodings_give_nothing():
     # The gzip stream is deliberately corrupted.
     damaged = base64.b64encode(b"\x1f\x8b\x08" + bytes(range(200, 256))).decode()
-    assert find_secrets(f"100% sure \\ud800 &#9999999; internationalisation {ENCODERS['gzip'](prose(2))} {damaged}") == []
+    assert find_secrets(
+        f"100% sure \\ud800 &#9999999; internationalisation {ENCODERS['gzip'](prose(2))} {damaged}"
+    ) == []
 
 
 def test_odd_rows_keep_their_columns_and_can_be_redacted(spark):
     long = prose(3, 200_000)
     rows = [(1, None), (None, ""), (2, f"😀 {ASSIGNMENT}"), (2, f"😀 {ASSIGNMENT}"), (3, f"{long} token={'ab' * 12} end")]
-    scanned = scan_secrets(with_clashing(spark.createDataFrame(rows, DOCUMENTS), "secrets spans"))
+    scanned = scan_secrets(with_clashing(frame(spark, rows, DOCUMENTS), "secrets spans"))
     redacted = scanned.select("doc_id", redact(F.col("text"), F.col("secrets")), F.size("secrets"), "spans")
     expected = [(1, None, 0), (None, "", 0), (2, "😀 <ASSIGN>", 1), (2, "😀 <ASSIGN>", 1), (3, f"{long} <ASSIGN> end", 2)]
     assert bag(redacted) == bag((*row, "mine") for row in expected)

@@ -12,7 +12,7 @@ from scoreloom.llm.simhash import drop_near_duplicates, fingerprint, grid_masks,
 from scoreloom.llm.tiles import least_linked, with_tiles
 from scoreloom.sources.scratch import Scratch
 from tests.compare import bag
-from tests.llm.samples import DOCUMENTS, documents, prose, with_clashing
+from tests.llm.samples import DOCUMENTS, documents, frame, prose, with_clashing
 
 
 def plain_fingerprint(text):
@@ -34,7 +34,9 @@ def signed(bits):
     return int.from_bytes(bits.to_bytes(8), signed=True)
 
 
-@pytest.mark.parametrize("text", ["", " \t\n", "One", "a B", "a b c d", "É é x\x1cy z\x0bw", "x " * 70_000 + "y z"], ids=len)
+@pytest.mark.parametrize(
+    "text", ["", " \t\n", "One", "a B", "a b c d", "É é x\x1cy z\x0bw", "x " * 70_000 + "y z"], ids=len
+)
 def test_fingerprints_follow_their_definition(text):
     assert fingerprint(text.encode()) == signed(plain_fingerprint(text))
 
@@ -44,9 +46,13 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, sample_dir, tmp_path):
     texts += [f"{texts[n % 5]} {prose(n, 1 + n % 9)}" for n in range(200)]
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     prints = dict(enumerate(map(plain_fingerprint, texts)))
-    least = least_reachable(prints, [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 3])
+    least = least_reachable(
+        prints, [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 3]
+    )
     assert len(set(least.values())) < len(set(prints.values()))
-    assert bag(queries.simhash_duplicates(spark, str(tmp_path))) == bag((n, f"{prints[n]:016x}", least[n]) for n in prints)
+    assert bag(queries.simhash_duplicates(spark, str(tmp_path))) == bag(
+        (n, f"{prints[n]:016x}", least[n]) for n in prints
+    )
 
 
 @pytest.mark.parametrize("points", [1, 10**4, 10**7, 10**11])
@@ -65,7 +71,7 @@ def test_crowded_cells_are_tiled_without_losing_a_link(spark, distance):
     nodes = {centre ^ sum(1 << bit for bit in chance.sample(range(64), chance.randrange(6))) for centre in centres * 50}
     close = [(signed(a), signed(b)) for a, b in combinations(nodes, 2) if (a ^ b).bit_count() <= distance]
     nodes = [signed(node) for node in nodes]
-    links = link_fingerprints(spark.createDataFrame(zip(nodes), "node bigint"), distance, 8, Scratch(spark)).collect()
+    links = link_fingerprints(frame(spark, zip(nodes), "node bigint"), distance, 8, Scratch(spark)).collect()
     assert least_reachable(nodes, links) == least_reachable(nodes, close)
 
 
@@ -86,13 +92,15 @@ ODD_ROWS += [(None, prose(2)), (None, prose(2)), (3, prose(3)), (9, prose(4, 200
 
 
 def test_odd_rows_are_each_reported(spark):
-    docs = with_clashing(spark.createDataFrame(ODD_ROWS, DOCUMENTS), "fingerprint component_id node root")
-    expected = [(5, 5), (6, 5), (7, 5), (3, 3), (3, 3), (4, 3), (None, 3), (None, None), (None, None), (3, 3), (9, 8), (8, 8)]
+    docs = with_clashing(frame(spark, ODD_ROWS, DOCUMENTS), "fingerprint component_id node root")
+    expected = [
+        (5, 5), (6, 5), (7, 5), (3, 3), (3, 3), (4, 3), (None, 3), (None, None), (None, None), (3, 3), (9, 8), (8, 8)
+    ]
     assert bag(simhash_groups(docs).drop("fingerprint")) == bag(expected)
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
-    docs = with_clashing(spark.createDataFrame(ODD_ROWS, DOCUMENTS), "row_key text_hash root")
+    docs = with_clashing(frame(spark, ODD_ROWS, DOCUMENTS), "row_key text_hash root")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert bag(kept) == bag((*ODD_ROWS[row], "mine", "mine", "mine") for row in (0, 3, 7, 9, 11))

@@ -9,7 +9,7 @@ from scoreloom.llm import queries, warc
 from scoreloom.llm.statements import ARCHIVED_PAGES
 from scoreloom.llm.warc_records import create_file, record_bytes, sha1_base32
 from tests.compare import bag
-from tests.llm.samples import with_clashing
+from tests.llm.samples import frame, with_clashing
 from tests.llm.tables import sql_rows
 
 PAGES = "page_id bigint, url string, html string"
@@ -17,7 +17,8 @@ PAGES = "page_id bigint, url string, html string"
 # Made-up records as another tool might write them.
 RECORDS = [
     record_bytes({"WARC-Type": "warcinfo", "WARC-Record-ID": "<urn:x:0>"}, b""),
-    b'WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI:\r\n http://a.example/"x",y\r\ncontent-length: 2\r\n\r\nhi\r\n\r\n',
+    b'WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI:\r\n http://a.example/"x",y\r\n'
+    b"content-length: 2\r\n\r\nhi\r\n\r\n",
     record_bytes({"WARC-Type": "resource"}, b"\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n\x1f\x8b\x08"),
     record_bytes({"WARC-Type": "resource"}, random.Random(1).randbytes(3 << 20)),
 ]
@@ -55,7 +56,9 @@ def test_single_records_are_read_through_the_index(spark, tmp_path):
 
 
 # These archives are deliberately corrupted.
-@pytest.mark.parametrize("content", [gzip.compress(RECORDS[1])[:-12], gzip.compress(RECORDS[2][:-9]), gzip.compress(b"<html>")])
+@pytest.mark.parametrize(
+    "content", [gzip.compress(RECORDS[1])[:-12], gzip.compress(RECORDS[2][:-9]), gzip.compress(b"<html>")]
+)
 def test_a_damaged_archive_publishes_nothing(spark, tmp_path, content):
     with pytest.raises(PythonException, match="bad.warc.gz"):
         normalised(spark, tmp_path, {"bad.warc.gz": content})
@@ -77,7 +80,8 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path):
     long, tricky = "é" * 2_000_000, "\r\n\r\nWARC/1.1\r\n\x00😀"
     rows = [(1, None, None), (2, "", ""), (3, "http://a.example/ü\r\nWARC-Type: x", tricky), (-4, "u", tricky)]
     rows += [(None, "u", tricky), (5, "u", long), (5, "u", long), (4, "u", long), (None, "u", "alone")]
-    with_clashing(spark.createDataFrame(rows, PAGES), "payload content response_id").write.parquet(f"{tmp_path}/pages.parquet")
+    pages = with_clashing(frame(spark, rows, PAGES), "payload content response_id")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
     refers_to = [2, None, None, 3, 3, None, None, 5, None]
     expected = [
         (page_id, len(payload := (html or "").encode()), sha1_base32(payload), "revisit" if to else "response", to)
@@ -88,15 +92,17 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path):
 
 
 def test_small_payloads_are_stored_each_time_and_revisits_hold_none(spark, tmp_path):
-    pages = spark.createDataFrame([(1, "u", "abc"), (2, "u", "abc"), (3, "u", "abcd"), (4, "u", "abcd")], PAGES)
+    pages = frame(spark, [(1, "u", "abc"), (2, "u", "abc"), (3, "u", "abcd"), (4, "u", "abcd")], PAGES)
     warc.write_archives(pages, str(tmp_path / "in"), min_revisit_bytes=4)
     normalised(spark, tmp_path, {})
-    records = warc.read_records(warc.read_index(spark, str(tmp_path / "out"))).select("page_id", "record_type", "payload")
-    assert bag(records) == bag([(1, "response", b"abc"), (2, "response", b"abc"), (3, "revisit", b""), (4, "response", b"abcd")])
+    records = warc.read_records(warc.read_index(spark, str(tmp_path / "out")))
+    assert bag(records.select("page_id", "record_type", "payload")) == bag(
+        [(1, "response", b"abc"), (2, "response", b"abc"), (3, "revisit", b""), (4, "response", b"abcd")]
+    )
     with pytest.raises(FileExistsError):
         warc.write_archives(pages, str(tmp_path / "in"))
 
 
 def test_no_pages_give_no_records(spark, tmp_path):
-    spark.createDataFrame([], PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    frame(spark, [], PAGES).write.parquet(f"{tmp_path}/pages.parquet")
     assert queries.archived_pages(spark, str(tmp_path)).isEmpty()
