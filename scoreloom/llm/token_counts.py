@@ -10,48 +10,57 @@ single-precision sums are exact:
 - Of paths with equal scores, that with the longest last piece wins, at every position.
 - A character that is no piece is unknown, and scores 10 below the lowest piece.
 - With byte fallback it counts one token per UTF-8 byte. Without, a run of unknowns is one token.
+
+A vocabulary that was trained for BPE can be segmented this way too, but its own tokenizer counts
+differently. `EncoderCounts` shows by how much.
 """
 
+import heapq
+import math
 import os
 import re
-from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from operator import itemgetter
 from pathlib import Path
 from typing import Self
 
 import ahocorasick
 import sentencepiece
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from scoreloom.llm.columns import per_batch
+from scoreloom.llm.columns import per_text, spare_name
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-_SPACE = "\u2581"
-_WORD = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
+_SPACE = "▁"
 _UNKNOWN_PENALTY = 10.0
-_NO_MATCH = (-1, (0, 0.0))
-_REMEMBERED_WORDS = 1 << 19
+# Appended to a model file, these bytes switch off `add_dummy_prefix` and `remove_extra_whitespaces`.
+_KEEP_SPACES = b"\x1a\x04\x18\x00\x20\x00"
+_REMEMBERED_WORDS = 600_000
 _MAX_REMEMBERED_LENGTH = 40
 
+# Where a piece's last character is, with its length, its score and whether it is an unknown character.
+Match = tuple[int, tuple[int, float, bool]]
+
 
 @dataclass(frozen=True)
-class UnigramVocabulary:
+class Vocabulary:
     """Pieces with their scores, and the SentencePiece model, if any, whose normaliser prepares a text."""
 
     scores: dict[str, float]
     byte_fallback: bool = False
-    normaliser: bytes | None = None
+    model: bytes | None = None
+
+    def __post_init__(self):
+        if not any(self.scores):
+            raise ValueError("the vocabulary has no pieces")
 
     @classmethod
     def from_sentencepiece(cls, path: str | None = None) -> Self:
-        """The pieces and scores of a model file, by default `DEFAULT_MODEL` in the folder `TOKENIZER_DIR`.
-
-        They are read as a unigram model whatever the file's own type. For a BPE file the counts are
-        therefore those of unigram segmentation with its vocabulary, not those of its merges.
-        """
+        """The pieces and scores of a model file, by default `DEFAULT_MODEL` in the folder `TOKENIZER_DIR`."""
         proto = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
         model = sentencepiece.SentencePieceProcessor(model_proto=proto)
         numbers = range(model.get_piece_size())
@@ -60,78 +69,111 @@ class UnigramVocabulary:
         scores = {model.id_to_piece(number): model.get_score(number) for number in ordinary}
         return cls(scores, any(map(model.is_byte, numbers)), proto)
 
+    def words(self, text: str) -> list[str]:
+        """The normalised text, cut at word starts and line ends as far as no token can span those."""
+        return self._word.findall(self._normaliser.normalize(text) if self.model else text)
 
-class TokenCounter(dict):
-    """Counts the tokens of texts. As a mapping, it gives and remembers the counts of normalised words."""
+    def matches(self, word: str) -> Iterator[Match]:
+        """All pieces and unknown characters in a word, in order of their last character and the longest first."""
+        pieces = self._automaton.iter(word)
+        if self._characters.issuperset(word):
+            return pieces
+        unknowns = ((last, self._unknown) for last, character in enumerate(word) if character not in self._characters)
+        return heapq.merge(pieces, unknowns, key=itemgetter(0))
 
-    def __init__(self, vocabulary: UnigramVocabulary):
-        if not any(vocabulary.scores):
-            raise ValueError("the vocabulary has no pieces")
+    def unknown_tokens(self, character: str, after_unknown: bool) -> int:
+        """How many tokens an unknown character adds."""
+        return len(character.encode()) if self.byte_fallback else int(not after_unknown)
+
+    @cached_property
+    def _word(self) -> re.Pattern:
+        spans_words = any(_SPACE in piece.lstrip(_SPACE) for piece in self.scores)
+        if spans_words or not (self.byte_fallback or _SPACE in self.scores):
+            return re.compile("(?s).+")
+        cuts = _SPACE + ("\n" if self.byte_fallback and not any("\n" in piece for piece in self.scores) else "")
+        return re.compile(f"{_SPACE}*[^{cuts}]+|{_SPACE}+|\n")
+
+    @cached_property
+    def _normaliser(self) -> sentencepiece.SentencePieceProcessor:
+        return sentencepiece.SentencePieceProcessor(model_proto=self.model)
+
+    @cached_property
+    def _characters(self) -> frozenset[str]:
+        return frozenset(piece for piece in self.scores if len(piece) == 1)
+
+    @cached_property
+    def _unknown(self) -> tuple[int, float, bool]:
+        return 1, min(self.scores.values()) - _UNKNOWN_PENALTY, True
+
+    @cached_property
+    def _automaton(self) -> ahocorasick.Automaton:
+        automaton = ahocorasick.Automaton()
+        for piece, score in self.scores.items():
+            automaton.add_word(piece, (len(piece), score, False))
+        automaton.make_automaton()
+        return automaton
+
+
+class WordCounts(dict):
+    """The number of tokens of each normalised word under some rule. Short words are remembered."""
+
+    def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-        self._unknown_score = min(vocabulary.scores.values()) - _UNKNOWN_PENALTY
-        self._reach = max(map(len, vocabulary.scores)) + 1
-        # If no piece spans the start of a word, every path passes through it and words can be counted apart.
-        self._by_word = all(_SPACE not in piece.lstrip(_SPACE) for piece in vocabulary.scores) and (
-            vocabulary.byte_fallback or _SPACE in vocabulary.scores
-        )
-
-    def count(self, text: str) -> int:
-        """The number of tokens of a whole text, without start and end marks."""
-        if self._vocabulary.normaliser:
-            text = self._normaliser.normalize(text)
-        return sum(map(self.__getitem__, _WORD.findall(text))) if self._by_word else self._viterbi(text)
+
+    def total(self, words: list[str]) -> int:
+        return sum(map(self.__getitem__, words))
 
     def __missing__(self, word: str) -> int:
-        count = self._viterbi(word)
+        count = self._count(word)
         if len(word) <= _MAX_REMEMBERED_LENGTH:
             if len(self) >= _REMEMBERED_WORDS:
                 self.clear()
             self[word] = count
         return count
 
-    @cached_property
-    def _normaliser(self) -> sentencepiece.SentencePieceProcessor:
-        return sentencepiece.SentencePieceProcessor(model_proto=self._vocabulary.normaliser)
+    def _count(self, word: str) -> int:
+        raise NotImplementedError
+
+
+class UnigramCounts(WordCounts):
+    """Counts the pieces of the segmentation with the highest score."""
+
+    def _count(self, word: str) -> int:
+        # The best path up to each character. The extra entry, at -1, is the empty path.
+        scores, counts, ends_unknown = [-math.inf] * len(word) + [0.0], [0] * (len(word) + 1), set()
+        for last, (length, gain, is_unknown) in self._vocabulary.matches(word):
+            if (score := scores[last - length] + gain) > scores[last]:
+                scores[last], added = score, 1
+                if is_unknown:
+                    added = self._vocabulary.unknown_tokens(word[last], last - 1 in ends_unknown)
+                    ends_unknown.add(last)
+                counts[last] = counts[last - length] + added
+        return counts[-2]
+
+
+class EncoderCounts(WordCounts):
+    """Counts with the SentencePiece model's own encoder, whatever its type, as a check beside the unigram count."""
 
     @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
-        automaton = ahocorasick.Automaton()
-        for piece, score in self._vocabulary.scores.items():
-            automaton.add_word(piece, (len(piece), score))
-        automaton.make_automaton()
-        return automaton
+    def _encoder(self) -> sentencepiece.SentencePieceProcessor:
+        return sentencepiece.SentencePieceProcessor(model_proto=self._vocabulary.model + _KEEP_SPACES)
+
+    def _count(self, word: str) -> int:
+        return len(self._encoder.encode(word))
+
+
+def count_tokens(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", **rules: type[WordCounts]) -> DataFrame:
+    """Add or replace `n_tokens`, the unigram tokens of each row's whole text, and a column for each further rule.
 
-    def _viterbi(self, text: str) -> int:
-        # The best paths to the latest positions: their score, their count, and whether they end unknown.
-        paths = deque([(0.0, 0, False)], self._reach)
-        # Matches come in order of their last character, and the longest first.
-        matches = self._automaton.iter(text)
-        last, (length, gain) = next(matches, _NO_MATCH)
-        for position, character in enumerate(text):
-            best, is_piece = None, False
-            while last == position:
-                score, count, _ = paths[-length]
-                if best is None or score + gain > best[0]:
-                    best = score + gain, count + 1, False
-                is_piece = length == 1
-                last, (length, gain) = next(matches, _NO_MATCH)
-            if not is_piece:
-                score, count, after_unknown = paths[-1]
-                if best is None or score + self._unknown_score > best[0]:
-                    added = len(character.encode()) if self._vocabulary.byte_fallback else not after_unknown
-                    best = score + self._unknown_score, count + added, True
-            paths.append(best)
-        return paths[-1][1]
-
-
-def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary, text: str = "text") -> DataFrame:
-    """Add or replace the column `n_tokens`: the tokens of each row's whole text, 0 for a null or empty one.
-
-    Every row is kept, repeated or not, with all its other columns. Nothing is shuffled.
+    Start and end marks are not counted, and null and empty texts have no tokens. Every row is kept,
+    repeated or not, with all its other columns, and an empty table stays empty. Nothing is shuffled.
     """
-    counter = TokenCounter(vocabulary)
+    counters = {name: rule(vocabulary) for name, rule in ({"n_tokens": UnigramCounts} | rules).items()}
 
-    def counts(texts: Iterator[bytes]) -> Iterator[int]:
-        return (counter.count(data.decode(errors="replace")) for data in texts)
+    def count(data: bytes) -> list[int]:
+        words = vocabulary.words(data.decode(errors="replace"))
+        return [counter.total(words) for counter in counters.values()]
 
-    return docs.withColumn("n_tokens", per_batch(counts, "bigint", text))
+    counts = spare_name(docs, "counts")
+    counted = docs.withColumn(counts, per_text(count, "array<bigint>", text))
+    return counted.withColumns({name: F.col(counts)[place] for place, name in enumerate(counters)}).drop(counts)

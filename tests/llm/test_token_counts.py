@@ -2,63 +2,66 @@ import os
 from pathlib import Path
 
 import pytest
-import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers.models import Unigram
 
 from scoreloom.llm import queries
-from scoreloom.llm.token_counts import DEFAULT_MODEL, TokenCounter, UnigramVocabulary, count_tokens
+from scoreloom.llm.token_counts import DEFAULT_MODEL, EncoderCounts, UnigramCounts, Vocabulary, count_tokens
 from tests.compare import bag
-from tests.llm.samples import DOCUMENTS, documents, prose, with_clashing
+from tests.llm.samples import DOCUMENTS, documents, frame, prose, with_clashing
 
 # Appended to a model file, these bytes set its `trainer_spec.model_type` to unigram.
 AS_UNIGRAM = b"\x12\x02\x18\x01"
 
+TIED_SCORES = st.dictionaries(st.text("ab▁é", min_size=1, max_size=3), st.integers(-3, -1).map(float), min_size=1)
+TEXTS = st.text("ab▁é😀\n", max_size=25)
+
+
+def count(vocabulary, text):
+    return UnigramCounts(vocabulary).total(vocabulary.words(text))
+
 
 @pytest.fixture(scope="module")
-def pieces():
-    proto = Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL).read_bytes()
-    return sentencepiece.SentencePieceProcessor(model_proto=proto + AS_UNIGRAM)
+def proto():
+    return Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL).read_bytes()
 
 
 @pytest.fixture(scope="module")
-def library_count(pieces):
-    model = Unigram([(pieces.id_to_piece(n), pieces.get_score(n)) for n in range(len(pieces))], pieces.unk_id(), True)
-    return lambda text: len(model.tokenize(pieces.normalize(text or "")))
+def library_counts(proto):
+    """The counts of a real unigram tokenizer with the file's vocabulary, and of the file's own tokenizer."""
+    own = SentencePieceProcessor(model_proto=proto)
+    unigram = Unigram([(own.id_to_piece(n), own.get_score(n)) for n in range(len(own))], own.unk_id(), True)
+    return lambda text: (len(unigram.tokenize(own.normalize(text or ""))), len(own.encode(text or "")))
 
 
-def test_the_sample_has_the_counts_of_a_real_unigram_tokenizer(spark, sample_dir, library_count):
+def test_the_sample_has_the_counts_of_real_tokenizers(spark, sample_dir, library_counts):
     docs = queries.read_table(spark, sample_dir, "documents").collect()
-    assert bag(queries.unigram_token_counts(spark, sample_dir)) == bag((row.doc_id, library_count(row.text)) for row in docs)
+    assert bag(queries.token_counts(spark, sample_dir)) == bag((row.doc_id, *library_counts(row.text)) for row in docs)
 
 
-def test_sentencepiece_agrees_where_its_sums_are_exact(pieces):
-    counter = TokenCounter(UnigramVocabulary.from_sentencepiece())
+def test_sentencepiece_agrees_on_unigram_counts_where_its_sums_are_exact(proto):
+    vocabulary, pieces = Vocabulary.from_sentencepiece(), SentencePieceProcessor(model_proto=proto + AS_UNIGRAM)
     for text in ["Hello world, the tokenizer counts <s> and <0x41>.", "naïve café\nline", *map(prose, range(50))]:
-        assert counter.count(text) == len(pieces.encode(text))
+        assert count(vocabulary, text) == len(pieces.encode(text))
 
 
 @settings(max_examples=500, deadline=None)
-@given(
-    st.dictionaries(st.text("ab▁é", min_size=1, max_size=3), st.integers(-3, -1).map(float), min_size=1),
-    st.text("ab▁é😀", max_size=25),
-    st.booleans(),
-)
+@given(TIED_SCORES, TEXTS, st.booleans())
 def test_ties_and_unknown_characters_follow_the_library(scores, text, byte_fallback):
-    lowest = min(scores.values())
-    model = Unigram([("<unk>", lowest), *((f"<0x{n:02X}>", lowest) for n in range(256)), *scores.items()], 0, byte_fallback)
-    assert TokenCounter(UnigramVocabulary(scores, byte_fallback)).count(text) == len(model.tokenize(text))
+    special = [(piece, min(scores.values())) for piece in ("<unk>", *(f"<0x{n:02X}>" for n in range(256)))]
+    model = Unigram([*special, *scores.items()], 0, byte_fallback)
+    assert count(Vocabulary(scores, byte_fallback), text) == len(model.tokenize(text))
 
 
 def test_a_tie_goes_to_the_longest_last_piece_not_to_the_fewest_pieces():
-    scores = {"a": -1.0, "b": -1.0, "cd": -2.0, "abc": -3.0, "d": -1.0}
-    assert TokenCounter(UnigramVocabulary(scores)).count("abcd") == 3
+    assert count(Vocabulary({"a": -1.0, "b": -1.0, "cd": -2.0, "abc": -3.0, "d": -1.0}), "abcd") == 3
 
 
-def test_odd_rows_are_counted_whole(spark, library_count):
+def test_odd_rows_are_counted_whole(spark, library_counts):
     rows = [(1, None), (None, ""), (2, "  a  \t🦜 "), (2, "  a  \t🦜 "), (3, prose(1, 100_000)), (4, "ab" * 100_000)]
-    vocabulary = UnigramVocabulary.from_sentencepiece()
-    counted = count_tokens(with_clashing(spark.createDataFrame(rows, DOCUMENTS), "n_tokens count"), vocabulary)
-    assert bag(counted.drop("text")) == bag((doc_id, library_count(text), "mine") for doc_id, text in rows)
-    assert count_tokens(documents(spark, []), vocabulary).isEmpty()
+    docs = with_clashing(frame(spark, rows, DOCUMENTS), "counts n_tokens")
+    counted = count_tokens(docs, Vocabulary.from_sentencepiece(), encoded=EncoderCounts)
+    assert bag(counted.drop("text")) == bag((doc_id, "mine", *library_counts(text)) for doc_id, text in rows)
+    assert count_tokens(documents(spark, []), Vocabulary({"a": 0.0})).collect() == []
