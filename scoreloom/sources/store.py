@@ -28,7 +28,7 @@ from scoreloom.sources.publish import checked_output
 
 # A partition is compacted when it has more layers than this.
 MAX_LAYERS = 12
-# A lookup names up to this many values to the Parquet reader, and beyond that their range.
+# A lookup names up to this many values to the Parquet reader.
 MAX_SOUGHT_VALUES = 256
 # The rows in a Parquet page of an ordered table, which is the least that a lookup reads of a file.
 PAGE_ROWS = 512
@@ -152,6 +152,9 @@ class Snapshot:
         found = places.distinct().limit(MAX_SOUGHT_VALUES + 1).collect()
         are_all = len(found) <= MAX_SOUGHT_VALUES
         if not are_all:
+            # The partitions of a large lookup are worth another pass; the range of its values alone is not.
+            if not partition:
+                return layers, anywhere
             found = places.groupBy("part").agg(F.explode(F.array(F.min("value"), F.max("value")))).collect()
         if partition:
             layers = self._layers(table, {part for part, _ in found})
