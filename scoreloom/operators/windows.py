@@ -17,6 +17,7 @@ from scoreloom.functions.sketches import in_bundles, merged_quantiles, quantile_
 # How many neighbouring score values are ranked in one chunk.
 RANK_SPAN = 1 << 16
 
+_MAX_SALTS = 1024
 _SLICES_PER_TASK = 4
 # The quantile sketch cannot place cuts more finely than this.
 _MAX_SLICES = 2048
@@ -54,14 +55,13 @@ def with_group(rows: DataFrame, keys: Sequence[str], spread_by: str, **folds: Fo
     """Add each named fold over all rows that have the same non-null `keys`.
 
     A group is salted by the hash of `spread_by`, a column that differs between its rows, into as
-    many chunks as there are shuffle partitions.
+    many chunks as there are shuffle partitions. Its folds are joined to each chunk that has rows.
     """
-    chunk = [*keys, "_salt"]
-    salted = rows.withColumn("_salt", _never_null(F.pmod(F.xxhash64(spread_by), F.lit(_shuffle_tasks(rows)))))
-    all_chunks = Window.partitionBy(*keys)
-    summaries = _summaries(salted, chunk, folds)
-    whole = summaries.withColumns({name: f.aggregate(name).over(all_chunks) for name, f in folds.items()})
-    return salted.join(whole, chunk).select(*rows.columns, *folds)
+    salts = min(_shuffle_tasks(rows), _MAX_SALTS)
+    salted = rows.withColumn("_salt", _never_null(F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int")))
+    aggregates = (f.aggregate(f.column).alias(name) for name, f in folds.items())
+    groups = salted.groupBy(*keys).agg(*aggregates, F.collect_set("_salt").alias("_salt"))
+    return salted.join(groups.withColumn("_salt", F.explode("_salt")), [*keys, "_salt"]).select(*rows.columns, *folds)
 
 
 def with_even_slices(rows: DataFrame, order: Column) -> DataFrame:
