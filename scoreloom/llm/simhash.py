@@ -78,10 +78,18 @@ def drop_near_duplicates(
     scratch = Scratch(docs.sparkSession)
     grouped = _grouped(docs, shingle_words, max_distance, tile_rows, scratch)
     key = spare_name(docs, "row_key")
-    first = F.min_by(F.struct("doc_id", "text_hash"), F.struct(F.isnull("doc_id"), "doc_id", "text_hash"))
-    survivors = grouped.groupBy("root").agg(first.alias(key))
-    keyed = docs.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
-    return keyed.dropDuplicates([key]).join(survivors, key, "left_semi").drop(key)
+    rows = grouped.select("root", _row_key(F.col("text_hash")).alias(key))
+    distinct = scratch.keep(rows.groupBy("root", key).agg(F.count("*").alias("copies")))
+    groups = distinct.groupBy("root").agg(F.min(key).alias("survivor"), F.sum("copies").alias("size"))
+    in_groups = distinct.join(groups.where("size > 1"), "root").withColumn("stays", F.col(key) == F.col("survivor"))
+    affected = scratch.keep(in_groups.where("NOT stays OR copies > 1").select(key, "stays"))
+
+    keyed = docs.withColumn(key, _row_key(F.xxhash64("text")))
+    kept = keyed.join(broadcast_if_small(affected), key, "left_anti")
+    # A survivor that is there several times was just taken out, and now comes back once.
+    if not (repeated := affected.where("stays")).isEmpty():
+        kept = kept.unionByName(keyed.join(broadcast_if_small(repeated), key, "left_semi").dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def link_fingerprints(nodes: DataFrame, max_distance: int, tile_rows: int, scratch: Scratch) -> DataFrame:
@@ -136,6 +144,11 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, tile_rows:
     return rows.join(shared, "fingerprint", "left").withColumns(defaults)
 
 
+def _row_key(text_hash: Column) -> Column:
+    """What tells rows apart and orders them, with null ids last."""
+    return F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", text_hash.alias("text_hash"))
+
+
 def _embedding(bits: Column) -> Column:
     """The bit count of each segment, written in the segment's own two bits."""
     low, high = bits.bitwiseAND(_LOW_BITS), F.shiftrightunsigned(bits, 1).bitwiseAND(_LOW_BITS)
@@ -152,7 +165,8 @@ def _join_tiles(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterato
     """Most tiles are tiny, so all of a batch are joined together: in each step, every node meets its next partner."""
     for batch in batches:
         nodes = np.concatenate([side.flatten().to_numpy() for side in batch.columns]).view(np.uint64)
-        points, root = _unary_counts(nodes), np.arange(len(nodes))
+        distinct, places, root = np.unique(nodes.view(np.int64), return_index=True, return_inverse=True)
+        points = _unary_counts(nodes)
         own, other, stop = _partner_ranges(*(side.value_lengths().to_numpy() for side in batch.columns))
         while (remains := other < stop).any():
             own, other, stop = own[remains], other[remains], stop[remains]
@@ -160,9 +174,9 @@ def _join_tiles(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterato
             first, second = own[near], other[near]
             is_new = (np.bitwise_count(nodes[first] ^ nodes[second]) <= max_distance) & (root[first] != root[second])
             if is_new.any():
-                root = least_linked(len(nodes), root[first[is_new]], root[second[is_new]])[root]
+                root = least_linked(len(distinct), root[first[is_new]], root[second[is_new]])[root]
             other = other + 1
-        links = np.stack([nodes, nodes[root]]).view(np.int64)
+        links = np.stack([distinct, distinct[root[places]]])
         yield pa.record_batch(list(links[:, links[0] != links[1]]), names=["node", "partner"])
 
 
