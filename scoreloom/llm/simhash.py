@@ -81,7 +81,8 @@ def drop_near_duplicates(
     rows = grouped.select("root", _row_key(F.col("text_hash")).alias(key))
     distinct = scratch.keep(rows.groupBy("root", key).agg(F.count("*").alias("copies")))
     groups = distinct.groupBy("root").agg(F.min(key).alias("survivor"), F.sum("copies").alias("size"))
-    in_groups = distinct.join(groups.where("size > 1"), "root").withColumn("stays", F.col(key) == F.col("survivor"))
+    survivors = broadcast_if_small(scratch.keep(groups.where("size > 1")))
+    in_groups = distinct.join(survivors, "root").withColumn("stays", F.col(key) == F.col("survivor"))
     affected = scratch.keep(in_groups.where("NOT stays OR copies > 1").select(key, "stays"))
 
     keyed = docs.withColumn(key, _row_key(F.xxhash64("text")))
