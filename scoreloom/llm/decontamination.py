@@ -149,8 +149,9 @@ class BenchmarkIndex:
     numbers: dict[bytes, int]
     items: list[Item]
     space: LatentSpace
-    # For each passage of the items: its item, its latent vector and its length.
+    # For each passage of the items: its item, terms, latent vector and length.
     item_of: np.ndarray
+    terms: np.ndarray
     queries: np.ndarray
     lengths: np.ndarray
 
@@ -170,19 +171,32 @@ class BenchmarkIndex:
             yield from ([leaks[number] for number in sorted(leaks)] for leaks in best)
 
     def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, int, float]]:
-        """The text, start, item and cosine of each passage that is close to one of the benchmark."""
+        """The text, start, item and cosine of each passage that is close to one of the benchmark.
+
+        The larger the benchmark, the more pairs are close in the latent space by chance. Their exact
+        TF-IDF cosine weeds these out for a fraction of what checking their words would cost.
+        """
         latent, lengths = self.space.embed(passages)
-        step, enough = max(_COSINES_AT_ONCE // len(self.queries), 1), self.settings.min_share_of_quote * self.lengths.T
+        step = max(_COSINES_AT_ONCE // len(self.queries), 1)
         for first in range(0, len(latent), step):
-            cosines = latent[first : first + step] @ self.queries.T
-            close = (cosines >= self.settings.min_cosine) | (cosines * lengths[first : first + step] >= enough)
-            row, query = np.divmod(np.flatnonzero(close), len(self.queries))
-            found = passages.text[first + row], passages.start[first + row], self.item_of[query], cosines[row, query]
-            yield from zip(*(column.tolist() for column in found))
+            block = slice(first, first + step)
+            close = self._is_close(latent[block] @ self.queries.T, lengths[block], self.lengths)
+            row, query = np.divmod(np.flatnonzero(close) + first * len(self.queries), len(self.queries))
+            terms = self.terms[query]
+            uses = sum(terms == column[:, None] for column in passages.terms(row).T)
+            cosines = (uses * np.square(self.space.idf[terms])).sum(axis=1) / lengths[row, 0] / self.lengths[query]
+            confirmed = self._is_close(cosines, lengths[row, 0], self.lengths[query])
+            found = passages.text[row], passages.start[row], self.item_of[query], cosines
+            yield from zip(*(column[confirmed].tolist() for column in found))
+
+    def _is_close(self, cosines: np.ndarray, passage_lengths: np.ndarray, query_lengths: np.ndarray) -> np.ndarray:
+        holds_enough = cosines * passage_lengths >= self.settings.min_share_of_quote * query_lengths
+        return (cosines >= self.settings.min_cosine) | holds_enough
 
 
 def build_index(docs: DataFrame, entries: Sequence[Entry], settings: Settings) -> BenchmarkIndex:
     """Index some items. The IDF and the latent space are computed from all passages of all `docs`."""
+    entries = [(item_id, text, answer or text[-math.ceil(len(text) / 4) :]) for item_id, text, answer in entries]
     vocabulary = dict.fromkeys(word for _, text, answer in entries for word in text + answer)
     numbers = {word: number for number, word in enumerate(vocabulary, FIRST_TERM)}
     items = [Item(item_id, *(WordSequence(map(numbers.get, part)) for part in parts)) for item_id, *parts in entries]
@@ -190,15 +204,16 @@ def build_index(docs: DataFrame, entries: Sequence[Entry], settings: Settings) -
     passages = Passages([_as_terms(np.array(piece)) for piece in pieces])
 
     with Scratch(docs.sparkSession) as scratch:
-        terms = per_text(lambda text: _as_terms(_numbered(numbers, plain_words(text))).tobytes(), "binary", "text")
-        corpus = scratch.keep(docs.select(terms.alias("terms")))
+        encoded = per_text(lambda text: _as_terms(_numbered(numbers, plain_words(text))).tobytes(), "binary", "text")
+        corpus = scratch.keep(docs.select(encoded.alias("terms")))
         size = min(len(numbers) + FIRST_TERM, _MAX_TERMS)
         space = fit_space(corpus, passages, size, settings.rank, settings.svd_passes)
 
     # Truncation shortens vectors. Queries are scaled so that each has the cosine 1 with itself again.
     latent, lengths = space.embed(passages)
     queries = latent / np.maximum(np.square(latent).sum(axis=1, keepdims=True), 1e-12)
-    return BenchmarkIndex(settings, numbers, items, space, np.array(item_of), queries, lengths)
+    terms = passages.terms(np.arange(len(passages)))[:, :BLOCK_WORDS]
+    return BenchmarkIndex(settings, numbers, items, space, np.array(item_of), terms, queries, lengths.ravel())
 
 
 def check_candidate(item: Item, text: np.ndarray, start: int, cosine: float, settings: Settings) -> Leak | None:
@@ -259,6 +274,6 @@ def _indexes(
         items = []
         for item_id, text, given in sorted(chosen, key=lambda row: (row[0] is None, row[0] or 0, row[1], row[2])):
             if len(words := plain_words(bytes(text))) >= max(settings.min_item_words, 1):
-                items.append((item_id, words, plain_words(bytes(given)) or words[-math.ceil(len(words) / 4) :]))
+                items.append((item_id, words, plain_words(bytes(given))))
         if items:
             yield build_index(docs, items, settings)

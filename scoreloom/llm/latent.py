@@ -50,10 +50,13 @@ class Passages:
     def __len__(self) -> int:
         return len(self._first)
 
+    def terms(self, passages: np.ndarray) -> np.ndarray:
+        """The terms that count in the given passages, a row for each."""
+        return np.hstack([self._blocks[self._first[passages]], self._blocks[self._first[passages] + 1]])
+
     def entries(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The passage, term and count of each entry. Every foreign word is an entry of its own."""
-        rows = np.hstack([self._blocks[self._first], self._blocks[self._first + 1]])
-        terms = np.sort(rows.astype(np.int32)).ravel()
+        terms = np.sort(self.terms(np.arange(len(self))).astype(np.int32)).ravel()
         is_new = terms == FOREIGN
         is_new[1:] |= terms[1:] != terms[:-1]
         is_new[::PASSAGE_WORDS] = True
