@@ -13,7 +13,7 @@ from scoreloom.llm.quality import train_quality
 from scoreloom.llm.secret_scan import PLAIN_KINDS, scan_secrets
 from scoreloom.llm.simhash import simhash_groups
 from scoreloom.llm.spans import span_report
-from scoreloom.llm.token_counts import EncoderCounts, Vocabulary, count_tokens
+from scoreloom.llm.token_counts import Vocabulary, count_tokens, encoder_count
 from scoreloom.llm.toxicity import train_toxicity
 from scoreloom.sources.scratch import Scratch
 from scoreloom.sources.tables import table_path
@@ -82,7 +82,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def token_counts(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Each document's tokens with a SentencePiece vocabulary: by unigram segmentation, and by its own encoder."""
     docs, vocabulary = read_table(spark, folder, "documents"), Vocabulary.from_sentencepiece(model_path)
-    return count_tokens(docs, vocabulary, n_encoded=EncoderCounts).select("doc_id", "n_tokens", "n_encoded")
+    return count_tokens(docs, vocabulary, n_encoded=encoder_count).select("doc_id", "n_tokens", "n_encoded")
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

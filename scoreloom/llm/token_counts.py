@@ -12,14 +12,14 @@ single-precision sums are exact:
 - With byte fallback it counts one token per UTF-8 byte. Without, a run of unknowns is one token.
 
 A vocabulary that was trained for BPE can be segmented this way too, but its own tokenizer counts
-differently. `EncoderCounts` shows by how much.
+differently. `encoder_count` shows by how much.
 """
 
 import heapq
 import math
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from operator import itemgetter
@@ -41,6 +41,8 @@ _UNKNOWN_PENALTY = 10.0
 _KEEP_SPACES = b"\x1a\x04\x18\x00\x20\x00"
 _REMEMBERED_WORDS = 600_000
 _MAX_REMEMBERED_LENGTH = 40
+# Spark's texts are under 2 GB, so a count fits this many bits.
+_COUNT_BITS = 36
 
 # Where a piece's last character is, with its length, its score and whether it is an unknown character.
 Match = tuple[int, tuple[int, float, bool]]
@@ -81,9 +83,10 @@ class Vocabulary:
         unknowns = ((last, self._unknown) for last, character in enumerate(word) if character not in self._characters)
         return heapq.merge(pieces, unknowns, key=itemgetter(0))
 
-    def unknown_tokens(self, character: str, after_unknown: bool) -> int:
-        """How many tokens an unknown character adds."""
-        return len(character.encode()) if self.byte_fallback else int(not after_unknown)
+    @cached_property
+    def encoder(self) -> sentencepiece.SentencePieceProcessor:
+        """The model's encoder for text that is normalised already."""
+        return sentencepiece.SentencePieceProcessor(model_proto=self.model + _KEEP_SPACES)
 
     @cached_property
     def _word(self) -> re.Pattern:
@@ -114,66 +117,60 @@ class Vocabulary:
         return automaton
 
 
-class WordCounts(dict):
-    """The number of tokens of each normalised word under some rule. Short words are remembered."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        self._vocabulary = vocabulary
-
-    def total(self, words: list[str]) -> int:
-        return sum(map(self.__getitem__, words))
+# A way to count the tokens of a normalised word.
+Rule = Callable[[Vocabulary, str], int]
 
-    def __missing__(self, word: str) -> int:
-        count = self._count(word)
-        if len(word) <= _MAX_REMEMBERED_LENGTH:
-            if len(self) >= _REMEMBERED_WORDS:
-                self.clear()
-            self[word] = count
-        return count
 
-    def _count(self, word: str) -> int:
-        raise NotImplementedError
+def unigram_count(vocabulary: Vocabulary, word: str) -> int:
+    """The number of tokens in the segmentation with the highest score."""
+    # The best path up to each character. The extra entry, at -1, is the empty path.
+    scores, counts, last_unknown = [-math.inf] * len(word) + [0.0], [0] * (len(word) + 1), None
+    for last, (length, gain, is_unknown) in vocabulary.matches(word):
+        if (score := scores[last - length] + gain) > scores[last]:
+            scores[last], added = score, 1
+            if is_unknown:
+                added = len(word[last].encode()) if vocabulary.byte_fallback else int(last_unknown != last - 1)
+                last_unknown = last
+            counts[last] = counts[last - length] + added
+    return counts[-2]
 
 
-class UnigramCounts(WordCounts):
-    """Counts the pieces of the segmentation with the highest score."""
+def encoder_count(vocabulary: Vocabulary, word: str) -> int:
+    """The count of the SentencePiece model's own encoder, whatever its type, as a check beside the unigram count."""
+    return len(vocabulary.encoder.encode(word))
 
-    def _count(self, word: str) -> int:
-        # The best path up to each character. The extra entry, at -1, is the empty path.
-        scores, counts, ends_unknown = [-math.inf] * len(word) + [0.0], [0] * (len(word) + 1), set()
-        for last, (length, gain, is_unknown) in self._vocabulary.matches(word):
-            if (score := scores[last - length] + gain) > scores[last]:
-                scores[last], added = score, 1
-                if is_unknown:
-                    added = self._vocabulary.unknown_tokens(word[last], last - 1 in ends_unknown)
-                    ends_unknown.add(last)
-                counts[last] = counts[last - length] + added
-        return counts[-2]
 
+class WordCounts(dict):
+    """Remembers the counts of short words, those of all rules in one integer so that a word is looked up once."""
 
-class EncoderCounts(WordCounts):
-    """Counts with the SentencePiece model's own encoder, whatever its type, as a check beside the unigram count."""
+    def __init__(self, vocabulary: Vocabulary, rules: Iterable[Rule]):
+        self._vocabulary = vocabulary
+        self._rules = [(place * _COUNT_BITS, rule) for place, rule in enumerate(rules)]
 
-    @cached_property
-    def _encoder(self) -> sentencepiece.SentencePieceProcessor:
-        return sentencepiece.SentencePieceProcessor(model_proto=self._vocabulary.model + _KEEP_SPACES)
+    def of_text(self, text: str) -> list[int]:
+        """The tokens of a whole text under each rule."""
+        packed = sum(map(self.__getitem__, self._vocabulary.words(text)))
+        return [(packed >> shift) % (1 << _COUNT_BITS) for shift, _ in self._rules]
 
-    def _count(self, word: str) -> int:
-        return len(self._encoder.encode(word))
+    def __missing__(self, word: str) -> int:
+        packed = 0
+        for shift, rule in self._rules:
+            packed |= rule(self._vocabulary, word) << shift
+        if len(word) <= _MAX_REMEMBERED_LENGTH:
+            if len(self) >= _REMEMBERED_WORDS:
+                self.clear()
+            self[word] = packed
+        return packed
 
 
-def count_tokens(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", **rules: type[WordCounts]) -> DataFrame:
-    """Add or replace `n_tokens`, the unigram tokens of each row's whole text, and a column for each further rule.
+def count_tokens(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", **further: Rule) -> DataFrame:
+    """Add or replace `n_tokens`, the unigram tokens of each row's whole text, and a column for each `further` rule.
 
     Start and end marks are not counted, and null and empty texts have no tokens. Every row is kept,
     repeated or not, with all its other columns, and an empty table stays empty. Nothing is shuffled.
     """
-    counters = {name: rule(vocabulary) for name, rule in ({"n_tokens": UnigramCounts} | rules).items()}
-
-    def count(data: bytes) -> list[int]:
-        words = vocabulary.words(data.decode(errors="replace"))
-        return [counter.total(words) for counter in counters.values()]
-
-    counts = spare_name(docs, "counts")
-    counted = docs.withColumn(counts, per_text(count, "array<bigint>", text))
-    return counted.withColumns({name: F.col(counts)[place] for place, name in enumerate(counters)}).drop(counts)
+    rules, counts = {"n_tokens": unigram_count} | further, spare_name(docs, "counts")
+    words = WordCounts(vocabulary, rules.values())
+    of_text = per_text(lambda data: words.of_text(data.decode(errors="replace")), "array<bigint>", text)
+    columns = {name: F.col(counts)[place] for place, name in enumerate(rules)}
+    return docs.withColumn(counts, of_text).withColumns(columns).drop(counts)

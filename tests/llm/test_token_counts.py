@@ -8,7 +8,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers.models import Unigram
 
 from scoreloom.llm import queries
-from scoreloom.llm.token_counts import DEFAULT_MODEL, EncoderCounts, UnigramCounts, Vocabulary, count_tokens
+from scoreloom.llm.token_counts import DEFAULT_MODEL, Vocabulary, count_tokens, encoder_count, unigram_count
 from tests.compare import bag
 from tests.llm.samples import DOCUMENTS, documents, frame, prose, with_clashing
 
@@ -20,7 +20,7 @@ TEXTS = st.text("ab▁é😀\n", max_size=25)
 
 
 def count(vocabulary, text):
-    return UnigramCounts(vocabulary).total(vocabulary.words(text))
+    return sum(unigram_count(vocabulary, word) for word in vocabulary.words(text))
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +62,6 @@ def test_a_tie_goes_to_the_longest_last_piece_not_to_the_fewest_pieces():
 def test_odd_rows_are_counted_whole(spark, library_counts):
     rows = [(1, None), (None, ""), (2, "  a  \t🦜 "), (2, "  a  \t🦜 "), (3, prose(1, 100_000)), (4, "ab" * 100_000)]
     docs = with_clashing(frame(spark, rows, DOCUMENTS), "counts n_tokens")
-    counted = count_tokens(docs, Vocabulary.from_sentencepiece(), encoded=EncoderCounts)
+    counted = count_tokens(docs, Vocabulary.from_sentencepiece(), encoded=encoder_count)
     assert bag(counted.drop("text")) == bag((doc_id, "mine", *library_counts(text)) for doc_id, text in rows)
     assert count_tokens(documents(spark, []), Vocabulary({"a": 0.0})).collect() == []
