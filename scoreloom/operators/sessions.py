@@ -1,14 +1,19 @@
 """Play sessions: runs of a user's events without a long pause."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoreloom.functions.clock import MINUTE_MS
-from scoreloom.functions.sums import subtotal, total
+from scoreloom.functions.clock import MINUTE_MS, floor_to
+from scoreloom.functions.sums import as_total, subtotal
 from scoreloom.operators.event_time import window_start
 
 SESSION_GAP_MS = 5 * MINUTE_MS
 
+_GAPS_PER_CHUNK = 1024
+_SPAN = ("user_name", "first_ms", "last_ms")
+
 
 def spans_of_play(events: DataFrame, gap_ms: int, *measures: Column) -> DataFrame:
     """`(user_name, first_ms, last_ms)` and `measures` of a user's events in each `gap_ms` long window.
@@ -20,21 +25,22 @@ def spans_of_play(events: DataFrame, gap_ms: int, *measures: Column) -> DataFram
     return events.groupBy("user_name", window_start(gap_ms)).agg(*ends, *measures).drop("window_start_ms")
 
 
-def merge_spans(spans: DataFrame, gap_ms: int, *measures: Column) -> DataFrame:
+def merge_spans(spans: DataFrame, gap_ms: int, *sums: Column) -> DataFrame:
     """Merge each user's `[first_ms, last_ms]` spans that overlap or lie at most `gap_ms` apart.
 
-    `measures` are further aggregates over the spans of a session.
+    `sums` add up further columns over the spans of a session, each under its column's own name.
+
+    A user's time line is cut into chunks that are merged independently. Only the sessions that come
+    within `gap_ms` of a cut, at most two per chunk, then meet those of the user's other chunks.
     """
-    in_order = Window.partitionBy("user_name").orderBy("first_ms", "last_ms")
-    reached = F.max("last_ms").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        spans.withColumn("after_pause", F.col("first_ms") - reached > gap_ms)
-        .withColumn("session", F.count_if("after_pause").over(so_far))
-        .groupBy("user_name", "session")
-        .agg(F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"), *measures)
-        .drop("session")
-    )
+    chunk_ms = gap_ms * _GAPS_PER_CHUNK
+    chunk, first_chunk = F.col("chunk"), floor_to("first_ms", chunk_ms)
+    touched = F.sequence(first_chunk, floor_to("last_ms", chunk_ms), F.lit(chunk_ms))
+    # A span takes part in every chunk that it touches, but counts only in the first.
+    amounts = {name: F.when(chunk == first_chunk, F.col(name)) for name in spans.columns if name not in _SPAN}
+    local = _merge_in_chunks(spans.withColumn("chunk", F.explode(touched)).withColumns(amounts), gap_ms, sums)
+    is_inside = (F.col("first_ms") - chunk >= gap_ms) & (chunk + chunk_ms - F.col("last_ms") > gap_ms)
+    return _merge_in_chunks(local.withColumn("chunk", F.when(is_inside, chunk)), gap_ms, sums).drop("chunk")
 
 
 def sessionize(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
@@ -42,5 +48,20 @@ def sessionize(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
 
     A pause of more than `gap_ms` ends a session.
     """
-    spans = spans_of_play(events, gap_ms, F.count("*").alias("events"), subtotal("score").alias("score"))
-    return merge_spans(spans, gap_ms, F.sum("events").alias("event_count"), total("score").alias("total_score"))
+    score = subtotal("score").alias("score")
+    spans = spans_of_play(events, gap_ms, F.count("*").alias("event_count"), score)
+    sessions = merge_spans(spans, gap_ms, F.sum("event_count").alias("event_count"), score)
+    return sessions.withColumn("total_score", as_total(F.col("score"))).drop("score")
+
+
+def _merge_in_chunks(spans: DataFrame, gap_ms: int, sums: Sequence[Column]) -> DataFrame:
+    in_order = Window.partitionBy("user_name", "chunk").orderBy("first_ms", "last_ms")
+    reached = F.max("last_ms").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        spans.withColumn("after_pause", F.col("first_ms") - reached > gap_ms)
+        .withColumn("session", F.count_if("after_pause").over(so_far))
+        .groupBy("user_name", "chunk", "session")
+        .agg(F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"), *sums)
+        .drop("session")
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.analytics.team_windows import sliding_totals
 from scoreloom.operators.components import component_roots
+from scoreloom.operators.sessions import SESSION_GAP_MS, merge_spans, sessionize
 from scoreloom.operators.windows import (
     max_of,
     min_of,
@@ -21,6 +22,12 @@ from scoreloom.operators.windows import (
 from tests.compare import bag, settings
 from tests.samples import INT64_MAX, INT64_MIN, frame
 
+AS_IF_LARGE = {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 @pytest.mark.parametrize("span", [1, 7, 1000])
 def test_running_aggregates_do_not_depend_on_the_chunks(spark, span):
@@ -55,16 +62,37 @@ def test_group_aggregates_cover_all_salts(spark):
 )
 def test_a_key_that_holds_every_row_is_spread_over_the_tasks(spark, operator):
     rows = spark.range(20_000).withColumn("key", F.col("id") >= 0)
-    as_if_large = {
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with settings(spark, as_if_large):
+    with settings(spark, AS_IF_LARGE):
         tasks = Counter(row[0] for row in operator(rows).select(F.spark_partition_id(), "total").collect())
     assert max(tasks.values()) < tasks.total() / 5
 
 
+@pytest.mark.parametrize("gaps_per_chunk", [1, 4, 1024])
+def test_sessions_do_not_depend_on_the_chunks(spark, monkeypatch, gaps_per_chunk):
+    monkeypatch.setattr("scoreloom.operators.sessions._GAPS_PER_CHUNK", gaps_per_chunk)
+    rng, gap = random.Random(gaps_per_chunk), 3
+    starts = [(f"user{user}", rng.randrange(-150, 150)) for user in range(40) for _ in range(40)]
+    spans = [(user, first, first + rng.choice([0] * 20 + [1, 2, 40]), rng.randrange(9)) for user, first in starts]
+
+    expected = []
+    for user, first, last, score in sorted(spans):
+        if expected and expected[-1][0] == user and first - expected[-1][2] <= gap:
+            _, first, reached, earlier = expected.pop()
+            last, score = max(last, reached), score + earlier
+        expected.append((user, first, last, score))
+    table = spark.createDataFrame(spans, "user_name string, first_ms bigint, last_ms bigint, score bigint")
+    assert bag(merge_spans(table, gap, F.sum("score").alias("score"))) == bag(expected)
+
+
+def test_the_sessions_of_one_user_with_a_scattered_clock_are_spread_over_the_tasks(spark):
+    time = (F.col("id") * 37 * SESSION_GAP_MS).alias("timestamp_ms")
+    events = spark.range(20_000).select(F.lit("busy").alias("user_name"), time, F.col("id").alias("score"))
+    with settings(spark, AS_IF_LARGE):
+        tasks = Counter(row[0] for row in sessionize(events).select(F.spark_partition_id(), "total_score").collect())
+    assert tasks.total() == 20_000
+    assert max(tasks.values()) < tasks.total() / 5
+
+
 def test_slices_keep_the_order_and_divide_a_burst(spark):
     rows = spark.range(3000).select(F.when(F.col("id") < 1000, F.col("id")).otherwise(F.col("id") * 10**9).alias("at"))
     slices = [row.slice for row in with_even_slices(rows, F.col("at")).orderBy("at").collect()]
