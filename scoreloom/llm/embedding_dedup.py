@@ -2,8 +2,9 @@
 
 The angle between vectors is a metric. Each vector is at home in the cell of its nearest pivot. By
 the triangle inequality it can have a partner within the radius `r` in another cell only if that
-cell's pivot is at most `2r` further away than its own, and only then is it sent there as a guest.
-The cells are then joined independently.
+cell's pivot is at most `2r` further away than its own. The way to that partner also crosses the
+boundary halfway between the two pivots, so the boundary must be within `r`. Only where both hold
+is the vector sent there as a guest. The cells are then joined independently.
 
 How much that saves depends on the data. Clustered vectors rarely travel. Vectors spread evenly
 over many dimensions defeat every exact bound, and the join becomes a tiled comparison of all.
@@ -110,9 +111,14 @@ def _unit_vectors(rows: pa.Table) -> np.ndarray:
 
 def _route(radius: float, rows: pa.Table, pivots: pa.Table) -> pa.Table:
     pivots = pivots.sort_by("node")
-    angles = np.arccos(np.clip(_unit_vectors(rows) @ _unit_vectors(pivots).T, -1, 1))
-    home, cell = angles.argmin(axis=1, keepdims=True), np.arange(len(pivots))
-    within_reach = angles <= angles.min(axis=1, keepdims=True) + 2 * radius + _SLACK
+    centres = _unit_vectors(pivots)
+    cosines = np.clip(_unit_vectors(rows) @ centres.T, -1, 1)
+    home, cell = cosines.argmax(axis=1, keepdims=True), np.arange(len(pivots))
+    nearest = cosines.max(axis=1, keepdims=True)
+    within_reach = np.arccos(cosines) <= np.arccos(nearest) + 2 * radius + _SLACK
+    # The sine of the angle to a boundary is the difference of the two cosines over the chord between the pivots.
+    chords = np.sqrt(np.maximum(2 - 2 * centres[home[:, 0]] @ centres.T, 0))
+    within_reach &= nearest - cosines <= math.sin(min(radius, math.pi / 2)) * chords + _SLACK
     # Of two cells just one hosts the other's vectors, in turns, so that each pair meets once.
     is_host = (cell < home) == ((cell + home) % 2 == 1)
     row, chosen = np.nonzero((cell == home) | (within_reach & is_host))

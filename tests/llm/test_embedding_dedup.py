@@ -48,6 +48,25 @@ def test_clustered_vectors_visit_few_other_cells(spark):
     assert guests < 5 * homes
 
 
+@pytest.mark.parametrize(("dimensions", "min_cosine"), [(2, 0.999), (6, 0.93), (6, 0.5), (3, -0.5)])
+def test_every_close_pair_meets_in_exactly_one_cell(spark, dimensions, min_cosine):
+    units = np.random.default_rng(dimensions).normal(size=(800, dimensions))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    rows = [(n, vector, "a") for n, vector in enumerate(units.tolist())]
+    nodes = frame(spark, rows, "node bigint, embedding array<double>, label string")
+    homes, visits = np.zeros((2, 800, 800))
+    for cell, node, is_guest in cell_members(nodes, math.acos(min_cosine), 20, Scratch(spark)).collect():
+        (visits if is_guest else homes)[node, cell] += 1
+    meetings = homes @ homes.T + homes @ visits.T + visits @ homes.T
+    assert (meetings[units @ units.T >= min_cosine] == 1).all()
+
+
+def test_loose_clusters_stay_apart_though_the_pivots_alone_cannot_tell(spark):
+    vectors = [(n, vector, "a") for n, vector in enumerate(clustered(3000, 64, 20, 0.6).tolist())]
+    nodes = frame(spark, vectors, "node bigint, embedding array<float>, label string")
+    assert cell_members(nodes, math.acos(0.93), 30, Scratch(spark)).where("is_guest").count() < 8 * 3000
+
+
 def test_odd_vectors_link_with_nothing_and_repeats_with_each_other(spark):
     nan, inf = math.nan, math.inf
     alone = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [1.0, inf]] * 2
