@@ -71,9 +71,12 @@ def embedding_groups(
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = with_components(nodes, found.select("node", "partner"), scratch).join(degrees, "node", "left")
     n_links = (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
-    results = scratch.keep(groups.select("label", "embedding", n_links, F.col("least").alias("component_id")))
-    alone = rows.where(~usable).select("vec_id", F.lit(0).alias("n_links"), F.col("vec_id").alias("component_id"))
-    return rows.where(usable).join(results, ["label", "embedding"]).select(*alone.columns).unionByName(alone)
+    linked = scratch.keep(groups.select("label", "embedding", n_links, "least").where("n_links > 0"))
+    # Most vectors have no link, and need no partner in the join.
+    joined = rows.where(usable).join(linked, ["label", "embedding"], "left")
+    return joined.unionByName(rows.where(~usable), allowMissingColumns=True).select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("least", "vec_id").alias("component_id")
+    )
 
 
 def _has_direction(embedding: Column) -> Column:
