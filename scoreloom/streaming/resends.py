stream_drop_resends: stop rereading each micro-batch's arrivals

Symptom: The resend filter read over seven rows for every event in its input.
Evidence: On 400,000 events it read 2,954,483 rows in 18 scans and 31 stages. The arrival order check took its own pass, and the search for stored copies read all new arrivals twice.
Fix: Note the oldest and newest arrival while grouping, and reread the batch only if a row is delayed. Search for stored copies only in the periods they can reach, which helps batches that span days.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1464 -> 1151 s, shuffle 5.50 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 5.63 -> 4.20 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 5460 -> 4160 s, shuffle 33.55 -> 27.56 GB, spill 4.35 -> 4.35 GB, read 40.53 -> 30.78 GB, longest task 34 -> 33 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 1285 -> 1077 s, shuffle 5.43 -> 4.48 GB, spill 0.00 -> 0.00 GB, read 5.50 -> 4.12 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -1,6 +1,6 @@
 """Dropping the copies of an event that a device sends again."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoreloom.functions.clock import DAY_MS, MICROS_PER_MS, steps_since_epoch
@@ -8,7 +8,7 @@ from scoreloom.operators.event_time import complete_events
 from scoreloom.sources.scratch import Scratch
 from scoreloom.sources.store import Commit, Table
 from scoreloom.sources.tables import EVENT_COLUMNS, EVENT_SCHEMA, SCHEMAS
-from scoreloom.streaming.job import OrderCheckedJob
+from scoreloom.streaming.job import LONG_AGO, OrderCheckedJob
 
 
 class LiveResendFilter(OrderCheckedJob):
@@ -44,19 +44,33 @@ class LiveResendFilter(OrderCheckedJob):
         return complete_events(events).withColumn("period", period)
 
     def apply(self, batch: DataFrame, commit: Commit, scratch: Scratch) -> None:
-        is_current = F.col("period") >= self.check_order(batch, commit) // (self.memory_ms * MICROS_PER_MS)
+        frontier = commit.progress.get("frontier", LONG_AGO)
+        is_current = F.col("period") >= frontier // (self.memory_ms * MICROS_PER_MS)
+        arrival, seen = F.unix_micros("received_at"), Observation()
+        ends = (F.min(arrival).alias("first"), F.max(arrival).alias("last"))
+        periods = batch.observe(seen, *ends).where(is_current).groupBy(*EVENT_COLUMNS, "period")
+        arrived = commit.append(self.recent, periods.agg(*ends))
+
+        # Spark may drop what it observed in a stage that gave no rows.
+        keeps_order = bool(arrived.inputFiles()) and seen.get["first"] >= frontier
+        self.check_order(self._ends(**seen.get) if keeps_order else batch, commit)
         if commit.progress["out_of_order_rows"] > self.store.progress.get("out_of_order_rows", 0):
             commit.append(self.set_aside, batch.where(~is_current))
-        arrival = F.unix_micros("received_at")
-        periods = batch.where(is_current).groupBy(*EVENT_COLUMNS, "period")
-        arrived = commit.append(self.recent, periods.agg(F.min(arrival).alias("first"), F.max(arrival).alias("last")))
-        earlier = self.store.lookup(self.recent, arrived.select(*EVENT_COLUMNS))
+
+        # A stored copy can only prevent arrivals up to the period after its own.
+        reach = max(map(int, self.store.partitions(self.recent)), default=LONG_AGO) + 1
+        earlier = self.store.lookup(self.recent, arrived.where(F.col("period") <= reach).select(*EVENT_COLUMNS))
         commit.append(self.kept, self._without_resends(arrived, earlier))
         commit.clear(self.recent, sorted(map(int, commit.partitions(self.recent)))[:-2])
 
     def result(self) -> DataFrame:
         return self.store.read(self.kept)
 
+    def _ends(self, first: int, last: int) -> DataFrame:
+        """The first and last arrival, which are all that `check_order` needs of a micro-batch with no delayed row."""
+        arrivals = self.spark.range(1, numPartitions=1).select(F.explode(F.lit([first, last])).alias("arrival"))
+        return arrivals.select(F.timestamp_micros("arrival").alias("received_at"))
+
     def _without_resends(self, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
         both = arrived.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
         copies = Window.partitionBy(*EVENT_COLUMNS).orderBy("first", "is_new", "last")
