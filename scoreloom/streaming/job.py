@@ -6,7 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -152,15 +152,24 @@ class InOrderJob(LiveJob):
         """A micro-batch as rows of `schema`."""
         return batch
 
+    def take_and_measure(
+        self, batch: DataFrame, commit: Commit, scratch: Scratch, *measures: Column
+    ) -> tuple[DataFrame, dict]:
+        """The rows of `take_in`, and the values of `measures`, which are named aggregates of their `received_at`."""
+        rows = self.take_in(batch, commit, scratch)
+        return rows, rows.agg(*measures).first().asDict()
+
     def frontier(self, newest: int, commit: Commit) -> int:
         """The arrival time before which the input is complete, given the `newest` one; in epoch microseconds."""
         return newest
 
     def apply(self, batch: DataFrame, commit: Commit, scratch: Scratch) -> None:
-        rows, arrival, progress = self.take_in(batch, commit, scratch), F.unix_micros("received_at"), commit.progress
+        arrival, progress = F.unix_micros("received_at"), commit.progress
         released = progress.get("frontier", LONG_AGO)
-        latest = F.coalesce(F.max(arrival), F.lit(LONG_AGO))
-        newest, out_of_order = rows.agg(latest, F.count_if(arrival < released)).first()
+        latest = F.coalesce(F.max(arrival), F.lit(LONG_AGO)).alias("newest")
+        delayed = F.count_if(arrival < released).alias("out_of_order")
+        rows, measured = self.take_and_measure(batch, commit, scratch, latest, delayed)
+        newest, out_of_order = measured["newest"], measured["out_of_order"]
         progress["out_of_order_rows"] = progress.get("out_of_order_rows", 0) + out_of_order
         progress["newest"] = max(newest, progress.get("newest", LONG_AGO))
         progress["frontier"] = frontier = max(released, self.frontier(progress["newest"], commit))

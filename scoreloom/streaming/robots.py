@@ -1,6 +1,6 @@
 """Live team totals that withhold the points of players while they are held to be robots."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.functions.clock import MICROS_PER_MS
@@ -42,11 +42,24 @@ class LiveRobotWithholding(InOrderJob):
         return complete_events(events).unionByName(reviews, allowMissingColumns=True)
 
     def take_in(self, batch: DataFrame, commit: Commit, scratch: Scratch) -> DataFrame:
-        if (latest := batch.agg(F.unix_micros(F.max("reviewed_at"))).first()[0]) is not None:
-            commit.append(self.reviews, decided(batch))
-            commit.progress["reviewed"] = max(latest, commit.progress.get("reviewed", LONG_AGO))
         return batch.where(F.isnotnull("received_at")).select(*EVENT_COLUMNS, "received_at")
 
+    def take_and_measure(
+        self, batch: DataFrame, commit: Commit, scratch: Scratch, *measures: Column
+    ) -> tuple[DataFrame, dict]:
+        """Store the reviews of a micro-batch too, and measure both streams in the pass that picks them out.
+
+        That pass has no shuffle, so a task that runs again is still counted once.
+        """
+        seen = Observation()
+        watched = batch.observe(seen, F.unix_micros(F.max("reviewed_at")).alias("reviewed"), *measures)
+        reviews = scratch.keep(decided(watched).select(*self.reviews.columns))
+        measured = seen.get
+        if measured["reviewed"] is not None:
+            commit.append(self.reviews, reviews)
+            commit.progress["reviewed"] = max(measured["reviewed"], commit.progress.get("reviewed", LONG_AGO))
+        return self.take_in(batch, commit, scratch), measured
+
     def frontier(self, newest: int, commit: Commit) -> int:
         reviewed = min(newest, commit.progress.get("reviewed", LONG_AGO))
         if self.max_review_lag_ms is None:
@@ -54,10 +67,12 @@ class LiveRobotWithholding(InOrderJob):
         return max(reviewed, newest - self.max_review_lag_ms * MICROS_PER_MS)
 
     def advance(self, rows: DataFrame, commit: Commit, scratch: Scratch) -> None:
-        reviews = scratch.keep(commit.lookup(self.reviews, rows.select("user_name")))
+        # These sums serve both the lookup and the totals, so neither reads the events again.
+        played = scratch.keep(rows.groupBy("user_name", "team_name").agg(subtotal("score").alias("score")))
+        reviews = scratch.keep(commit.lookup(self.reviews, played.select("user_name")))
         withheld = commit.append(self.withheld, sent_while_robot(rows, reviews, scratch))
         held_scores = withheld.select("team_name", F.col("score").alias("held"))
-        scores = rows.select("team_name", "score").unionByName(held_scores, allowMissingColumns=True)
+        scores = played.select("team_name", "score").unionByName(held_scores, allowMissingColumns=True)
         additions = scores.groupBy("team_name").agg(
             (subtotal("score") - F.coalesce(subtotal("held"), F.lit(0))).alias("counted_score"),
             subtotal("held").alias("withheld_score"),

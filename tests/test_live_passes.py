@@ -3,11 +3,15 @@
 from pyspark.sql import functions as F
 
 from scoreloom.functions.clock import DAY_MS, HOUR_MS
+from scoreloom.operators import verdicts
+from scoreloom.operators.windows import with_even_slices
+from scoreloom.sources.scratch import Scratch
 from scoreloom.sources.store import Store
 from scoreloom.streaming.resends import LiveResendFilter
+from scoreloom.streaming.robots import LiveRobotWithholding
 from tests.compare import bag
 from tests.feeding import Feeder
-from tests.samples import T0, event
+from tests.samples import T0, at, event, frame
 
 
 def passes(feeder, *tables) -> float:
@@ -16,6 +20,44 @@ def passes(feeder, *tables) -> float:
     return sum(progress.numInputRows for progress in feeder.query.recentProgress) / sum(map(len, tables))
 
 
+def test_robot_withholding_reads_a_micro_batch_four_times(spark, tmp_path):
+    feeder = Feeder(spark, tmp_path, LiveRobotWithholding)
+    events = [event(f"u{n % 4}", time=T0 + n) for n in range(100)]
+    assert 1 <= passes(feeder, events, [(1, "u0", True, at(T0)), (2, "u1", False, at(T0 + 80))]) <= 4
+    assert bag(feeder.job().result()) == bag([("Owls", 60, 20, 20)])
+
+
+def test_only_events_between_a_robot_verdict_and_a_later_review_reach_the_time_line(spark, monkeypatch):
+    laid_out = []
+
+    def count_and_slice(rows, order):
+        laid_out.append(rows.where(F.isnull("review")).count())
+        return with_even_slices(rows, order)
+
+    monkeypatch.setattr(verdicts, "with_even_slices", count_and_slice)
+    events = [event(user, score=n, time=T0 + n) for user in ("ada", "bo", "cy") for n in range(6)]
+    reviews = [(1, "ada", True, at(T0 + 4)), (2, "bo", True, at(T0 + 1)), (3, "bo", False, at(T0 + 3))]
+    reviews += [(4, "cy", True, at(T0)), (5, "cy", False, at(T0))]
+    with Scratch(spark) as scratch:
+        tables = frame(spark, "game_events", events), frame(spark, "player_reviews", reviews)
+        withheld = verdicts.sent_while_robot(*tables, scratch)
+        assert bag(withheld.select("user_name", "score")) == bag([("ada", 4), ("ada", 5), ("bo", 1), ("bo", 2)])
+    assert laid_out == [2]
+
+
+def test_robot_withholding_takes_empty_incomplete_repeated_and_delayed_rows(spark, tmp_path):
+    feeder = Feeder(spark, tmp_path, LiveRobotWithholding)
+    assert feeder.send([], []).result().isEmpty()
+    events = [event(None), event(team=None), event(score=None), ("ada", "Owls", 1, T0, None), event("bo", score=4)]
+    reviews = [(1, "", True, at(T0)), (2, "bo", True, None), (3, "", None, at(T0)), (4, None, True, at(T0 + 9))]
+    feeder.send(2 * [*events, event("", "", 2), event(score=8, time=T0 + 5)], 2 * reviews)
+    job = feeder.send([event("", "", 100, time=T0 + 1)], [])
+    job.finish()
+    assert bag(job.result()) == bag([("Owls", 16, 8, 2), ("", 0, 104, 3)])
+    assert job.store.read(job.withheld).count() == 5
+    assert job.store.progress["out_of_order_rows"] == 1
+
+
 def test_the_resend_filter_reads_a_micro_batch_once_and_looks_up_only_nearby_periods(spark, tmp_path, monkeypatch):
     feeder, sought, lookup = Feeder(spark, tmp_path, LiveResendFilter), [], Store.lookup
 
