@@ -64,12 +64,17 @@ def with_group(rows: DataFrame, keys: Sequence[str], spread_by: str, **folds: Fo
     return salted.join(groups.withColumn("_salt", F.explode("_salt")), [*keys, "_salt"]).select(*rows.columns, *folds)
 
 
-def with_even_slices(rows: DataFrame, order: Column) -> DataFrame:
+def with_even_slices(rows: DataFrame, order: Column, sketches: DataFrame | None = None) -> DataFrame:
     """Add `slice`, which grows with the integer `order` and cuts the rows into about equal parts.
 
-    Unlike a fixed span, this divides a burst however short it is. Finding the cuts takes a pass over the rows.
+    Unlike a fixed span, this divides a burst however short it is. Finding the cuts takes a pass over the rows,
+    unless an earlier one has made `sketches`, whose column `orders` holds `quantile_sketch`es of the order.
     """
-    return with_slices(rows, order, even_cuts(rows, order, _SLICES_PER_TASK * _shuffle_tasks(rows)))
+    slices = min(_SLICES_PER_TASK * _shuffle_tasks(rows), _MAX_SLICES)
+    if sketches is None:
+        return with_slices(rows, order, even_cuts(rows, order, slices))
+    shares = [part / slices for part in range(1, slices)]
+    return with_slices(rows, order, sketches.agg(merged_quantiles("orders", shares)).first()[0] or [])
 
 
 def even_cuts(rows: DataFrame, order: Column, slices: int) -> list[int]:

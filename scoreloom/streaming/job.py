@@ -155,7 +155,10 @@ class InOrderJob(LiveJob):
     def take_and_measure(
         self, batch: DataFrame, commit: Commit, scratch: Scratch, *measures: Column
     ) -> tuple[DataFrame, dict]:
-        """The rows of `take_in`, and the values of `measures`, which are named aggregates of their `received_at`."""
+        """The rows of `take_in`, and the values of `measures`, which are named aggregates of their `received_at`.
+
+        Any other values that a job returns with these are passed to its `advance` by name.
+        """
         rows = self.take_in(batch, commit, scratch)
         return rows, rows.agg(*measures).first().asDict()
 
@@ -169,7 +172,7 @@ class InOrderJob(LiveJob):
         latest = F.coalesce(F.max(arrival), F.lit(LONG_AGO)).alias("newest")
         delayed = F.count_if(arrival < released).alias("out_of_order")
         rows, measured = self.take_and_measure(batch, commit, scratch, latest, delayed)
-        newest, out_of_order = measured["newest"], measured["out_of_order"]
+        newest, out_of_order = measured.pop("newest"), measured.pop("out_of_order")
         progress["out_of_order_rows"] = progress.get("out_of_order_rows", 0) + out_of_order
         progress["newest"] = max(newest, progress.get("newest", LONG_AGO))
         progress["frontier"] = frontier = max(released, self.frontier(progress["newest"], commit))
@@ -178,7 +181,7 @@ class InOrderJob(LiveJob):
         begun = [period for period in periods if period * _WAITING_PERIOD_US < frontier]
         if frontier > released or out_of_order:
             waited = commit.read(self.waiting, begun).where(arrival >= released).drop("period")
-            self.advance(waited.unionByName(rows).where(arrival < frontier), commit, scratch)
+            self.advance(waited.unionByName(rows).where(arrival < frontier), commit, scratch, **measured)
         commit.clear(self.waiting, [period for period in begun if (period + 1) * _WAITING_PERIOD_US <= frontier])
         if newest >= frontier:
             period = steps_since_epoch(arrival, _WAITING_PERIOD_US)

@@ -1,15 +1,16 @@
 """Announcing when a team's live total reaches a new multiple of a number of points."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoreloom.functions.clock import MINUTE_MS, floor_to, steps_since_epoch
+from scoreloom.functions.sketches import in_bundles, quantile_sketch
 from scoreloom.functions.sums import GREATEST_TOTAL, LEAST_TOTAL, added, as_total, subtotal
 from scoreloom.operators.event_time import complete_events
 from scoreloom.operators.windows import RANK_SPAN, min_of, with_even_slices, with_preceding
 from scoreloom.sources.scratch import Scratch
 from scoreloom.sources.store import Commit, Table
-from scoreloom.streaming.job import InOrderJob
+from scoreloom.streaming.job import LONG_AGO, InOrderJob
 
 _CHUNK_MS = 5 * MINUTE_MS
 _CHUNK = ("team_name", "chunk")
@@ -38,17 +39,33 @@ class LiveMilestones(InOrderJob):
     def transform(self, events: DataFrame) -> DataFrame:
         return complete_events(events).select("team_name", "received_at", "score")
 
-    def advance(self, rows: DataFrame, commit: Commit, scratch: Scratch) -> None:
-        sliced = with_even_slices(rows, F.unix_micros("received_at"))
+    def take_and_measure(
+        self, batch: DataFrame, commit: Commit, scratch: Scratch, *measures: Column
+    ) -> tuple[DataFrame, dict]:
+        """Sketch the arrival times in the same pass. Waiting rows need no sketch, as they share one instant."""
+        rows = self.take_in(batch, commit, scratch)
+        bundles = in_bundles(rows.withColumn("order", F.unix_micros("received_at")))
+        sketches = scratch.keep(bundles.agg(*measures, quantile_sketch("order").alias("orders")))
+        parts = sketches.drop("orders").collect()
+        return rows, {
+            "newest": max((part.newest for part in parts), default=LONG_AGO),
+            "out_of_order": sum(part.out_of_order for part in parts),
+            "sketches": sketches,
+        }
+
+    def advance(self, rows: DataFrame, commit: Commit, scratch: Scratch, sketches: DataFrame | None = None) -> None:
+        sliced = with_even_slices(rows, F.unix_micros("received_at"), sketches)
         events = sliced.withColumn("chunk", steps_since_epoch(F.unix_millis("received_at"), _CHUNK_MS) + F.col("slice"))
         sums = (subtotal("score").alias("gain"), subtotal(F.greatest("score", F.lit(0))).alias("wins"))
         chunks = scratch.keep(events.groupBy(*_CHUNK).agg(*sums))
-        before = commit.lookup(self.standings, chunks.select("team_name"))
+        gains = scratch.keep(chunks.groupBy("team_name").agg(F.sum("gain").alias("gain")))
+        before = scratch.keep(commit.lookup(self.standings, gains.select("team_name")))
         chunks = chunks.join(before, "team_name", "left").fillna(0, self.standings.values)
 
         levels = scratch.keep(self._first_times_at_levels(events, self._promising(chunks)))
         announced = commit.append(self.announcements, self._records(levels)).select("team_name", "milestone")
-        teams = chunks.unionByName(announced, allowMissingColumns=True).groupBy("team_name")
+        changes = gains.unionByName(announced, allowMissingColumns=True)
+        teams = before.unionByName(changes, allowMissingColumns=True).fillna(0, "milestone").groupBy("team_name")
         total_score = added(F.max("total_score"), F.sum("gain")).alias("total_score")
         commit.upsert(self.standings, teams.agg(total_score, F.max("milestone").alias("milestone")))
 

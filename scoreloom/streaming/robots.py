@@ -55,9 +55,9 @@ class LiveRobotWithholding(InOrderJob):
         watched = batch.observe(seen, F.unix_micros(F.max("reviewed_at")).alias("reviewed"), *measures)
         reviews = scratch.keep(decided(watched).select(*self.reviews.columns))
         measured = seen.get
-        if measured["reviewed"] is not None:
+        if (latest := measured.pop("reviewed")) is not None:
             commit.append(self.reviews, reviews)
-            commit.progress["reviewed"] = max(measured["reviewed"], commit.progress.get("reviewed", LONG_AGO))
+            commit.progress["reviewed"] = max(latest, commit.progress.get("reviewed", LONG_AGO))
         return self.take_in(batch, commit, scratch), measured
 
     def frontier(self, newest: int, commit: Commit) -> int:

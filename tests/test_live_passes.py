@@ -7,6 +7,7 @@ from scoreloom.operators import verdicts
 from scoreloom.operators.windows import with_even_slices
 from scoreloom.sources.scratch import Scratch
 from scoreloom.sources.store import Store
+from scoreloom.streaming.milestones import LiveMilestones
 from scoreloom.streaming.resends import LiveResendFilter
 from scoreloom.streaming.robots import LiveRobotWithholding
 from tests.compare import bag
@@ -82,3 +83,28 @@ def test_the_resend_filter_takes_empty_incomplete_repeated_and_delayed_rows(spar
     assert bag(job.result().select("user_name", F.unix_millis("received_at"))) == bag([("", T0)])
     assert job.store.progress["out_of_order_rows"] == job.store.read(job.out_of_order).count() == 2
     assert bag(job.store.read(job.set_aside).select("user_name")) == bag(2 * [("bo",)])
+
+
+def test_milestones_read_a_micro_batch_four_times_and_still_divide_a_burst(spark, tmp_path, monkeypatch):
+    feeder, gains, promising = Feeder(spark, tmp_path, LiveMilestones), [], LiveMilestones._promising
+
+    def note_gains(job, chunks):
+        gains.extend(chunk.gain for chunk in chunks.collect())
+        return promising(job, chunks)
+
+    monkeypatch.setattr(LiveMilestones, "_promising", note_gains)
+    assert 1 <= passes(feeder, [event(time=T0 + n) for n in range(1500)]) <= 4
+    assert sum(gains) == 1499 and max(gains) < 100
+    assert bag(feeder.job().result().select("milestone", F.unix_millis("reached_at"))) == bag([(1000, T0 + 999)])
+
+
+def test_milestones_take_empty_incomplete_repeated_and_delayed_rows(spark, tmp_path):
+    feeder = Feeder(spark, tmp_path, LiveMilestones)
+    assert feeder.send([]).result().isEmpty()
+    incomplete = [event(None, score=5000), event(team=None, score=5000), ("ada", "Owls", 5000, T0, None)]
+    feeder.send(2 * [*incomplete, event(team="", score=600), event(score=-3, time=T0 + 5)])
+    job = feeder.send(2 * [event(team="", score=450, time=T0 + 1)])
+    job.finish()
+    assert bag(job.result().drop("reached_at")) == bag([("", 1000, 1200), ("", 2000, 2100)])
+    assert bag(job.store.read(job.standings)) == bag([("", 2100, 2000), ("Owls", -6, 0)])
+    assert job.store.progress["out_of_order_rows"] == 2
